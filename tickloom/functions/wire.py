@@ -39,6 +39,10 @@ def _price_schema(kind: str) -> str:
 TICK_TYPE = f"STRUCT<symbol STRING, count INT, timestamp STRING, priceData STRUCT<{_price_schema('DOUBLE')}>>"
 
 
+def _or_null(text: Column) -> Column:
+    return F.coalesce(text, F.lit("null"))
+
+
 def _is_pair(payload: Column) -> Column:
     return payload.endswith("})") & payload.rlike(_PAIR_OPENING)
 
@@ -76,7 +80,7 @@ def _last_values_fit(text: Column, tick: Column) -> Column:
     """Whether the last value of every key has the right type, whatever an earlier one had."""
     last = F.from_json(text, "count VARIANT, priceData STRING", _STANDARD_JSON)
     prices = F.from_json(last["priceData"], _price_schema("VARIANT"), _STANDARD_JSON)
-    count_fits = F.nullif(F.to_json(last["count"]), F.lit("null")).eqNullSafe(tick["count"].cast("string"))
+    count_fits = _or_null(F.to_json(last["count"])) == _or_null(tick["count"].cast("string"))
     only_numbers = F.to_json(prices).rlike(r'\A\{("[a-z]+":(null|[-+.0-9E]+),?)*\}\z')
     prices_fit = tick["priceData"].isNotNull() & last["priceData"].startswith("{") & only_numbers
     return count_fits & (last["priceData"].isNull() | prices_fit)
@@ -119,4 +123,4 @@ def to_json_text() -> Column:
 
 def to_pair_text(label: Column, value: Column) -> Column:
     """``(label,value)``, a null label printed as null."""
-    return F.concat(F.lit("("), F.coalesce(label, F.lit("null")), F.lit(","), value.cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), _or_null(label), F.lit(","), value.cast("string"), F.lit(")"))

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.operators.measures import PROFIT
 from tickloom.operators.ticks import timed
-from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, SLIDING, Windows, add_up, hour_of_window, window_sums
+from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows, add_up, hour_of_window, window_sums
 from tickloom.session import materialize
 from tickloom.sinks.merged import MergedTable
 from tickloom.sinks.tables import write_table
@@ -124,11 +123,6 @@ def restate_windows(table: WindowSumsTable, load: str, ticks: DataFrame, revisio
     )
 
 
-def profit_sums_table(spark: SparkSession, path: str, windows: Windows = SLIDING) -> WindowSumsTable:
-    """The table behind stored moving averages and profits, as `restate_windows` expects it."""
-    return WindowSumsTable(spark, path, windows, PROFIT.fields)
-
-
 def compact(ticks: DataFrame, folder: str) -> DataFrame:
     """Rewrite ticks by event day with the last version of each bar, and report what was dropped.
 

@@ -25,24 +25,27 @@ def of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))
 
 
+def _computed_once(value: Column) -> Column:
+    """The value, marked as not repeatable so that later filters do not each get their own copy of it."""
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add to each row the tick in its ``payload``, and ``fault``: why it is invalid, or null.
 
     Missing numbers are 0, a missing count is 1, the volume is absolute, and ``event_time`` is null
-    unless the timestamp is a real time. Works on tables and streams alike.
+    unless the timestamp is a real time. Works on tables and streams alike. Filter the messages first:
+    no filter is pushed through the decoding.
     """
     payload, text, parsed = F.col("payload"), F.col("wire_text"), F.col("wire_parsed")
     tick = wire.parsed_tick(parsed)
     prices = tick["priceData"]
-    # Filters cannot be pushed through a generator, so none of them gets its own copy of the parser.
-    parsed_once = F.explode(F.array(wire.parse(text)))
     return (
         messages.withColumn("wire_text", wire.object_text(payload))
-        .withColumn("wire_parsed", parsed_once)
-        .withColumn("fault", F.explode(F.array(wire.fault(text, parsed))))
+        .withColumn("wire_parsed", _computed_once(wire.parse(text)))
         .select(
             *messages.columns,
-            "fault",
+            _computed_once(wire.fault(text, parsed)).alias("fault"),
             wire.pair_label(payload).alias("pair_label"),
             tick["symbol"].alias("symbol"),
             F.coalesce(tick["count"], F.lit(1)).alias("tick_count"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,22 +51,28 @@ class AppendTable:
 
 
 class Carry:
-    """Rows that each micro-batch hands to the next, such as a model or a summary.
+    """Rows that a micro-batch hands on to later ones, such as a model or a summary.
 
-    Batches write to two folders in turn. A repeated batch therefore still finds its predecessor's rows,
-    and nothing piles up as the stream goes on.
+    Two folders are written in turn, each marked with its batch once it is complete. A repeated batch
+    therefore still finds its predecessor's rows, and nothing piles up as the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._folders = [Location(spark, f"{path}/{name}") for name in ("a", "b")]
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/{batch_id % 2}")
+    def _newest_before(self, batch_id: float) -> Location | None:
+        marked = {int((f / "_batch").read_text()): f for f in self._folders if (f / "_batch").exists()}
+        return marked.get(max((number for number in marked if number < batch_id), default=None))
 
-    def before(self, batch_id: int) -> DataFrame:
-        """What the preceding batch left; nothing for the first."""
-        if batch_id == 0:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{(batch_id - 1) % 2}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        in_use = self._newest_before(batch_id)
+        folder = next(folder for folder in self._folders if folder is not in_use)
+        conform(rows, self.schema).write.mode("overwrite").parquet(folder.path)
+        folder.publish("_batch", str(batch_id))
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows last written before the given batch; none if there are none."""
+        folder = self._newest_before(before)
+        return self.spark.read.schema(self.schema).parquet(folder.path) if folder else empty(self.spark, self.schema)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes
 from tickloom.operators.measures import VOLUME
-from tickloom.operators.running import running_by_block
 from tickloom.operators.windows import Windows
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, Carry
@@ -40,28 +39,25 @@ def online_volume_forecast(source: Source, folder: str, length: int = 10) -> Dat
     last_volumes = Carry(spark, f"{folder}/last_volumes", volume_schema)
     model = Carry(spark, f"{folder}/model", "window_start TIMESTAMP_NTZ, " + ", ".join(f"{m} DOUBLE" for m in _MOMENTS))
 
-    def moments_per_window(volumes: DataFrame) -> DataFrame:
+    def moments_per_window(new: DataFrame, carried: DataFrame) -> DataFrame:
         history = Window.partitionBy("symbol").orderBy("window_start")
         adjacent = F.lag("window_start").over(history) == F.col("window_start") - minutes(length)
         pair = {"x": F.when(adjacent, F.lag("log_volume").over(history)), "y": F.when(adjacent, F.col("log_volume"))}
         moments = (fold(F.expr(term)).alias(name) for name, (fold, term) in _MOMENTS.items())
+        volumes = new.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
         return volumes.withColumns(pair).where("is_new").groupBy("window_start").agg(*moments)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        new = as_sums(closed, windows).select(
-            "symbol", "window_start", F.log1p(VOLUME.value()).alias("log_volume"), F.lit(True).alias("is_new")
-        )
-        volumes = new.unionByName(last_volumes.before(batch_id), allowMissingColumns=True)
-        steps = moments_per_window(volumes).unionByName(model.before(batch_id))
-        folds = {name: (fold, F.col(name)) for name, (fold, _) in _MOMENTS.items()}
-        fits = running_by_block(steps, [], F.to_date("window_start"), ["window_start"], **folds)
-        with cached(volumes), cached(fits):
-            # Fits has one row per window that this batch closed, whatever the number of symbols.
-            fitted = volumes.where("is_new").join(F.broadcast(fits), "window_start")
-            forecasts.write(fitted.withColumn("forecast", F.expr(_FORECAST)), batch_id)
+        new = as_sums(closed, windows).select("symbol", "window_start", F.log1p(VOLUME.value()).alias("log_volume"))
+        carried = last_volumes.read(before=batch_id)
+        steps = moments_per_window(new, carried).unionByName(model.read(before=batch_id))
+        # There is one step per window that this batch closed, whatever the number of symbols.
+        so_far = Window.orderBy("window_start")
+        with cached(steps.withColumns({name: fold(name).over(so_far) for name, (fold, _) in _MOMENTS.items()})) as fits:
+            forecasts.write(new.join(F.broadcast(fits), "window_start").withColumn("forecast", F.expr(_FORECAST)), batch_id)
             newest = fits.orderBy(F.desc("window_start")).limit(1)
             model.write(newest, batch_id)
-            last_volumes.write(volumes.join(F.broadcast(newest), "window_start", "left_semi"), batch_id)
+            last_volumes.write(new.unionByName(carried).join(F.broadcast(newest), "window_start", "left_semi"), batch_id)
 
     groups = window_groups(punctual_ticks(source.rows.where("symbol IS NOT NULL"), VOLUME.fields), windows, state_totals(VOLUME.fields))
     emit_closed(source, groups, emit, folder, drain=True)

@@ -11,7 +11,6 @@ from tickloom.functions.clock import minutes
 from tickloom.operators.decode import QUARANTINE_SCHEMA, decode, summable_or_rejected
 from tickloom.operators.programs import Program
 from tickloom.operators.windows import BOUNDS, Windows
-from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable
 from tickloom.sinks.text_folders import read_windows
 from tickloom.sources.streams import Source
@@ -50,10 +49,10 @@ def run_job(
     groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        with cached(as_sums(closed, windows)) as sums:
-            in_first_window = F.col("rejected.arrival_time") >= F.col("window_end") - minutes(windows.slide)
-            quarantine.write(sums.where(in_first_window).select("rejected.*").where(~is_heartbeat), batch_id)
-            results.write(program.report(sums.where("rejected IS NULL")), batch_id)
+        sums = as_sums(closed, windows)
+        in_first_window = F.col("rejected.arrival_time") >= F.col("window_end") - minutes(windows.slide)
+        quarantine.write(sums.where(in_first_window).select("rejected.*").where(~is_heartbeat), batch_id)
+        results.write(program.report(sums.where("rejected IS NULL")), batch_id)
         report = results.read_batch(batch_id)
         program.write_text(report, f"{folder}/text")
         if show:

@@ -13,7 +13,7 @@ from tickloom.sinks.batches import AppendTable, Carry
 from tickloom.sinks.merged import MergedTable
 from tickloom.sources.streams import Source
 from tickloom.streaming.jobs import PREVIEW_ROWS
-from tickloom.streaming.state import each_batch, emit_closed, next_batch_id, with_clock
+from tickloom.streaming.state import each_batch, emit_closed, with_clock
 
 
 def _first_of_batch(ticks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def heavy_symbols(source: Source, folder: str, share: float = 0.01, counters: in
     volumes = source.rows.selectExpr("abs(price_data.volume) AS weight", "symbol").dropna()
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        weight, before = F.sum("weight").alias("weight"), summary.before(batch_id)
+        weight, before = F.sum("weight").alias("weight"), summary.read(before=batch_id)
         with cached(batch.groupBy("symbol").agg(weight)) as traded:
             merged = traded.unionByName(before.select(F.inline("counters"))).groupBy("symbol").agg(weight)
             greatest = merged.orderBy(F.desc("weight"), "symbol").limit(counters + 1)
@@ -105,7 +105,7 @@ def heavy_symbols(source: Source, folder: str, share: float = 0.01, counters: in
             summary.write(reduced, batch_id)
 
     source.run(each_batch(volumes, emit, folder))
-    estimates = summary.before(next_batch_id(summary.spark, folder)).select("*", F.inline("counters")).selectExpr(
+    estimates = summary.read().select("*", F.inline("counters")).selectExpr(
         "symbol", "weight + slack AS volume_estimate", "market_volume"
     )
     # The margin keeps a symbol with exactly its share from being lost to rounding.

@@ -48,7 +48,7 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
         )
         history = Window.partitionBy("symbol").orderBy("mark_time")
         neighbours = {"previous_side": F.lag("side").over(history), "next_side": F.lead("side").over(history)}
-        marks = marks.unionByName(last_sides.before(batch_id), allowMissingColumns=True).withColumns(neighbours)
+        marks = marks.unionByName(last_sides.read(before=batch_id), allowMissingColumns=True).withColumns(neighbours)
         with cached(marks):
             signals.write(marks.where("side <> previous_side"), batch_id)
             last_sides.write(marks.where("next_side IS NULL"), batch_id)

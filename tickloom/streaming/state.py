@@ -13,6 +13,7 @@ from tickloom.files import Location
 from tickloom.functions import exact
 from tickloom.functions.clock import from_instant, to_instant
 from tickloom.operators.windows import Windows
+from tickloom.session import cached
 from tickloom.sources.streams import Source
 
 Emit = Callable[[DataFrame, int], None]
@@ -23,7 +24,7 @@ def each_batch(rows: DataFrame, emit: Emit, folder: str, mode: str = "append") -
     return rows.writeStream.outputMode(mode).foreachBatch(emit).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def next_batch_id(spark: SparkSession, folder: str) -> int:
+def _next_batch_id(spark: SparkSession, folder: str) -> int:
     """Number of the first micro-batch that the query in a folder has not finished."""
     return max(map(int, Location(spark, f"{folder}/checkpoint/commits").names()), default=-1) + 1
 
@@ -60,17 +61,28 @@ def emit_closed(
     come, that batch replaces this output and the groups are emitted again when they really close.
     Draining needs aggregates whose state is their result, such as count, min, max and integer sums.
     """
-    ended = source.run(each_batch(groups, emit, folder), *beside)
-    batch_id = next_batch_id(groups.sparkSession, folder)
-    if not (drain and ended and batch_id > 0):
-        return
+    spark = groups.sparkSession
+    resumed_at = _next_batch_id(spark, folder)
+
+    def emit_if_any(closed: DataFrame, batch_id: int) -> None:
+        with cached(closed):
+            if closed.count() > 0 or batch_id == resumed_at > 0:
+                emit(closed, batch_id)
+
+    ended = source.run(each_batch(groups, emit_if_any, folder), *beside)
+    batch_id = _next_batch_id(spark, folder)
+    if drain and ended and batch_id > 0:
+        emit(_open_groups(groups, folder), batch_id)
+
+
+def _open_groups(groups: DataFrame, folder: str) -> DataFrame:
     state = groups.sparkSession.read.format("statestore").load(f"{folder}/checkpoint")
     # The value's fields are named after their functions, and so repeat; they are the last columns of groups.
     stored = state.schema["value"].dataType
     names = groups.columns[-len(stored) :]
     value = StructType([StructField(name, field.dataType) for name, field in zip(names, stored)])
     keys = [f"key.{name}" for name in groups.columns if name not in names]
-    emit(state.withColumn("value", F.col("value").cast(value)).select(*keys, "value.*"), batch_id)
+    return state.withColumn("value", F.col("value").cast(value)).select(*keys, "value.*")
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
