@@ -14,6 +14,7 @@ from tickloom.models import clusters, correlation, feed_bias, regimes, shapes
 from tickloom.operators.components import component_roots
 from tickloom.operators.series import minute_closes
 from tickloom.plans import models, models_sql
+from tickloom.sinks.tables import current_version
 from tickloom.sources.tables import TICKS
 
 
@@ -169,7 +170,7 @@ def test_profit_direction_keeps_up_with_momentum_on_held_out_windows(spark, medi
     assert result["score"].between(0, 1).all()
     test = result.assign(momentum=closes["now"] / opens["now"]).query("split == 'test'")
     assert area_under_curve(test["score"], test["label"]) >= area_under_curve(test["momentum"], test["label"]) - 0.02
-    assert PipelineModel.load(output).stages[-1].numClasses == 2
+    assert PipelineModel.load(current_version(spark, output)).stages[-1].numClasses == 2
 
 
 def test_volume_forecast_beats_both_naive_forecasts_on_held_out_windows(spark, medium_dir):
@@ -231,6 +232,6 @@ def test_planted_regimes_are_recovered(spark, tables, output):
     labelled = models.market_regimes(spark, tables(ticks=[*rows, tick(None, 0), tick("A", 5, price_data=None)]), output)
     found = labelled.toPandas().sort_values("window_start")
     assert np.mean((found["regime"] == "turbulent") == turbulent) >= 0.97
-    saved = regimes.RegimeModel.load(spark, output)
+    saved = regimes.load_model(spark, output)
     assert saved.transitions.diagonal().min() > 0.85
     assert_same(regimes.label_windows(labelled.drop("turbulent_chance", "regime"), saved), labelled)

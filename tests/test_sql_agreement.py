@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, run_sql, sql_of
-from tickloom.files import Location
+from tickloom.operators.joins import BROADCAST_SETTING, SHARE_SETTING
 from tickloom.operators.running import SPLIT_SETTING
 from tickloom.plans.catalog import QUERIES
 from tickloom.session import settings
@@ -20,10 +20,12 @@ def test_on_the_sample_tables(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables_treated_as_large(spark, awkward_dir, name):
-    """Groups are split, nothing is broadcast unasked, and streams take several batches and restarts."""
+    """Groups are split, joins are salted instead of broadcast, and streams take several batches and restarts."""
     as_if_large = {
         SPLIT_SETTING: "0",
-        BATCH_SETTING: str(Location(spark, MESSAGES.path(awkward_dir)).size() * 2 // 5),
+        BROADCAST_SETTING: "0",
+        SHARE_SETTING: "3",
+        BATCH_SETTING: str(MESSAGES.size(spark, awkward_dir) * 2 // 5),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     expected = run_sql(sql_of(name), awkward_dir)

@@ -1,71 +1,100 @@
-"""The command line: launch a streaming program, or run a ready-made query on stored tables."""
+"""Launch a streaming program, or run a ready-made query on stored tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from tickloom.operators.programs import ARGUMENTS, PROGRAMS, Launch
+from tickloom.operators.decode import Decoding
+from tickloom.operators.launches import ARGUMENTS, Launch
+from tickloom.operators.programs import PROGRAMS
 from tickloom.plans.catalog import QUERIES
+from tickloom.session import session_builder
 from tickloom.sources import broker
 from tickloom.sources.streams import Replay
 from tickloom.sources.tables import MESSAGES
 from tickloom.streaming.jobs import run_job
 
+# How a query's optional parameter is read from the command line, by its annotation.
+_OPTION_KINDS = {
+    "bool": {"action": "store_true"},
+    "int": {"type": int},
+    "str": {"type": str},
+    "date": {"type": date.fromisoformat},
+    "Sequence[str]": {"type": lambda text: text.split(",")},
+}
+
+
+def _add_launch(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--replay", metavar="DATA_DIR", help="read the message log stored there, not the brokers")
+    parser.add_argument("--show", action="store_true", help="print the first rows of every emission")
+    parser.add_argument(
+        "--decoding",
+        choices=list(Decoding),
+        default=Decoding.STANDARD,
+        help="lenient also accepts numbers in quotes; strict stops at the first invalid message",
+    )
+    parser.add_argument(
+        "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for the Kafka source"
+    )
+    parser.add_argument("arguments", nargs=argparse.REMAINDER, help=" ".join(ARGUMENTS).upper())
+    parser.set_defaults(command=_launch)
+
+
+def _optional_parameters(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return [p for p in inspect.signature(query).parameters.values() if p.default is not inspect.Parameter.empty]
+
+
+def _add_query(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
+    parser.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
+    for parameter in _optional_parameters(query):
+        kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
+        flag = "--" + parameter.name.replace("_", "-")
+        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+    parser.set_defaults(command=_run, query=query)
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
-    launch = commands.add_parser("launch", help="run sma, profit or volume against a broker until stopped")
-    launch.add_argument("--replay", metavar="DATA_DIR", help="read the message log stored there instead")
-    launch.add_argument("--show", action="store_true", help="print the first rows of every emission")
-    launch.add_argument("arguments", nargs=argparse.REMAINDER, help=" ".join(ARGUMENTS).upper())
-    launch.set_defaults(command=_launch)
-
+    _add_launch(commands.add_parser("launch", help="run sma, profit or volume against a broker until stopped"))
     run = commands.add_parser("run", help="run a query on a folder of tables and print its first rows")
-    run.add_argument("query", choices=QUERIES, metavar="QUERY")
-    run.add_argument("data_dir", metavar="DATA_DIR")
-    run.add_argument("--output", help="where a query that writes keeps its tables, models and checkpoints")
-    run.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder instead")
-    run.set_defaults(command=_run)
-
+    queries = run.add_subparsers(required=True, metavar="QUERY")
+    for name, query in QUERIES.items():
+        _add_query(queries.add_parser(name, description=inspect.getdoc(query)), query)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tickloom").getOrCreate()
-
-
 def _refuse(reason: object) -> int:
     print(f"tickloom: {reason}", file=sys.stderr)
     return 2
 
 
 def _launch(options: argparse.Namespace) -> int:
-    spark = _session()
+    spark = session_builder().getOrCreate()
     try:
         launch = Launch.parse(spark, options.arguments)
+        if options.replay:
+            source = Replay(spark, MESSAGES, options.replay, launch.folder)
+        else:
+            source = broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option)))
     except ValueError as refusal:
         return _refuse(refusal)
-    if options.replay:
-        source = Replay(spark, MESSAGES, options.replay, launch.folder)
-    else:
-        source = broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics))
-    run_job(source, PROGRAMS[launch.program], launch.windows, launch.folder, launch.topics, options.show)
+    program = PROGRAMS[launch.program]
+    run_job(source, program, launch.windows, launch.folder, launch.topics, options.show, options.decoding)
     return 0
 
 
 def _run(options: argparse.Namespace) -> int:
-    query = QUERIES[options.query]
-    if options.output and "output" not in inspect.signature(query).parameters:
-        return _refuse(f"{options.query} writes nothing of its own; use --save to keep its result")
-    result = query(_session(), options.data_dir, **({"output": options.output} if options.output else {}))
+    parameters = {parameter.name: getattr(options, parameter.name) for parameter in _optional_parameters(options.query)}
+    result = options.query(session_builder().getOrCreate(), options.data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -75,10 +104,11 @@ def _run(options: argparse.Namespace) -> int:
 
 def _list(options: argparse.Namespace) -> int:
     for name, query in QUERIES.items():
-        print(f"{name:27}{query.__doc__.splitlines()[0]}")
+        print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
-    return options.command(options)
+    """Carry out a command line and return the exit status."""
+    options, unknown = _parser().parse_known_args(arguments)
+    return _refuse(f"this command does not take {' '.join(unknown)}") if unknown else options.command(options)

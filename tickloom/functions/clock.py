@@ -7,6 +7,8 @@ expressions.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL '{count}' MINUTE")
 
 
+def time_literal(time: datetime) -> Column:
+    """A constant zoneless time. ``lit`` would take it for the machine's local time."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
 def floor_minutes(time: str, length: int = 1) -> Column:
     """Start of the span of `length` minutes that holds the time.
 
@@ -41,6 +48,11 @@ def period_number(time: str, length: int) -> Column:
     return F.expr(f"floor(CAST({time} - {_EPOCH} AS BIGINT) / {60 * length})")
 
 
+def from_minute_number(number: Column) -> Column:
+    """Start of the minute with the given `period_number`."""
+    return F.expr(_EPOCH) + minutes(1) * number
+
+
 def to_instant(time: str, fractions: bool = False) -> Column:
     """The time as a ``timestamp``, which watermarks require; whole seconds unless fractions matter."""
     seconds = "DECIMAL(18, 6)" if fractions else "BIGINT"

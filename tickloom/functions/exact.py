@@ -48,17 +48,20 @@ def micros(value: str) -> Column:
     return _join(_whole(value), _fraction(value))
 
 
-def total(value: str) -> Column:
-    """Aggregate: the exact sum in micros, null if there are no values."""
-    return _join(f"sum({_whole(value)})", f"sum({_fraction(value)})")
+def _part_sums(value: str, where: str | None) -> tuple[str, str]:
+    only = f" FILTER (WHERE {where})" if where else ""
+    return f"sum({_whole(value)}){only}", f"sum({_fraction(value)}){only}"
 
 
-def part_totals(value: str, name: str) -> list[Column]:
+def total(value: str, where: str | None = None) -> Column:
+    """Aggregate: the exact sum in micros over the rows that meet `where`, null if there are none."""
+    return _join(*_part_sums(value, where))
+
+
+def part_totals(value: str, name: str, where: str | None = None) -> list[Column]:
     """Aggregates: the two integer sums behind `total`, the form in which a stream keeps them as state."""
-    return [
-        F.expr(f"sum({_whole(value)}) AS {name}_whole"),
-        F.expr(f"sum({_fraction(value)}) AS {name}_fraction"),
-    ]
+    whole, fraction = _part_sums(value, where)
+    return [F.expr(f"{whole} AS {name}_whole"), F.expr(f"{fraction} AS {name}_fraction")]
 
 
 def join_parts(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ PRICE_COLUMNS = {
 _PAIR_OPENING = r"\A\([^,{]*,\{"
 _BLANK = r"\A[ \t\r\n]*\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_QUOTED_NUMBER = rf'("(?:count|{"|".join(PRICE_COLUMNS)})"\s*:\s*)" *([-+.0-9eE]+) *"'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -59,6 +60,16 @@ def object_text(payload: Column) -> Column:
     return F.when(_is_pair(payload), inner).otherwise(payload)
 
 
+def has_quoted_number(text: Column) -> Column:
+    """Whether the count or a price field holds a number in quotes, as in ``"close":"1.5"``."""
+    return text.rlike(_QUOTED_NUMBER)
+
+
+def unquote_numbers(text: Column) -> Column:
+    """The text with the quotes around such numbers removed."""
+    return F.regexp_replace(text, _QUOTED_NUMBER, "$1$2")
+
+
 def parse(text: Column) -> Column:
     """Parse an object's text into a value for `parsed_tick` and `fault`.
 

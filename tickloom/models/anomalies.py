@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import look_up
 from tickloom.operators.ticks import once
 from tickloom.session import checkpoint
 
@@ -38,18 +39,16 @@ def fit_profiles(features: DataFrame) -> DataFrame:
     figures = []
     for name in FEATURES:
         deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], 1000)
-        figures += [deciles[1].alias(f"{name}_centre"), ((deciles[2] - deciles[0]) / _DECILE_SPAN).alias(f"{name}_deviation")]
+        deviation = (deciles[2] - deciles[0]) / _DECILE_SPAN
+        figures += [deciles[1].alias(f"{name}_centre"), deviation.alias(f"{name}_deviation")]
     own = checkpoint(features.where("move IS NOT NULL").groupBy("symbol").agg(F.count("*").alias("n"), *figures))
     typical = own.agg(*(F.percentile_approx(f"{name}_deviation", 0.5).alias(name) for name in FEATURES)).first()
-    n = F.col("n")
-    return own.withColumns(
-        {
-            f"{name}_deviation": F.greatest(
-                (n * F.col(f"{name}_deviation") + _PRIOR_TICKS * (typical[name] or 0.0)) / (n + _PRIOR_TICKS), F.lit(least)
-            )
-            for name, (_, least) in FEATURES.items()
-        }
-    )
+
+    def shrunk(name: str, least: float) -> Column:
+        weighted = F.col("n") * F.col(f"{name}_deviation") + _PRIOR_TICKS * (typical[name] or 0.0)
+        return F.greatest(weighted / (F.col("n") + _PRIOR_TICKS), F.lit(least))
+
+    return own.withColumns({f"{name}_deviation": shrunk(name, least) for name, (_, least) in FEATURES.items()})
 
 
 def score_ticks(features: DataFrame, profiles: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -58,18 +57,25 @@ def score_ticks(features: DataFrame, profiles: DataFrame, threshold: float = 8.0
     A tick is an anomaly above `threshold`. So is one with no score, whose cause is 'bad_prices', or
     'unknown_symbol' if the profiles were fitted to other ticks.
     """
-    distances = (f"struct(abs({name} - {name}_centre) / {name}_deviation AS score, '{name}' AS cause)" for name in FEATURES)
-    profiles = profiles.withColumnRenamed("symbol", "profiled")
+    distances = (
+        F.expr(f"struct(abs({name} - {name}_centre) / {name}_deviation AS score, '{name}' AS cause)")
+        for name in FEATURES
+    )
+    cause = (
+        F.when(F.col("move").isNull(), "bad_prices")
+        .when(F.col("n").isNull(), "unknown_symbol")
+        .otherwise(F.col("worst.cause"))
+    )
     return (
-        features.join(profiles, F.expr("symbol <=> profiled"), "left")
-        .withColumn("worst", F.expr(f"greatest({', '.join(distances)})"))
+        look_up(features, profiles, ["symbol"], spread_by="tick_id")
+        .withColumn("worst", F.greatest(*distances))
         .select(
             "tick_id",
             "feed_id",
             "symbol",
             "event_time",
             "worst.score",
-            F.expr("CASE WHEN move IS NULL THEN 'bad_prices' WHEN n IS NULL THEN 'unknown_symbol' ELSE worst.cause END AS cause"),
+            cause.alias("cause"),
             F.coalesce(F.col("worst.score") > threshold, F.lit(True)).alias("is_anomaly"),
         )
     )

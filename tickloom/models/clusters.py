@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.running import running
+from tickloom.operators.running import Fold, running
 from tickloom.operators.ticks import tradable
 from tickloom.session import materialize
 
@@ -39,7 +39,7 @@ def _best_cut(points: DataFrame, count: int, clusters: int) -> dict[int, np.ndar
     order = [F.get(F.array(*FEATURES), "feature"), F.col("symbol")]
     number = f"greatest((position - 1) DIV {size + 1}, (position - 1 - {larger}) DIV {max(size, 1)})"
     groups = (
-        running(along, ["feature"], order, position=(F.sum, F.lit(1)))
+        running(along, ["feature"], order, position=Fold(F.sum, F.lit(1)))
         .groupBy("feature", F.expr(number).alias("number"))
         .agg(
             F.array(*map(F.avg, _SCALED)).alias("centre"),
@@ -51,7 +51,9 @@ def _best_cut(points: DataFrame, count: int, clusters: int) -> dict[int, np.ndar
     return {row.number: np.array(row.centre) for row in groups if row.feature == best}
 
 
-def cluster_symbols(features: DataFrame, clusters: int = 5, unsettled: float = 0.01, most_steps: int = 300) -> DataFrame:
+def cluster_symbols(
+    features: DataFrame, clusters: int = 5, unsettled: float = 0.01, most_steps: int = 300
+) -> DataFrame:
     """Add ``cluster_id`` by k-means on the standardized features, until at most `unsettled` would move.
 
     The steps start from the best cut along a single feature and can only improve on it. Spark's own
@@ -62,7 +64,7 @@ def cluster_symbols(features: DataFrame, clusters: int = 5, unsettled: float = 0
     if count == 0:
         return features.withColumn("cluster_id", F.lit(0))
     scales = [1 / deviation if deviation > 1e-14 else 0.0 for deviation in deviations]
-    points = features.withColumns({scaled: F.col(name) * scale for scaled, name, scale in zip(_SCALED, FEATURES, scales)})
+    points = features.withColumns({f"scaled_{name}": F.col(name) * scale for name, scale in zip(FEATURES, scales)})
     previous, centres = None, _best_cut(points, count, clusters)
     for _ in range(most_steps):
         moved = F.col("nearest.number") != _nearest(previous)["number"] if previous else F.lit(True)

@@ -34,11 +34,11 @@ _CONSTANT_BELOW = 1e-12
 
 @dataclass(frozen=True)
 class LinkRule:
-    """When two symbols count as moving together, and how many symbols make a tile."""
+    """When two symbols count as moving together, and how many symbols make a full tile."""
 
     least_minutes: int = 30
     least_correlation: float = 0.7
-    tile_size: int = 512
+    tile_size: int = 1024
 
 
 def _daily_returns(closes: DataFrame, rule: LinkRule) -> DataFrame:
@@ -59,9 +59,13 @@ def _daily_returns(closes: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _by_tile_pair(days: DataFrame, rule: LinkRule) -> DataFrame:
-    """The daily rows, sent to every pair of tiles that their own is part of, and sorted by pair and day."""
+    """The daily rows, sent to every pair of tiles that their own is part of, and sorted by pair and day.
+
+    Even a small market is cut into enough tiles for every core to get a pair.
+    """
     days = days.where("can_link").drop("can_link")
-    tiles = max(1, math.ceil(days.select("symbol").distinct().count() / rule.tile_size))
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    tiles = max(math.ceil(days.select("symbol").distinct().count() / rule.tile_size), math.isqrt(2 * cores))
     return (
         days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
@@ -71,7 +75,7 @@ def _by_tile_pair(days: DataFrame, rule: LinkRule) -> DataFrame:
             "tile <= partner AS on_left",
             "tile >= partner AS on_right",
         )
-        .repartition(min(tiles * tiles, 4 * days.sparkSession.sparkContext.defaultParallelism), "pair")
+        .repartition(min(tiles * (tiles + 1) // 2, 4 * cores), "pair")
         .sortWithinPartitions("pair", "day")
     )
 
@@ -88,6 +92,7 @@ def _day_matrices(rows: list, slots: dict[str, int]) -> tuple[np.ndarray, np.nda
 
 
 def _tile_pair_links(rows: Iterable, rule: LinkRule) -> pd.DataFrame:
+    """The links between two tiles, from six sums over common minutes that grow by a matrix product per day."""
     left: dict[str, int] = {}
     right: dict[str, int] = {}
     sums = np.zeros((6, 0, 0))

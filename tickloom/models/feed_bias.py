@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.components import component_roots
-from tickloom.operators.feed_audits import feed_quotes
+from tickloom.operators.joins import look_up
+from tickloom.operators.quotes import CELL, feed_quotes
 from tickloom.session import materialize
 
-_CELL = ("minute_start", "symbol")
-
 
 def _above_cell_mean(name: str) -> Column:
-    return F.col(name) - F.avg(name).over(Window.partitionBy(*_CELL))
+    return F.col(name) - F.avg(name).over(Window.partitionBy(*CELL))
 
 
 def _solve_directly(quotes: DataFrame, feeds: pd.DataFrame) -> DataFrame:
@@ -41,9 +40,9 @@ def _solve_directly(quotes: DataFrame, feeds: pd.DataFrame) -> DataFrame:
         yield pd.DataFrame({"entry": entries, "overlap": overlap.flat[entries]})
 
     overlap = (
-        quotes.groupBy(*_CELL)
+        quotes.groupBy(*CELL)
         .agg(F.collect_list("feed_id").alias("feeds"), F.count("*").alias("size"))
-        .drop(*_CELL)
+        .drop(*CELL)
         .mapInPandas(overlaps, "entry BIGINT, overlap DOUBLE")
         .groupBy("entry")
         .agg(F.sum("overlap").alias("overlap"))
@@ -52,7 +51,8 @@ def _solve_directly(quotes: DataFrame, feeds: pd.DataFrame) -> DataFrame:
     laplacian = np.diag(feeds["n"].to_numpy(float))
     laplacian.flat[overlap["entry"].to_numpy()] -= overlap["overlap"].to_numpy()
     bias = np.linalg.pinv(laplacian, rcond=1e-11, hermitian=True) @ feeds["excess"].to_numpy()
-    return quotes.sparkSession.createDataFrame(feeds[["feed_id", "n"]].assign(bias=bias), "feed_id BIGINT, n BIGINT, bias DOUBLE")
+    solved = feeds[["feed_id", "n"]].assign(bias=bias)
+    return quotes.sparkSession.createDataFrame(solved, "feed_id BIGINT, n BIGINT, bias DOUBLE")
 
 
 def _solve_by_steps(quotes: DataFrame, feeds: DataFrame, tolerance: float = 1e-11, most_steps: int = 2000) -> DataFrame:
@@ -66,18 +66,20 @@ def _solve_by_steps(quotes: DataFrame, feeds: DataFrame, tolerance: float = 1e-1
     for _ in range(most_steps):
         if error <= tolerance:
             break
-        spread = quotes.join(state.select("feed_id", "direction"), "feed_id").withColumn("image", _above_cell_mean("direction"))
-        image = spread.groupBy("feed_id").agg(F.sum("image").alias("image"))
+        directed = look_up(quotes, state.select("feed_id", "direction"), ["feed_id"], spread_by="minute_start")
+        per_quote = directed.withColumn("image", _above_cell_mean("direction"))
+        image = per_quote.groupBy("feed_id").agg(F.sum("image").alias("image"))
         state = materialize(state.join(image, "feed_id"), "biases")
         step = energy / state.selectExpr("sum(direction * image)").first()[0]
-        moved = {"bias": F.col("bias") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
-        state = state.withColumns(moved).drop("image")
+        state = state.withColumns(
+            {"bias": F.col("bias") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
+        ).drop("image")
         previous_energy, (energy, error) = energy, progress(state)
         state = state.withColumn("direction", F.expr("residual / n") + energy / previous_energy * F.col("direction"))
     else:
         raise RuntimeError(f"feed biases did not converge in {most_steps} steps")
 
-    links = quotes.select("feed_id", F.min("feed_id").over(Window.partitionBy(*_CELL)))
+    links = quotes.select("feed_id", F.min("feed_id").over(Window.partitionBy(*CELL)))
     grouped = state.join(component_roots(links).toDF("feed_id", "root"), "feed_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "feed_id"))
     centres = grouped.groupBy("root").agg(F.avg("bias").alias("centre"))
@@ -89,9 +91,9 @@ def price_factors(ticks: DataFrame, direct_limit: int = 512) -> DataFrame:
 
     Up to `direct_limit` feeds, the equations are small enough to collect and solve at once.
     """
-    shared = {"excess": _above_cell_mean("log_quote"), "feeds": F.count("*").over(Window.partitionBy(*_CELL))}
+    shared = {"excess": _above_cell_mean("log_quote"), "feeds": F.count("*").over(Window.partitionBy(*CELL))}
     quotes = feed_quotes(ticks).withColumn("log_quote", F.log("close_price")).withColumns(shared)
-    quotes = materialize(quotes.where("feeds > 1").select(*_CELL, "feed_id", "excess"), "quotes")
+    quotes = materialize(quotes.where("feeds > 1").select(*CELL, "feed_id", "excess"), "quotes")
     feeds = quotes.groupBy("feed_id").agg(F.count("*").alias("n"), F.sum("excess").alias("excess"))
     few = feeds.orderBy("feed_id").limit(direct_limit + 1).toPandas()
     if 0 < len(few) <= direct_limit:

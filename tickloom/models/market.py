@@ -8,15 +8,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize
+from tickloom.operators.joins import look_up
+from tickloom.session import checkpoint, materialize
 
 
 def betas(returns: DataFrame, least_returns: int = 30) -> DataFrame:
     """Each symbol's slope on, and correlation with, the mean return of all symbols."""
     returns = materialize(returns, "returns")
-    market = materialize(returns.groupBy("minute_start").agg(F.avg("log_return").alias("market")), "market")
+    market = checkpoint(returns.groupBy("minute_start").agg(F.avg("log_return").alias("market")))
     return (
-        returns.join(market, "minute_start")
+        look_up(returns, market, ["minute_start"], spread_by="symbol")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n"),
@@ -78,8 +79,9 @@ def leading_factor(
 
     def with_residual_image(vectors: DataFrame) -> DataFrame:
         weighted = entries.join(vectors.select("symbol", "residual"), "symbol")
-        by_minute = materialize(weighted.groupBy("minute_start").agg(F.expr("sum(entry * residual) AS common")), "factor")
-        image = entries.join(by_minute, "minute_start").groupBy("symbol").agg(F.expr("sum(entry * common) AS residual_image"))
+        by_minute = weighted.groupBy("minute_start").agg(F.expr("sum(entry * residual) AS common"))
+        with_common = entries.join(materialize(by_minute, "factor"), "minute_start")
+        image = with_common.groupBy("symbol").agg(F.expr("sum(entry * common) AS residual_image"))
         return materialize(vectors.drop("residual_image").join(image, "symbol"), "loadings")
 
     # Markets mostly move as one; the jitter is for those that split into equal and opposite halves.

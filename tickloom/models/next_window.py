@@ -17,11 +17,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import time_literal
 from tickloom.operators.measures import PROFIT
-from tickloom.operators.running import running_by_block
+from tickloom.operators.running import Fold, running_by_block
 from tickloom.operators.ticks import once, quoted, tradable
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows, window_sums
 from tickloom.session import checkpoint
+from tickloom.sinks.tables import next_version
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +41,31 @@ def _examples(windows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Windows directly followed by another, with the given columns and ``split``: 'train' or 'test'."""
     has_next = F.lead("window_start").over(_history()) == F.col("window_end")
     examples = checkpoint(windows.withColumns({**columns, "has_next": has_next}).where("has_next"))
-    counts = examples.groupBy("window_start").count()
-    counted = running_by_block(counts, [], F.to_date("window_start"), ["window_start"], through=(F.sum, F.col("count")))
-    cut = counted.where(5 * F.col("through") >= 4 * examples.count()).agg(F.min("window_start").cast("string")).first()[0]
-    is_train = F.col("window_start") < F.lit(cut).cast("timestamp_ntz")
+    count = F.col("count")
+    counted = running_by_block(
+        examples.groupBy("window_start").count(),
+        [],
+        F.to_date("window_start"),
+        ["window_start"],
+        through=Fold(F.sum, count),
+        total=Fold(F.sum, count, whole_group=True),
+    )
+    cut = counted.where("5 * through >= 4 * total").agg(F.min("window_start")).first()[0]
+    is_train = F.col("window_start") < time_literal(cut) if cut else F.lit(False)
     return examples.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
 def _predict(
     examples: DataFrame, features: list[str], estimator: Estimator, path: str, output: Column, untrained: Column
 ) -> DataFrame:
-    """Fit on the train rows, save the pipeline at `path`, and add its `output` to all rows as ``estimate``."""
+    """Fit on the train rows, save the pipeline under `path`, and add its `output` to all rows as ``estimate``."""
     train = examples.where("split = 'train'")
     if train.isEmpty():
         log.warning("too short a history to train on; no model is saved at %s", path)
         return examples.withColumn("estimate", untrained)
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator]).fit(train)
-    model.write().overwrite().save(path)
+    with next_version(examples.sparkSession, path) as version:
+        model.save(version)
     return model.transform(examples).withColumn("estimate", output)
 
 
@@ -71,7 +81,11 @@ def profit_direction(ticks: DataFrame, model_path: str) -> DataFrame:
         }
     )
     move = F.col("move")
-    features = {"move": move, "previous_move": F.lag(move, 1, 0.0).over(_history()), "activity": _recent(F.abs(F.signum(move)))}
+    features = {
+        "move": move,
+        "previous_move": F.lag(move, 1, 0.0).over(_history()),
+        "activity": _recent(F.abs(F.signum(move))),
+    }
     examples = _examples(sums, {**features, "label": F.lead("gains").over(_history())})
     estimator = LogisticRegression(regParam=1e-3, tol=1e-4)
     scored = _predict(examples, list(features), estimator, model_path, vector_to_array("probability")[1], F.lit(0.5))
@@ -83,7 +97,12 @@ def volume_forecast(ticks: DataFrame, model_path: str) -> DataFrame:
     used = once(quoted(ticks), "symbol", "event_time", "volume")
     volumes = aggregate_windows(used, TEN_MINUTES, [F.log1p(F.sum("volume")).alias("log_volume")])
     level = F.col("log_volume")
-    features = {"log_volume": level, "half_hour": _recent(level, 3), "two_hours": _recent(level, 12), "usual": _recent(level)}
+    features = {
+        "log_volume": level,
+        "half_hour": _recent(level, 3),
+        "two_hours": _recent(level, 12),
+        "usual": _recent(level),
+    }
     examples = _examples(volumes, {**features, "target": F.lead(level).over(_history())})
     estimator = LinearRegression(labelCol="target", regParam=1e-3, solver="normal")
     scored = _predict(examples, list(features), estimator, model_path, F.col("prediction"), level)

@@ -7,6 +7,7 @@ counts in Spark, and collects only those few sums.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -14,24 +15,28 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Location
 from tickloom.kernels import ship_with_tasks
 from tickloom.operators.ticks import tradable
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, TEN_MINUTES, aggregate_windows
+from tickloom.sinks.tables import current_version, next_version
 
 ship_with_tasks(__name__)
 
 FEATURES = ("agitation", "log_volume")
 _LEAST_VARIANCE = 1e-6
+_MODEL_FILE = "model.json"
 
 
 def market_windows(ticks: DataFrame) -> DataFrame:
-    """Per ten minutes, over its symbols: the mean log size of their profits in basis points, and of their volumes."""
+    """Per ten minutes: the mean log size of its symbols' profits in basis points, and of their volumes."""
     figures = [
         F.expr("log1p(1e4 * abs(sum(close_price) / sum(open_price) - 1)) AS agitation"),
         F.expr("log1p(avg(volume)) AS log_volume"),
     ]
     per_symbol = aggregate_windows(tradable(ticks), TEN_MINUTES, figures)
-    return per_symbol.groupBy(*BOUNDS).agg(F.count("*").alias("symbols"), *(F.avg(name).alias(name) for name in FEATURES))
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    return per_symbol.groupBy(*BOUNDS).agg(F.count("*").alias("symbols"), *means)
 
 
 @dataclass(frozen=True)
@@ -44,14 +49,6 @@ class RegimeModel:
     variances: np.ndarray
     full_market: float
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        text = json.dumps({name: np.asarray(value).tolist() for name, value in asdict(self).items()})
-        spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RegimeModel:
-        return cls(**{name: np.array(value) for name, value in json.loads(spark.read.text(path).first()[0]).items()})
-
     def _evidence(self, day: pd.DataFrame) -> np.ndarray:
         return np.minimum(day[["symbols"]].to_numpy() / self.full_market, 1)
 
@@ -93,7 +90,20 @@ class RegimeModel:
         )
 
 
-def _each_day(windows: DataFrame, function, schema: str) -> DataFrame:
+def save_model(spark: SparkSession, model: RegimeModel, path: str) -> None:
+    """Store the model as the next version under the path."""
+    text = json.dumps({name: np.asarray(value).tolist() for name, value in asdict(model).items()})
+    with next_version(spark, path) as version:
+        Location(spark, version).publish(_MODEL_FILE, text)
+
+
+def load_model(spark: SparkSession, path: str) -> RegimeModel:
+    """The model last saved under the path."""
+    text = (Location(spark, current_version(spark, path)) / _MODEL_FILE).read_text()
+    return RegimeModel(**{name: np.array(value) for name, value in json.loads(text).items()})
+
+
+def _each_day(windows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     by_day = windows.groupBy(F.to_date("window_start"))
     return by_day.applyInPandas(lambda day: function(day.sort_values("window_start")), schema)
 
@@ -108,9 +118,8 @@ def _summed_counts(windows: DataFrame, model: RegimeModel) -> np.ndarray:
 
 def fit_regimes(windows: DataFrame, tolerance: float = 1e-3, most_steps: int = 50) -> RegimeModel:
     """Fit to stored `market_windows`, until the log likelihood per window gains less than `tolerance`."""
-    count, full_market, *quartiles = windows.agg(
-        F.count("*"), F.percentile_approx("symbols", 0.5), *(F.percentile_approx(name, [0.25, 0.75]) for name in FEATURES)
-    ).first()
+    spreads = (F.percentile_approx(name, [0.25, 0.75]) for name in FEATURES)
+    count, full_market, *quartiles = windows.agg(F.count("*"), F.percentile_approx("symbols", 0.5), *spreads).first()
     means = np.array(quartiles).T if count else np.zeros((2, len(FEATURES)))
     variances = np.tile(np.maximum((means[1] - means[0]) ** 2 / 4, _LEAST_VARIANCE), (2, 1))
     model = RegimeModel(np.full(2, 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]), means, variances, full_market or 1)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
+from tickloom.functions.clock import period_number, time_literal
 from tickloom.operators.ticks import timed
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows, add_up, hour_of_window, window_sums
-from tickloom.session import materialize
+from tickloom.session import materialize, side_by_side
 from tickloom.sinks.merged import MergedTable
 from tickloom.sinks.tables import write_table
 from tickloom.sources.tables import TICKS
@@ -23,6 +24,10 @@ _BAR = ("event_time", "feed_id", "symbol")
 _THROUGH = "through-"
 
 
+def _arrived_after(time: datetime | None) -> Column:
+    return F.col("arrival_time") > time_literal(time) if time else F.lit(True)
+
+
 class WindowSumsTable(MergedTable):
     """Stored window sums that grow by adding each load's own sums, without reading earlier ticks."""
 
@@ -40,17 +45,14 @@ class WindowSumsTable(MergedTable):
 
     def catch_up(self, ticks: DataFrame, loads: int = 1) -> None:
         """Add the ticks that arrived since the last catch-up, in `loads` equal spans of arrival time."""
-
-        def after(bound: str | None) -> Column:
-            return F.expr(f"arrival_time > TIMESTAMP_NTZ '{bound}'") if bound else F.lit(True)
-
-        reached = max((load.removeprefix(_THROUGH) for load in self.loads() if load.startswith(_THROUGH)), default=None)
-        first, last = ticks.where(after(reached)).agg(F.min("arrival_time"), F.max("arrival_time")).first()
+        covered = (name.removeprefix(_THROUGH) for name in self.loads() if name.startswith(_THROUGH))
+        reached = max(map(datetime.fromisoformat, covered), default=None)
+        first, last = ticks.where(_arrived_after(reached)).agg(F.min("arrival_time"), F.max("arrival_time")).first()
         if first is None:
             return
         for index in range(1, loads + 1):
-            bound = (first + (last - first) * index / loads).isoformat(timespec="microseconds")
-            self.add_ticks(_THROUGH + bound, ticks.where(after(reached) & ~after(bound)))
+            bound = first + (last - first) * index / loads
+            self.add_ticks(_THROUGH + bound.isoformat(), ticks.where(_arrived_after(reached) & ~_arrived_after(bound)))
             reached = bound
 
     def add_sums(self, load: str, sums: DataFrame) -> None:
@@ -62,21 +64,27 @@ class RevisedArchive(MergedTable):
     """The archive with revisions applied: per tick, its original or its newest revision.
 
     Withdrawals stay in the table as markers, so revisions can be offered in any order and any number of
-    times, and an old one never brings a withdrawn tick back.
+    times, and an old one never brings a withdrawn tick back. The table is divided by the hour a tick was
+    received, and a load rewrites only the hours that hold a tick it concerns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str):
         schema = f"{TICKS.schema}, revised_at TIMESTAMP_NTZ, revision_id BIGINT, withdrawn BOOLEAN"
-        super().__init__(spark, path, schema, F.pmod(F.xxhash64("tick_id"), F.lit(buckets)))
+        super().__init__(spark, path, schema, period_number("coalesce(arrival_time, revised_at)", 60))
 
     def apply(self, ticks: DataFrame, revisions: DataFrame) -> None:
         """Merge in new original ticks and new revisions; either may be empty."""
-        self.merge(uuid.uuid4().hex, ticks.unionByName(revisions, allowMissingColumns=True), _newest_versions)
+        versions = ticks.unionByName(revisions, allowMissingColumns=True)
+        self.merge(None, versions, _newest_versions, find_by="tick_id")
 
     def ticks(self) -> DataFrame:
         """The ticks in force, with ``origin``: kept, updated or inserted. Inserted ones never arrived."""
-        origin = "CASE WHEN revision_id IS NULL THEN 'kept' WHEN arrival_time IS NULL THEN 'inserted' ELSE 'updated' END"
-        return self.read().where("withdrawn IS NOT TRUE").withColumn("origin", F.expr(origin)).drop("withdrawn")
+        origin = (
+            F.when(F.col("revision_id").isNull(), "kept")
+            .when(F.col("arrival_time").isNull(), "inserted")
+            .otherwise("updated")
+        )
+        return self.read().where("withdrawn IS NOT TRUE").withColumn("origin", origin).drop("withdrawn")
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -131,7 +139,6 @@ def compact(ticks: DataFrame, folder: str) -> DataFrame:
     """
     usable = F.expr("event_time IS NOT NULL AND price_data IS NOT NULL")
     reason = F.expr("IF(event_time IS NULL, 'no_time', 'no_price_data')")
-    write_table(ticks.where(~usable).withColumn("reason", reason), f"{folder}/quarantine")
     bars = (
         ticks.where(usable)
         .groupBy(*ticks.columns)
@@ -144,9 +151,13 @@ def compact(ticks: DataFrame, folder: str) -> DataFrame:
         )
         .select(*_BAR, "kept.*", "copies", "superseded", F.to_date("event_time").alias("event_date"))
     )
+    stored, _ = side_by_side(
+        ticks.sparkSession,
+        lambda: write_table(bars, f"{folder}/ticks", "event_date"),
+        lambda: write_table(ticks.where(~usable).withColumn("reason", reason), f"{folder}/quarantine"),
+    )
     return (
-        write_table(bars, f"{folder}/ticks", "event_date")
-        .groupBy("event_date", "symbol")
+        stored.groupBy("event_date", "symbol")
         .agg(
             F.count("*").alias("kept"),
             F.sum("copies").alias("copies"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import floor_minutes, minutes
+from tickloom.operators.joins import look_up
 from tickloom.operators.measures import AVG_CLOSE, AVG_HIGH, AVG_LOW, AVG_OPEN, measured
 from tickloom.operators.ticks import once, quoted, timed
 from tickloom.operators.windows import (
@@ -20,14 +21,13 @@ from tickloom.operators.windows import (
     tick_totals,
     window_sums,
 )
-from tickloom.sinks.tables import replace_day, write_table
+from tickloom.session import checkpoint, materialize
+from tickloom.sinks.tables import replace_day, replace_days
 
 _DAY_MINUTES = 24 * 60
 
 
-def backfill_averages(
-    ticks: DataFrame, path: str, windows: Windows = SLIDING, day: date | None = None
-) -> DataFrame:
+def backfill_averages(ticks: DataFrame, path: str, windows: Windows = SLIDING, day: date | None = None) -> DataFrame:
     """Store the mean of all four prices per window and symbol, divided by the day of the window's start.
 
     With `day`, only the ticks that its windows need are read, and only that day is replaced.
@@ -38,7 +38,7 @@ def backfill_averages(
         ticks = ticks.where(F.col("event_time").between(midnight, reach))
     rows = measured(timed(ticks), windows, AVG_CLOSE, AVG_OPEN, AVG_HIGH, AVG_LOW)
     rows = rows.withColumn("window_date", F.to_date("window_start"))
-    stored = write_table(rows, path, "window_date") if day is None else replace_day(rows, path, "window_date", day)
+    stored = replace_days(rows, path, "window_date") if day is None else replace_day(rows, path, "window_date", day)
     return stored.drop("window_date")
 
 
@@ -91,8 +91,8 @@ def clock_drift(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
         F.count_if("by_event").alias("n_event"),
         F.count_if(~F.col("by_event")).alias("n_arrival"),
         F.count_if(F.col("by_event") & arrived_inside).alias("n_both"),
-        exact.total("IF(by_event, close_price, NULL)").alias("event_micros"),
-        exact.total("IF(by_event, NULL, close_price)").alias("arrival_micros"),
+        exact.total("close_price", where="by_event").alias("event_micros"),
+        exact.total("close_price", where="NOT by_event").alias("arrival_micros"),
     ]
     sums = aggregate_windows(on_both_clocks, windows, aggregates, "time")
     return sums.where("n_both < greatest(n_event, n_arrival)").select(
@@ -115,7 +115,7 @@ def with_finished_average(ticks: DataFrame) -> DataFrame:
     """
     pane, step = F.col("pane"), minutes(SLIDING.slide)
     used = once(quoted(ticks), "symbol", "event_time", "close_price")
-    used = used.withColumn("pane", floor_minutes("event_time", SLIDING.slide))
+    used = materialize(used, "quotes").withColumn("pane", floor_minutes("event_time", SLIDING.slide))
     history = Window.partitionBy("symbol").orderBy("pane")
     previous = F.lag("pane").over(history)
     holds_two_panes = F.lag("pane", 2).over(history) == pane - step - step
@@ -131,7 +131,7 @@ def with_finished_average(ticks: DataFrame) -> DataFrame:
         .select("symbol", "pane", window_end, window_total("n"), window_total(AVG_CLOSE.amount))
         .select("symbol", "pane", "window_end", AVG_CLOSE.value())
     )
-    return used.join(averages, ["pane", "symbol"], "left").select(
+    return look_up(used, checkpoint(averages), ["pane", "symbol"], spread_by="tick_id").select(
         "tick_id",
         "symbol",
         "event_time",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,23 @@ TICK_SCHEMA = "symbol STRING, tick_count INT, event_time TIMESTAMP_NTZ, " + ", "
 )
 
 
+class Decoding(StrEnum):
+    """How to treat a payload that breaks the wire format.
+
+    Standard decoding marks it with its fault. Lenient decoding first reads numbers in quotes as numbers.
+    Strict decoding fails the job and names the message's position.
+    """
+
+    STANDARD = "standard"
+    LENIENT = "lenient"
+    STRICT = "strict"
+
+
+def is_heartbeat() -> Column:
+    """Whether a row is no message, but was added by a live source only to move the clock."""
+    return F.col("topic").isNull()
+
+
 def of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     """Messages of the given topics, each once however often its topic is named; all for None."""
     return messages if topics is None else messages.where(F.col("topic").isin(list(topics)))
@@ -30,18 +48,20 @@ def _computed_once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, value)
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, decoding: Decoding = Decoding.STANDARD) -> DataFrame:
     """Add to each row the tick in its ``payload``, and ``fault``: why it is invalid, or null.
 
     Missing numbers are 0, a missing count is 1, the volume is absolute, and ``event_time`` is null
     unless the timestamp is a real time. Works on tables and streams alike. Filter the messages first:
     no filter is pushed through the decoding.
     """
+    decoding = Decoding(decoding)
     payload, text, parsed = F.col("payload"), F.col("wire_text"), F.col("wire_parsed")
+    unwrapped = wire.object_text(payload)
     tick = wire.parsed_tick(parsed)
     prices = tick["priceData"]
-    return (
-        messages.withColumn("wire_text", wire.object_text(payload))
+    decoded = (
+        messages.withColumn("wire_text", wire.unquote_numbers(unwrapped) if decoding is Decoding.LENIENT else unwrapped)
         .withColumn("wire_parsed", _computed_once(wire.parse(text)))
         .select(
             *messages.columns,
@@ -53,15 +73,28 @@ def decode(messages: DataFrame) -> DataFrame:
             *(wire.with_default(column, prices[key]) for key, column in wire.PRICE_COLUMNS.items()),
         )
     )
+    if decoding is not Decoding.STRICT:
+        return decoded
+    complaint = F.format_string("%s payload at topic %s, partition %d, offset %d", "fault", *POSITION)
+    return decoded.where(F.assert_true(F.col("fault").isNull() | is_heartbeat(), complaint).isNull())
+
+
+def valid_ticks(messages: DataFrame, decoding: Decoding = Decoding.STANDARD) -> DataFrame:
+    """Decoded messages with a valid payload."""
+    return decode(messages, decoding).where("fault IS NULL").drop("fault")
+
+
+def printed_pairs(messages: DataFrame) -> DataFrame:
+    """Valid ticks that came as ``(LABEL,{...})``, and whether the label is their symbol as it would be printed."""
+    pairs = valid_ticks(messages.where(F.col("payload").startswith("(")))
+    return pairs.withColumn("label_matches", F.expr("pair_label = coalesce(symbol, 'null')"))
 
 
-def valid_ticks(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Decoded messages with a valid payload. In strict mode an invalid one fails the job by name."""
-    valid = F.col("fault").isNull()
-    if strict:
-        complaint = F.format_string("%s payload at topic %s, partition %d, offset %d", "fault", *POSITION)
-        valid = F.assert_true(valid, complaint).isNull()
-    return decode(messages).where(valid).drop("fault")
+def salvaged_ticks(messages: DataFrame) -> DataFrame:
+    """Each message, once, that only lenient decoding accepts. Works on a log and on a quarantine table."""
+    located = messages.select(*POSITION, "arrival_time", "payload")
+    refused = decode(located.where(wire.has_quoted_number(F.col("payload"))).distinct()).where("fault IS NOT NULL")
+    return valid_ticks(refused.select(*located.columns), Decoding.LENIENT)
 
 
 def reason_unusable() -> Column:

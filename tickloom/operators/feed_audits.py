@@ -1,15 +1,18 @@
-"""Audits of the tick archive: faults, lateness, gaps and bad prints."""
+"""Audits of the tick archive: faults, lateness, gaps and misspelled symbols."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions import exact
 from tickloom.functions.clock import floor_minutes, minutes, minutes_between, period_number, seconds_between
-from tickloom.operators.running import running_by_block
-from tickloom.operators.ticks import LATE_AFTER_MINUTES, once, quoted, timed
-from tickloom.session import checkpoint
+from tickloom.operators.joins import look_up
+from tickloom.operators.running import Fold, running_by_block
+from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, once, timed
+from tickloom.operators.windows import TEN_MINUTES, aggregate_windows
+from tickloom.session import checkpoint, materialize
 
 _PRICES = "open_price, high_price, low_price, close_price"
 _HAS_PRICES = " AND ".join(f"{price} IS NOT NULL" for price in _PRICES.split(", "))
@@ -50,43 +53,43 @@ def _delay_percentiles(delays: DataFrame) -> DataFrame:
     A histogram by whole seconds finds the second that holds each wanted position; only the distinct
     delays within that second are then ordered.
     """
-    of_feed = Window.partitionBy("feed")
-    delays = delays.select("feed", "delay", F.col("delay").cast("bigint").alias("second"))
+    of_feed = Window.partitionBy("feed_id")
+    delays = delays.withColumn("second", F.col("delay").cast("bigint"))
     wanted = (
-        delays.groupBy("feed", "second")
+        delays.groupBy("feed_id", "second")
         .count()
         .withColumns({"n": F.sum("count").over(of_feed), "through": F.sum("count").over(of_feed.orderBy("second"))})
         .selectExpr("*", "stack(2, 50, (n + 1) DIV 2, 99, (99 * n + 99) DIV 100) AS (percent, position)")
         .where("position BETWEEN through - count + 1 AND through")
-        .selectExpr("feed", "second", "percent", "position - (through - count) AS position")
+        .selectExpr("feed_id", "second", "percent", "position - (through - count) AS position")
     )
-    in_second = Window.partitionBy("feed", "percent").orderBy("delay")
+    in_second = Window.partitionBy("feed_id", "percent").orderBy("delay")
     return (
-        delays.groupBy("feed", "second", "delay")
+        look_up(delays, checkpoint(wanted), ["feed_id", "second"], spread_by="tick_id", how="inner")
+        .groupBy("feed_id", "percent", "position", "delay")
         .count()
-        .join(wanted, ["feed", "second"])
         .withColumn("through", F.sum("count").over(in_second))
         .where("position BETWEEN through - count + 1 AND through")
-        .selectExpr("feed", "IF(percent = 50, delay, NULL) AS median_delay", "IF(percent = 99, delay, NULL) AS p99_delay")
+        .selectExpr(
+            "feed_id", "IF(percent = 50, delay, NULL) AS median_delay", "IF(percent = 99, delay, NULL) AS p99_delay"
+        )
     )
 
 
 def feed_lateness(ticks: DataFrame) -> DataFrame:
     """Per feed: how many seconds its ticks take to arrive, and how many are late or out of order."""
     used = once(ticks.where("event_time <= arrival_time"), "feed_id", "event_time", "arrival_time")
-    # In a struct, a null feed joins like any other.
-    feed = F.struct("feed_id").alias("feed")
-    delay = seconds_between("event_time", "arrival_time").cast("double").alias("delay")
-    delays = checkpoint(used.select(feed, "event_time", "arrival_time", delay))
+    delay = seconds_between("event_time", "arrival_time").cast("double")
+    delays = materialize(used.withColumn("delay", delay), "delays")
     # Ticks that arrive together are ordered by event time, so they never count against each other.
     in_arrival_order = running_by_block(
         delays,
-        ["feed"],
+        ["feed_id"],
         period_number("arrival_time", 1),
         ["arrival_time", "event_time"],
-        newest=(F.max, F.col("event_time")),
+        newest=Fold(F.max, F.col("event_time")),
     )
-    counts = in_arrival_order.groupBy("feed").agg(
+    counts = in_arrival_order.groupBy("feed_id").agg(
         F.count("*").alias("n"),
         F.max("delay").alias("max_delay"),
         F.count_if(F.col("delay") > 60 * LATE_AFTER_MINUTES).alias("late"),
@@ -95,11 +98,39 @@ def feed_lateness(ticks: DataFrame) -> DataFrame:
     figures = ("n", "median_delay", "p99_delay", "max_delay", "late", "out_of_order")
     return (
         counts.unionByName(_delay_percentiles(delays), allowMissingColumns=True)
-        .groupBy("feed.feed_id")
+        .groupBy("feed_id")
         .agg(*(F.max(name).alias(name) for name in figures))
     )
 
 
+def lateness_tradeoff(ticks: DataFrame, waits: Sequence[int] = (1, 2, 5, 10, 30, 60)) -> DataFrame:
+    """Per waiting time in minutes: the ticks that would be late, and the results they would be missing from.
+
+    A result is one symbol's figure for ten minutes. Ticks dated in the future are left out, since no
+    wait admits them.
+    """
+    waits = sorted(set(waits))
+    late_counts = [F.count_if(~is_on_time(wait)).alias(f"late_{wait}") for wait in waits]
+    arrived = timed(ticks).where("event_time <= arrival_time")
+    outcomes = (
+        F.struct(
+            F.lit(wait).alias("wait_minutes"),
+            F.sum("n").alias("n"),
+            F.sum(f"late_{wait}").alias("late"),
+            F.count("*").alias("results"),
+            F.expr(f"count_if(late_{wait} BETWEEN 1 AND n - 1)").alias("incomplete_results"),
+            F.expr(f"count_if(late_{wait} = n)").alias("lost_results"),
+        )
+        for wait in waits
+    )
+    return (
+        aggregate_windows(arrived, TEN_MINUTES, [F.count("*").alias("n"), *late_counts])
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .where("results > 0")
+    )
+
+
 def gap_report(ticks: DataFrame, least_minutes: int = 10) -> DataFrame:
     """Stretches without a tick of a symbol, and in how many of their minutes the market did tick.
 
@@ -107,7 +138,7 @@ def gap_report(ticks: DataFrame, least_minutes: int = 10) -> DataFrame:
     """
     placed = timed(ticks).where("symbol IS NOT NULL").select("symbol", floor_minutes("event_time").alias("minute"))
     active = checkpoint(placed.select("minute").distinct())
-    numbered = running_by_block(active, [], F.to_date("minute"), ["minute"], number=(F.sum, F.lit(1)))
+    numbered = running_by_block(active, [], F.to_date("minute"), ["minute"], number=Fold(F.sum, F.lit(1)))
     gaps = (
         placed.distinct()
         .withColumn("previous", F.lag("minute").over(Window.partitionBy("symbol").orderBy("minute")))
@@ -127,40 +158,16 @@ def gap_report(ticks: DataFrame, least_minutes: int = 10) -> DataFrame:
     )
 
 
-def feed_quotes(ticks: DataFrame) -> DataFrame:
-    """Each feed's last word on a symbol and clock minute: the tick that arrived last."""
-    last = F.max(F.struct("arrival_time", "tick_id", "close_price"))
-    return (
-        quoted(ticks)
-        .where("feed_id IS NOT NULL")
-        .withColumn("minute_start", floor_minutes("event_time"))
-        .groupBy("minute_start", "symbol", "feed_id")
-        .agg(last["tick_id"].alias("tick_id"), last["close_price"].alias("close_price"))
-    )
-
-
-def price_outliers(ticks: DataFrame, least_feeds: int = 3, percent: int = 1) -> DataFrame:
-    """Quotes that are over `percent` away from the median of all feeds' quotes for their minute."""
-    peers = Window.partitionBy("minute_start", "symbol").orderBy("close_price")
-    all_peers = peers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def close_at(position: str):
-        return F.max(F.expr(f"IF(position = {position}, close_price, NULL)")).over(all_peers)
-
+def symbol_aliases(ticks: DataFrame) -> DataFrame:
+    """Symbols that differ from a more common one only in case, padding, character width or Unicode form."""
+    unpadded = F.regexp_replace("symbol", r"(?U)\A\s+|\s+\z", "")
+    spellings = Window.partitionBy("folded").orderBy(F.desc("n"), "symbol")
     return (
-        feed_quotes(ticks)
-        .withColumns({"position": F.row_number().over(peers), "feeds": F.count("*").over(all_peers)})
-        .where(F.col("feeds") >= least_feeds)
-        .withColumns({"lower": close_at("(feeds + 1) DIV 2"), "upper": close_at("feeds DIV 2 + 1")})
-        .withColumn("twice_median", exact.micros("lower") + exact.micros("upper"))
-        .where(100 * F.abs(2 * exact.micros("close_price") - F.col("twice_median")) > percent * F.col("twice_median"))
-        .select(
-            "tick_id",
-            "feed_id",
-            "symbol",
-            "minute_start",
-            "close_price",
-            exact.mean("twice_median", "2").alias("median_close"),
-            "feeds",
-        )
+        ticks.where("symbol IS NOT NULL")
+        .groupBy("symbol")
+        .agg(F.count("*").alias("n"))
+        .withColumn("folded", F.collate(unpadded, "UNICODE_CI"))
+        .withColumns({"usual_symbol": F.first("symbol").over(spellings), "usual_n": F.first("n").over(spellings)})
+        .where("symbol <> usual_symbol")
+        .drop("folded")
     )

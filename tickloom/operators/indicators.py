@@ -100,7 +100,8 @@ def crossover_sweep(
         f"in_{fast}_{slow}": F.expr(f"position >= {slow} AND sum_{fast} * {slow} > sum_{slow} * {fast}")
         for fast, slow in pairs
     }
-    series = series.withColumns(holding).withColumns({f"was_{name}": F.lag(name, 1, False).over(order) for name in holding})
+    held_before = {f"was_{name}": F.lag(name, 1, False).over(order) for name in holding}
+    series = series.withColumns(holding).withColumns(held_before)
 
     def outcome(fast: int, slow: int) -> Column:
         is_in, was_in = F.col(f"in_{fast}_{slow}"), F.col(f"was_in_{fast}_{slow}")

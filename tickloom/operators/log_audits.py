@@ -2,22 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.decode import POSITION, decode
-from tickloom.session import materialize
+from tickloom.functions.clock import floor_minutes
+from tickloom.operators.decode import decode
+from tickloom.operators.joins import look_up
+from tickloom.session import checkpoint
 
 _PARTITION = ("topic", "partition_id")
 
-# Offsets are summarized in blocks of 2^16, and those in blocks of 2^32, before a partition is as a whole.
-_BLOCK_BITS = (16, 32)
+# Offsets are kept as bits, 64 to a word. Copies set the same bit, and neighbours share a row before the
+# first shuffle, which so carries a small fraction of the log's rows.
+_WORD_START = "shiftleft(shiftright(msg_offset, 6), 6) AS word_start"
+_BIT = "shiftleft(1L, CAST(msg_offset & 63 AS INT))"
+
+# Runs of offsets are merged in blocks of 2^18, and those in blocks of 2^36, before a partition as a whole.
+_BLOCK_BITS = (18, 36)
+
+
+def _runs(words: DataFrame) -> DataFrame:
+    """A summary per run of consecutive offsets within a word. The word's first run bears its redeliveries."""
+    starts, ends = (
+        f"filter(sequence(0, 63), bit -> getbit(present & ~{shift}(present, 1), bit) = 1)"
+        for shift in ("shiftleft", "shiftrightunsigned")
+    )
+    runs = words.selectExpr("*", f"{starts} AS starts", f"{ends} AS ends")
+    return runs.selectExpr("*", "posexplode(starts) AS (run, start)").selectExpr(
+        *_PARTITION,
+        "word_start + start AS first_offset",
+        "word_start + ends[run] AS last_offset",
+        "ends[run] - start + 1 AS message_count",
+        "IF(run = 0, deliveries - bit_count(present), 0) AS redelivered",
+        "0 AS holes",
+        "CAST(NULL AS STRUCT<minus_length BIGINT, hole_start BIGINT>) AS longest",
+    )
 
 
-def _join_spans(spans: DataFrame, *block: Column) -> DataFrame:
+def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the summaries of disjoint offset spans, adding the holes that lie between neighbours."""
-    spans = spans.select("*", *(column.alias("block") for column in block))
-    keys = [*(["block"] if block else []), *_PARTITION]
     hole_start = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset")) + 1
     hole_before = F.when(F.col("hole") > 0, F.struct((-F.col("hole")).alias("minus_length"), "hole_start"))
     return (
@@ -32,24 +57,18 @@ def _join_spans(spans: DataFrame, *block: Column) -> DataFrame:
             (F.sum("holes") + F.count(hole_before)).alias("holes"),
             F.min(F.least("longest", hole_before)).alias("longest"),
         )
-        .drop("block")
     )
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per log partition: its range of offsets, how many were delivered again, and the holes in it."""
-    spans = messages.groupBy(*POSITION).count().selectExpr(
-        *_PARTITION,
-        "msg_offset AS first_offset",
-        "msg_offset AS last_offset",
-        "1 AS message_count",
-        "count - 1 AS redelivered",
-        "0 AS holes",
-        "CAST(NULL AS STRUCT<minus_length BIGINT, hole_start BIGINT>) AS longest",
+    words = messages.groupBy(*_PARTITION, F.expr(_WORD_START)).agg(
+        F.expr(f"bit_or({_BIT}) AS present"), F.count("*").alias("deliveries")
     )
+    spans = _runs(words)
     for bits in _BLOCK_BITS:
-        spans = _join_spans(spans, F.shiftright("first_offset", bits))
-    return _join_spans(spans).selectExpr(
+        spans = _merge_spans(spans.withColumn("block", F.shiftright("first_offset", bits)), ("block", *_PARTITION))
+    return _merge_spans(spans, _PARTITION).selectExpr(
         *_PARTITION,
         "first_offset",
         "last_offset",
@@ -64,15 +83,45 @@ def offset_audit(messages: DataFrame) -> DataFrame:
 
 def strict_halts(messages: DataFrame) -> DataFrame:
     """Per log partition: where strict decoding would halt, what it accepts, and what waits behind."""
-    verdicts = decode(messages).select(*POSITION, F.col("fault").isNull().alias("valid")).distinct()
-    verdicts = materialize(verdicts, "verdicts")
-    halts = verdicts.where("NOT valid").groupBy(*_PARTITION).agg(F.min("msg_offset").alias("halt_offset"))
+    words = checkpoint(
+        decode(messages)
+        .groupBy(*_PARTITION, F.expr(_WORD_START))
+        .agg(
+            F.expr(f"bit_or(IF(fault IS NULL, {_BIT}, 0)) AS valid"),
+            F.expr(f"bit_or(IF(fault IS NULL, 0, {_BIT})) AS invalid"),
+            F.expr("min(msg_offset) FILTER (WHERE fault IS NOT NULL) AS first_invalid"),
+        )
+    )
+    halts = words.groupBy(*_PARTITION).agg(F.min("first_invalid").alias("halt_offset"))
+    below_halt = """
+        CASE WHEN halt_offset <= word_start THEN 0
+             WHEN halt_offset <= word_start + 63 THEN ~shiftleft(-1L, CAST(halt_offset - word_start AS INT))
+             ELSE -1 END"""
     return (
-        verdicts.join(materialize(halts, "halts"), list(_PARTITION), "left")
+        look_up(words, halts, _PARTITION, spread_by="word_start")
+        .withColumn("below_halt", F.expr(below_halt))
         .groupBy(*_PARTITION, "halt_offset")
         .agg(
-            F.expr("count_if(halt_offset IS NULL OR msg_offset < halt_offset) AS accepted"),
-            F.expr("count_if(valid AND msg_offset > halt_offset) AS blocked"),
-            F.expr("count_if(NOT valid) AS invalid"),
+            F.expr("sum(bit_count(valid & below_halt)) AS accepted"),
+            F.expr("sum(bit_count(valid & ~below_halt)) AS blocked"),
+            F.expr("sum(bit_count(invalid)) AS invalid"),
         )
     )
+
+
+def batch_load(messages: DataFrame, batch_minutes: int = 5) -> DataFrame:
+    """Per batch interval: the deliveries and payload bytes to handle, and the log partition with the most."""
+    per_partition = (
+        messages.withColumn("batch_start", floor_minutes("arrival_time", batch_minutes))
+        .groupBy("batch_start", *_PARTITION)
+        .agg(F.count("*").alias("deliveries"), F.expr("coalesce(sum(octet_length(payload)), 0) AS payload_bytes"))
+    )
+    busiest = F.min(F.struct(-F.col("deliveries"), *_PARTITION))
+    return per_partition.groupBy("batch_start").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.count("*").alias("active_partitions"),
+        busiest["topic"].alias("busiest_topic"),
+        busiest["partition_id"].alias("busiest_partition"),
+        (F.max("deliveries") / F.sum("deliveries")).alias("busiest_share"),
+    )

@@ -41,14 +41,20 @@ PROFIT = Measure("profit", ("close_price", "open_price"), "close_price_micros -
 VOLUME = Measure("volume", ("volume",), "volume_micros", averaged=False)
 
 
+def fields_of(*measures: Measure) -> tuple[str, ...]:
+    """The price fields that the measures sum, each once."""
+    return tuple(dict.fromkeys(field for measure in measures for field in measure.fields))
+
+
 def sums_for(ticks: DataFrame, windows: Windows, *measures: Measure) -> DataFrame:
     """The event-time window sums that the measures are derived from."""
-    return window_sums(ticks, windows, list(dict.fromkeys(field for measure in measures for field in measure.fields)))
+    return window_sums(ticks, windows, fields_of(*measures))
 
 
 def measured(ticks: DataFrame, windows: Windows, *measures: Measure) -> DataFrame:
     """Bounds, symbol, tick count and the measures, for each window and symbol with ticks."""
-    return sums_for(ticks, windows, *measures).select(*BOUNDS, "symbol", "n", *(measure.value() for measure in measures))
+    values = (measure.value() for measure in measures)
+    return sums_for(ticks, windows, *measures).select(*BOUNDS, "symbol", "n", *values)
 
 
 def field_sums() -> list[Column]:

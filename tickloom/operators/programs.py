@@ -1,178 +1,66 @@
-"""The three programs a user can launch, and the checking of their command lines."""
+"""The three programs a user can run: sma, profit and volume."""
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.operators.decode import decode, of_topics, reason_unusable, summable_or_rejected, valid_ticks
-from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure
+from tickloom.operators.decode import decode, reason_unusable, summable_or_rejected
+from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure, fields_of
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, SLIDING, TEN_MINUTES, Windows, from_panes, window_sums
-from tickloom.session import checkpoint
-from tickloom.sinks.batches import empty
+from tickloom.session import checkpoint, side_by_side
 from tickloom.sinks.tables import write_table
 from tickloom.sinks.text_folders import write_windows
 
-log = logging.getLogger(__name__)
-
-ARGUMENTS = ("program", "brokers", "topics", "batch", "window", "slide", "folder")
-
-REFUSALS = {
-    "missing_args": f"expected the arguments {', '.join(ARGUMENTS)}",
-    "bad_number": "batch, window and slide must be whole numbers of minutes",
-    "unknown_program": "the program must be sma, profit or volume",
-    "bad_interval": "batch must be positive, and window and slide positive multiples of it",
-}
-
-_LAUNCHES_AT_ONCE = 8
-
 
 @dataclass(frozen=True)
 class Program:
-    """What a job reports for each window: one measure per symbol, ranked or not."""
+    """What a job reports for each window: one measure per symbol, ranked or not.
+
+    A program that is `per_batch` takes each batch interval as its window, whatever else it is told.
+    """
 
     measure: Measure
     ranked: bool
+    per_batch: bool = False
 
     @property
     def schema(self) -> str:
         columns = f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {self.measure.name} DOUBLE"
         return f"{columns}, rank INT" if self.ranked else columns
 
+    def windows(self, batch: int, window: int, slide: int) -> Windows:
+        """The windows for the three intervals of a command line, in minutes."""
+        return Windows.tumbling(batch) if self.per_batch else Windows(window, slide, align_end=True)
+
     def report(self, sums: DataFrame) -> DataFrame:
-        """Rows in `schema`, from window sums. A window ends up in one file, so one task ranks it."""
+        """Rows in `schema`, from window sums. A task ranks one row per symbol, however many ticks it had."""
         rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*self.measure.best_first()))
         rows = sums.select(*BOUNDS, "symbol", "n", self.measure.value(), rank.alias("rank"))
         return rows if self.ranked else rows.drop("rank")
 
-    def write_text(self, report: DataFrame, path: str) -> None:
-        write_windows(report, path, F.col(self.measure.name), ["rank" if self.ranked else "symbol"])
+    def write_text(self, sums: DataFrame, path: str) -> None:
+        """Write the same rows as `report` gives, as a text folder per window."""
+        write_windows(sums, path, self.measure.value(), self.measure.best_first() if self.ranked else ["symbol"])
 
 
 PROGRAMS = {
     "sma": Program(AVG_CLOSE, ranked=False),
     "profit": Program(PROFIT, ranked=True),
-    "volume": Program(VOLUME, ranked=True),
+    "volume": Program(VOLUME, ranked=True, per_batch=True),
 }
 
+# The price fields that some program sums.
+PROGRAM_FIELDS = fields_of(*(program.measure for program in PROGRAMS.values()))
 
-@dataclass(frozen=True)
-class Launch:
-    """An accepted command line."""
-
-    program: str
-    brokers: str
-    topics: tuple[str, ...]
-    windows: Windows
-    folder: str
-
-    @classmethod
-    def from_row(cls, row: Row) -> Launch:
-        """From a row of `resolve_launches`; raises ValueError with the reason if it was refused."""
-        if row.status != "ok":
-            raise ValueError(f"{row.status}: {REFUSALS[row.status]}")
-        windows = Windows(row.window_minutes, row.slide_minutes, align_end=True)
-        return cls(row.program, row.brokers, tuple(row.topics), windows, row.folder)
-
-    @classmethod
-    def parse(cls, spark: SparkSession, arguments: Sequence[str]) -> Launch:
-        """From one command line, by the same rules as a table of them."""
-        launch_args = F.lit(list(arguments)).cast("array<string>").alias("launch_args")
-        return cls.from_row(resolve_launches(spark.range(1).select(F.col("id").alias("launch_id"), launch_args)).first())
-
-
-def resolve_launches(launches: DataFrame) -> DataFrame:
-    """Each command line's status ('ok' or a key of `REFUSALS`) and, if ok, its settings.
-
-    The volume program ranks each batch on its own, so its window and slide are the batch interval.
-    """
-    named = launches.selectExpr("launch_id", *(f"get(launch_args, {i}) AS {name}" for i, name in enumerate(ARGUMENTS)))
-    batch, window, slide = (
-        F.when(F.col(name).rlike(r"\A[+-]?[0-9]+\z"), F.col(name).try_cast("int"))
-        for name in ("batch", "window", "slide")
-    )
-    per_batch = F.col("program") == "volume"
-    in_whole_batches = (F.least(window, slide) > 0) & (F.try_mod(window, batch) == 0) & (F.try_mod(slide, batch) == 0)
-    status = (
-        F.when(F.concat(*ARGUMENTS).isNull(), "missing_args")
-        .when(batch.isNull() | window.isNull() | slide.isNull(), "bad_number")
-        .when(~F.col("program").isin(*PROGRAMS), "unknown_program")
-        .when((batch < 1) | ~(per_batch | in_whole_batches), "bad_interval")
-        .otherwise("ok")
-    )
-    accepted = {
-        "program": F.col("program"),
-        "window_minutes": F.when(per_batch, batch).otherwise(window),
-        "slide_minutes": F.when(per_batch, batch).otherwise(slide),
-        "brokers": F.col("brokers"),
-        "topics": F.array_distinct(F.array_remove(F.split("topics", ","), "")),
-        "folder": F.col("folder"),
-    }
-    return named.withColumn("status", status).select(
-        "launch_id", "status", *(F.when(F.col("status") == "ok", value).alias(name) for name, value in accepted.items())
-    )
-
-
-def check_launches(launches: DataFrame, messages: DataFrame) -> DataFrame:
-    """A dry run: each launch's status and intervals, and how many topics and messages it would read."""
-    subscriptions = resolve_launches(launches).withColumn("topic", F.explode_outer("topics"))
-    ok = F.col("status") == "ok"
-    return (
-        subscriptions.join(messages.groupBy("topic").count(), "topic", "left")
-        .groupBy("launch_id", "status", "program", "window_minutes", "slide_minutes")
-        .agg(
-            F.when(ok, F.count("topic").cast("int")).alias("topic_count"),
-            F.when(ok, F.sum(F.zeroifnull("count"))).alias("message_count"),
-        )
-    )
-
-
-def _accepted(launches: DataFrame) -> dict[int, Launch]:
-    """The launches to start. They are settings, one row per job to run, so they are read locally."""
-    accepted = {}
-    for row in resolve_launches(launches).toLocalIterator():
-        try:
-            accepted[row.launch_id] = Launch.from_row(row)
-        except ValueError as refusal:
-            log.warning("launch %s refused, %s", row.launch_id, refusal)
-    return accepted
 
-
-def dispatch(launches: DataFrame, messages: DataFrame, root: str) -> DataFrame:
-    """Run every acceptable launch over a recorded log, and return all their results in one table.
-
-    The log is decoded once, into sums per topic, symbol and minute that all launches share. Each
-    writes its text folders to ``ROOT/text/LAUNCH_ID-FOLDER``, its own folder name escaped so that it
-    cannot lead out of the root.
-    """
-    accepted = _accepted(launches)
-    subscribed = sorted({topic for launch in accepted.values() for topic in launch.topics})
-    fields = (*PROFIT.fields, *VOLUME.fields)
-    ticks = valid_ticks(of_topics(messages, subscribed))
-    panes = checkpoint(window_sums(ticks, Windows.tumbling(1), fields, "arrival_time", ("topic", "symbol")))
-
-    def run(launch_id: int, launch: Launch) -> DataFrame:
-        program = PROGRAMS[launch.program]
-        sums = from_panes(of_topics(panes, launch.topics).drop("topic"), launch.windows)
-        report = write_table(program.report(sums), f"{root}/results/{launch_id}")
-        program.write_text(report, f"{root}/text/{launch_id}-{quote(launch.folder, safe='')}")
-        labels = {"launch_id": F.lit(launch_id).cast("bigint"), "program": F.lit(launch.program)}
-        return report.withColumnRenamed(program.measure.name, "value").drop("n").withColumns(labels)
-
-    schema = f"launch_id BIGINT, program STRING, {BOUNDS_SCHEMA}, symbol STRING, value DOUBLE, rank INT"
-    results = empty(launches.sparkSession, StructType.fromDDL(schema))
-    with ThreadPoolExecutor(_LAUNCHES_AT_ONCE) as pool:
-        for report in pool.map(run, accepted, accepted.values()):
-            results = results.unionByName(report, allowMissingColumns=True)
-    return results
+def _values(sums: DataFrame, *names: str) -> DataFrame:
+    """A row for each of the named programs from every row of window sums."""
+    values = (F.struct(F.lit(name).alias("job"), PROGRAMS[name].measure.value().alias("value")) for name in names)
+    return sums.select("*", F.inline(F.array(*values))).select("job", *BOUNDS, "symbol", "value")
 
 
 def run_all_on_event_time(
@@ -183,17 +71,16 @@ def run_all_on_event_time(
     One pass decodes the log into pane sums, in which each unusable message is a group of its own; those
     go to ``quarantine``.
     """
-    fields = (*PROFIT.fields, *VOLUME.fields)
     pane = Windows.tumbling(math.gcd(sliding.pane.length, volume_windows.pane.length))
-    rows = summable_or_rejected(decode(messages), fields, reason_unusable())
+    rows = summable_or_rejected(decode(messages), PROGRAM_FIELDS, reason_unusable())
     rows = rows.withColumn("time", F.coalesce("rejected.arrival_time", "event_time"))
-    groups = checkpoint(window_sums(rows, pane, fields, "time", ("symbol", "rejected")))
-    write_table(groups.where("rejected IS NOT NULL").select("rejected.*"), f"{folder}/quarantine")
+    groups = checkpoint(window_sums(rows, pane, PROGRAM_FIELDS, "time", ("symbol", "rejected")))
     panes = groups.where("rejected IS NULL").drop("rejected")
-
-    def long_form(windows: Windows, *names: str) -> DataFrame:
-        values = (F.struct(F.lit(name).alias("job"), PROGRAMS[name].measure.value().alias("value")) for name in names)
-        return from_panes(panes, windows).select("*", F.inline(F.array(*values))).select("job", *BOUNDS, "symbol", "value")
-
-    results = long_form(sliding, "sma", "profit").unionByName(long_form(volume_windows, "volume"))
-    return write_table(results, f"{folder}/results")
+    results = _values(from_panes(panes, sliding), "sma", "profit")
+    results = results.unionByName(_values(from_panes(panes, volume_windows), "volume"))
+    stored, _ = side_by_side(
+        messages.sparkSession,
+        lambda: write_table(results, f"{folder}/results"),
+        lambda: write_table(groups.where("rejected IS NOT NULL").select("rejected.*"), f"{folder}/quarantine"),
+    )
+    return stored

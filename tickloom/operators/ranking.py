@@ -10,7 +10,6 @@ from tickloom.functions.clock import minutes, period_number
 from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure
 from tickloom.operators.running import Fold, running
 from tickloom.operators.windows import BOUNDS, Windows
-from tickloom.session import checkpoint
 
 # A window's symbols are dealt into this many shards where they need not be ranked as a whole.
 _SHARDS = 64
@@ -18,7 +17,7 @@ _SHARDS = 64
 
 def ranked(sums: DataFrame, measure: Measure, name: str = "rank", **folds: Fold) -> DataFrame:
     """Add each symbol's rank in its window, 1 being the best, and any running aggregates in that order."""
-    counted = running(sums, ["window_start"], measure.best_first(), **{name: (F.sum, F.lit(1))}, **folds)
+    counted = running(sums, ["window_start"], measure.best_first(), **{name: Fold(F.sum, F.lit(1))}, **folds)
     return counted.withColumn(name, F.col(name).cast("int"))
 
 
@@ -79,27 +78,23 @@ def leaders_and_runners_up(sums: DataFrame, measure: Measure) -> DataFrame:
 
 def volume_shares(sums: DataFrame) -> DataFrame:
     """The volume ranking with each symbol's share of its window, alone and with all ranks above it."""
-    sums = checkpoint(sums)
-    markets = sums.groupBy("window_start").agg(F.sum("volume_micros").cast("double").alias("market"))
-    ranking = ranked(sums, VOLUME, so_far=(F.sum, F.col("volume_micros")))
-    return ranking.join(markets, "window_start").select(
+    volume, market = F.col(VOLUME.amount), F.col("market").cast("double")
+    return ranked(sums, VOLUME, so_far=Fold(F.sum, volume), market=Fold(F.sum, volume, whole_group=True)).select(
         *BOUNDS,
         "symbol",
         VOLUME.value(),
         "rank",
-        F.try_divide("volume_micros", "market").alias("share"),
-        F.try_divide("so_far", "market").alias("running_share"),
+        F.try_divide(volume, market).alias("share"),
+        F.try_divide("so_far", market).alias("running_share"),
     )
 
 
 def buy_candidates(sums: DataFrame, one_in: int = 5) -> DataFrame:
     """Symbols that gain and are in the best 1/`one_in` of their window by both profit and volume."""
-    sums = checkpoint(sums)
-    cutoffs = sums.groupBy("window_start").agg(F.ceil(F.count("*") / one_in).alias("cutoff"))
+    by_profit = ranked(sums, PROFIT, "profit_rank", symbols=Fold(F.sum, F.lit(1), whole_group=True))
     return (
-        ranked(ranked(sums, PROFIT, "profit_rank"), VOLUME, "volume_rank")
-        .join(cutoffs, "window_start")
-        .where(f"{PROFIT.amount} > 0 AND greatest(profit_rank, volume_rank) <= cutoff")
+        ranked(by_profit, VOLUME, "volume_rank")
+        .where(f"{PROFIT.amount} > 0 AND greatest(profit_rank, volume_rank) <= ceil(symbols / {one_in})")
         .select(*BOUNDS, "symbol", AVG_CLOSE.value(), PROFIT.value(), VOLUME.value(), "profit_rank", "volume_rank")
     )
 

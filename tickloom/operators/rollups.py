@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import floor_minutes, minutes, period_number
 from tickloom.operators.measures import PROFIT
-from tickloom.operators.running import running_by_block
+from tickloom.operators.running import Fold, running_by_block
 from tickloom.operators.ticks import once, quoted, timed
 from tickloom.operators.windows import BOUNDS, TEN_MINUTES, aggregate_windows
 from tickloom.session import checkpoint
 
+CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
+
 _DIMENSIONS = ("event_date", "symbol", "feed_id")
 _GRAINS = {
     "day_symbol_feed": ("event_date", "symbol", "feed_id"),
@@ -26,25 +28,26 @@ _GRAINS = {
 }
 
 
+def candle_figures() -> list[Column]:
+    """Aggregates of one candle. ``opening`` and ``closing`` are its first and last tick, each with its price."""
+    return [
+        F.count("*").alias("n"),
+        F.min(F.struct("event_time", "tick_id", "open_price")).alias("opening"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max(F.struct("event_time", "tick_id", "close_price")).alias("closing"),
+        *exact.part_totals("volume", "volume"),
+    ]
+
+
 def candles(ticks: DataFrame, lengths: Sequence[int] = (5, 60, 1440)) -> DataFrame:
     """Open, high, low, close and volume per symbol, in bars of each length in minutes."""
     finest = min(lengths)
     if any(length % finest for length in lengths):
         raise ValueError(f"bar lengths must be multiples of the shortest: {lengths}")
-    prices = ("open_price", "high_price", "low_price", "close_price")
-    used = once(quoted(ticks).where(F.least(*prices) > 0), "symbol", "event_time", *prices, "volume")
-    fine_bars = (
-        used.withColumn("fine_start", floor_minutes("event_time", finest))
-        .groupBy("fine_start", "symbol")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(F.struct("event_time", "tick_id", "open_price")).alias("opening"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max(F.struct("event_time", "tick_id", "close_price")).alias("closing"),
-            *exact.part_totals("volume", "volume"),
-        )
-    )
+    used = once(quoted(ticks).where(F.least(*CANDLE_PRICES) > 0), "symbol", "event_time", *CANDLE_PRICES, "volume")
+    placed = used.withColumn("fine_start", floor_minutes("event_time", finest))
+    fine_bars = placed.groupBy("fine_start", "symbol").agg(*candle_figures())
     into_bar = minutes(1) * F.pmod(period_number("fine_start", 1), "bar_minutes")
     bars = (
         fine_bars.withColumn("bar_minutes", F.explode(F.lit(sorted(set(lengths)))))
@@ -72,7 +75,8 @@ def volume_rollup(ticks: DataFrame) -> DataFrame:
     hourly = (
         timed(ticks)
         .withColumn("minute", period_number("event_time", 1))
-        .groupBy(F.floor(F.col("minute") / 60).alias("hour"), F.to_date("event_time").alias("event_date"), "symbol", "feed_id")
+        .withColumns({"hour": F.floor(F.col("minute") / 60), "event_date": F.to_date("event_time")})
+        .groupBy("hour", *_DIMENSIONS)
         .agg(
             F.count("*").alias("n"),
             F.sum("volume").alias("volume"),
@@ -118,5 +122,5 @@ def market_breadth(sums: DataFrame) -> DataFrame:
         exact.to_double(f"sum(IF({gain} > 0, volume_micros, 0))").alias("up_volume"),
         exact.to_double(f"sum(IF({gain} < 0, volume_micros, 0))").alias("down_volume"),
     )
-    advance = (F.sum, F.col("gainers") - F.col("losers"))
+    advance = Fold(F.sum, F.col("gainers") - F.col("losers"))
     return running_by_block(checkpoint(windows), [], F.to_date("window_start"), ["window_start"], advance_line=advance)

@@ -7,41 +7,57 @@ row per block is scanned to find what each block starts from, and the blocks the
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.session import checkpoint, input_bytes
 
-# An aggregate that can be applied to its own results, such as F.sum or F.max, and the value it folds.
-Fold = tuple[Callable[[Column], Column], Column]
-
 # Up to this much input, no group derived from it can be too large for one task to sort.
 SPLIT_SETTING = "spark.tickloom.splitGroupsAboveBytes"
 _SPLIT_ABOVE_BYTES = 2 * 1024**3
 
 
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate of `value` over a group's rows up to the current one, or over the `whole_group`.
+
+    The aggregate must be one that can be applied to its own results, such as ``F.sum`` or ``F.max``.
+    """
+
+    aggregate: Callable[[Column | str], Column]
+    value: Column
+    whole_group: bool = False
+
+    def frame(self, ordered: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
+        end = Window.unboundedFollowing if self.whole_group else last_row
+        return ordered.rowsBetween(Window.unboundedPreceding, end)
+
+
 def running_by_block(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], **folds: Fold
 ) -> DataFrame:
-    """Add a column per fold: its aggregate over the key's rows up to this one.
+    """Add a column per fold, for the groups named by `keys` in the given order.
 
     `block` must never decrease along `order`. Rows are read twice, so store costly ones first.
     """
-    rows = rows.withColumns({"block": block} | {name: value for name, (_, value) in folds.items()})
-    aggregates = {name: aggregate(F.col(name)) for name, (aggregate, _) in folds.items()}
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({"block": block} | {name: fold.value for name, fold in folds.items()})
+    by_block = Window.partitionBy(*keys).orderBy("block")
     openings = (
         rows.groupBy(*keys, "block")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .withColumns({name: aggregate.over(earlier_blocks) for name, aggregate in aggregates.items()})
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold.aggregate(name).over(fold.frame(by_block, -1)) for name, fold in folds.items()})
         .withColumn("opening", F.lit(True))
     )
     in_block = Window.partitionBy("block", *keys).orderBy(F.asc_nulls_last("opening"), *order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # An opening already holds all there is to a whole-group fold, so the block's rows add nothing to it.
+    complete = [name for name, fold in folds.items() if fold.whole_group]
     return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
+        rows.drop(*complete)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
         .where("opening IS NULL")
         .drop("block", "opening")
     )
@@ -54,8 +70,10 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     limit = int(rows.sparkSession.conf.get(SPLIT_SETTING, str(_SPLIT_ABOVE_BYTES)))
     if input_bytes(rows) <= limit:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in folds.items()})
+        group = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns(
+            {name: fold.aggregate(fold.value).over(fold.frame(group)) for name, fold in folds.items()}
+        )
     # Range boundaries come from a sample; the checkpoint makes both readings see the same ones.
     ranges = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
     return running_by_block(ranges, keys, F.col("block"), order, **folds)

@@ -13,6 +13,9 @@ PRICE_FIELDS = tuple(PRICE_COLUMNS.values())
 # How long after its own time a tick may arrive without being late.
 LATE_AFTER_MINUTES = 10
 
+# The condition on an archived tick for its close to count as a price of some symbol.
+IS_QUOTE = "symbol IS NOT NULL AND price_data.close_price > 0"
+
 
 def priced(ticks: DataFrame) -> DataFrame:
     """Ticks that have price data, flattened into the columns and defaults of a decoded message."""
@@ -34,7 +37,7 @@ def timed(ticks: DataFrame) -> DataFrame:
 
 def quoted(ticks: DataFrame) -> DataFrame:
     """Timed ticks with a symbol and a positive close: the input of everything that divides by prices."""
-    return timed(ticks.where("symbol IS NOT NULL AND price_data.close_price > 0"))
+    return timed(ticks.where(IS_QUOTE))
 
 
 def once(ticks: DataFrame, *columns: str | Column) -> DataFrame:
@@ -48,7 +51,7 @@ def tradable(ticks: DataFrame) -> DataFrame:
     return once(quoted(with_open), "symbol", "event_time", "close_price", "open_price", "volume")
 
 
-def is_on_time() -> Column:
-    """Whether a tick arrived neither before its own time nor late."""
+def is_on_time(wait_minutes: int = LATE_AFTER_MINUTES) -> Column:
+    """Whether a tick arrived neither before its own time nor more than `wait_minutes` after it."""
     event_time = F.col("event_time")
-    return F.col("arrival_time").between(event_time, event_time + minutes(LATE_AFTER_MINUTES))
+    return F.col("arrival_time").between(event_time, event_time + minutes(wait_minutes))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import period_number
 from tickloom.operators.decode import TICK_SCHEMA, decode, reason_unusable
-from tickloom.session import materialize
+from tickloom.session import materialize, side_by_side
 from tickloom.sinks.merged import MergedTable
 
 _UPLOAD = ("file_name", "file_id", "landed_at")
@@ -25,8 +23,8 @@ def _newest_per_name(uploads: DataFrame) -> DataFrame:
 def _lines(uploads: DataFrame) -> DataFrame:
     """Numbered lines, without blank ones. They are dealt out anew, so a long file is decoded by many tasks."""
     numbered = uploads.select(*_UPLOAD, F.posexplode(F.split("file_text", r"\r?\n|\r\z")).alias("index", "payload"))
-    lines = numbered.where(F.col("payload").rlike(r"[^ \t]")).select(*_UPLOAD, F.expr("index + 1 AS line_no"), "payload")
-    return lines.repartition("file_id", "line_no")
+    lines = numbered.select(*_UPLOAD, F.expr("index + 1 AS line_no"), "payload")
+    return lines.where(F.col("payload").rlike(r"[^ \t]")).repartition("file_id", "line_no")
 
 
 class UploadStore:
@@ -53,14 +51,17 @@ class UploadStore:
         decoded = decode(_lines(uploads.join(fresh, "file_id", "left_semi"))).withColumn("reason", reason_unusable())
         lines = materialize(decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)")), "lines")
         days = self.ledger.parts_of(known.join(fresh, "file_name", "left_semi").unionByName(fresh))
-        load = uuid.uuid4().hex
-        for table, rows in (
-            (self.ticks, lines.where("reason IS NULL")),
-            (self.quarantine, lines.where("reason IS NOT NULL")),
-            (self.ledger, fresh),
-        ):
+
+        def store(table: MergedTable, rows: DataFrame) -> None:
             untouched = table.read(days).join(fresh, "file_name", "left_anti")
-            table.replace(load, days, untouched.unionByName(rows.select(*table.schema.names)))
+            table.replace(None, days, untouched.unionByName(rows.select(*table.schema.names)))
+
+        side_by_side(
+            uploads.sparkSession,
+            lambda: store(self.ticks, lines.where("reason IS NULL")),
+            lambda: store(self.quarantine, lines.where("reason IS NOT NULL")),
+        )
+        store(self.ledger, fresh)
 
     def report(self) -> DataFrame:
         """Per file name: its upload, loaded and rejected lines, and the time span and volume of its ticks."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import can_broadcast, look_up
 from tickloom.operators.measures import PROFIT, VOLUME
 from tickloom.operators.ranking import ranked
 from tickloom.operators.windows import BOUNDS
@@ -13,31 +14,35 @@ from tickloom.operators.windows import BOUNDS
 _LISTS_PER_SHARE = 100
 
 
-def watchlist_picks(sums: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """From window sums: each list's most profitable and most traded member in every window.
+def _for_each_list(rows: DataFrame, watchlists: DataFrame, time: str) -> DataFrame:
+    """Each row once per list that holds its symbol, with that list's ``watchlist_id``.
 
-    Symbols are ranked once per window, so that lists only compare integers. A symbol may be on most
-    lists, so its side of the join is salted in proportion to its popularity.
+    If the lists can be broadcast, rows are divided by `time`, so grouping the many joined rows by list
+    and time needs no shuffle. Otherwise each symbol is salted in proportion to its popularity. Either
+    way the number of tasks is fixed, since the join's inputs are far smaller than its output.
     """
     members = watchlists.select("watchlist_id", F.explode(F.array_distinct(F.array_compact("symbols"))).alias("symbol"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if can_broadcast(members):
+        return rows.repartition(tasks, time).join(F.broadcast(members), "symbol")
     shares = members.groupBy("symbol").agg(F.ceil(F.count("*") / _LISTS_PER_SHARE).alias("shares"))
-    salted_members = members.join(shares, "symbol").select(
-        "watchlist_id", "symbol", F.pmod(F.xxhash64("watchlist_id"), "shares").alias("share")
-    )
-    standings = ranked(ranked(sums.join(shares, "symbol"), PROFIT, "profit_rank"), VOLUME, "volume_rank").select(
-        *BOUNDS,
-        "symbol",
-        PROFIT.value(),
-        VOLUME.value(),
-        "profit_rank",
-        "volume_rank",
-        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+    dealt = look_up(members, shares, ["symbol"], spread_by="watchlist_id")
+    dealt = dealt.withColumn("share", F.pmod(F.xxhash64("watchlist_id"), "shares"))
+    copied = rows.join(shares, "symbol").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    keys = ["symbol", "share"]
+    return copied.repartition(tasks, *keys).join(dealt.repartition(tasks, *keys), keys).drop("share", "shares")
+
+
+def watchlist_picks(sums: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """From window sums: each list's most profitable and most traded member in every window.
+
+    Symbols are ranked once per window, so that lists only compare integers.
+    """
+    standings = ranked(ranked(sums, PROFIT, "profit_rank"), VOLUME, "volume_rank").select(
+        *BOUNDS, "symbol", PROFIT.value(), VOLUME.value(), "profit_rank", "volume_rank"
     )
-    # The join multiplies rows, so its small inputs must not be coalesced into few tasks.
-    tasks = int(sums.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        standings.repartition(tasks, "symbol", "share")
-        .join(salted_members.repartition(tasks, "symbol", "share"), ["symbol", "share"])
+        _for_each_list(standings, watchlists, "window_start")
         .groupBy("watchlist_id", *BOUNDS)
         .agg(
             F.count("*").cast("int").alias("quoted"),

@@ -1,6 +1,19 @@
 """Ready-made queries over a folder of tables.
 
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. Those that write something also take
-``output``, a folder that defaults to a new one under ``spark.checkpoint.dir``. Beside each module, a
-``*_sql`` module states the same results as plain DuckDB SQL, which the tests compare them with.
+``output``, a folder that defaults to a new one under ``spark.checkpoint.dir``. Lengths of time are in
+minutes. Beside each module, a ``*_sql`` module states the same results as plain DuckDB SQL, which the
+tests compare them with.
+
+The docstrings name a query's input by these words:
+
+* *timed* ticks have an event time and price data. Missing numbers are 0, and every row counts, even a copy.
+* *quoted* ticks also have a symbol and a positive close, and each ``tick_id`` counts once.
+* *tradable* ticks are quoted ones whose open is positive too.
+* *on-time* ticks are timed ones that arrived within the waiting time after their own time, not before it.
+* *minute closes* are the closes of each symbol's last quoted tick in every clock minute.
+* *minute returns* are the logarithms of the ratios between the closes of adjacent minutes.
+
+Volumes are always absolute. Symbols are compared exactly, null is a symbol like any other, and ties go
+to the symbol that sorts first by code points.
 """

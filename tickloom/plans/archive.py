@@ -13,14 +13,22 @@ from tickloom.sources.tables import REVISIONS, TICKS
 
 
 def window_sums_merge(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3) -> DataFrame:
-    """Build the table of window sums load by load, each load adding its own sums to what is stored."""
+    """Grow a stored table of window sums by the timed ticks that have arrived since its last load.
+
+    New arrivals are merged in as `loads` spans of time, each atomically and at most once. Earlier ticks
+    are not read again, yet the table equals one computed from all of them.
+    """
     table = archive.WindowSumsTable(spark, output or new_folder(spark, "window-sums"), SLIDING, PRICE_FIELDS)
     table.catch_up(TICKS.read(spark, data_dir), loads)
     return table.read().select(*BOUNDS, "symbol", "n", *field_sums())
 
 
 def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a copy of the archive with all corrections, late additions and withdrawals applied."""
+    """Keep a copy of the archive with all corrections, late additions and withdrawals applied.
+
+    Only a tick's newest revision counts, so applying revisions twice changes nothing. One row per tick in
+    force, with its values as stored and whether it was kept, updated or inserted.
+    """
     table = archive.RevisedArchive(spark, output or new_folder(spark, "revised"))
     table.apply(TICKS.read(spark, data_dir), REVISIONS.read(spark, data_dir))
     return table.ticks().select(
@@ -29,7 +37,11 @@ def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def revision_window_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restate only those stored moving averages and profits that revisions change, with old and new values."""
+    """Correct a stored table of window results for revised ticks, and report every row that changes.
+
+    Each timed tick counts once. The report has the old and new count, mean close and profit per sliding
+    window and symbol, for telling readers what was restated. Rows left without ticks are deleted.
+    """
     ticks = TICKS.read(spark, data_dir)
     table = archive.WindowSumsTable(spark, output or new_folder(spark, "window-results"), SLIDING, PROFIT.fields)
     table.add_sums("archive", sums_for(once(timed(ticks), "symbol", "event_time", *PROFIT.fields), SLIDING, PROFIT))
@@ -37,5 +49,9 @@ def revision_window_refresh(spark: SparkSession, data_dir: str, output: str | No
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the archive by event day with the last version of each bar, and report what was dropped."""
+    """Write a lean copy of the archive by event day, with only the last version of each feed's bar.
+
+    Ticks without a time or price data go to ``OUTPUT/quarantine``. The report accounts for all other
+    rows, per day and symbol, as kept, copies or superseded.
+    """
     return archive.compact(TICKS.read(spark, data_dir), output or new_folder(spark, "compacted"))

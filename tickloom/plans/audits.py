@@ -4,25 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import feed_audits
+from tickloom.operators import feed_audits, quotes
 from tickloom.sources.tables import TICKS
 
 
 def tick_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, the faults that would silently distort averages and rankings."""
+    """Per feed, how many ticks have faults that no job refuses but that bend its results.
+
+    Values are judged as stored. Copies are counted apart, and a tick may have several faults; see
+    `tickloom.operators.feed_audits.FAULTS`.
+    """
     return feed_audits.sanity_audit(TICKS.read(spark, data_dir))
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how out of order each feed delivers, for choosing how long windows must wait."""
+    """Per feed, the seconds its ticks take to arrive, and how many are late or overtaken by newer ones.
+
+    Each tick counts once, unless it has no time or is dated in the future. Percentiles are exact.
+    """
     return feed_audits.feed_lateness(TICKS.read(spark, data_dir))
 
 
-def tick_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a symbol had no tick for a whole window length or more."""
-    return feed_audits.gap_report(TICKS.read(spark, data_dir))
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each waiting time from a minute to an hour would cost the streams that close windows.
+
+    One row per wait, with the timed ticks that would be late and the ten-minute results that would be
+    incomplete or lost altogether. Pass the chosen one as ``wait`` to those streams.
+    """
+    return feed_audits.lateness_tradeoff(TICKS.read(spark, data_dir))
+
+
+def tick_gap_report(spark: SparkSession, data_dir: str, least_minutes: int = 10) -> DataFrame:
+    """The silences of each symbol that are long enough to leave a whole window empty.
+
+    One row per run of minutes without a timed tick, between two with one. ``market_minutes`` counts
+    those in which other symbols did tick, and so tells a thin symbol from an outage.
+    """
+    return feed_audits.gap_report(TICKS.read(spark, data_dir), least_minutes)
+
+
+def feed_price_outliers(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """Bad prints: quotes over 1% from the median of all feeds for the same symbol and minute.
+
+    A feed's quote is its quoted tick that arrived last. It takes three feeds to outvote one.
+    """
+    return quotes.price_outliers(TICKS.read(spark, data_dir), percent=percent)
+
+
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would be lost with each feed: the symbols and minutes that it alone quotes.
+
+    One row per feed with quoted ticks, for deciding which need a backup and which could be dropped.
+    """
+    return quotes.feed_coverage(TICKS.read(spark, data_dir))
+
 
+def symbol_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a symbol, each of which gets averages and a rank of its own.
 
-def feed_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad prints: quotes over 1% from the median of all feeds for the same symbol and minute."""
-    return feed_audits.price_outliers(TICKS.read(spark, data_dir))
+    One row per symbol that differs from a more common one only in case, padding, character width or
+    Unicode form, with the rows of both.
+    """
+    return feed_audits.symbol_aliases(TICKS.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of `tickloom.plans.audits` as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import QUOTED, TIMED, exact
+from tickloom.plans.shared_sql import FEED_QUOTES, TIMED, exact, floor_to
 
 TICK_SANITY_AUDIT = """
 WITH counted AS (SELECT *, count(*) AS deliveries FROM ticks GROUP BY ALL),
@@ -39,6 +39,20 @@ FROM ordered
 GROUP BY feed_id
 """
 
+LATENESS_TRADEOFF = f"""
+WITH {TIMED},
+    per_result AS (
+        SELECT wait_minutes, count(*) AS ticks,
+               count(*) FILTER (arrival_time > event_time + to_minutes(wait_minutes)) AS missed
+        FROM (SELECT *, unnest([1, 2, 5, 10, 30, 60]) AS wait_minutes FROM timed WHERE event_time <= arrival_time)
+        GROUP BY wait_minutes, symbol, {floor_to("event_time", 10)})
+SELECT wait_minutes, sum(ticks)::BIGINT AS n, sum(missed)::BIGINT AS late, count(*) AS results,
+       count(*) FILTER (missed > 0 AND missed < ticks) AS incomplete_results,
+       count(*) FILTER (missed = ticks) AS lost_results
+FROM per_result
+GROUP BY wait_minutes
+"""
+
 TICK_GAP_REPORT = f"""
 WITH {TIMED},
     covered AS (SELECT DISTINCT symbol, date_trunc('minute', event_time) AS minute FROM timed WHERE symbol IS NOT NULL),
@@ -53,17 +67,18 @@ WHERE gap_minutes >= 10
 """
 
 FEED_PRICE_OUTLIERS = f"""
-WITH {QUOTED},
-    quotes AS (
-        SELECT tick_id, feed_id, symbol, date_trunc('minute', event_time) AS minute_start, close_price
-        FROM quoted WHERE feed_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY feed_id, symbol, minute_start
-                                   ORDER BY arrival_time DESC, tick_id DESC) = 1),
-    cells AS (
-        SELECT symbol, minute_start, count(*) AS feeds, list_sort(list({exact("close_price")})) AS prices,
-               prices[(feeds + 1) // 2] + prices[feeds // 2 + 1] AS twice_median
-        FROM quotes GROUP BY symbol, minute_start)
+WITH {FEED_QUOTES}
 SELECT quotes.*, twice_median::DOUBLE / 2 AS median_close, feeds
 FROM quotes JOIN cells USING (symbol, minute_start)
 WHERE feeds >= 3 AND 100 * abs(2 * {exact("close_price")} - twice_median) > twice_median
 """
+
+FEED_COVERAGE = f"""
+WITH {FEED_QUOTES},
+    sole AS (SELECT symbol FROM quotes GROUP BY symbol HAVING min(feed_id) = max(feed_id))
+SELECT feed_id, count(DISTINCT symbol) AS symbols,
+       count(DISTINCT symbol) FILTER (symbol IN (SELECT symbol FROM sole)) AS sole_symbols,
+       count(*) AS symbol_minutes, count(*) FILTER (feeds = 1) AS sole_symbol_minutes
+FROM quotes JOIN cells USING (symbol, minute_start)
+GROUP BY feed_id
+"""

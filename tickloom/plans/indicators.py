@@ -16,61 +16,105 @@ def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ohlc_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute, hourly and daily candles of every symbol."""
+    """Five-minute, hourly and daily candles of every symbol, over all feeds.
+
+    It takes quoted ticks whose four prices are all positive. Longer bars are built from the shortest,
+    and so agree with them.
+    """
     return rollups.candles(TICKS.read(spark, data_dir))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traded volume and turnover by day, symbol and feed, with subtotals and a grand total."""
+    """A trading report by day, symbol and feed, with subtotals and a grand total.
+
+    Each row has the count, volume, turnover and active minutes of its timed ticks. ``grain`` names the
+    columns it is grouped by, which tells a subtotal from a null symbol or feed.
+    """
     return rollups.volume_rollup(TICKS.read(spark, data_dir))
 
 
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volume-weighted average price per ten minutes and for the day so far."""
+    """The price at which a symbol really traded: its quoted closes weighted by volume.
+
+    One row per symbol and ten minutes, for that window and for the day up to its end. Without volume
+    there is no price.
+    """
     return rollups.running_vwap(TICKS.read(spark, data_dir))
 
 
 def minute_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol on a regular one-minute grid, its last close carried forward for up to ten minutes."""
+    """Minute closes on a regular grid, for models and charts that need one.
+
+    A close is carried forward for at most ten minutes, and ``stale_minutes`` tells its age.
+    """
     return fill_gaps(_closes(spark, data_dir))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of each symbol's last twenty closes, with bands two standard deviations wide."""
+    """Each symbol's usual price range: the mean of twenty minute closes, two deviations up and down.
+
+    One row per close from the twentieth on. Empty minutes are skipped, not counted.
+    """
     return indicators.bollinger_bands(_closes(spark, data_dir))
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-period relative strength index, which shows when a symbol is overbought or oversold."""
+    """How one-sided a symbol's recent moves were, from 0 (all down) to 100 (all up).
+
+    Rises and falls between minute closes are smoothed over 14 periods. One row per close from the
+    fifteenth on; a price that never moved scores 50.
+    """
     return smoothing.relative_strength(_closes(spark, data_dir))
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages of each symbol's closes, with their difference and its signal line."""
+    """Momentum: the 12- and 26-period exponential averages of the minute closes, and their difference.
+
+    The signal line is that difference averaged over 9 periods. One row per close; every average runs
+    over the symbol's whole history.
+    """
     return smoothing.macd(_closes(spark, data_dir))
 
 
 def crossover_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What holding each symbol while its fast average exceeds its slow one would have returned."""
+    """A backtest for choosing the lengths of a moving-average crossover, over the minute closes.
+
+    One row per symbol and pair of lengths, with how often the rule bought, how many closes it held, and
+    the factor by which its money grew, without costs.
+    """
     return indicators.crossover_sweep(_closes(spark, data_dir))
 
 
 def best_single_trade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest gain that one purchase and one later sale could have made, per symbol and day."""
+    """The yardstick for any buying rule: each symbol's best purchase and later sale within a day.
+
+    One row per symbol and day with two or more minute closes, even if the best trade loses. Of equal
+    trades, the earliest sale and then the earliest purchase is taken.
+    """
     return indicators.best_single_trade(_closes(spark, data_dir))
 
 
 def daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and day: realized volatility, a bad-case return and the worst drawdown."""
+    """How rough each symbol's day was: realized volatility, the worst step in twenty, and the deepest fall.
+
+    Steps are log changes between the day's minute closes, across empty minutes too.
+    """
     return indicators.daily_risk(_closes(spark, data_dir))
 
 
 def approx_active_symbols(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimated distinct symbols and bars per hour, per day and overall, from stored hourly sketches."""
+    """How many symbols and bars were active per hour, per day and overall, to about 1%.
+
+    Hourly sketches of the timed ticks with a symbol are stored under `output`, and the longer periods
+    are merged from those alone. The tick counts are exact.
+    """
     summaries = sketches.hourly_summaries(TICKS.read(spark, data_dir))
     return sketches.active_symbols(write_table(summaries, output or new_folder(spark, "hourly-summaries")))
 
 
 def approx_close_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's estimated daily median close and usual range, which bad prints hardly distort."""
+    """Each symbol's typical price per day: the 5th, 50th and 95th percentile of its quoted closes.
+
+    A few bad prints hardly move them. Each is a real close whose position is off by at most 0.1%.
+    """
     return sketches.close_quantiles(TICKS.read(spark, data_dir))

@@ -7,52 +7,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import programs
-from tickloom.operators.measures import VOLUME
-from tickloom.operators.programs import PROGRAMS
+from tickloom.operators import launches
+from tickloom.operators.measures import VOLUME, sums_for
+from tickloom.operators.programs import PROGRAMS, run_all_on_event_time
 from tickloom.operators.ticks import timed
-from tickloom.operators.windows import SLIDING, TEN_MINUTES, Windows, window_sums
+from tickloom.operators.windows import SLIDING, TEN_MINUTES, Windows
 from tickloom.session import new_folder
-from tickloom.sinks.text_folders import read_windows, write_windows
-from tickloom.sources.broker import on_wall_clock
+from tickloom.sinks.text_folders import read_windows
+from tickloom.sources import broker
 from tickloom.sources.streams import Backlog, Replay
 from tickloom.sources.tables import LAUNCHES, MESSAGES, TICKS
 from tickloom.streaming.jobs import audit_text, run_job
 from tickloom.streaming.monitoring import batch_previews
 
-Topics = Sequence[str] | None
-
 
 def _replay_job(
-    spark: SparkSession, data_dir: str, program: str, windows: Windows, topics: Topics, output: str | None
+    spark: SparkSession, data_dir: str, program: str, windows: Windows, topics: Sequence[str] | None, output: str | None
 ) -> DataFrame:
     folder = output or new_folder(spark, program)
     return run_job(Replay(spark, MESSAGES, data_dir, folder), PROGRAMS[program], windows, folder, topics)
 
 
 def sma_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics = None, window: int = 10, slide: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topics: Sequence[str] | None = None,
+    window: int = 10,
+    slide: int = 5,
 ) -> DataFrame:
-    """Stream the log and write each symbol's mean close per sliding window of arrival time."""
+    """Stream the log and write each symbol's mean close per sliding window of arrival time.
+
+    Every delivery of a valid payload counts, whatever its own timestamp. Each window becomes a text
+    folder under ``OUTPUT/text``, invalid payloads go to ``OUTPUT/quarantine``, and a run with the same
+    output resumes. One row per window and symbol.
+    """
     return _replay_job(spark, data_dir, "sma", Windows(window, slide, align_end=True), topics, output)
 
 
 def profit_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics = None, window: int = 10, slide: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topics: Sequence[str] | None = None,
+    window: int = 10,
+    slide: int = 5,
 ) -> DataFrame:
-    """Stream the log and write a ranking by mean close minus mean open per sliding window of arrival time."""
+    """Stream the log and write a ranking by mean close minus mean open per sliding window.
+
+    Runs like `sma_job`, on arrival time. A window's file lists the best symbol first and keeps the losers.
+    """
     return _replay_job(spark, data_dir, "profit", Windows(window, slide, align_end=True), topics, output)
 
 
 def volume_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: Topics = None, batch: int = 5
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: Sequence[str] | None = None, batch: int = 5
 ) -> DataFrame:
-    """Stream the log and write a ranking by absolute traded volume per batch interval."""
+    """Stream the log and write a ranking by traded volume per batch interval.
+
+    Runs like `sma_job`, but the intervals of arrival time do not overlap.
+    """
     return _replay_job(spark, data_dir, "volume", Windows.tumbling(batch), topics, output)
 
 
 def job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A recovery drill: stop the profit job midway, start it again, and audit the folders it leaves."""
+    """A recovery drill: stop the profit job midway, start it again, and audit the folders it leaves.
+
+    The first run ends with messages unread and windows open; the second goes on from its checkpoint.
+    One row per window with its files and lines as found on disk, which must be those of an unbroken run.
+    """
     folder = output or new_folder(spark, "restart")
     interrupted = Replay(spark, MESSAGES, data_dir, folder, least_slices=2, stop_after=1)
     run_job(interrupted, PROGRAMS["profit"], SLIDING, folder)
@@ -61,47 +84,76 @@ def job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def broker_wall_clock_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, program: str = "profit", batch: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    program: str = "profit",
+    brokers: str | None = None,
+    topics: Sequence[str] | None = None,
+    batch: int = 5,
+    window: int = 10,
+    slide: int = 5,
 ) -> DataFrame:
-    """Run a program on the wall clock, with the log standing in for a live subscription.
+    """Run sma, profit or volume on the wall clock, counting each message at the moment it is read.
 
-    Messages count at the time they are read, so the windows are those of the run itself.
-    ``python -m tickloom launch`` runs the same job against a broker.
+    With `brokers`, the job subscribes to `topics` there and runs until it is stopped. Without, the stored
+    log stands in for the subscription, which rehearses the same job on the windows of the run itself.
     """
-    windows = Windows.tumbling(batch) if program == "volume" else Windows(2 * batch, batch)
-    source = Backlog(on_wall_clock(Backlog.of_table(spark, MESSAGES, data_dir).rows))
-    return run_job(source, PROGRAMS[program], windows, output or new_folder(spark, "wall-clock"))
+    if brokers:
+        source = broker.live_messages(broker.subscribe(spark, brokers, topics or ()))
+    else:
+        source = Backlog(broker.on_wall_clock(Backlog.of_table(spark, MESSAGES, data_dir).rows))
+    windows = PROGRAMS[program].windows(batch, window, slide)
+    return run_job(source, PROGRAMS[program], windows, output or new_folder(spark, "wall-clock"), topics)
 
 
 def launch_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every command line before anything starts: its status, intervals, topics and messages."""
-    return programs.check_launches(LAUNCHES.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+    """A dry run of every stored command line, which finds mistakes before any job starts.
+
+    One row per launch with 'ok' or the reason it is refused. An accepted one also shows its effective
+    window and slide, and how many topics and logged messages it would read.
+    """
+    return launches.check_launches(LAUNCHES.read(spark, data_dir), MESSAGES.read(spark, data_dir))
 
 
 def launch_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the program of every acceptable command line over the log, each into its own folder."""
-    root = output or new_folder(spark, "launches")
-    return programs.dispatch(LAUNCHES.read(spark, data_dir), MESSAGES.read(spark, data_dir), root)
+    """Run the program of every acceptable command line over the log, each into its own folder.
+
+    Refused launches are logged and hold up no other. One row per launch, window of arrival time and
+    symbol; the rank is null for sma.
+    """
+    messages = MESSAGES.read_for_decoding(spark, data_dir)
+    return launches.dispatch(LAUNCHES.read(spark, data_dir), messages, output or new_folder(spark, "launches"))
 
 
 def job_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All three programs on the ticks' own times, from one pass over the log, as one long table."""
-    return programs.run_all_on_event_time(MESSAGES.read(spark, data_dir), output or new_folder(spark, "all-jobs"))
+    """All three programs on the ticks' own times, from one pass over the log, as one long table.
 
+    Unlike the live jobs' results, these do not depend on when messages arrived. Payloads that are
+    invalid or have no time go to ``OUTPUT/quarantine``. One row per program, window and symbol.
+    """
+    return run_all_on_event_time(MESSAGES.read_for_decoding(spark, data_dir), output or new_folder(spark, "all-jobs"))
 
-def batch_preview(spark: SparkSession, data_dir: str, output: str | None = None, show: bool = False) -> DataFrame:
-    """The first ten ticks of every five-minute batch of the stream, with the batch's size."""
+
+def batch_preview(
+    spark: SparkSession, data_dir: str, output: str | None = None, show: bool = False, batch: int = 5
+) -> DataFrame:
+    """A look into the stream: the first ten valid ticks of every batch interval, with its size.
+
+    Ticks are in order of arrival, then of log position. They are printed only with `show`.
+    """
     source = Backlog.of_table(spark, MESSAGES, data_dir)
-    return batch_previews(source, output or new_folder(spark, "preview"), show=show)
+    return batch_previews(source, output or new_folder(spark, "preview"), batch, show)
 
 
 def text_sink_readback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archive's volume rankings as text folders, and load them back with their line order.
+    """Write the timed ticks' volume rankings as text folders, and load them back with their line order.
 
-    Symbols with a line break are left out, since they could not come back as they were.
+    This is how a consumer of a job's text output gets a table again. A null symbol returns as the text
+    'null'. Symbols with a line break are left out, since they could not come back as they were.
     """
     folder = output or new_folder(spark, "volume-text")
     symbol = F.col("symbol")
     ticks = timed(TICKS.read(spark, data_dir)).where(symbol.isNull() | ~(symbol.contains("\n") | symbol.contains("\r")))
-    write_windows(window_sums(ticks, TEN_MINUTES, VOLUME.fields), folder, VOLUME.value(), VOLUME.best_first())
+    PROGRAMS["volume"].write_text(sums_for(ticks, TEN_MINUTES, VOLUME), folder)
     return read_windows(spark, folder).selectExpr("window_start", "line_no", "symbol", "value AS volume")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.operators import log_audits
-from tickloom.operators.decode import POSITION, encode, of_topics, unusable_messages, valid_ticks
+from tickloom.operators import decode, log_audits
+from tickloom.operators.decode import POSITION, Decoding
 from tickloom.operators.ticks import PRICE_FIELDS, priced
 from tickloom.operators.uploads import UploadStore
 from tickloom.session import materialize, new_folder
-from tickloom.sinks.tables import write_table
-from tickloom.sources.streams import Replay
+from tickloom.sinks.tables import next_version, write_table
+from tickloom.sources.streams import Backlog
 from tickloom.sources.tables import MESSAGES, TICKS, UPLOADS
 from tickloom.streaming.ingest import Landing
 
@@ -20,39 +20,96 @@ _DECODED = (*POSITION, "pair_label", "symbol", "tick_count", "event_time", *PRIC
 
 
 def tick_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive as the measures see it: flat ticks with the wire defaults and absolute volume."""
+    """The archive as the measures see it: flat ticks with the wire defaults and absolute volume.
+
+    Rows without price data are left out; copies stay.
+    """
     return priced(TICKS.read(spark, data_dir))
 
 
-def tick_scan_multi(spark: SparkSession, data_dir: str, topics: str = "quotes_main,quotes_alt,quotes_manual") -> DataFrame:
-    """The raw messages that a subscription to a comma-separated set of topics receives."""
-    return of_topics(MESSAGES.read(spark, data_dir), topics.split(","))
+def tick_scan_multi(
+    spark: SparkSession, data_dir: str, topics: str = "quotes_main,quotes_alt,quotes_manual"
+) -> DataFrame:
+    """The raw messages that a subscription to a comma-separated set of topics receives.
+
+    A topic that is named twice is read once.
+    """
+    return decode.of_topics(MESSAGES.read(spark, data_dir), topics.split(","))
 
 
 def tick_json_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every valid message, bare JSON or printed pair, as a typed tick. Strict mode fails on any other."""
-    return valid_ticks(MESSAGES.read(spark, data_dir), strict).select(*_DECODED)
+    """Every delivery of a valid payload, bare JSON or printed pair, as a typed tick.
+
+    A tick whose timestamp is no real time stays, without an event time. With `strict`, an invalid
+    payload fails the job and names its place in the log.
+    """
+    decoding = Decoding.STRICT if strict else Decoding.STANDARD
+    return decode.valid_ticks(MESSAGES.read_for_decoding(spark, data_dir), decoding).select(*_DECODED)
+
+
+def tick_pair_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that were pasted as printed pairs, and whether each label agrees with its symbol.
+
+    Jobs go by the symbol inside the object, so a pair whose label alone was edited counts for another
+    symbol than its sender meant.
+    """
+    return decode.printed_pairs(MESSAGES.read(spark, data_dir)).select(*_DECODED, "label_matches")
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every message that an event-time job cannot use, with the reason and its untouched payload."""
-    return write_table(unusable_messages(MESSAGES.read(spark, data_dir)), output or new_folder(spark, "quarantine"))
+    """Store every message that is of no use on event time, so that its sender can be told why.
+
+    One row per message with its payload as received and the reason: empty, malformed, no_price_data or
+    bad_time.
+    """
+    unusable = decode.unusable_messages(MESSAGES.read_for_decoding(spark, data_dir))
+    return write_table(unusable, output or new_folder(spark, "quarantine"))
+
+
+def tick_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the ticks of messages whose only fault is that they put numbers in quotes.
+
+    These are the ticks that a job gains with lenient decoding. One row per message.
+    """
+    return decode.salvaged_ticks(MESSAGES.read(spark, data_dir)).select(*_DECODED)
 
 
 def tick_strict_halt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where strict decoding would halt in each log partition, and how many messages would wait behind."""
-    return log_audits.strict_halts(MESSAGES.read(spark, data_dir))
+    """What strict decoding would cost: where each log partition would halt, and what would wait behind.
+
+    One row per partition, dividing its distinct messages into accepted, blocked and invalid.
+    `tick_json_decode` and ``launch --decoding strict`` offer the strict mode itself.
+    """
+    return log_audits.strict_halts(MESSAGES.read_for_decoding(spark, data_dir))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lost and redelivered messages in each log partition."""
+    """Lost and redelivered messages in each log partition.
+
+    A hole is a run of absent offsets between two present ones. One row per partition, with the number
+    and total length of its holes and the first of the longest.
+    """
     return log_audits.offset_audit(MESSAGES.read(spark, data_dir))
 
 
+def batch_load(spark: SparkSession, data_dir: str, batch: int = 5) -> DataFrame:
+    """How much a job must handle in each batch interval, for sizing the cluster and the interval.
+
+    One row per interval of arrival time with its deliveries and payload bytes, and the share of the
+    busiest log partition, which shows whether senders spread their messages evenly.
+    """
+    return log_audits.batch_load(MESSAGES.read(spark, data_dir), batch)
+
+
 def tick_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the archive as lines of wire JSON, and return each text with the values read back from it."""
-    encoded = materialize(encode(TICKS.read(spark, data_dir)), "encoded")
-    encoded.select("json_text").write.mode("overwrite").text(output or new_folder(spark, "wire-lines"))
+    """Write the archive as lines of wire JSON, so that it can be published again.
+
+    One row per distinct tick with price data: its JSON, the same as a printed pair, and the main values
+    as parsed back from that JSON, which shows that nothing was lost.
+    """
+    encoded = materialize(decode.encode(TICKS.read(spark, data_dir)), "encoded")
+    with next_version(spark, output or new_folder(spark, "wire-lines")) as version:
+        encoded.select("json_text").write.text(version)
     tick = F.from_json("json_text", wire.TICK_TYPE)
     return encoded.select("*", F.inline(F.array(tick))).select(
         "tick_id",
@@ -67,14 +124,22 @@ def tick_to_json(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def tick_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the log into a tick table and a quarantine, each message once, and count what landed."""
+    """Stream the log into a tick table by event date and a quarantine, each message exactly once.
+
+    The result is counted from those two tables, per topic, outcome and event date, and adds up to the
+    log's distinct messages. A run with the same output takes up only what is new.
+    """
     landing = Landing(spark, output or new_folder(spark, "ingest"))
-    landing.ingest(Replay(spark, MESSAGES, data_dir, landing.folder))
+    landing.ingest(Backlog.of_table(spark, MESSAGES, data_dir))
     return landing.reconciliation()
 
 
 def tick_file_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Backfill ticks from the newest upload of each file name, and report on every file."""
+    """Backfill ticks from uploaded text files, and report on every file name.
+
+    The newest upload of a name replaces all earlier ones, and a rerun changes nothing. Lines that hold
+    no tick with a time, such as console banners, are quarantined with their file name and line number.
+    """
     store = UploadStore(spark, output or new_folder(spark, "file-load"))
     store.load(UPLOADS.read(spark, data_dir))
     return store.report()

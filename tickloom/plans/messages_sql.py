@@ -1,6 +1,6 @@
 """The results of `tickloom.plans.messages` as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import DECODED, decoded, exact, flattened
+from tickloom.plans.shared_sql import DECODED, decoded, exact, flattened, floor_to
 
 TICK_SCAN = f"SELECT * REPLACE (coalesce(tick_count, 1) AS tick_count) FROM {flattened('ticks')}"
 
@@ -13,6 +13,23 @@ SELECT topic, partition_id, msg_offset, pair_label, symbol, tick_count, event_ti
 FROM valid
 """
 
+TICK_PAIR_DECODE = f"""
+SELECT *, pair_label = coalesce(symbol, 'null') AS label_matches FROM ({TICK_JSON_DECODE}) WHERE pair_label IS NOT NULL
+"""
+
+TICK_SALVAGE = rf"""
+WITH {DECODED},
+    repaired AS (
+        SELECT DISTINCT topic, partition_id, msg_offset,
+               regexp_replace(payload, '("(count|total|close|high|low|open|volume)"\s*:\s*)"([-+.0-9eE ]+)"',
+                              '\1\3', 'g') AS payload
+        FROM decoded WHERE fault IS NOT NULL)
+SELECT topic, partition_id, msg_offset, pair_label, symbol, tick_count, event_time,
+       total, close_price, high_price, low_price, open_price, volume
+FROM {decoded("repaired")}
+WHERE fault IS NULL
+"""
+
 TICK_QUARANTINE = f"""
 WITH {DECODED}
 SELECT DISTINCT topic, partition_id, msg_offset, arrival_time, coalesce(fault, 'bad_time') AS reason, payload
@@ -47,6 +64,20 @@ FROM offsets
 GROUP BY topic, partition_id
 """
 
+BATCH_LOAD = f"""
+WITH loads AS (
+    SELECT {floor_to("arrival_time", 5)} AS batch_start, topic, partition_id, count(*) AS n,
+           coalesce(sum(strlen(payload)), 0) AS bytes
+    FROM tick_messages
+    GROUP BY ALL)
+SELECT batch_start, (sum(n) OVER batch)::BIGINT AS deliveries, (sum(bytes) OVER batch)::BIGINT AS payload_bytes,
+       count(*) OVER batch AS active_partitions, topic AS busiest_topic, partition_id AS busiest_partition,
+       n / sum(n) OVER batch AS busiest_share
+FROM loads
+WINDOW batch AS (PARTITION BY batch_start)
+QUALIFY row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, topic, partition_id) = 1
+"""
+
 TICK_INGEST = f"""
 WITH {DECODED},
     landed AS (

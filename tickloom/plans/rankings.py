@@ -16,51 +16,85 @@ def _timed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols ranked by mean close minus mean open, in every sliding window."""
+    """All symbols ranked by mean close minus mean open of their timed ticks, in every sliding window.
+
+    Ranks have no gaps or repeats. Profits are compared as exact fractions, so a rerun ranks alike.
+    """
     return ranking.ranking(sums_for(_timed_ticks(spark, data_dir), SLIDING, PROFIT), PROFIT)
 
 
 def volume_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All symbols ranked by traded volume in every ten minutes, with each one's share of the market."""
+    """All symbols ranked by the volume of their timed ticks, in every ten minutes.
+
+    Each row has its share of the window's volume, alone and together with all ranks above it, which shows
+    how concentrated the market is. Shares are null if nothing was traded.
+    """
     return ranking.volume_shares(sums_for(_timed_ticks(spark, data_dir), TEN_MINUTES, VOLUME))
 
 
 def best_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most profitable symbol of each sliding window, and the runner-up."""
+    """The first two of each sliding window's profit ranking, which shows how clear the lead is.
+
+    One row per window with timed ticks, even if the leader made a loss or has no rival.
+    """
     return ranking.leaders_and_runners_up(sums_for(_timed_ticks(spark, data_dir), SLIDING, PROFIT), PROFIT)
 
 
 def best_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most traded symbol of every ten minutes."""
+    """The most traded symbol of every ten minutes, beside the volume of the whole market.
+
+    One row per window with timed ticks.
+    """
     return ranking.volume_leaders(sums_for(_timed_ticks(spark, data_dir), TEN_MINUTES, VOLUME))
 
 
 def buy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols that gain and are in the best fifth of a window by both profit and volume."""
+    """A shortlist: symbols that gain, and are in the best fifth of a sliding window by profit and by volume.
+
+    Each row has all three measures of its timed ticks and both ranks. A window may have no candidate.
+    """
     return ranking.buy_candidates(sums_for(_timed_ticks(spark, data_dir), SLIDING, PROFIT, VOLUME))
 
 
 def watchlist_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each user's own symbols, the most profitable and the most traded one in every window."""
+    """Each user's own winners: the most profitable and the most traded symbol on every watchlist.
+
+    One row per list and sliding window in which a member has timed ticks. Null and repeated members are
+    ignored.
+    """
     sums = sums_for(_timed_ticks(spark, data_dir), SLIDING, PROFIT, VOLUME)
     return watchlists.watchlist_picks(sums, WATCHLISTS.read(spark, data_dir))
 
 
 def leader_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each symbol stays at the top of the profit ranking."""
+    """Whether leads last: the runs of consecutive sliding windows with the same profit leader.
+
+    A window without timed ticks ends a run. Every other window belongs to exactly one.
+    """
     return ranking.leader_streaks(sums_for(_timed_ticks(spark, data_dir), SLIDING, PROFIT), SLIDING)
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three symbols that climb furthest in the volume ranking from one window to the next."""
+    """Where interest is rising: the three greatest climbs in the volume ranking per ten minutes.
+
+    A climber has timed ticks in the window before too. Of equal climbs, the better rank comes first.
+    """
     return ranking.rank_movers(sums_for(_timed_ticks(spark, data_dir), TEN_MINUTES, VOLUME), TEN_MINUTES)
 
 
 def leader_followup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each window's profit leader and volume leader fared in the next window, against the field."""
+    """Whether buying the leader pays: how its mean close grew into the next ten minutes.
+
+    Two rows per window with tradable ticks, for the leaders by profit and by volume, each beside the mean
+    growth of all symbols.
+    """
     return ranking.leader_followup(sums_for(tradable(TICKS.read(spark, data_dir)), TEN_MINUTES, PROFIT, VOLUME))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ten minutes: gaining and losing symbols, their volume, and the advance-decline line."""
+    """Whether a move is broad or narrow: the gaining, losing and flat symbols of every ten minutes.
+
+    One row per window with timed ticks, with the volume on either side and the advance-decline line, the
+    running total of gainers minus losers.
+    """
     return rollups.market_breadth(sums_for(_timed_ticks(spark, data_dir), TEN_MINUTES, PROFIT, VOLUME))

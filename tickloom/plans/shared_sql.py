@@ -69,6 +69,17 @@ PUNCTUAL = f"""{TIMED},
 QUOTED = f"""{TIMED},
     quoted AS (SELECT DISTINCT * FROM timed WHERE symbol IS NOT NULL AND close_price > 0)"""
 
+FEED_QUOTES = f"""{QUOTED},
+    quotes AS (
+        SELECT tick_id, feed_id, symbol, date_trunc('minute', event_time) AS minute_start, close_price
+        FROM quoted WHERE feed_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY feed_id, symbol, minute_start
+                                   ORDER BY arrival_time DESC, tick_id DESC) = 1),
+    cells AS (
+        SELECT symbol, minute_start, count(*) AS feeds, list_sort(list({exact("close_price")})) AS prices,
+               prices[(feeds + 1) // 2] + prices[feeds // 2 + 1] AS twice_median
+        FROM quotes GROUP BY symbol, minute_start)"""
+
 CLOSES = f"""{QUOTED},
     closes AS (
         SELECT symbol, date_trunc('minute', event_time) AS minute_start, close_price

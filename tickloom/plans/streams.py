@@ -14,96 +14,164 @@ from tickloom.streaming import closing, forecast, ingest, monitoring, signals, u
 
 
 def stream_sma_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep event-time moving averages current, letting late ticks revise windows already written."""
+    """A table of event-time moving averages that every batch brings up to date, however late its ticks.
+
+    One row per sliding window and symbol with timed ticks; ``last_arrival`` tells how fresh it is.
+    """
     folder = output or new_folder(spark, "sma-upsert")
     return upserts.current_averages(Backlog.of_table(spark, TICKS, data_dir), SLIDING, folder)
 
 
-def stream_sma_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit each event-time moving average once, when its window closes; late ticks are set aside."""
+def stream_sma_append(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """Final moving averages, for readers that cannot take a row back: each is appended once.
+
+    A window closes when an on-time tick is dated `wait` minutes past its end; open windows give no rows.
+    All other ticks go to ``OUTPUT/set_aside`` with the reason.
+    """
     folder = output or new_folder(spark, "sma-append")
-    return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["sma"], SLIDING, folder)
+    return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["sma"], SLIDING, folder, wait)
+
 
+def stream_profit_ranked(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """The final profit ranking of each sliding window, appended as a whole when it closes.
 
-def stream_profit_ranked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit the whole profit ranking of each event-time window once, when the window closes."""
+    Windows close, and ticks are set aside, as in `stream_sma_append`.
+    """
     folder = output or new_folder(spark, "profit-ranked")
-    return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["profit"], SLIDING, folder).drop("n")
+    source = Replay(spark, TICKS, data_dir, folder)
+    return closing.closed_reports(source, PROGRAMS["profit"], SLIDING, folder, wait).drop("n")
 
 
-def stream_volume_ranked(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Emit the whole volume ranking of every ten minutes of event time once, when they close."""
+def stream_volume_ranked(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """The final volume ranking of every ten minutes, appended as a whole when they close.
+
+    Windows close, and ticks are set aside, as in `stream_sma_append`.
+    """
     folder = output or new_folder(spark, "volume-ranked")
-    return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["volume"], TEN_MINUTES, folder)
+    return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["volume"], TEN_MINUTES, folder, wait)
+
 
+def stream_best_profit(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """The winner of each sliding window by profit, appended when the window closes.
 
-def stream_best_profit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Announce the most profitable symbol of each sliding window as soon as the window closes."""
+    One row per closed window, even if its winner made a loss, with the number of symbols in it.
+    """
     folder = output or new_folder(spark, "best-profit")
-    return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), PROFIT, SLIDING, folder)
+    return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), PROFIT, SLIDING, folder, wait)
 
 
-def stream_best_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Announce the most traded symbol of every ten minutes as soon as they close."""
+def stream_best_volume(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """The most traded symbol of every ten minutes, appended when they close."""
     folder = output or new_folder(spark, "best-volume")
-    return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), VOLUME, TEN_MINUTES, folder)
+    return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), VOLUME, TEN_MINUTES, folder, wait)
+
+
+def stream_candles(
+    spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10, length: int = 5
+) -> DataFrame:
+    """Live candles for charts: each symbol's open, high, low, close and volume, appended as bars close.
+
+    It takes on-time ticks with a symbol and four positive prices, and sets aside all others.
+    """
+    folder = output or new_folder(spark, "candles")
+    return closing.closed_candles(Replay(spark, TICKS, data_dir, folder), length, folder, wait)
+
 
+def stream_volume_leaderboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, places: int = 5
+) -> DataFrame:
+    """A table of the five most traded symbols per ten minutes, which late ticks may still reorder.
 
-def stream_volume_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the five most traded symbols of every ten minutes current as late ticks come."""
+    All timed ticks count. A symbol that climbs onto the board brings its earlier volume and pushes off
+    the last.
+    """
     folder = output or new_folder(spark, "leaderboard")
-    return upserts.volume_leaderboard(Backlog.of_table(spark, TICKS, data_dir), TEN_MINUTES, folder)
+    return upserts.volume_leaderboard(Backlog.of_table(spark, TICKS, data_dir), TEN_MINUTES, folder, places)
+
 
+def stream_tick_dedup(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
+    """A clean stream for other jobs, with one tick per feed, symbol and event time.
 
-def stream_tick_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pass on each feed's bar only once, dropping redelivered and re-sent ticks."""
+    The on-time tick that arrives first wins, even if the feed later sends other prices for the bar.
+    """
     folder = output or new_folder(spark, "dedup")
-    return ingest.distinct_bars(Replay(spark, TICKS, data_dir, folder), folder)
+    return ingest.distinct_bars(Replay(spark, TICKS, data_dir, folder), folder, wait)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep one current quote per symbol, never letting a late tick overwrite a newer one."""
+    """A price board: each symbol's newest timed tick, and the time of its first.
+
+    Newest goes by the tick's own time, so a straggler never sets the board back. Ticks dated in the
+    future are ignored, as they would freeze it.
+    """
     return upserts.latest_quotes(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "quotes"))
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track each feed's spells of uninterrupted delivery, which exposes outages and stalls."""
+def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None, silence: int = 3) -> DataFrame:
+    """When each feed was up: its runs of arrivals without a silence of over three minutes.
+
+    Every row of a known feed counts. Outages lie between sessions; a stall shows as a session with
+    many late ticks. Sessions still open at the end of the input are included.
+    """
     folder = output or new_folder(spark, "sessions")
-    return monitoring.feed_sessions(Replay(spark, TICKS, data_dir, folder), folder)
+    return monitoring.feed_sessions(Replay(spark, TICKS, data_dir, folder), folder, silence)
 
 
 def stream_sma_crossover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise buy and sell signals when a symbol's 10-minute moving average crosses its 30-minute one."""
+    """Trading signals: 'buy' when the 10-minute mean close rises above the 30-minute one, 'sell' when below.
+
+    The means of on-time ticks with a symbol and a positive close are compared every five minutes. Equal
+    means change nothing, so a symbol's signals alternate.
+    """
     folder = output or new_folder(spark, "crossover")
     return signals.crossovers(Replay(spark, TICKS, data_dir, folder), folder)
 
 
-def stream_volume_spikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Alert when a symbol trades over three times its usual volume of the past hour."""
+def stream_volume_spikes(spark: SparkSession, data_dir: str, output: str | None = None, factor: int = 3) -> DataFrame:
+    """Alerts for ten minutes in which a symbol trades more than thrice its mean of the hour before.
+
+    Only on-time ticks count. All six earlier windows must have some, which keeps thin symbols quiet.
+    """
     folder = output or new_folder(spark, "spikes")
-    return signals.volume_spikes(Replay(spark, TICKS, data_dir, folder), folder)
+    return signals.volume_spikes(Replay(spark, TICKS, data_dir, folder), folder, factor=factor)
 
 
 def stream_topic_spread(
     spark: SparkSession, data_dir: str, output: str | None = None, main: str = "quotes_main", alt: str = "quotes_alt"
 ) -> DataFrame:
-    """Match two topics by symbol and minute, showing price differences and minutes that one lacks."""
+    """A live check of one topic against another: the difference of their mean closes per symbol and minute.
+
+    It takes on-time ticks with a symbol and a positive close. A minute that one topic lacks has a row
+    without a spread.
+    """
     folder = output or new_folder(spark, "spread")
     return signals.topic_spread(Replay(spark, MESSAGES, data_dir, folder), main, alt, folder)
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start a live hourly moving average from the archive, so that its first windows are complete."""
+    """An hourly moving average over the message stream that need not run for an hour to be right.
+
+    The archive's timed ticks fill in what came before the stream, once. One row per window and symbol
+    with a live tick.
+    """
     source, archive = Backlog.of_table(spark, MESSAGES, data_dir), TICKS.read(spark, data_dir)
     return upserts.warm_started_averages(source, archive, Windows(60, 5), output or new_folder(spark, "warm-start"))
 
 
 def stream_heavy_symbols(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track the symbols with 1% or more of all traded volume, in state of a fixed size."""
+    """The symbols with 1% or more of all traded volume, from a summary of a thousand counters.
+
+    None of them is missed. An estimate exceeds the truth by at most 0.1% of the market's volume, so a
+    symbol just short of the share may be reported too.
+    """
     return monitoring.heavy_symbols(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "heavy"))
 
 
 def stream_online_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep refitting a volume forecast, each forecast using only what was known when its window closed."""
+    """A forecast of each symbol's log volume in the next ten minutes, from a model that learns as it runs.
+
+    One row per symbol and window with on-time ticks. It uses no later window, and is null until the
+    model has seen two different volumes.
+    """
     folder = output or new_folder(spark, "online-forecast")
     return forecast.online_volume_forecast(Replay(spark, TICKS, data_dir, folder), folder)

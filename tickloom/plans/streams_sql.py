@@ -47,6 +47,18 @@ WITH {_closed(10, 10)}
 SELECT window_start, window_end, symbol, volume, symbol_count FROM closed QUALIFY {VOLUME_RANK} = 1
 """
 
+STREAM_CANDLES = f"""
+WITH {PUNCTUAL},
+    used AS (
+        SELECT * FROM punctual WHERE symbol IS NOT NULL AND least(open_price, high_price, low_price, close_price) > 0)
+SELECT window_start, window_end, symbol, count(*) AS n, first(open_price ORDER BY event_time, tick_id) AS open_price,
+       max(high_price) AS high_price, min(low_price) AS low_price,
+       last(close_price ORDER BY event_time, tick_id) AS close_price, sum({exact("volume")})::DOUBLE AS volume
+FROM {placed("used", 5, 5)}
+WHERE window_end <= (SELECT max(event_time) FROM used) - INTERVAL 10 MINUTE
+GROUP BY 1, 2, 3
+"""
+
 STREAM_VOLUME_LEADERBOARD = f"""
 WITH {TIMED}
 SELECT window_start, window_end, {VOLUME_RANK} AS rank, symbol, volume FROM {sums("timed", 10, 10)} QUALIFY rank <= 5

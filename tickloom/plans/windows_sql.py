@@ -1,6 +1,6 @@
 """The results of `tickloom.plans.windows` as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import FIELD_SUMS, QUOTED, TIMED, exact, placed, sums
+from tickloom.plans.shared_sql import FEED_QUOTES, FIELD_SUMS, QUOTED, TIMED, exact, placed, sums
 
 
 def _mean(field: str, condition: str = "true") -> str:
@@ -16,6 +16,14 @@ SELECT window_start, window_end, symbol, count(*) AS n, {FIELD_SUMS} FROM {place
 
 SMA = f"WITH {TIMED} SELECT window_start, window_end, symbol, n, avg_close FROM {sums('timed', 10, 5)}"
 
+CONSENSUS_SMA = f"""
+WITH {FEED_QUOTES}
+SELECT window_start, window_end, symbol, count(*) AS minutes, sum(feeds)::BIGINT AS quotes,
+       avg(twice_median) / 2 AS avg_close
+FROM {placed("cells", 10, 5, "minute_start")}
+GROUP BY 1, 2, 3
+"""
+
 WINDOW_PROFIT = f"WITH {TIMED} SELECT window_start, window_end, symbol, n, profit FROM {sums('timed', 10, 5)}"
 
 VOLUME = f"WITH {TIMED} SELECT window_start, window_end, symbol, n, volume FROM {sums('timed', 10, 10)}"

@@ -1,15 +1,26 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session, and the shared folder that holds intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def session_builder() -> SparkSession.Builder:
+    """The session of the command line. The master and all sizes are left to ``spark-submit``.
+
+    Recording the Python call site of every column operation is turned off, since streams build their
+    plans anew for each micro-batch.
+    """
+    return SparkSession.builder.appName("tickloom").config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -54,6 +65,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once and return their results.
+
+    An error is raised only when all have ended, so no write is still under way when a retry begins.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in outcomes]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Size of everything that rows are computed from; huge where Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

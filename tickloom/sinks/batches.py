@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.files import Location
+from tickloom.session import side_by_side
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -36,19 +39,25 @@ class AppendTable:
         if self.divided_by is None:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         else:
-            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(self.divided_by, "batch_id")
+            rows = rows.hint("rebalance", self.divided_by).withColumn("batch_id", F.lit(batch_id))
+            writer = rows.write.partitionBy(self.divided_by, "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        divisions = "/*" if self.divided_by else ""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(f"{self.path}{divisions}/batch_id={batch_id}").select(*self.schema.names)
-
     def read(self) -> DataFrame:
         if not Location(self.spark, self.path).exists():
             return empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def read_divisions(self, values: Iterable[object], before: int) -> DataFrame:
+        """What the batches before the given one wrote to some divisions. No other division is listed."""
+        folders = (Location(self.spark, f"{self.path}/{self.divided_by}={value}") for value in values)
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return empty(self.spark, self.schema)
+        numbered = StructType([*self.schema, StructField("batch_id", LongType())])
+        stored = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*paths)
+        return stored.where(F.col("batch_id") < before).select(*self.schema.names)
+
 
 class Carry:
     """Rows that a micro-batch hands on to later ones, such as a model or a summary.
@@ -76,3 +85,9 @@ class Carry:
         """The rows last written before the given batch; none if there are none."""
         folder = self._newest_before(before)
         return self.spark.read.schema(self.schema).parquet(folder.path) if folder else empty(self.spark, self.schema)
+
+
+def write_batch(batch_id: int, outputs: dict[AppendTable | Carry, DataFrame]) -> None:
+    """Write one micro-batch's rows to several tables at once."""
+    spark = next(iter(outputs)).spark
+    side_by_side(spark, *(partial(table.write, rows, batch_id) for table, rows in outputs.items()))

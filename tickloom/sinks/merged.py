@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,77 +15,134 @@ from tickloom.files import Location
 from tickloom.session import cached
 from tickloom.sinks.batches import conform, empty
 
+# What a load is known by: its name, its micro-batch's number, or None if repeating it does no harm.
+Load = str | int | None
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """One state of a table: the loads behind it, each part's folder, and the parts last rewritten."""
+
+    version: int = 0
+    loads: list[str] = field(default_factory=list)
+    last_batch: int = -1
+    folders: dict[str, str] = field(default_factory=dict)
+    changed: list[int] = field(default_factory=list)
+
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:012d}.json"
+
+    def includes(self, load: Load) -> bool:
+        return load <= self.last_batch if isinstance(load, int) else load in self.loads
+
+    def after(self, load: Load, emptied: Collection[int], written: dict[str, str]) -> _Manifest:
+        return _Manifest(
+            version=self.version + 1,
+            loads=[*self.loads, load] if isinstance(load, str) else self.loads,
+            last_batch=load if isinstance(load, int) else self.last_batch,
+            folders={part: folder for part, folder in self.folders.items() if int(part) not in emptied} | written,
+            changed=sorted({*emptied, *map(int, written)}),
+        )
+
+    def paths(self) -> set[str]:
+        return {f"manifests/{self.file_name}", *self.folders.values()}
+
 
 class MergedTable:
     """A table divided into numbered parts, of which a load rewrites only those it touches.
 
-    New parts go to a new folder under ``data``. A small file under ``loads`` then names the load and
-    the current folder of every part. Readers follow the newest such file, so a load that stops halfway
-    is never seen, and a DataFrame read before a load keeps its contents. One writer at a time.
+    New parts go to a new folder under ``data``. A small file under ``manifests`` then records the load
+    and the current folder of every part. Readers follow the newest such file, so a load that stops
+    halfway is never seen. There may be one writer at a time.
 
     `part` maps a row to its part. It must take few values, such as hours or a fixed set of buckets.
+
+    A DataFrame read from the table keeps its contents for the next `kept_versions` loads. After that,
+    the writer removes what it has itself written and since replaced, so an endless stream does not fill
+    the disk. What earlier runs left behind is only listed, by `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column, kept_versions: int = 100):
         self.spark = spark
-        self.path = path
         self.schema = StructType.fromDDL(schema)
         self.part = part
-        self._loads = Location(spark, f"{path}/loads")
+        self._root = Location(spark, path)
+        self._manifests = self._root / "manifests"
+        self._kept_versions = kept_versions
+        self._own_paths: set[str] = set()
+        self._own_replaced: deque[set[str]] = deque()
 
-    def loads(self) -> list[str]:
-        """Names of the applied loads, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._loads.names()]
+    def _current(self) -> _Manifest:
+        names = self._manifests.names()
+        return _Manifest(**json.loads((self._manifests / names[-1]).read_text())) if names else _Manifest()
 
-    def _current(self) -> dict:
-        names = self._loads.names()
-        return json.loads((self._loads / names[-1]).read_text()) if names else {"folders": {}, "changed": []}
+    def loads(self) -> list[str]:
+        """The named loads that have been applied, oldest first."""
+        return self._current().loads
 
     def last_changed(self) -> list[int]:
         """The parts that the newest load rewrote."""
-        return self._current()["changed"]
+        return self._current().changed
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer needs; they may be removed once no reader is on them."""
-        used = set(self._current()["folders"].values())
-        names = Location(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        used = {folder.split("/")[1] for folder in self._current().folders.values()}
+        data = self._root / "data"
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def parts_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the parts that rows belong to."""
         return [row[0] for row in rows.select(self.part).distinct().collect()]
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The whole table, or some of its parts."""
-        paths = [
-            f"{self.path}/data/{folder}/part={part}"
-            for part, folder in self._current()["folders"].items()
-            if parts is None or int(part) in parts
-        ]
+        folders = self._current().folders
+        wanted = folders.keys() if parts is None else folders.keys() & map(str, parts)
+        paths = [f"{self._root.path}/{folders[part]}" for part in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
 
-    def replace(self, load: str, parts: Collection[int], rows: DataFrame) -> None:
+    def replace(self, load: Load, parts: Collection[int], rows: DataFrame) -> None:
         """Empty the given parts, and let rows be the whole content of the parts they belong to."""
-        applied = self.loads()
-        if load in applied:
+        before = self._current()
+        if before.includes(load):
             return
-        folder = uuid.uuid4().hex
-        data = Location(self.spark, f"{self.path}/data/{folder}")
+        folder = f"data/{uuid.uuid4().hex}"
+        target = self._root / folder
         rows = conform(rows, self.schema).withColumn("part", self.part)
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(data.path)
-        written = [int(name.removeprefix("part=")) for name in data.names()]
-        kept = {int(part): old for part, old in self._current()["folders"].items() if int(part) not in parts}
-        state = {"folders": kept | dict.fromkeys(written, folder), "changed": sorted({*parts, *written})}
-        self._loads.publish(f"{len(applied):09d}-{quote(load, safe='')}.json", json.dumps(state))
-
-    def merge(self, load: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: `combine` gets stored rows and changes together, and returns the rows to store."""
-        applied = self.loads()
-        if load in applied:
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
+        written = {name.removeprefix("part="): f"{folder}/{name}" for name in target.names()}
+        after = before.after(load, set(parts), written)
+        self._manifests.publish(after.file_name, json.dumps(asdict(after)))
+        self._retire(before.paths(), after.paths())
+
+    def _retire(self, before: set[str], after: set[str]) -> None:
+        """Note which of this writer's own paths a load has replaced, and remove those replaced long ago."""
+        self._own_replaced.append(self._own_paths - after)
+        self._own_paths = (self._own_paths & after) | (after - before)
+        if len(self._own_replaced) <= self._kept_versions:
+            return
+        for path in self._own_replaced.popleft():
+            folder, _, name = path.rpartition("/")
+            is_last_part = folder.startswith("data/") and (self._root / folder).names() == [name]
+            (self._root / (folder if is_last_part else path)).remove()
+
+    def merge(
+        self, load: Load, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], find_by: str | None = None
+    ) -> None:
+        """Upsert: `combine` gets stored rows and changes together, and returns the rows to store.
+
+        A change normally lies in the same part as the row it changes. If it may not, `find_by` names
+        their common key, and that column is scanned to find the other parts.
+        """
+        current = self._current()
+        if current.includes(load):
             return
         changes = conform(changes, self.schema)
-        if not applied:
+        if not current.folders:
             self.replace(load, [], combine(changes))
             return
         with cached(changes):
-            parts = self.parts_of(changes)
+            touched = changes.unionByName(self.read().join(changes, find_by, "left_semi")) if find_by else changes
+            parts = self.parts_of(touched)
             self.replace(load, parts, combine(self.read(parts).unionByName(changes)))

@@ -1,30 +1,77 @@
-"""Plain Parquet tables that a batch job writes as a whole or day by day."""
+"""Tables and models that a batch job writes, either as a whole or day by day.
+
+What is written as a whole goes to a new numbered folder (``v000001``, ``v000002``, ...) under its path.
+A rerun therefore never clears a folder that it was given, and a run that fails leaves the last good
+version in force.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Location
+
+_COMPLETE = "_complete"
+
+
+def _versions(folder: Location) -> list[str]:
+    return [name for name in folder.names() if re.fullmatch(r"v[0-9]{6}", name)]
+
+
+@contextmanager
+def next_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused folder to write to. It becomes the current version if the block ends without an error."""
+    folder = Location(spark, path)
+    number = max((int(name[1:]) for name in _versions(folder)), default=0) + 1
+    version = folder / f"v{number:06d}"
+    yield version.path
+    version.publish(_COMPLETE, "")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest folder under the path that was written to the end."""
+    folder = Location(spark, path)
+    for name in reversed(_versions(folder)):
+        if (folder / name / _COMPLETE).exists():
+            return (folder / name).path
+    raise FileNotFoundError(f"nothing has been written to {path}")
+
+
+def _divided(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Rebalancing lets many tasks write a large division, and keeps a small one in a single file."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
+
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_table(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
-    """Write rows as the table's whole content, and return the stored table.
+    """Write rows as the table's next version, and return what was stored."""
+    with next_version(rows.sparkSession, path) as version:
+        (_divided(rows, divided_by) if divided_by else rows.write).parquet(version)
+    return _read_like(rows, version)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that `write_table` wrote."""
+    return spark.read.parquet(current_version(spark, path))
+
 
-    Rows are rebalanced before they are divided, so that large divisions are written by many tasks and
-    small ones are not scattered over many files.
-    """
-    writer = rows.hint("rebalance", divided_by).write.partitionBy(divided_by) if divided_by else rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+def replace_days(rows: DataFrame, path: str, divided_by: str) -> DataFrame:
+    """Replace the days that occur in rows, leave the others, and return the whole table."""
+    _divided(rows, divided_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return _read_like(rows, path)
 
 
 def replace_day(rows: DataFrame, path: str, divided_by: str, day: date) -> DataFrame:
-    """Replace one day of a table with that day's rows, even if there are none; return the whole table."""
+    """Replace one day with that day's rows, even if there are none, and return the whole table."""
     of_day = rows.where(F.col(divided_by) == day).drop(divided_by)
     of_day.write.mode("overwrite").parquet(f"{path}/{divided_by}={day.isoformat()}")
     return _read_like(rows, path)

@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from tickloom.functions.wire import to_pair_text
 
 
-def write_windows(rows: DataFrame, path: str, value: Column, order: Sequence[Column | str]) -> None:
+def write_windows(
+    rows: DataFrame, path: str, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> None:
     """Write each window's rows in order to a folder such as ``window=2024-03-31_07.25.00``.
 
     A folder is named by its window's start, so writing a window again replaces it and leaves the others
-    alone. Windows are written in parallel. A line break in a symbol is spelled ``\\n`` or ``\\r``, which
-    keeps every row on one line.
+    alone. Windows are written in parallel, below a further level of folders per column in `within`. A
+    line break in a symbol is spelled ``\\n`` or ``\\r``, which keeps every row on one line.
     """
     symbol = F.expr(r"replace(replace(symbol, '\n', '\\n'), '\r', '\\r')")
+    folders = [*within, "window"]
     (
         rows.withColumn("window", F.translate(F.col("window_start").cast("string"), " :", "_."))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "window")
-        .sortWithinPartitions("window", *order)
-        .select(to_pair_text(symbol, value).alias("line"), "window")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        .sortWithinPartitions(*folders, *order)
+        .select(to_pair_text(symbol, value).alias("line"), *folders)
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .partitionBy("window")
+        .partitionBy(*folders)
         .text(path)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,15 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, brokers: str, topics: Sequence[str]) -> DataFrame:
-    """The stream of messages on the given topics."""
-    return as_messages(spark.readStream.format("kafka").options(**subscription_options(brokers, topics)).load())
+def subscribe(
+    spark: SparkSession, brokers: str, topics: Sequence[str], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The stream of messages on the given topics; `options` are further ones for the Kafka source.
+
+    Offset ranges are split among all cores, so a busy log partition is not left to one task.
+    """
+    reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+    return as_messages(reader.options(**{**subscription_options(brokers, topics), **(options or {})}).load())
 
 
 def on_wall_clock(messages: DataFrame, poll_seconds: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -9,13 +10,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.files import Location
-from tickloom.functions.clock import period_number
+from tickloom.functions.clock import to_instant
 from tickloom.session import settings
 from tickloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # How much of a stored table makes one micro-batch; by default, what one wave of tasks reads.
 BATCH_SETTING = "spark.tickloom.batchBytes"
 _BATCH_BYTES_PER_CORE = 128 * 1024**2
@@ -30,6 +33,12 @@ class Source(Protocol):
         """Run queries built on `rows` until they stop; true if that is because the input has ended."""
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("query %s got input out of arrival order, which its closed windows do not count", query.id)
+
+
 def _run_together(writers: Iterable[DataStreamWriter], **trigger) -> None:
     """Run queries side by side. If one fails, stop the others and raise its error."""
     queries = []
@@ -39,6 +48,8 @@ def _run_together(writers: Iterable[DataStreamWriter], **trigger) -> None:
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+        for query in queries:
+            _warn_of_dropped_rows(query)
     finally:
         for query in queries:
             query.stop()
@@ -76,7 +87,7 @@ class Backlog:
     def of_table(cls, spark: SparkSession, table: Table, data_dir: str) -> Backlog:
         """A table's files streamed where they lie, in batches of bounded size and in no particular order."""
         reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", _batch_bytes(spark))
-        return cls(reader.parquet(_glob(table.path(data_dir))))
+        return cls(table.spread(reader.parquet(_glob(table.path(data_dir))), data_dir))
 
     def run(self, *writers: DataStreamWriter) -> bool:
         _run_together(writers, availableNow=True)
@@ -105,20 +116,21 @@ class Replay:
         self._waiting = Location(spark, f"{folder}/replay/waiting")
         self._delivered = Location(spark, f"{folder}/replay/delivered")
         self._stop_after = stop_after
-        path = table.path(data_dir)
-        slices = max(least_slices, math.ceil(Location(spark, path).size() / _batch_bytes(spark)))
+        slices = max(least_slices, math.ceil(table.size(spark, data_dir) / _batch_bytes(spark)))
         if slices > 1 and not self._delivered.exists():
             self._cut(table.read(spark, data_dir), slices)
         self._in_place = not self._delivered.exists()
-        pattern = _glob(path) if self._in_place else f"{self._delivered.path}/*"
-        self.rows = spark.readStream.schema(table.schema).parquet(pattern)
+        pattern = _glob(table.path(data_dir)) if self._in_place else f"{self._delivered.path}/*"
+        self.rows = table.spread(spark.readStream.schema(table.schema).parquet(pattern), data_dir)
 
     def _cut(self, rows: DataFrame, slices: int) -> None:
-        minute = period_number("arrival_time", 1)
+        """Write the rows as spans of arrival time that hold about equally many each."""
+        moment = F.unix_micros(to_instant("arrival_time", fractions=True))
         shares = [index / slices for index in range(1, slices)]
-        cuts = rows.select(F.percentile_approx(minute, shares)).first()[0] or [0]
-        position = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < minute))
-        sliced = rows.withColumn("slice", F.format_string("%06d", position))
+        cuts = rows.select(F.percentile_approx(moment, shares)).first()[0] or [0]
+        position = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < F.col("moment")))
+        name = F.lpad(position.cast("string"), 6, "0")
+        sliced = rows.withColumn("moment", moment).select(*rows.columns, name.alias("slice"))
         sliced.write.mode("overwrite").partitionBy("slice").parquet(self._waiting.path)
         self._delivered.make_folder()
 

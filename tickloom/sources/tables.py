@@ -6,6 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.files import Location
+
+# Parsing this much of a stored log takes a core about a quarter of a second.
+_PAYLOAD_BYTES_PER_TASK = 384 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -17,9 +22,29 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def size(self, spark: SparkSession, data_dir: str) -> int:
+        return Location(spark, self.path(data_dir)).size()
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """The table's rows, read as a batch or a stream, divided among tasks as the work on them needs."""
+        return rows
+
+
+class PayloadTable(Table):
+    """A table of texts that take far longer to parse than to read."""
+
+    def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        """Deal out a table too small for Spark to split, lest one core parse it all. Others stay in place."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = self.size(rows.sparkSession, data_dir) // _PAYLOAD_BYTES_PER_TASK
+        return rows.repartition(min(tasks, cores)) if 1 < tasks <= 5 * cores else rows
+
+    def read_for_decoding(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.spread(self.read(spark, data_dir), data_dir)
+
 
 TICK_CONTENT = (
     "feed_id BIGINT, symbol STRING, tick_count INT, event_time TIMESTAMP_NTZ, "
@@ -31,7 +56,7 @@ TICK_CONTENT = (
 TICKS = Table("ticks", f"tick_id BIGINT, arrival_time TIMESTAMP_NTZ, {TICK_CONTENT}")
 
 # The broker's log. Rows with the same topic, partition and offset are exact copies.
-MESSAGES = Table(
+MESSAGES = PayloadTable(
     "tick_messages",
     "topic STRING, partition_id BIGINT, msg_offset BIGINT, arrival_time TIMESTAMP_NTZ, "
     "msg_key STRING, payload STRING",

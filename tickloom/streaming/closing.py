@@ -1,21 +1,24 @@
 """Event-time results that are appended once, when their window closes, and never change.
 
-A window closes when a tick's time is the lateness allowance past its end. Only ticks that arrive within
-that allowance count, so none can miss its window however the stream is cut into batches, a wrong clock
-cannot close windows early, and state holds just the open windows.
+A window closes when a tick's time is the waiting time past its end. Only ticks that arrive within that
+wait count, so none can miss its window however the stream is cut into batches, a wrong clock cannot
+close windows early, and state holds just the open windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.functions import exact
-from tickloom.operators.measures import Measure
+from tickloom.operators.measures import VOLUME, Measure
 from tickloom.operators.programs import Program
 from tickloom.operators.ranking import leaders
+from tickloom.operators.rollups import CANDLE_PRICES, candle_figures
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, priced
 from tickloom.operators.windows import BOUNDS_SCHEMA, Windows
 from tickloom.sinks.batches import AppendTable
@@ -23,51 +26,87 @@ from tickloom.sources.streams import Source
 from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups, with_clock
 
 
-def _reason_set_aside(fields: Sequence[str]) -> Column:
-    return (
-        F.when(F.expr("event_time IS NULL OR price_data IS NULL"), "unusable")
-        .when(F.expr("event_time > arrival_time"), "future")
-        .when(~is_on_time(), "late")
-        .when(exact.out_of_range([f"price_data.{field}" for field in fields]), "out_of_range")
-    )
+@dataclass(frozen=True)
+class Admission:
+    """Which ticks of a stream count.
 
+    They must have a time and price data, meet the SQL `condition`, arrive at most `wait_minutes` after
+    their own time but not before it, and have `fields` small enough to sum.
+    """
 
-def punctual_ticks(ticks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The stream's priced ticks that arrived on time and whose fields can be summed, with their ``clock``."""
-    return with_clock(priced(ticks.where(_reason_set_aside(fields).isNull())), "event_time", LATE_AFTER_MINUTES)
+    fields: Sequence[str]
+    wait_minutes: int = LATE_AFTER_MINUTES
+    condition: str = "true"
 
+    def _reason_refused(self) -> Column:
+        return (
+            F.when(F.expr(f"event_time IS NULL OR price_data IS NULL OR ({self.condition}) IS NOT TRUE"), "unusable")
+            .when(F.expr("event_time > arrival_time"), "future")
+            .when(~is_on_time(self.wait_minutes), "late")
+            .when(exact.out_of_range([f"price_data.{field}" for field in self.fields]), "out_of_range")
+        )
 
-def _append_closed(
-    source: Source,
-    windows: Windows,
-    fields: Sequence[str],
-    report: Callable[[DataFrame], DataFrame],
-    schema: str,
-    folder: str,
-) -> DataFrame:
-    """Append the report on closed windows' sums to ``results``, and all other ticks to ``set_aside``."""
-    results = AppendTable(source.rows.sparkSession, f"{folder}/results", schema)
-    set_aside = (
-        source.rows.withColumn("reason", _reason_set_aside(fields))
-        .where("reason IS NOT NULL")
-        .writeStream.format("parquet")
-        .options(path=f"{folder}/set_aside", checkpointLocation=f"{folder}/set_aside_checkpoint")
-    )
-    ticks = punctual_ticks(source.rows.where(windows.covers("event_time")), fields)
+    def admit(self, ticks: DataFrame) -> DataFrame:
+        """The ticks that count, flattened, with their event time as the watermarked ``clock``."""
+        return with_clock(priced(ticks.where(self._reason_refused().isNull())), "event_time", self.wait_minutes)
+
+    def set_aside(self, ticks: DataFrame, folder: str) -> DataStreamWriter:
+        """A query that appends all other ticks to ``FOLDER/set_aside``, each with its ``reason``."""
+        return (
+            ticks.withColumn("reason", self._reason_refused())
+            .where("reason IS NOT NULL")
+            .writeStream.format("parquet")
+            .options(path=f"{folder}/set_aside", checkpointLocation=f"{folder}/set_aside_checkpoint")
+        )
+
+
+@dataclass(frozen=True)
+class _Report:
+    """What to keep per open window and symbol, and how that becomes rows in `schema` once it closes."""
+
+    aggregates: Sequence[Column]
+    finish: Callable[[DataFrame], DataFrame]
+    schema: str
+
+
+def _append_closed(source: Source, admission: Admission, windows: Windows, report: _Report, folder: str) -> DataFrame:
+    results = AppendTable(source.rows.sparkSession, f"{folder}/results", report.schema)
+    ticks = admission.admit(source.rows.where(windows.covers("event_time")))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        results.write(report(as_sums(closed, windows)), batch_id)
+        results.write(report.finish(as_sums(closed, windows)), batch_id)
 
-    emit_closed(source, window_groups(ticks, windows, state_totals(fields)), emit, folder, set_aside, drain=False)
+    groups = window_groups(ticks, windows, report.aggregates)
+    emit_closed(source, groups, emit, folder, admission.set_aside(source.rows, folder), drain=False)
     return results.read()
 
 
-def closed_reports(source: Source, program: Program, windows: Windows, folder: str) -> DataFrame:
+def closed_reports(
+    source: Source, program: Program, windows: Windows, folder: str, wait_minutes: int = LATE_AFTER_MINUTES
+) -> DataFrame:
     """A program's rows for every closed window. All symbols of a window close together, so ranks are whole."""
-    return _append_closed(source, windows, program.measure.fields, program.report, program.schema, folder)
+    fields = program.measure.fields
+    report = _Report(state_totals(fields), program.report, program.schema)
+    return _append_closed(source, Admission(fields, wait_minutes), windows, report, folder)
 
 
-def closed_leaders(source: Source, measure: Measure, windows: Windows, folder: str) -> DataFrame:
+def closed_leaders(
+    source: Source, measure: Measure, windows: Windows, folder: str, wait_minutes: int = LATE_AFTER_MINUTES
+) -> DataFrame:
     """The best symbol of every closed window."""
     schema = f"{BOUNDS_SCHEMA}, symbol STRING, {measure.name} DOUBLE, symbol_count BIGINT"
-    return _append_closed(source, windows, measure.fields, lambda sums: leaders(sums, measure), schema, folder)
+    report = _Report(state_totals(measure.fields), lambda sums: leaders(sums, measure), schema)
+    return _append_closed(source, Admission(measure.fields, wait_minutes), windows, report, folder)
+
+
+def closed_candles(source: Source, length: int, folder: str, wait_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Each symbol's candle for every closed span of `length` minutes, from ticks with four positive prices."""
+    condition = " AND ".join(["symbol IS NOT NULL", *(f"price_data.{price} > 0" for price in CANDLE_PRICES)])
+    figures = ", ".join(f"{name} DOUBLE" for name in (*CANDLE_PRICES, "volume"))
+    report = _Report(
+        candle_figures(),
+        lambda bars: bars.select("*", "opening.open_price", "closing.close_price", VOLUME.value()),
+        f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {figures}",
+    )
+    admission = Admission(VOLUME.fields, wait_minutes, condition)
+    return _append_closed(source, admission, Windows.tumbling(length), report, folder)

@@ -1,20 +1,24 @@
-"""A volume forecast that is refitted while the stream runs."""
+"""A volume forecast that is refitted while the stream runs.
+
+The model is one least-squares line for the whole market, through the pairs (x, y) of a symbol's log
+volume in two adjacent windows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import minutes
+from tickloom.functions.clock import minutes, time_literal
 from tickloom.operators.measures import VOLUME
 from tickloom.operators.windows import Windows
 from tickloom.session import cached
-from tickloom.sinks.batches import AppendTable, Carry
+from tickloom.sinks.batches import AppendTable, Carry, write_batch
 from tickloom.sources.streams import Source
-from tickloom.streaming.closing import punctual_ticks
+from tickloom.streaming.closing import Admission
 from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups
 
-# All that a least-squares line needs to know of its pairs (x, y): how each figure merges, and its term.
+# All that the line needs to know of its pairs: how each figure merges, and what one pair adds to it.
 _MOMENTS = {
     "pair_count": (F.sum, "IF(x IS NULL, 0D, 1D)"),
     "sum_x": (F.sum, "x"),
@@ -27,38 +31,55 @@ _MOMENTS = {
 _SLOPE = "try_divide(pair_count * sum_xy - sum_x * sum_y, pair_count * sum_xx - sum_x * sum_x)"
 _FORECAST = f"IF(least_x < greatest_x, sum_y / pair_count + {_SLOPE} * (log_volume - sum_x / pair_count), NULL)"
 
+_VOLUME_SCHEMA = "symbol STRING, window_start TIMESTAMP_NTZ, log_volume DOUBLE"
+_MODEL_SCHEMA = ", ".join(["window_start TIMESTAMP_NTZ", *(f"{name} DOUBLE" for name in _MOMENTS)])
+
+
+def _moments_per_window(new: DataFrame, carried: DataFrame, length: int) -> DataFrame:
+    """The moments of the pairs that end in each new window; the first may begin in the carried one."""
+    history = Window.partitionBy("symbol").orderBy("window_start")
+    adjacent = F.lag("window_start").over(history) == F.col("window_start") - minutes(length)
+    pair = {"x": F.when(adjacent, F.lag("log_volume").over(history)), "y": F.when(adjacent, F.col("log_volume"))}
+    return (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(pair)
+        .where("is_new")
+        .groupBy("window_start")
+        .agg(*(merge(F.expr(term)).alias(name) for name, (merge, term) in _MOMENTS.items()))
+    )
+
+
+def _accumulate(moments: DataFrame) -> DataFrame:
+    """The model as of each window. There is one row per window of the batch, whatever the number of symbols."""
+    so_far = Window.orderBy("window_start")
+    return moments.withColumns({name: merge(name).over(so_far) for name, (merge, _) in _MOMENTS.items()})
+
 
 def online_volume_forecast(source: Source, folder: str, length: int = 10) -> DataFrame:
-    """Forecast each symbol's next log volume from its current one, by a line fitted to all pairs so far.
+    """Forecast each symbol's next log volume from its current one, by the line fitted to all pairs so far.
 
     Between batches, only the model's moments and the volumes of the last closed window are carried.
     """
     spark, windows = source.rows.sparkSession, Windows.tumbling(length)
-    volume_schema = "symbol STRING, window_start TIMESTAMP_NTZ, log_volume DOUBLE"
-    forecasts = AppendTable(spark, f"{folder}/forecasts", f"{volume_schema}, pair_count BIGINT, forecast DOUBLE")
-    last_volumes = Carry(spark, f"{folder}/last_volumes", volume_schema)
-    model = Carry(spark, f"{folder}/model", "window_start TIMESTAMP_NTZ, " + ", ".join(f"{m} DOUBLE" for m in _MOMENTS))
-
-    def moments_per_window(new: DataFrame, carried: DataFrame) -> DataFrame:
-        history = Window.partitionBy("symbol").orderBy("window_start")
-        adjacent = F.lag("window_start").over(history) == F.col("window_start") - minutes(length)
-        pair = {"x": F.when(adjacent, F.lag("log_volume").over(history)), "y": F.when(adjacent, F.col("log_volume"))}
-        moments = (fold(F.expr(term)).alias(name) for name, (fold, term) in _MOMENTS.items())
-        volumes = new.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True)
-        return volumes.withColumns(pair).where("is_new").groupBy("window_start").agg(*moments)
+    forecasts = AppendTable(spark, f"{folder}/forecasts", f"{_VOLUME_SCHEMA}, pair_count BIGINT, forecast DOUBLE")
+    last_volumes = Carry(spark, f"{folder}/last_volumes", _VOLUME_SCHEMA)
+    model = Carry(spark, f"{folder}/model", _MODEL_SCHEMA)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         new = as_sums(closed, windows).select("symbol", "window_start", F.log1p(VOLUME.value()).alias("log_volume"))
         carried = last_volumes.read(before=batch_id)
-        steps = moments_per_window(new, carried).unionByName(model.read(before=batch_id))
-        # There is one step per window that this batch closed, whatever the number of symbols.
-        so_far = Window.orderBy("window_start")
-        with cached(steps.withColumns({name: fold(name).over(so_far) for name, (fold, _) in _MOMENTS.items()})) as fits:
-            forecasts.write(new.join(F.broadcast(fits), "window_start").withColumn("forecast", F.expr(_FORECAST)), batch_id)
-            newest = fits.orderBy(F.desc("window_start")).limit(1)
-            model.write(newest, batch_id)
-            last_volumes.write(new.unionByName(carried).join(F.broadcast(newest), "window_start", "left_semi"), batch_id)
+        moments = _moments_per_window(new, carried, length).unionByName(model.read(before=batch_id))
+        with cached(_accumulate(moments)) as fits:
+            newest = fits.agg(F.max("window_start")).first()[0]
+            is_newest = F.col("window_start") == time_literal(newest) if newest else F.lit(False)
+            outputs = {
+                forecasts: new.join(fits, "window_start").withColumn("forecast", F.expr(_FORECAST)),
+                model: fits.where(is_newest),
+                last_volumes: new.unionByName(carried).where(is_newest),
+            }
+            write_batch(batch_id, outputs)
 
-    groups = window_groups(punctual_ticks(source.rows.where("symbol IS NOT NULL"), VOLUME.fields), windows, state_totals(VOLUME.fields))
-    emit_closed(source, groups, emit, folder, drain=True)
+    ticks = Admission(VOLUME.fields, condition="symbol IS NOT NULL").admit(source.rows)
+    emit_closed(source, window_groups(ticks, windows, state_totals(VOLUME.fields)), emit, folder, drain=True)
     return forecasts.read()

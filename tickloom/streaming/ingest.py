@@ -6,35 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.operators.decode import POSITION_SCHEMA, QUARANTINE_SCHEMA, TICK_SCHEMA, decode, reason_unusable
+from tickloom.functions.clock import period_number, time_literal
+from tickloom.operators.decode import POSITION, POSITION_SCHEMA, QUARANTINE_SCHEMA, TICK_SCHEMA, decode, reason_unusable
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, timed
 from tickloom.session import cached
-from tickloom.sinks.batches import AppendTable
+from tickloom.sinks.batches import AppendTable, write_batch
 from tickloom.sources.streams import Source
 from tickloom.streaming.state import each_batch, first_arrivals, with_clock
 
 
 class Landing:
-    """A typed tick table divided by event date, and a quarantine for the messages that yield no tick."""
+    """A typed tick table divided by event date, and a quarantine for the messages that yield no tick.
+
+    A watermark would drop whatever comes too far out of order, so the stream keeps none. Instead a
+    ledger holds the log positions that have landed, divided by hour of arrival. Copies of a message
+    share its arrival time, so a batch is compared only with the ledger's part for its own times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         schema = f"{POSITION_SCHEMA}, {TICK_SCHEMA}, event_date DATE"
         self.ticks = AppendTable(spark, f"{folder}/ticks", schema, divided_by="event_date")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.ledger = AppendTable(spark, f"{folder}/ledger", f"{POSITION_SCHEMA}, hour BIGINT", divided_by="hour")
 
-    def ingest(self, source: Source, remember_minutes: int = LATE_AFTER_MINUTES) -> None:
-        """Land each message once. The source may be out of arrival order by `remember_minutes`."""
-        decoded = decode(source.rows).withColumns({"reason": reason_unusable(), "event_date": F.to_date("event_time")})
-        rows = decoded.selectExpr(*self.ticks.schema.names, "reason", "IF(reason IS NULL, NULL, payload) AS payload")
-        fresh = first_arrivals(with_clock(rows, "arrival_time", remember_minutes), rows.columns)
-
-        def emit(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.ticks.write(batch.where("reason IS NULL"), batch_id)
-                self.quarantine.write(batch.where("reason IS NOT NULL"), batch_id)
+    def ingest(self, source: Source) -> None:
+        """Land each message once, in whatever order and however often the source delivers it."""
+        rows = decode(source.rows).withColumns({"reason": reason_unusable(), "event_date": F.to_date("event_time")})
+        rows = rows.select(
+            *self.ticks.schema.names,
+            "reason",
+            F.expr("IF(reason IS NULL, NULL, payload) AS payload"),
+            period_number("arrival_time", 60).alias("hour"),
+        )
+        source.run(each_batch(rows, self._land, self.folder))
 
-        source.run(each_batch(fresh, emit, self.folder, "update"))
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as offered:
+            earliest = dict(offered.groupBy("hour").agg(F.min("arrival_time")).collect())
+            if not earliest:
+                return
+            landed = self.ledger.read_divisions(earliest.keys(), before=batch_id)
+            landed = landed.where(F.col("arrival_time") >= time_literal(min(earliest.values())))
+            fresh = offered.join(landed, list(POSITION), "left_anti")
+            usable = F.col("reason").isNull()
+            write_batch(
+                batch_id, {self.ticks: fresh.where(usable), self.quarantine: fresh.where(~usable), self.ledger: fresh}
+            )
 
     def reconciliation(self) -> DataFrame:
         """What landed, per topic, outcome and event date. The counts add up to the log's messages."""
@@ -48,7 +66,7 @@ class Landing:
         return stored.withColumn("volume", exact.to_double("volume")).unionByName(refused, allowMissingColumns=True)
 
 
-def distinct_bars(source: Source, folder: str) -> DataFrame:
+def distinct_bars(source: Source, folder: str, wait_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
     """Append each feed's bar once, as soon as it first arrives; later copies and versions are dropped.
 
     Late ticks are not passed on, so a bar is forgotten once any further version of it would be late.
@@ -60,7 +78,9 @@ def distinct_bars(source: Source, folder: str) -> DataFrame:
         "close_price DOUBLE, volume DOUBLE",
     )
     bar = ("event_time", "feed_id", "symbol")
-    ticks = timed(source.rows).where(is_on_time()).select(*bar, "arrival_time", "tick_id", "close_price", "volume")
-    first = first_arrivals(with_clock(ticks, "event_time", LATE_AFTER_MINUTES + 1), bar)
+    ticks = timed(source.rows).where(is_on_time(wait_minutes))
+    ticks = ticks.select(*bar, "arrival_time", "tick_id", "close_price", "volume")
+    # Spark drops a time that equals the watermark, while a tick that took exactly the wait still counts.
+    first = first_arrivals(with_clock(ticks, "event_time", wait_minutes + 1), bar)
     source.run(each_batch(first, bars.write, folder, "update"))
     return bars.read()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes
-from tickloom.operators.decode import QUARANTINE_SCHEMA, decode, summable_or_rejected
+from tickloom.operators.decode import QUARANTINE_SCHEMA, Decoding, decode, is_heartbeat, summable_or_rejected
 from tickloom.operators.programs import Program
 from tickloom.operators.windows import BOUNDS, Windows
+from tickloom.session import side_by_side
 from tickloom.sinks.batches import AppendTable
 from tickloom.sinks.text_folders import read_windows
 from tickloom.sources.streams import Source
@@ -26,6 +27,7 @@ def run_job(
     folder: str,
     topics: Sequence[str] | None = None,
     show: bool = False,
+    decoding: Decoding = Decoding.STANDARD,
 ) -> DataFrame:
     """Run a program over windows of arrival time, and return all the results it has emitted.
 
@@ -42,19 +44,23 @@ def run_job(
     results = AppendTable(spark, f"{folder}/results", program.schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
-    is_heartbeat = F.col("topic").isNull()
-    messages = source.rows if topics is None else source.rows.where(is_heartbeat | F.col("topic").isin(list(topics)))
-    rows = summable_or_rejected(decode(messages), fields, F.col("fault"))
+    messages = source.rows if topics is None else source.rows.where(is_heartbeat() | F.col("topic").isin(list(topics)))
+    rows = summable_or_rejected(decode(messages, decoding), fields, F.col("fault"))
     rows = with_clock(rows.where(windows.covers("arrival_time") | F.col("rejected").isNotNull()), "arrival_time", 0)
     groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"))
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        sums = as_sums(closed, windows)
+        closed = as_sums(closed, windows)
         in_first_window = F.col("rejected.arrival_time") >= F.col("window_end") - minutes(windows.slide)
-        quarantine.write(sums.where(in_first_window).select("rejected.*").where(~is_heartbeat), batch_id)
-        results.write(program.report(sums.where("rejected IS NULL")), batch_id)
-        report = results.read_batch(batch_id)
-        program.write_text(report, f"{folder}/text")
+        rejected = closed.where(in_first_window).select("rejected.*").where(~is_heartbeat())
+        sums = closed.where("rejected IS NULL")
+        report = program.report(sums)
+        side_by_side(
+            spark,
+            lambda: program.write_text(sums, f"{folder}/text"),
+            lambda: results.write(report, batch_id),
+            lambda: quarantine.write(rejected.hint("rebalance"), batch_id),
+        )
         if show:
             report.show(PREVIEW_ROWS, truncate=False)
 

@@ -29,7 +29,8 @@ def batch_previews(source: Source, folder: str, batch_minutes: int = 5, show: bo
     previews = MergedTable(
         source.rows.sparkSession,
         f"{folder}/previews",
-        f"batch_start TIMESTAMP_NTZ, place INT, symbol STRING, close_price DOUBLE, batch_ticks BIGINT, {POSITION_SCHEMA}",
+        "batch_start TIMESTAMP_NTZ, place INT, symbol STRING, close_price DOUBLE, batch_ticks BIGINT, "
+        + POSITION_SCHEMA,
         period_number("batch_start", 24 * 60),
     )
     batch_start = floor_minutes("arrival_time", batch_minutes).alias("batch_start")
@@ -38,7 +39,7 @@ def batch_previews(source: Source, folder: str, batch_minutes: int = 5, show: bo
     def emit(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             first = _first_of_batch(batch, batch.withColumn("batch_ticks", F.lit(1)))
-            previews.merge(f"batch-{batch_id}", first, lambda rows: _first_of_batch(rows, rows.where("place = 1")))
+            previews.merge(batch_id, first, lambda rows: _first_of_batch(rows, rows.where("place = 1")))
             if show:
                 first.orderBy(F.desc("batch_start"), "place").show(PREVIEW_ROWS, truncate=False)
 

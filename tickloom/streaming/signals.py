@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.operators.decode import of_topics, valid_ticks
-from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time
+from tickloom.operators.ticks import IS_QUOTE, LATE_AFTER_MINUTES, is_on_time
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows
 from tickloom.session import cached
-from tickloom.sinks.batches import AppendTable, Carry
+from tickloom.sinks.batches import AppendTable, Carry, write_batch
 from tickloom.sources.streams import Source
-from tickloom.streaming.closing import punctual_ticks
+from tickloom.streaming.closing import Admission
 from tickloom.streaming.state import as_sums, emit_closed, window_groups, with_clock
 
-# Whole minutes from a tick to the last second of its window.
-_AGE = "(unix_seconds(window.end) - unix_seconds(clock) - 1) DIV 60"
-
 
 def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, every: int = 5) -> DataFrame:
     """Signal 'buy' when a symbol's fast moving average rises above its slow one, 'sell' when it falls below.
@@ -29,11 +26,11 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
     mark_schema = "symbol STRING, mark_time TIMESTAMP_NTZ, side STRING"
     signals = AppendTable(spark, f"{folder}/signals", f"{mark_schema}, fast_sma DOUBLE, slow_sma DOUBLE")
     last_sides = Carry(spark, f"{folder}/last_sides", mark_schema)
-    ticks = punctual_ticks(source.rows.where("symbol IS NOT NULL AND price_data.close_price > 0"), ["close_price"])
+    ticks = Admission(["close_price"], condition=IS_QUOTE).admit(source.rows)
     totals = [
-        F.expr(f"count_if({_AGE} < {fast}) AS n_fast"),
+        F.expr(f"count_if(age < {fast}) AS n_fast"),
         F.count("*").alias("n_slow"),
-        *exact.part_totals(f"IF({_AGE} < {fast}, close_price, NULL)", "fast"),
+        *exact.part_totals("close_price", "fast", where=f"age < {fast}"),
         *exact.part_totals("close_price", "slow"),
     ]
 
@@ -50,8 +47,8 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
         neighbours = {"previous_side": F.lag("side").over(history), "next_side": F.lead("side").over(history)}
         marks = marks.unionByName(last_sides.read(before=batch_id), allowMissingColumns=True).withColumns(neighbours)
         with cached(marks):
-            signals.write(marks.where("side <> previous_side"), batch_id)
-            last_sides.write(marks.where("next_side IS NULL"), batch_id)
+            changes, newest = marks.where("side <> previous_side"), marks.where("next_side IS NULL")
+            write_batch(batch_id, {signals: changes, last_sides: newest})
 
     emit_closed(source, window_groups(ticks, windows, totals), emit, folder, drain=True)
     return signals.read()
@@ -63,13 +60,14 @@ def volume_spikes(source: Source, folder: str, length: int = 10, lookback: int =
     One long window holds the current one and its baseline. A bit per short window records which had
     ticks; the baseline needs them all.
     """
+    if not 1 <= lookback <= 63:
+        raise ValueError(f"the baseline must be of 1 to 63 windows, not {lookback}")
     schema = f"{BOUNDS_SCHEMA}, symbol STRING, volume DOUBLE, baseline DOUBLE"
     alerts = AppendTable(source.rows.sparkSession, f"{folder}/alerts", schema)
-    windows_back = f"CAST({_AGE} DIV {length} AS INT)"
     totals = [
-        F.expr(f"bit_or(shiftleft(1L, {windows_back})) AS occupied"),
-        *exact.part_totals(f"IF({windows_back} = 0, volume, NULL)", "current"),
-        *exact.part_totals(f"IF({windows_back} > 0, volume, NULL)", "past"),
+        F.expr(f"bit_or(shiftleft(1L, CAST(age DIV {length} AS INT))) AS occupied"),
+        *exact.part_totals("volume", "current", where=f"age < {length}"),
+        *exact.part_totals("volume", "past", where=f"age >= {length}"),
     ]
 
     def emit(closed: DataFrame, batch_id: int) -> None:
@@ -80,7 +78,8 @@ def volume_spikes(source: Source, folder: str, length: int = 10, lookback: int =
         figures = {"volume": exact.to_double("current_micros"), "baseline": exact.mean("past_micros", str(lookback))}
         alerts.write(spikes.withColumns(figures).select(*BOUNDS, "symbol", *figures), batch_id)
 
-    groups = window_groups(punctual_ticks(source.rows, ["volume"]), Windows((lookback + 1) * length, length), totals)
+    ticks = Admission(["volume"]).admit(source.rows)
+    groups = window_groups(ticks, Windows((lookback + 1) * length, length), totals)
     emit_closed(source, groups, emit, folder, drain=True)
     return alerts.read()
 
@@ -99,11 +98,13 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
         "close_main DOUBLE, close_alt DOUBLE, spread DOUBLE",
     )
     usable = F.expr("symbol IS NOT NULL AND close_price > 0") & is_on_time() & ~exact.out_of_range(["close_price"])
-    main, alt = (
-        valid_ticks(of_topics(source.rows, [topic])).where(usable).selectExpr("symbol", "event_time", f"close_price AS {side}")
-        for side, topic in topics.items()
-    )
-    ticks = with_clock(main.unionByName(alt, allowMissingColumns=True), "event_time", LATE_AFTER_MINUTES)
+
+    def closes(side: str) -> DataFrame:
+        quotes = valid_ticks(of_topics(source.rows, [topics[side]])).where(usable)
+        return quotes.select("symbol", "event_time", F.col("close_price").alias(side))
+
+    both = closes("main").unionByName(closes("alt"), allowMissingColumns=True)
+    ticks = with_clock(both, "event_time", LATE_AFTER_MINUTES)
     totals = [total for side in topics for total in (F.count(side).alias(f"n_{side}"), *exact.part_totals(side, side))]
 
     def emit(closed: DataFrame, batch_id: int) -> None:

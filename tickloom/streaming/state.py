@@ -42,8 +42,13 @@ def state_totals(fields: Sequence[str]) -> list[Column]:
 def window_groups(
     rows: DataFrame, windows: Windows, aggregates: Sequence[Column], keys: Sequence[str] = ("symbol",)
 ) -> DataFrame:
-    """Aggregate a stream per window of its ``clock`` and key. The aggregates may refer to ``window``."""
-    return rows.withColumn("window", windows.column("clock")).groupBy("window", *keys).agg(*aggregates)
+    """Aggregate a stream per window of its ``clock`` and key.
+
+    The aggregates may refer to ``age``: the whole minutes from a row to the last second of its window.
+    """
+    age = F.expr("(unix_seconds(window.end) - unix_seconds(clock) - 1) DIV 60")
+    placed = rows.withColumn("window", windows.column("clock")).withColumn("age", age)
+    return placed.groupBy("window", *keys).agg(*aggregates)
 
 
 def as_sums(groups: DataFrame, windows: Windows) -> DataFrame:
@@ -64,8 +69,9 @@ def emit_closed(
     spark = groups.sparkSession
     resumed_at = _next_batch_id(spark, folder)
 
-    def emit_if_any(closed: DataFrame, batch_id: int) -> None:
-        with cached(closed):
+    def emit_if_any(batch: DataFrame, batch_id: int) -> None:
+        # Spark fails to cache a micro-batch that is known to be sorted. This coalesce only forgets the order.
+        with cached(batch.coalesce(2**31 - 1)) as closed:
             if closed.count() > 0 or batch_id == resumed_at > 0:
                 emit(closed, batch_id)
 

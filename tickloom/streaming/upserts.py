@@ -29,7 +29,7 @@ from tickloom.operators.windows import (
     tick_totals,
     window_sums,
 )
-from tickloom.sinks.merged import MergedTable
+from tickloom.sinks.merged import Load, MergedTable
 from tickloom.sources.streams import Source
 from tickloom.streaming.state import each_batch
 
@@ -47,9 +47,10 @@ def current_averages(source: Source, windows: Windows, folder: str) -> DataFrame
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
         aggregates = [*tick_totals(AVG_CLOSE.fields), F.max("arrival_time").alias("last_arrival")]
-        table.merge(f"batch-{batch_id}", aggregate_windows(ticks, windows, aggregates), combine)
+        table.merge(batch_id, aggregate_windows(ticks, windows, aggregates), combine)
 
-    source.run(each_batch(timed(source.rows).select("symbol", "event_time", "arrival_time", "close_price"), emit, folder))
+    closes = timed(source.rows).select("symbol", "event_time", "arrival_time", "close_price")
+    source.run(each_batch(closes, emit, folder))
     return table.read().select(*BOUNDS, "symbol", "n", AVG_CLOSE.value(), "last_arrival")
 
 
@@ -61,10 +62,9 @@ def volume_leaderboard(source: Source, windows: Windows, folder: str, places: in
     board = MergedTable(spark, f"{folder}/leaderboard", schema, hour_of_window())
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        sums.add_sums(load, window_sums(ticks, windows, VOLUME.fields))
+        sums.add_sums(batch_id, window_sums(ticks, windows, VOLUME.fields))
         hours = sums.last_changed()
-        board.replace(load, hours, top(sums.read(hours), VOLUME, places).select("*", VOLUME.value()))
+        board.replace(batch_id, hours, top(sums.read(hours), VOLUME, places).select("*", VOLUME.value()))
 
     source.run(each_batch(timed(source.rows).select("symbol", "event_time", "volume"), emit, folder))
     return board.read()
@@ -86,7 +86,7 @@ def latest_quotes(source: Source, folder: str, buckets: int = 8) -> DataFrame:
         return per_symbol.select("symbol", "quote.*", "first_time")
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch-{batch_id}", latest(ticks), latest)
+        table.merge(batch_id, latest(ticks), latest)
 
     quotes = priced(source.rows).where("event_time <= arrival_time").withColumn("first_time", F.col("event_time"))
     source.run(each_batch(quotes.select(*table.schema.names), emit, folder))
@@ -105,17 +105,17 @@ def warm_started_averages(source: Source, archive: DataFrame, windows: Windows,
     averages = MergedTable(spark, f"{folder}/averages", schema, hour_of_window())
     reach = range(math.ceil(windows.length / 60) + 1)
 
-    def add_panes(load: str, ticks: DataFrame, count: str, other_count: str) -> None:
+    def add_panes(load: Load, ticks: DataFrame, count: str, other_count: str) -> None:
         sums = window_sums(ticks, windows.pane, AVG_CLOSE.fields)
         panes.merge(load, sums.withColumns({count: F.col("n"), other_count: F.lit(0)}), add_up)
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        add_panes(load, ticks, "n_live", "n_archive")
+        add_panes(batch_id, ticks, "n_live", "n_archive")
         stale = {hour - back for hour in panes.last_changed() for back in reach}
         sums = from_panes(panes.read({hour + ahead for hour in stale for ahead in reach}), windows)
         live = sums.where(hour_of_window().isin(*stale) & (F.col("n_live") > 0))
-        averages.replace(load, stale, live.withColumn("avg_close", exact.mean(AVG_CLOSE.amount, "n_live + n_archive")))
+        mean_of_both = exact.mean(AVG_CLOSE.amount, "n_live + n_archive")
+        averages.replace(batch_id, stale, live.withColumn("avg_close", mean_of_both))
 
     add_panes("archive", timed(archive), "n_archive", "n_live")
     source.run(each_batch(valid_ticks(source.rows).select("symbol", "event_time", "close_price"), emit, folder))
