@@ -38,7 +38,8 @@ def _regular_ticks(chance: random.Random) -> list[dict]:
         market = chance.gauss(0, 0.3)
         if 100 <= minute < 125:
             continue
-        rows.append(tick("FLAT", minute, 0.1, volume=5.0 * (1 + 2 * (minute // 10 == 7) + 3 * (minute // 10 == 22)), feed=4))
+        surge = {7: 3, 22: 4}.get(minute // 10, 1)
+        rows.append(tick("FLAT", minute, 0.1, volume=5.0 * surge, feed=4))
         for symbol, pull in pulls.items():
             opened, prices[symbol] = prices[symbol], round(prices[symbol] + pull * market + chance.gauss(0, 0.1), 2)
             for feed in chance.sample([1, 2, 3, 4, None], 5 if symbol == "EEE" else chance.choice([0] + [1, 2] * 9)):
@@ -106,7 +107,8 @@ def _revisions(ticks: list[dict], chance: random.Random) -> list[dict]:
 
 
 def _uploads(messages: list[dict], chance: random.Random) -> list[dict]:
-    lines = [row["payload"] or "" for row in messages] + ["-----", "", " \t", "\r", f"{payload_of(tick('AAA', 1))}\r"] * 60
+    lines = [row["payload"] or "" for row in messages]
+    lines += ["-----", "", " \t", "\r", f"{payload_of(tick('AAA', 1))}\r"] * 60
     rows = [upload("empty", ""), upload("null", None)]
     for _ in range(30):
         text = chance.choice(["\n", "\r\n"]).join(chance.sample(lines, 12)) + chance.choice(["", "\n", "\r"])
@@ -141,7 +143,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     ticks = [_damage(row, chance) if row["symbol"] != "FLAT" and chance.random() < 0.04 else row for row in ticks]
     for row in chance.sample(ticks[-500:], 60):
         arrival = row["arrival_time"] + timedelta(minutes=chance.choice([-1, 0, 3]))
-        ticks.append(tick(row["symbol"], 0, 0.25, feed=row["feed_id"], event_time=row["event_time"], arrival_time=arrival))
+        times = {"event_time": row["event_time"], "arrival_time": arrival}
+        ticks.append(tick(row["symbol"], 0, 0.25, feed=row["feed_id"], **times))
     ticks += [tick("AAA", minute, 100.0, feed=7) for minute in (3000, 3003, 3006 + _MICROSECOND)]
     messages = _messages(ticks, chance)
     members = ["AAA", "AAA", "BBB", "FLAT", "UNKNOWN", *_ODD_SYMBOLS]

@@ -71,7 +71,8 @@ def payload_of(row: dict) -> str:
     """An archived tick in the wire format."""
     prices = row["price_data"] and {name.removesuffix("_price"): value for name, value in row["price_data"].items()}
     timestamp = row["event_time"] and f"{row['event_time']:%Y-%m-%d %H:%M:%S}"
-    return json.dumps({"symbol": row["symbol"], "count": row["tick_count"], "timestamp": timestamp, "priceData": prices})
+    fields = {"symbol": row["symbol"], "count": row["tick_count"], "timestamp": timestamp, "priceData": prices}
+    return json.dumps(fields)
 
 
 def message(payload, minute=0.0, topic="quotes_main", partition=0, **overrides) -> dict:

@@ -40,7 +40,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert ours.is_null().equals(theirs.is_null()), f"{field.name} has other nulls"
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance / 100, err_msg=field.name)
+            np.testing.assert_allclose(
+                ours.to_numpy(), theirs.to_numpy(), rtol=tolerance, atol=tolerance / 100, err_msg=field.name
+            )
         elif not ours.equals(theirs):
             row = next(index for index in range(len(ours)) if ours[index] != theirs[index])
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")

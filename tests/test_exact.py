@@ -3,6 +3,7 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.errors import ArithmeticException
@@ -19,7 +20,8 @@ def values() -> list[float]:
     chance = random.Random(5)
     halves = [0.0000005, -0.0000005, 1.2345675, 2.5e-6, 0.9999995, -0.9999996, 123456.0000005]
     noisy = [0.1 + 0.2, -6370.7300000000005, 1e-300, -0.0, 1e12 + 0.1, 9e15]
-    return halves + noisy + [round(chance.uniform(-1, 1) * 10 ** chance.randrange(13), chance.randrange(10)) for _ in range(5000)]
+    drawn = [round(chance.uniform(-1, 1) * 10 ** chance.randrange(13), chance.randrange(10)) for _ in range(5000)]
+    return halves + noisy + drawn
 
 
 def test_each_value_is_rounded_half_up_to_six_decimals(spark, values):
@@ -45,7 +47,8 @@ def test_a_constant_price_averages_to_itself(spark):
 
 
 def test_means_are_ordered_as_fractions(spark):
-    near_ties = [(sign * (base * n + extra), n) for base in (0, 10**17, 10**23) for n in (1, 2, 3, 7) for extra in range(8) for sign in (1, -1)]
+    cases = product((0, 10**17, 10**23), (1, 2, 3, 7), range(8), (1, -1))
+    near_ties = [(sign * (base * n + extra), n) for base, n, extra, sign in cases]
     rows = spark.createDataFrame([(Decimal(amount), n) for amount, n in near_ties], "amount DECIMAL(38, 0), n BIGINT")
     ordered = [(int(row.amount), row.n) for row in rows.orderBy(*exact.mean_order("amount"), "n").collect()]
     assert ordered == sorted(near_ties, key=lambda pair: (Fraction(*pair), pair[1]))

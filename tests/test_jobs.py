@@ -30,6 +30,7 @@ def texts(folder) -> dict[str, str]:
 @pytest.fixture
 def log_dir(tables) -> str:
     rows = [tick("A", 0, 2.0, 1.0, -5.0), tick("B", 1, 9.0, 1.0, 2.0), tick("A", 6, 4.0, 5.0), tick(None, 40)]
+    # The first payload is made up and cut off on purpose.
     others = [message("{cut off", 7), message_of(tick("C", 2, 3.0), topic="other")]
     return tables(tick_messages=[*map(message_of, rows), *others])
 
@@ -46,7 +47,8 @@ PROFIT_TEXTS = {
 def test_a_job_writes_each_window_in_rank_order_and_quarantines_the_rest(spark, log_dir, output, capsys):
     jobs.profit_job(spark, log_dir, output, topics=["quotes_main", "quotes_main"])
     assert texts(f"{output}/text") == PROFIT_TEXTS
-    assert spark.read.parquet(f"{output}/quarantine").select("reason", "payload").collect() == [("malformed", "{cut off")]
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    assert quarantine.select("reason", "payload").collect() == [("malformed", "{cut off")]
     assert capsys.readouterr().out == ""
 
 
@@ -83,7 +85,8 @@ def test_a_crash_after_an_emission_doubles_nothing(spark, log_dir, output, monke
 
 
 def test_a_stop_leaves_open_windows_unwritten_and_a_restart_leaves_closed_ones_alone(spark, small_dir, output):
-    run_job(Replay(spark, MESSAGES, small_dir, output, least_slices=2, stop_after=1), PROGRAMS["profit"], SLIDING, output)
+    interrupted = Replay(spark, MESSAGES, small_dir, output, least_slices=2, stop_after=1)
+    run_job(interrupted, PROGRAMS["profit"], SLIDING, output)
     early_files = set(Path(output).glob("text/*/part-*"))
     assert_same(jobs.profit_job(spark, small_dir, output), run_sql(jobs_sql.PROFIT_JOB, small_dir))
     assert set() < early_files < set(Path(output).glob("text/*/part-*"))
@@ -147,7 +150,8 @@ def test_the_preview_is_printed_only_on_request(spark, log_dir, capsys):
 
 
 def test_launching_from_the_command_line(spark, log_dir, output, capsys):
-    assert main(["launch", "--replay", log_dir, "--show", *"profit unused quotes_main 5 10 5".split(), output, "-x"]) == 0
+    arguments = [*"profit unused quotes_main 5 10 5".split(), output, "-x"]
+    assert main(["launch", "--replay", log_dir, "--show", *arguments]) == 0
     assert texts(f"{output}/text") == PROFIT_TEXTS
     assert "rank" in capsys.readouterr().out
 
@@ -167,3 +171,25 @@ def test_running_a_query_from_the_command_line(spark, log_dir, output, capsys):
     assert main(["run", "offset_audit", log_dir, "--output", output]) == 2
     assert main(["run", "offset_audit", log_dir, "--save", output]) == 0
     assert spark.read.parquet(output).count() == 2
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(spark, tables, output):
+    data_dir = tables(ticks=[tick("A", 0)])
+    assert main(["run", "sma", data_dir, "--window", "30", "--slide", "10", "--save", output]) == 0
+    assert sorted(row.window_end for row in spark.read.parquet(output).collect()) == [at(10), at(20), at(30)]
+
+
+def test_a_launch_may_decode_leniently_or_strictly(spark, tables, tmp_path):
+    # A made-up payload with its number in quotes.
+    in_quotes = message('{"symbol":"Q","priceData":{"volume": "-7.5"}}', msg_offset=77)
+    data_dir = tables(tick_messages=[message_of(tick("A", 0)), in_quotes])
+
+    def launch(decoding: str) -> dict[str, str]:
+        arguments = [*"volume unused quotes_main 5 5 5".split(), str(tmp_path / decoding)]
+        main(["launch", "--replay", data_dir, "--decoding", decoding, *arguments])
+        return texts(tmp_path / decoding / "text")
+
+    assert launch("standard") == {"23.00": "(A,1.0)\n"}
+    assert launch("lenient") == {"23.00": "(Q,7.5)\n(A,1.0)\n"}
+    with pytest.raises(StreamingQueryException, match="malformed payload at topic quotes_main, partition 0, offset 77"):
+        launch("strict")

@@ -61,7 +61,8 @@ def test_feed_biases_are_the_least_squares_solution(spark, tables, direct_limit)
                 quotes[symbol, minute, feed] = (10 + minute) * (1 + feed / 100) * chance.uniform(0.999, 1.001)
     rows = [tick(symbol, minute, price, feed=feed, delay=2) for (symbol, minute, feed), price in quotes.items()]
     superseded = [tick(symbol, minute, 99.0, feed=feed) for symbol, minute, feed in quotes]
-    ticks = TICKS.read(spark, tables(ticks=[*rows, *rows, *superseded, tick("A", 0, feed=None), tick("A", 0, -1.0, feed=9)]))
+    unusable = [tick("A", 0, feed=None), tick("A", 0, -1.0, feed=9)]
+    ticks = TICKS.read(spark, tables(ticks=[*rows, *rows, *superseded, *unusable]))
 
     shared = pd.Series(quotes).groupby(level=[0, 1]).filter(lambda cell: len(cell) > 1)
     design = pd.get_dummies(shared.index.get_level_values(2), dtype=float).set_index(shared.index)
@@ -82,14 +83,16 @@ def test_autoregressions_solve_the_ridge_equations(spark, awkward_dir):
             weights = np.linalg.solve(x.T @ x + np.eye(3), x.T @ y)
             expected[symbol] = pytest.approx((len(y), *weights, np.sqrt(np.mean((y - x @ weights) ** 2))), rel=1e-9)
     assert "FLAT" in expected
-    assert {row.symbol: tuple(row[1:]) for row in models.symbol_autoregression(spark, awkward_dir).collect()} == expected
+    fitted = models.symbol_autoregression(spark, awkward_dir).collect()
+    assert {row.symbol: tuple(row[1:]) for row in fitted} == expected
 
 
 def assert_near_best(matches: pd.DataFrame, vectors: pd.DataFrame, slack: float) -> None:
     """Vectors are indexed by symbol and hour."""
     assert sorted(zip(matches["symbol"], matches["hour_start"])) == sorted(vectors.index)
     for match in matches.itertuples():
-        distances = np.sqrt(((vectors - vectors.loc[match.symbol, match.hour_start]) ** 2).sum(axis=1)).drop(match.symbol)
+        offsets = vectors - vectors.loc[match.symbol, match.hour_start]
+        distances = np.sqrt((offsets**2).sum(axis=1)).drop(match.symbol)
         assert match.distance == pytest.approx(distances[match.match_symbol, match.match_hour], abs=1e-7)
         assert match.distance <= slack * distances.min() + 1e-7
 
@@ -109,7 +112,8 @@ def test_shapes_are_matched_when_copies_or_one_symbol_crowd_the_cells(spark):
     raw = np.random.default_rng(2).normal(size=(150, 12))
     raw[100:] = raw[100]
     keys = [("BUSY" if number < 100 else f"COPY{number}", at(60 * number)) for number in range(150)]
-    vectors = pd.DataFrame((raw - raw.mean(1, keepdims=True)) / raw.std(1, keepdims=True), pd.MultiIndex.from_tuples(keys))
+    standardized = (raw - raw.mean(1, keepdims=True)) / raw.std(1, keepdims=True)
+    vectors = pd.DataFrame(standardized, pd.MultiIndex.from_tuples(keys))
     rows = [(*key, vector) for key, vector in zip(keys, vectors.to_numpy().tolist())]
     table = spark.createDataFrame(rows, "symbol STRING, hour_start TIMESTAMP_NTZ, shape ARRAY<DOUBLE>")
     assert_near_best(shapes.nearest_shapes(table, cell_size=4).toPandas(), vectors, 1.1)
@@ -121,7 +125,8 @@ def test_clusters_are_settled_and_beat_every_cut_along_one_feature(spark, reques
     data_dir = request.getfixturevalue(data)
     ticks = frame("quoted", data_dir).query("open_price > 0")
     by_symbol = ticks.assign(move=np.log(ticks["close_price"] / ticks["open_price"]).abs()).groupby("symbol")
-    features = np.column_stack([np.log(by_symbol.size()), np.log1p(by_symbol["volume"].mean()), by_symbol["move"].mean()])
+    means = by_symbol[["volume", "move"]].mean()
+    features = np.column_stack([np.log(by_symbol.size()), np.log1p(means["volume"]), means["move"]])
     result = models.symbol_clusters(spark, data_dir).toPandas().sort_values("symbol")
     np.testing.assert_allclose(result[list(clusters.FEATURES)], features)
 
@@ -165,7 +170,8 @@ def test_profit_direction_keeps_up_with_momentum_on_held_out_windows(spark, medi
     ticks = frame("quoted", medium_dir).query("open_price > 0")
     closes, opens = (next_window_examples(ticks, (ticks[name] * 1e6).round()) for name in ("close_price", "open_price"))
     result = in_order(models.profit_direction_model(spark, medium_dir, output))
-    assert result[["symbol", "window_start", "split"]].values.tolist() == closes[["symbol", "window_start", "split"]].values.tolist()
+    keys = ["symbol", "window_start", "split"]
+    assert result[keys].values.tolist() == closes[keys].values.tolist()
     assert result["label"].tolist() == (closes["next"] > opens["next"]).tolist()
     assert result["score"].between(0, 1).all()
     test = result.assign(momentum=closes["now"] / opens["now"]).query("split == 'test'")
@@ -180,7 +186,8 @@ def test_volume_forecast_beats_both_naive_forecasts_on_held_out_windows(spark, m
     assert result["split"].tolist() == examples["split"].tolist()
     np.testing.assert_allclose(result[["log_volume", "target"]], np.log1p(examples[["now", "next"]]))
     train, test = (result[result["split"] == split] for split in ("train", "test"))
-    model, *naive = (np.mean((test["target"] - f) ** 2) for f in (test["forecast"], test["log_volume"], train["target"].mean()))
+    forecasts = (test["forecast"], test["log_volume"], train["target"].mean())
+    model, *naive = (np.mean((test["target"] - forecast) ** 2) for forecast in forecasts)
     assert model < min(naive)
 
 
@@ -190,7 +197,8 @@ def test_predictions_do_not_look_ahead(spark, tmp_path, query):
     past = [tick(s, m, chance.uniform(9, 11), 10.0, chance.uniform(0, 9)) for s in "ABC" for m in range(0, 300, 5)]
     results = []
     for ending in (1.0, 500.0):
-        data_dir = write_tables(tmp_path / str(ending), ticks=past + [tick(s, 300, ending, 10.0, ending) for s in "ABC"])
+        last = [tick(symbol, 300, ending, 10.0, ending) for symbol in "ABC"]
+        data_dir = write_tables(tmp_path / str(ending), ticks=past + last)
         results.append(in_order(query(spark, data_dir)).iloc[:, -1])
     np.testing.assert_allclose(*results, rtol=1e-6)
 
@@ -224,11 +232,12 @@ def test_planted_anomalies_are_found_by_each_symbols_own_measure(spark, tables):
 
 def test_planted_regimes_are_recovered(spark, tables, output):
     chance, turbulent = random.Random(10), [number // 20 % 3 == 1 for number in range(200)]
-    rows = [
-        tick(symbol, 10 * number, 100 + chance.gauss(0, 0.3 if wild else 0.1), 100.0, chance.lognormvariate(2 + wild / 2, 1))
-        for number, wild in enumerate(turbulent)
-        for symbol in "ABCDEFGH"
-    ]
+
+    def bar(symbol: str, minute: int, wild: bool) -> dict:
+        close = 100 + chance.gauss(0, 0.3 if wild else 0.1)
+        return tick(symbol, minute, close, 100.0, chance.lognormvariate(2 + wild / 2, 1))
+
+    rows = [bar(symbol, 10 * number, wild) for number, wild in enumerate(turbulent) for symbol in "ABCDEFGH"]
     labelled = models.market_regimes(spark, tables(ticks=[*rows, tick(None, 0), tick("A", 5, price_data=None)]), output)
     found = labelled.toPandas().sort_values("window_start")
     assert np.mean((found["regime"] == "turbulent") == turbulent) >= 0.97

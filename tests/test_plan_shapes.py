@@ -16,7 +16,9 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", ["sma", "gap_window_sma", "uneven_window_profit", "symbol_sums", "arrival_event_drift"])
+@pytest.mark.parametrize(
+    "name", ["sma", "gap_window_sma", "uneven_window_profit", "symbol_sums", "arrival_event_drift"]
+)
 def test_measures_take_one_scan_and_one_shuffle_of_partial_sums(spark, small_dir, capsys, name):
     plan = plan_of(spark, small_dir, name, capsys)
     assert (steps(plan, "Scan"), steps(plan, "Exchange"), steps(plan, "HashAggregate")) == (1, 1, 2)
@@ -33,9 +35,26 @@ def test_a_payload_is_parsed_once(spark, small_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["bollinger_bands", "crossover_sweep", "relative_strength_index", "symbol_autoregression", "long_window_sma"]
+    "name",
+    ["bollinger_bands", "crossover_sweep", "relative_strength_index", "symbol_autoregression", "long_window_sma"],
 )
 def test_a_series_is_reduced_before_it_is_gathered_and_gathered_once(spark, small_dir, capsys, name):
     plan = plan_of(spark, small_dir, name, capsys)
     first, second = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
     assert (first.count("#"), second.partition("#")[0], second.count("#")) == (2, "symbol", 1)
+
+
+@pytest.mark.parametrize("name", ["profit_ranked", "volume_ranked", "buy_candidates"])
+def test_rankings_scan_once_and_shuffle_only_sums(spark, small_dir, capsys, name):
+    plan = plan_of(spark, small_dir, name, capsys)
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 2)
+
+
+def test_the_rows_of_small_watchlists_are_grouped_without_a_shuffle(spark, small_dir, capsys):
+    above_the_join = plan_of(spark, small_dir, "watchlist_picks", capsys).partition("BroadcastHashJoin")
+    assert above_the_join[1] and "Exchange" not in above_the_join[0]
+
+
+def test_message_filters_reach_the_scan(spark, small_dir, capsys):
+    assert "In(topic, [quotes_alt,quotes_main,quotes_manual])" in plan_of(spark, small_dir, "tick_scan_multi", capsys)
+    assert "StringStartsWith(payload,()" in plan_of(spark, small_dir, "tick_pair_decode", capsys)

@@ -11,6 +11,7 @@ from tickloom.operators.windows import add_up
 from tickloom.session import settings
 from tickloom.sinks.batches import AppendTable, Carry
 from tickloom.sinks.merged import MergedTable
+from tickloom.sinks.tables import read_table, write_table
 from tickloom.sinks.text_folders import read_windows, write_windows
 
 SCHEMA = "key INT, amount BIGINT"
@@ -59,6 +60,36 @@ def test_a_merge_that_stops_leaves_the_earlier_table(spark, rows, failing, outpu
     assert contents(table.read()) == [(1, 6)]
 
 
+def test_a_long_stream_removes_only_its_own_replaced_files(spark, rows, output):
+    MergedTable(spark, output, SCHEMA, F.expr("key DIV 10")).merge(0, rows((1, 1)), summed)
+    of_earlier_run = set(Path(output).rglob("*"))
+    table = MergedTable(spark, output, SCHEMA, F.expr("key DIV 10"), kept_versions=1)
+    table.merge(1, rows((1, 1), (11, 1)), summed)
+    sizes = []
+    for batch_id in (2, 3, 4, 4, 2, 5):
+        before = table.read()
+        table.merge(batch_id, rows((1, 1)), summed)
+        sizes.append(len(list(Path(output).rglob("*"))))
+    assert (contents(before), contents(table.read())) == ([(1, 5), (11, 1)], [(1, 6), (11, 1)])
+    assert len(set(sizes[1:])) == 1
+    assert all(path.exists() for path in of_earlier_run)
+
+
+@pytest.mark.parametrize("divided_by", [None, "key"])
+def test_a_rewritten_table_clears_nothing_and_survives_a_failure(spark, rows, failing, tmp_path, divided_by):
+    path, unrelated = str(tmp_path), tmp_path / "unrelated.txt"
+    unrelated.write_text("mine")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path)
+    first = write_table(rows((1, 5)), path, divided_by)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(failing, path, divided_by)
+    assert contents(read_table(spark, path).select("key", "amount")) == [(1, 5)]
+    write_table(rows((2, 6)), path, divided_by)
+    assert contents(read_table(spark, path).select("key", "amount")) == [(2, 6)]
+    assert (contents(first), unrelated.read_text()) == ([(1, 5)], "mine")
+
+
 @pytest.mark.parametrize("divided_by", [None, "key"])
 def test_a_repeated_batch_is_appended_once(spark, rows, output, divided_by):
     table = AppendTable(spark, output, SCHEMA, divided_by)
@@ -97,5 +128,5 @@ def test_line_numbers_survive_a_file_being_read_in_pieces(spark, output):
     rows = spark.range(1, 3001).selectExpr("TIMESTAMP_NTZ '2024-03-31 02:10:00' AS window_start", "'S' AS symbol", "id")
     write_windows(rows.repartition(5), output, F.col("id"), ["id"])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_windows(spark, output).collect()
-    assert sorted((row.window_start, row.line_no, row.value) for row in lines) == [(at(190), n, n) for n in range(1, 3001)]
+        lines = read_windows(spark, output).select("window_start", "line_no", "value").collect()
+    assert sorted(lines) == [(at(190), n, n) for n in range(1, 3001)]

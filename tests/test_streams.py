@@ -1,12 +1,13 @@
 """What streams promise beyond their final result: side tables, bounded state, and safe repeats."""
 
+import logging
 import random
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from tests.builders import at, message_of, tick
+from tests.builders import at, message, message_of, tick
 from tests.compare import assert_same, run_sql, sql_of
 from tickloom.operators.programs import PROGRAMS
 from tickloom.operators.windows import SLIDING
@@ -31,6 +32,8 @@ def forget_last_commit(folder: str) -> None:
     "name",
     [
         "batch_preview",
+        "tick_ingest",
+        "stream_tick_dedup",
         "stream_sma_upsert",
         "stream_profit_ranked",
         "stream_volume_leaderboard",
@@ -89,6 +92,32 @@ def test_a_message_delivered_again_after_a_restart_lands_once(spark, tables, out
     assert [path.name for path in Path(output, "ticks").glob("event_date=*")] == ["event_date=2024-03-31"]
 
 
+def test_messages_far_out_of_order_all_land_once(spark, tables, output):
+    old, recent = message_of(tick("A", 0)), message_of(tick("A", 5000))
+    # "broken" is a made-up invalid payload.
+    broken = message("broken", 30)
+    data_dir = tables(tick_messages=[old, recent, broken])
+    messages.tick_ingest(spark, data_dir, output)
+    tables(tick_messages=[message_of(tick("B", 0)), old, broken, message("broken", 30)])
+    assert_same(messages.tick_ingest(spark, data_dir, output), run_sql(sql_of("tick_ingest"), data_dir))
+
+
+def test_input_behind_the_watermark_does_not_go_unnoticed(spark, tables, output, caplog):
+    data_dir = tables(ticks=[tick("A", 100)])
+    with caplog.at_level(logging.WARNING, "tickloom"):
+        streams.stream_sma_append(spark, data_dir, output)
+        assert "out of arrival order" not in caplog.text
+        tables(ticks=[tick("A", 0)])
+        streams.stream_sma_append(spark, data_dir, output)
+    assert "out of arrival order" in caplog.text
+
+
+def test_a_longer_wait_admits_later_ticks_and_closes_windows_later(spark, tables):
+    data_dir = tables(ticks=[tick("A", 0, delay=30), tick("A", 0, delay=30.01), tick("B", 35)])
+    results = streams.stream_sma_append(spark, data_dir, wait=30)
+    assert results.select("symbol", "window_end", "n").collect() == [("A", at(5), 1)]
+
+
 def test_a_late_entry_brings_its_earlier_volume_and_evicts_the_last(spark, tables, output):
     data_dir = tables(ticks=[tick(symbol, 0, volume=10.0 - place) for place, symbol in enumerate("ABCDEF")])
     streams.stream_volume_leaderboard(spark, data_dir, output)

@@ -54,7 +54,8 @@ def test_worked_example(spark, tables):
 
     profits = rankings.profit_ranked(spark, data_dir).orderBy("window_start", "rank").collect()
     ranking = [("ETH", 0.01), ("LTC", 0.0), ("XRP", -0.0001), ("BTC", -0.86)]
-    assert [(r.window_start, r.symbol, r.profit) for r in profits] == [(at(m), *entry) for m in (25, 30) for entry in ranking]
+    expected = [(at(start), *entry) for start in (25, 30) for entry in ranking]
+    assert [(row.window_start, row.symbol, row.profit) for row in profits] == expected
 
     volumes = rankings.volume_ranked(spark, data_dir).orderBy("rank").select("symbol", "volume").collect()
     assert volumes == [("BTC", 34644.352), ("XRP", 2450.73), ("ETH", 867.259), ("LTC", 335.221)]

@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the folder holds a name that fits the glob pattern."""
+        return bool(self._system.globStatus((self / pattern)._path))
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -25,23 +25,16 @@ PRICE_COLUMNS = {
 _PAIR_OPENING = r"\A\([^,{]*,\{"
 _BLANK = r"\A[ \t\r\n]*\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _QUOTED_NUMBER = rf'("(?:count|{"|".join(PRICE_COLUMNS)})"\s*:\s*)" *([-+.0-9eE]+) *"'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mistyped",
+    "columnNameOfCorruptRecord": "flawed",
 }
 
-
-def _price_schema(kind: str) -> str:
-    return ", ".join(f"{key} {kind}" for key in PRICE_COLUMNS)
-
-
-TICK_TYPE = f"STRUCT<symbol STRING, count INT, timestamp STRING, priceData STRUCT<{_price_schema('DOUBLE')}>>"
-
-
-def _or_null(text: Column) -> Column:
-    return F.coalesce(text, F.lit("null"))
+_PRICES_TYPE = f"STRUCT<{', '.join(f'{key} DOUBLE' for key in PRICE_COLUMNS)}>"
+TICK_TYPE = f"STRUCT<symbol STRING, count INT, timestamp STRING, priceData {_PRICES_TYPE}>"
 
 
 def _is_pair(payload: Column) -> Column:
@@ -70,42 +63,57 @@ def unquote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _QUOTED_NUMBER, "$1$2")
 
 
+def _seal(text: Column) -> Column:
+    """A number that the text cannot contain, being its hash. A text that closes no list needs none."""
+    return F.when(text.contains("]"), F.hash(text))
+
+
 def parse(text: Column) -> Column:
     """Parse an object's text into a value for `parsed_tick` and `fault`.
 
     ``from_json`` stops at the end of the first value and overlooks whatever follows. So the text is
-    parsed as the first of two list items; the second carries its hash, and is only reached intact if
-    the text is exactly one JSON value.
+    parsed as the middle of three list items, which all come out only if it is exactly one JSON value.
+    The outer two bear a seal, lest the text close the list and forge them.
     """
-    seal = F.hash(text).cast("string")
-    listed = F.concat(F.lit('{"items":['), text, F.lit(',{"count":'), seal, F.lit("}]}"))
-    return F.from_json(listed, f"items ARRAY<{TICK_TYPE}>, mistyped STRING", _STANDARD_JSON)
+    guard = F.coalesce(F.concat(F.lit('{"count":'), _seal(text).cast("string"), F.lit("}")), F.lit("null"))
+    listed = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
+    return F.from_json(listed, f"items ARRAY<{TICK_TYPE}>, flawed STRING", _STANDARD_JSON)
 
 
 def parsed_tick(parsed: Column) -> Column:
     """The tick under its wire keys, without defaults. It is meaningful only where `fault` is null."""
-    return F.get(parsed["items"], 0)
+    return F.get(parsed["items"], 1)
+
+
+def _is_one_value(text: Column, items: Column) -> Column:
+    first_intact, last_intact = (F.get(items, index)["count"].eqNullSafe(_seal(text)) for index in (0, 2))
+    return (F.size(items) == 3) & first_intact & last_intact
 
 
-def _last_values_fit(text: Column, tick: Column) -> Column:
-    """Whether the last value of every key has the right type, whatever an earlier one had."""
-    last = F.from_json(text, "count VARIANT, priceData STRING", _STANDARD_JSON)
-    prices = F.from_json(last["priceData"], _price_schema("VARIANT"), _STANDARD_JSON)
-    count_fits = _or_null(F.to_json(last["count"])) == _or_null(tick["count"].cast("string"))
-    only_numbers = F.to_json(prices).rlike(r'\A\{("[a-z]+":(null|[-+.0-9E]+),?)*\}\z')
-    prices_fit = tick["priceData"].isNotNull() & last["priceData"].startswith("{") & only_numbers
-    return count_fits & (last["priceData"].isNull() | prices_fit)
+def _flaw_is_overridden(text: Column, tick: Column) -> Column:
+    """Whether a text that the parser found flawed is valid all the same, since the last of a repeated key counts.
+
+    That takes sound syntax and the right type in every last value. So the few flawed texts are parsed
+    again with each value as text, all strings marked with a leading ``_`` to tell "1" from 1.
+    """
+    marked = F.regexp_replace(text, _JSON_STRING, '"_$1"')
+    last = F.from_json(marked, "_count STRING, _priceData STRING, flawed STRING", _STANDARD_JSON)
+    prices = F.from_json(last["_priceData"], ", ".join(f"_{key} STRING" for key in PRICE_COLUMNS))
+    count_fits = last["_count"].eqNullSafe(tick["count"].cast("string"))
+    only_numbers = F.to_json(prices).rlike(r'\A\{("\w+":"[-+.0-9E]+",?)*\}\z')
+    prices_fit = last["_priceData"].isNull() | (last["_priceData"].startswith("{") & only_numbers)
+    return last["flawed"].isNull() & count_fits & prices_fit
 
 
 def fault(text: Column, parsed: Column) -> Column:
     """Why a payload is invalid: 'empty', 'malformed' or 'no_price_data'. Null if it is valid."""
-    items, tick = parsed["items"], parsed_tick(parsed)
+    tick = parsed_tick(parsed)
     prices = tick["priceData"]
-    one_object = (F.size(items) == 2) & (F.get(items, 1)["count"] == F.hash(text)) & tick.isNotNull()
+    one_object = _is_one_value(text, parsed["items"]) & tick.isNotNull()
     finite = F.greatest(F.lit(0.0), *(F.abs(prices[key]) for key in PRICE_COLUMNS)) < float("inf")
-    well_typed = parsed["mistyped"].isNull() | _last_values_fit(text, tick)
+    flawless = parsed["flawed"].isNull() | _flaw_is_overridden(text, tick)
     return (
-        F.when(one_object & finite & well_typed, F.when(prices.isNull(), "no_price_data"))
+        F.when(one_object & finite & flawless, F.when(prices.isNull(), "no_price_data"))
         .when(text.isNull() | text.rlike(_BLANK), "empty")
         .otherwise("malformed")
     )
@@ -134,4 +142,4 @@ def to_json_text() -> Column:
 
 def to_pair_text(label: Column, value: Column) -> Column:
     """``(label,value)``, a null label printed as null."""
-    return F.concat(F.lit("("), _or_null(label), F.lit(","), value.cast("string"), F.lit(")"))
+    return F.concat(F.lit("("), F.coalesce(label, F.lit("null")), F.lit(","), value.cast("string"), F.lit(")"))

@@ -42,16 +42,16 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
         return _join(rows, F.broadcast(table), keys, how)
     key_hash = F.xxhash64(*keys).alias("key_hash")
     share_size = int(rows.sparkSession.conf.get(SHARE_SETTING, str(_ROWS_PER_SHARE)))
-    counted = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share_size).alias("shares"))
-    hot_keys = checkpoint(counted.where("shares > 1").orderBy(F.desc("shares")).limit(_MOST_HOT_KEYS))
+    counted = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / share_size).alias("salts"))
+    hot_keys = checkpoint(counted.where("salts > 1").orderBy(F.desc("salts")).limit(_MOST_HOT_KEYS))
 
-    def with_share(side: DataFrame, share: str) -> DataFrame:
-        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left").fillna(1, ["shares"])
-        return sized.selectExpr(*side.columns, f"{share} AS share")
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.select("*", key_hash).join(F.broadcast(hot_keys), "key_hash", "left").fillna(1, ["salts"])
+        return sized.selectExpr(*side.columns, f"{salt} AS salt")
 
-    dealt = with_share(rows, f"pmod(xxhash64({spread_by}), shares)")
-    copied = with_share(table, "explode(sequence(0L, shares - 1))")
-    return _join(dealt, copied, [*keys, "share"], how).drop("share")
+    dealt = salted(rows, f"pmod(xxhash64({spread_by}), salts)")
+    copied = salted(table, "explode(sequence(0L, salts - 1))")
+    return _join(dealt, copied, [*keys, "salt"], how).drop("salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

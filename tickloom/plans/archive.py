@@ -31,9 +31,8 @@ def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None
     """
     table = archive.RevisedArchive(spark, output or new_folder(spark, "revised"))
     table.apply(TICKS.read(spark, data_dir), REVISIONS.read(spark, data_dir))
-    return table.ticks().select(
-        "tick_id", "origin", "revision_id", "feed_id", "symbol", "event_time", "price_data.close_price", "price_data.volume"
-    )
+    content = ("feed_id", "symbol", "event_time", "price_data.close_price", "price_data.volume")
+    return table.ticks().select("tick_id", "origin", "revision_id", *content)
 
 
 def revision_window_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -56,7 +56,8 @@ QUALIFY count(*) OVER recent = 20
 
 CROSSOVER_SWEEP = f"""
 WITH {CLOSES},
-    tried AS (SELECT *, unnest([30, 60]) AS slow_length FROM (SELECT *, unnest([5, 10, 20]) AS fast_length FROM closes)),
+    tried AS (
+        SELECT *, unnest([30, 60]) AS slow_length FROM (SELECT *, unnest([5, 10, 20]) AS fast_length FROM closes)),
     judged AS (
         SELECT *, lead(close_price) OVER series / close_price AS ratio,
                row_number() OVER series >= slow_length

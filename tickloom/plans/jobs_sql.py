@@ -40,7 +40,8 @@ _LAUNCHES = """
         FROM parsed),
     accepted AS (
         SELECT launch_id, program,
-               if(program = 'volume', m[1], m[2]) AS window_minutes, if(program = 'volume', m[1], m[3]) AS slide_minutes,
+               if(program = 'volume', m[1], m[2]) AS window_minutes,
+               if(program = 'volume', m[1], m[3]) AS slide_minutes,
                list_distinct([t FOR t IN string_split(args[3], ',') IF t <> '']) AS topics
         FROM judged WHERE status = 'ok')"""
 
@@ -55,7 +56,8 @@ FROM judged LEFT JOIN accepted a USING (launch_id)
 LAUNCH_DISPATCH = f"""
 WITH {_LAUNCHES}, {DECODED},
     subscribed AS (
-        SELECT *, epoch_us(arrival_time) // 60000000 AS minute FROM accepted JOIN valid ON list_contains(topics, topic)),
+        SELECT *, epoch_us(arrival_time) // 60000000 AS minute
+        FROM accepted JOIN valid ON list_contains(topics, topic)),
     placed AS (
         SELECT *, unnest(generate_series(minute - minute % slide_minutes + slide_minutes, minute + window_minutes,
                                          slide_minutes)) AS end_minute

@@ -15,7 +15,8 @@ HAVING n >= 30
 
 _LINKS = f"""{RETURNS},
     links AS (
-        SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n, corr(a.log_return, b.log_return) AS correlation
+        SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
+               corr(a.log_return, b.log_return) AS correlation
         FROM returns a JOIN returns b ON a.minute_start = b.minute_start AND a.symbol < b.symbol
         GROUP BY 1, 2
         HAVING n >= 30 AND correlation >= 0.7

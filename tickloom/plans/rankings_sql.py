@@ -89,7 +89,8 @@ UNION ALL SELECT window_start, window_end, 'volume', symbol, growth, field_growt
 MARKET_BREADTH = f"""
 WITH {_TUMBLING},
     windows AS (
-        SELECT window_start, window_end, count(*) FILTER (profit > 0) AS gainers, count(*) FILTER (profit < 0) AS losers,
+        SELECT window_start, window_end,
+               count(*) FILTER (profit > 0) AS gainers, count(*) FILTER (profit < 0) AS losers,
                count(*) FILTER (profit = 0) AS flat,
                coalesce(sum(volume_sum) FILTER (profit > 0), 0)::DOUBLE AS up_volume,
                coalesce(sum(volume_sum) FILTER (profit < 0), 0)::DOUBLE AS down_volume

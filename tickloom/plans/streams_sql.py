@@ -39,7 +39,8 @@ WITH {_closed(10, 10)} SELECT window_start, window_end, symbol, n, volume, {VOLU
 """
 
 STREAM_BEST_PROFIT = f"""
-WITH {_closed(10, 5)} SELECT window_start, window_end, symbol, profit, symbol_count FROM closed QUALIFY {PROFIT_RANK} = 1
+WITH {_closed(10, 5)}
+SELECT window_start, window_end, symbol, profit, symbol_count FROM closed QUALIFY {PROFIT_RANK} = 1
 """
 
 STREAM_BEST_VOLUME = f"""

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.files import Location
 from tickloom.functions.wire import to_pair_text
 
+_LINE_SCHEMA = "window_start TIMESTAMP_NTZ, line_no INT, symbol STRING, value DOUBLE, file_path STRING"
+
 
 def write_windows(
     rows: DataFrame, path: str, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
@@ -39,6 +42,8 @@ def read_windows(spark: SparkSession, path: str) -> DataFrame:
     The symbol is everything up to a line's last comma, so commas and parentheses in it survive, and a
     null symbol comes back as the text 'null'.
     """
+    if not Location(spark, path).has_match("window=*"):
+        return spark.createDataFrame([], _LINE_SCHEMA)
     lines = spark.read.schema("line STRING, window STRING").text(path, lineSep="\n")
     located = lines.select(
         "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position")
