@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tickloom.session import session_builder
 
 # The tests run many short queries, for which the JVM's quick compiler pays off and its thorough one does not.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -17,7 +18,8 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 def spark() -> SparkSession:
     """A session in a zone whose clocks jump in the middle of the test data, which must change nothing."""
     session = (
-        SparkSession.builder.master("local[4]")
+        session_builder()
+        .master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -51,8 +51,8 @@ def test_rankings_scan_once_and_shuffle_only_sums(spark, small_dir, capsys, name
 
 
 def test_the_rows_of_small_watchlists_are_grouped_without_a_shuffle(spark, small_dir, capsys):
-    above_the_join = plan_of(spark, small_dir, "watchlist_picks", capsys).partition("BroadcastHashJoin")
-    assert above_the_join[1] and "Exchange" not in above_the_join[0]
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(spark, small_dir, "watchlist_picks", capsys))
+    assert shuffle_keys and not any("watchlist_id" in keys for keys in shuffle_keys)
 
 
 def test_message_filters_reach_the_scan(spark, small_dir, capsys):

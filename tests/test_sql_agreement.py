@@ -3,32 +3,43 @@
 import pytest
 
 from tests.compare import assert_same, run_sql, sql_of
+from tests.sweep import sweep
 from tickloom.operators.joins import BROADCAST_SETTING, SHARE_SETTING
 from tickloom.operators.running import SPLIT_SETTING
 from tickloom.plans.catalog import QUERIES
-from tickloom.session import settings
 from tickloom.sources.streams import BATCH_SETTING
 from tickloom.sources.tables import MESSAGES
 
 STATED = [name for name in QUERIES if sql_of(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_same(QUERIES[name](spark, small_dir), run_sql(sql_of(name), small_dir))
+@pytest.fixture(scope="module")
+def on_samples(request, spark, small_dir):
+    with sweep(request, spark, small_dir) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_treated_as_large(spark, awkward_dir, name):
+@pytest.fixture(scope="module")
+def as_if_large(request, spark, awkward_dir):
     """Groups are split, joins are salted instead of broadcast, and streams take several batches and restarts."""
-    as_if_large = {
+    chosen = {
         SPLIT_SETTING: "0",
         BROADCAST_SETTING: "0",
         SHARE_SETTING: "3",
         BATCH_SETTING: str(MESSAGES.size(spark, awkward_dir) * 2 // 5),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
+    with sweep(request, spark, awkward_dir, chosen) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_tables(on_samples, small_dir, name):
+    assert_same(on_samples[name].result(), run_sql(sql_of(name), small_dir))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_treated_as_large(as_if_large, awkward_dir, name):
     expected = run_sql(sql_of(name), awkward_dir)
     assert expected.num_rows > 0
-    with settings(spark, as_if_large):
-        assert_same(QUERIES[name](spark, awkward_dir), expected)
+    assert_same(as_if_large[name].result(), expected)

@@ -24,7 +24,7 @@ PRICE_COLUMNS = {
 
 _PAIR_OPENING = r"\A\([^,{]*,\{"
 _BLANK = r"\A[ \t\r\n]*\z"
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _QUOTED_NUMBER = rf'("(?:count|{"|".join(PRICE_COLUMNS)})"\s*:\s*)" *([-+.0-9eE]+) *"'
 _STANDARD_JSON = {

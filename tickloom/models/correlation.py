@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import period_number
+from tickloom.functions.clock import DAY_MINUTES, period_number
 from tickloom.kernels import ship_with_tasks
 from tickloom.operators.components import component_roots
 from tickloom.operators.series import with_returns
@@ -26,8 +26,6 @@ from tickloom.session import checkpoint
 
 ship_with_tasks(__name__)
 
-_DAY_MINUTES = 24 * 60
-
 # A variance this small beside the sum of squares is rounding noise around a constant.
 _CONSTANT_BELOW = 1e-12
 
@@ -49,9 +47,9 @@ def _daily_returns(closes: DataFrame, rule: LinkRule) -> DataFrame:
     return (
         with_returns(closes)
         .withColumn("minute", period_number("minute_start", 1))
-        .groupBy("symbol", F.floor(F.col("minute") / _DAY_MINUTES).alias("day"))
+        .groupBy("symbol", F.floor(F.col("minute") / DAY_MINUTES).alias("day"))
         .agg(
-            F.collect_list(F.when(has_return, F.pmod("minute", F.lit(_DAY_MINUTES)).cast("smallint"))).alias("minutes"),
+            F.collect_list(F.when(has_return, F.pmod("minute", F.lit(DAY_MINUTES)).cast("smallint"))).alias("minutes"),
             F.collect_list("log_return").alias("returns"),
         )
         .withColumn("can_link", varies & (F.sum(F.size("returns")).over(of_symbol) >= rule.least_minutes))
@@ -84,7 +82,7 @@ def _day_matrices(rows: list, slots: dict[str, int]) -> tuple[np.ndarray, np.nda
     """Returns and presence by symbol and minute. Symbols keep their slot from day to day."""
     for row in rows:
         slots.setdefault(row.symbol, len(slots))
-    returns, present = np.zeros((2, len(slots), _DAY_MINUTES))
+    returns, present = np.zeros((2, len(slots), DAY_MINUTES))
     for row in rows:
         returns[slots[row.symbol], row.minutes] = row.returns
         present[slots[row.symbol], row.minutes] = 1

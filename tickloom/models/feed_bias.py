@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,8 +52,7 @@ def _solve_directly(quotes: DataFrame, feeds: pd.DataFrame) -> DataFrame:
     laplacian = np.diag(feeds["n"].to_numpy(float))
     laplacian.flat[overlap["entry"].to_numpy()] -= overlap["overlap"].to_numpy()
     bias = np.linalg.pinv(laplacian, rcond=1e-11, hermitian=True) @ feeds["excess"].to_numpy()
-    solved = feeds[["feed_id", "n"]].assign(bias=bias)
-    return quotes.sparkSession.createDataFrame(solved, "feed_id BIGINT, n BIGINT, bias DOUBLE")
+    return quotes.sparkSession.createDataFrame(pa.table({"feed_id": ids, "n": feeds["n"], "bias": bias}))
 
 
 def _solve_by_steps(quotes: DataFrame, feeds: DataFrame, tolerance: float = 1e-11, most_steps: int = 2000) -> DataFrame:

@@ -1,64 +1,19 @@
-"""Upkeep of the tick archive and of the window sums derived from it: loads, revisions, compaction."""
+"""Upkeep of the tick archive: applying revisions, and compaction."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.functions.clock import period_number, time_literal
-from tickloom.operators.ticks import timed
-from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows, add_up, hour_of_window, window_sums
-from tickloom.session import materialize, side_by_side
-from tickloom.sinks.merged import MergedTable
+from tickloom.session import side_by_side
+from tickloom.sinks.merged import MergedTable, by_time
 from tickloom.sinks.tables import write_table
 from tickloom.sources.tables import TICKS
 
 _CONTENT = ("feed_id", "symbol", "tick_count", "event_time", "price_data")
 _BAR = ("event_time", "feed_id", "symbol")
 
-# A catch-up load is named by this and the last arrival time it covers.
-_THROUGH = "through-"
-
-
-def _arrived_after(time: datetime | None) -> Column:
-    return F.col("arrival_time") > time_literal(time) if time else F.lit(True)
-
-
-class WindowSumsTable(MergedTable):
-    """Stored window sums that grow by adding each load's own sums, without reading earlier ticks."""
-
-    def __init__(self, spark: SparkSession, path: str, windows: Windows, fields: Sequence[str]):
-        totals = ", ".join(f"{field}_micros DECIMAL(38, 0)" for field in fields)
-        super().__init__(spark, path, f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {totals}", hour_of_window())
-        self.windows = windows
-        self.fields = fields
-
-    def sums_of(self, ticks: DataFrame) -> DataFrame:
-        return window_sums(timed(ticks), self.windows, self.fields)
-
-    def add_ticks(self, load: str, ticks: DataFrame) -> None:
-        self.add_sums(load, self.sums_of(ticks))
-
-    def catch_up(self, ticks: DataFrame, loads: int = 1) -> None:
-        """Add the ticks that arrived since the last catch-up, in `loads` equal spans of arrival time."""
-        covered = (name.removeprefix(_THROUGH) for name in self.loads() if name.startswith(_THROUGH))
-        reached = max(map(datetime.fromisoformat, covered), default=None)
-        first, last = ticks.where(_arrived_after(reached)).agg(F.min("arrival_time"), F.max("arrival_time")).first()
-        if first is None:
-            return
-        for index in range(1, loads + 1):
-            bound = first + (last - first) * index / loads
-            self.add_ticks(_THROUGH + bound.isoformat(), ticks.where(_arrived_after(reached) & ~_arrived_after(bound)))
-            reached = bound
-
-    def add_sums(self, load: str, sums: DataFrame) -> None:
-        """Add sums, which may be negative. A row left without ticks is deleted."""
-        self.merge(load, sums, lambda rows: add_up(rows).where("n > 0"))
-
 
 class RevisedArchive(MergedTable):
     """The archive with revisions applied: per tick, its original or its newest revision.
@@ -70,7 +25,7 @@ class RevisedArchive(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{TICKS.schema}, revised_at TIMESTAMP_NTZ, revision_id BIGINT, withdrawn BOOLEAN"
-        super().__init__(spark, path, schema, period_number("coalesce(arrival_time, revised_at)", 60))
+        super().__init__(spark, path, schema, by_time("coalesce(arrival_time, revised_at)"))
 
     def apply(self, ticks: DataFrame, revisions: DataFrame) -> None:
         """Merge in new original ticks and new revisions; either may be empty."""
@@ -94,41 +49,10 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
     return per_tick.select("tick_id", "arrival_time", "newest.*")
 
 
-def restate_windows(table: WindowSumsTable, load: str, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Bring a table of the ticks' profit sums in line with revisions, and report the rows that change.
-
-    Only revised ticks are summed: their old content is subtracted and their new content added.
-    """
-    newest = _newest_versions(revisions.withColumn("arrival_time", F.lit(None).cast("timestamp_ntz")))
-    removed = table.sums_of(ticks.join(revisions, "tick_id", "left_semi").distinct())
-    amounts = ("n", "close_price_micros", "open_price_micros")
-    difference = add_up(
-        table.sums_of(newest.where("NOT withdrawn")).unionByName(
-            removed.withColumns({name: -F.col(name) for name in amounts})
-        )
-    )
-    difference = materialize(difference.where(" OR ".join(f"{name} <> 0" for name in amounts)), "restated")
-    table.add_sums(load, difference)
-
-    after = table.read(table.parts_of(difference)).alias("after")
-    same_row = F.expr("change.window_start = after.window_start AND change.symbol <=> after.symbol")
-    sides = difference.alias("change").join(after, same_row, "left").selectExpr(
-        *(f"change.{name}" for name in (*BOUNDS, "symbol")),
-        *(f"coalesce(after.{name}, 0) - change.{name} AS old_{name}" for name in amounts),
-        *(f"coalesce(after.{name}, 0) AS new_{name}" for name in amounts),
-    )
-    ages = ("old", "new")
-    return sides.select(
-        *BOUNDS,
-        "symbol",
-        "old_n",
-        "new_n",
-        *(exact.mean(f"{age}_close_price_micros", f"{age}_n").alias(f"{age}_avg_close") for age in ages),
-        *(
-            exact.mean(f"{age}_close_price_micros - {age}_open_price_micros", f"{age}_n").alias(f"{age}_profit")
-            for age in ages
-        ),
-    )
+def revisions_in_force(revisions: DataFrame) -> DataFrame:
+    """The new content of every revised tick that is not withdrawn, in the columns of the archive."""
+    never_arrived = F.lit(None).cast("timestamp_ntz")
+    return _newest_versions(revisions.withColumn("arrival_time", never_arrived)).where("NOT withdrawn")
 
 
 def compact(ticks: DataFrame, folder: str) -> DataFrame:

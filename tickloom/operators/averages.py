@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.functions.clock import floor_minutes, minutes
+from tickloom.functions.clock import DAY_MINUTES, floor_minutes, minutes
 from tickloom.operators.joins import look_up
 from tickloom.operators.measures import AVG_CLOSE, AVG_HIGH, AVG_LOW, AVG_OPEN, measured
 from tickloom.operators.ticks import once, quoted, timed
@@ -24,8 +24,6 @@ from tickloom.operators.windows import (
 from tickloom.session import checkpoint, materialize
 from tickloom.sinks.tables import replace_day, replace_days
 
-_DAY_MINUTES = 24 * 60
-
 
 def backfill_averages(ticks: DataFrame, path: str, windows: Windows = SLIDING, day: date | None = None) -> DataFrame:
     """Store the mean of all four prices per window and symbol, divided by the day of the window's start.
@@ -34,7 +32,7 @@ def backfill_averages(ticks: DataFrame, path: str, windows: Windows = SLIDING, d
     """
     if day is not None:
         midnight = F.lit(day).cast("timestamp_ntz")
-        reach = midnight + minutes(_DAY_MINUTES + windows.length)
+        reach = midnight + minutes(DAY_MINUTES + windows.length)
         ticks = ticks.where(F.col("event_time").between(midnight, reach))
     rows = measured(timed(ticks), windows, AVG_CLOSE, AVG_OPEN, AVG_HIGH, AVG_LOW)
     rows = rows.withColumn("window_date", F.to_date("window_start"))
@@ -53,7 +51,7 @@ def trailing_averages(ticks: DataFrame) -> DataFrame:
     history = Window.partitionBy("symbol").orderBy("window_end")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     amounts = ("n", "close_price_micros", "volume_micros")
-    silence_end = F.least(F.lead("window_end").over(history), F.col("window_end") + minutes(_DAY_MINUTES))
+    silence_end = F.least(F.lead("window_end").over(history), F.col("window_end") + minutes(DAY_MINUTES))
     marks = (
         window_sums(timed(ticks), FIVE_MINUTES, ("close_price", "volume"))
         .withColumns({name: F.sum(name).over(so_far) for name in amounts} | {"silence_end": silence_end})
@@ -65,13 +63,13 @@ def trailing_averages(ticks: DataFrame) -> DataFrame:
         # Marks are missing only after a whole silent day, so counting back by rows is right across gaps.
         return F.col(name) - F.lag(name, length // step, 0).over(history)
 
-    spans = {"day": _DAY_MINUTES, "hour": 60, "ten": 10}
+    spans = {"day": DAY_MINUTES, "hour": 60, "ten": 10}
     sums = marks.select(
         "window_end",
         "symbol",
         *(trailing("n", length).alias(f"n_{span}") for span, length in spans.items()),
         *(trailing("close_price_micros", length).alias(f"close_{span}") for span, length in spans.items()),
-        trailing("volume_micros", _DAY_MINUTES).alias("volume_micros"),
+        trailing("volume_micros", DAY_MINUTES).alias("volume_micros"),
     )
     return sums.select(
         "window_end",

@@ -124,3 +124,17 @@ def encode(ticks: DataFrame) -> DataFrame:
     """Each archived tick with price data, once, as ``json_text`` that is ready to be published again."""
     distinct = once(priced(ticks), "symbol", "tick_count", "event_time", *PRICE_FIELDS)
     return distinct.select("tick_id", wire.to_json_text().alias("json_text"))
+
+
+def read_back(encoded: DataFrame) -> DataFrame:
+    """Add to encoded ticks their printed pair, and the main values as a consumer would parse them."""
+    main_values = "symbol STRING, count INT, timestamp STRING, priceData STRUCT<close DOUBLE, volume DOUBLE>"
+    return encoded.withColumn("tick", _computed_once(F.from_json("json_text", main_values))).select(
+        *encoded.columns,
+        wire.to_pair_text(F.col("tick.symbol"), F.col("json_text")).alias("pair_text"),
+        "tick.symbol",
+        F.col("tick.count").alias("tick_count"),
+        F.col("tick.timestamp").alias("wire_timestamp"),
+        F.col("tick.priceData.close").alias("close_price"),
+        "tick.priceData.volume",
+    )

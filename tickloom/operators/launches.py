@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_minute_number, period_number
@@ -14,6 +14,7 @@ from tickloom.operators.decode import of_topics, valid_ticks
 from tickloom.operators.joins import look_up
 from tickloom.operators.measures import Measure
 from tickloom.operators.programs import PROGRAM_FIELDS, PROGRAMS
+from tickloom.operators.running import Fold, running
 from tickloom.operators.windows import Windows, window_sums
 from tickloom.session import checkpoint
 from tickloom.sinks.tables import write_table
@@ -117,32 +118,33 @@ def _topics_to_read(resolved: DataFrame) -> list[str]:
     return sorted(topics)
 
 
-def _launch_reports(minute_sums: DataFrame) -> DataFrame:
-    """Each launch's value and rank per window and symbol, from minute sums that carry the launch's settings."""
+def _launch_sums(minute_sums: DataFrame) -> DataFrame:
+    """The sums behind `_VALUE` per launch, window and symbol, from minute sums that carry the launch's settings."""
     program, length, slide = F.col("program"), F.col("window_minutes"), F.col("slide_minutes")
     amounts = (F.when(program == name, F.expr(known.measure.amount)) for name, known in PROGRAMS.items())
     is_averaged = program.isin([name for name, known in PROGRAMS.items() if known.measure.averaged])
-    is_ranked = program.isin([name for name, known in PROGRAMS.items() if known.ranked])
-    # Windows are numbered by the slides from the epoch to their end.
     minute = period_number("window_start", 1)
-    first, last = F.floor(minute / slide) + 1, F.floor((minute + length) / slide)
-    end = F.col("window_number") * slide
-    in_window = Window.partitionBy("launch_id", "window_number").orderBy(*_VALUE.best_first())
+    first_end, last_end = (F.floor(minute / slide) + 1) * slide, minute + length
     return (
-        minute_sums.where(first <= last)
-        .withColumn("window_number", F.explode(F.sequence(first, last)))
-        .groupBy("launch_id", "window_number", "symbol", program, length, slide, "folder")
+        minute_sums.where(first_end <= last_end)
+        .withColumn("end", F.explode(F.sequence(first_end, last_end, slide.cast("bigint"))))
+        .groupBy("launch_id", "end", "symbol", program, length, "folder")
         .agg(F.sum(F.coalesce(*amounts)).alias("amount"), F.when(is_averaged, F.sum("n")).otherwise(1).alias("n"))
-        .select(
-            "launch_id",
-            "program",
-            from_minute_number(end - length).alias("window_start"),
-            from_minute_number(end).alias("window_end"),
-            "symbol",
-            _VALUE.value(),
-            F.when(is_ranked, F.row_number().over(in_window)).alias("rank"),
-            F.expr(_FOLDER_NAME).alias("launch"),
-        )
+    )
+
+
+def _launch_reports(sums: DataFrame) -> DataFrame:
+    """Each launch's value and rank per window and symbol, with the name of its folder as ``launch``."""
+    is_ranked = F.col("program").isin([name for name, known in PROGRAMS.items() if known.ranked])
+    return running(sums, ["launch_id", "end"], _VALUE.best_first(), rank=Fold(F.sum, F.lit(1))).select(
+        "launch_id",
+        "program",
+        from_minute_number(F.col("end") - F.col("window_minutes")).alias("window_start"),
+        from_minute_number(F.col("end")).alias("window_end"),
+        "symbol",
+        _VALUE.value(),
+        F.when(is_ranked, F.col("rank").cast("int")).alias("rank"),
+        F.expr(_FOLDER_NAME).alias("launch"),
     )
 
 
@@ -158,6 +160,6 @@ def dispatch(launches: DataFrame, messages: DataFrame, root: str) -> DataFrame:
     minute_sums = window_sums(ticks, Windows.tumbling(1), PROGRAM_FIELDS, "arrival_time", ("topic", "symbol"))
     subscriptions = resolved.withColumn("topic", F.explode("topics")).drop("topics", "brokers", "status")
     subscribed = look_up(minute_sums, subscriptions, ["topic"], spread_by="symbol", how="inner")
-    results = write_table(_launch_reports(subscribed), f"{root}/results")
+    results = write_table(_launch_reports(_launch_sums(subscribed)), f"{root}/results")
     write_windows(results, f"{root}/text", F.col("value"), ["rank", "symbol"], within=["launch"])
     return results.drop("launch")

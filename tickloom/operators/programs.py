@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.decode import decode, reason_unusable, summable_or_rejected
 from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure, fields_of
+from tickloom.operators.ranking import ranking
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, SLIDING, TEN_MINUTES, Windows, from_panes, window_sums
 from tickloom.session import checkpoint, side_by_side
 from tickloom.sinks.tables import write_table
@@ -37,10 +38,10 @@ class Program:
         return Windows.tumbling(batch) if self.per_batch else Windows(window, slide, align_end=True)
 
     def report(self, sums: DataFrame) -> DataFrame:
-        """Rows in `schema`, from window sums. A task ranks one row per symbol, however many ticks it had."""
-        rank = F.row_number().over(Window.partitionBy("window_start").orderBy(*self.measure.best_first()))
-        rows = sums.select(*BOUNDS, "symbol", "n", self.measure.value(), rank.alias("rank"))
-        return rows if self.ranked else rows.drop("rank")
+        """Rows in `schema`, from window sums."""
+        if self.ranked:
+            return ranking(sums, self.measure)
+        return sums.select(*BOUNDS, "symbol", "n", self.measure.value())
 
     def write_text(self, sums: DataFrame, path: str) -> None:
         """Write the same rows as `report` gives, as a text folder per window."""

@@ -50,9 +50,11 @@ def price_outliers(ticks: DataFrame, least_feeds: int = 3, percent: int = 1) ->
     """Quotes that are over `percent` away from the median of a cell with at least `least_feeds` quotes."""
     twice_median = F.col("twice_median")
     is_far = 100 * F.abs(2 * exact.micros("close_price") - twice_median) > percent * twice_median
+    # Decimal arithmetic is slow, so quotes that are well inside the limit even unrounded are spared it.
+    may_be_far = F.expr(f"abs(2 * close_price - lower - upper) + 1e-5 > (lower + upper) * {percent} / 101")
     return (
         _with_median(feed_quotes(ticks))
-        .where((F.col("feeds") >= least_feeds) & is_far)
+        .where((F.col("feeds") >= least_feeds) & may_be_far & is_far)
         .withColumn("median_close", exact.mean("twice_median", "2"))
         .select("tick_id", "feed_id", "symbol", "minute_start", "close_price", "median_close", "feeds")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,15 +26,16 @@ class _Smoother:
     """An exponential average per symbol that starts at the symbol's first value, fed batch by batch."""
 
     def __init__(self, weight: float):
-        self._weight = weight
-        self._last: pd.DataFrame | None = None
-
-    def __call__(self, symbols: pd.Series, values: pd.Series):
-        rows = pd.concat([self._last, pd.DataFrame({"symbol": symbols, "value": values})], ignore_index=True)
-        by_symbol = rows.groupby("symbol", sort=False)["value"]
-        rows["value"] = by_symbol.ewm(alpha=self._weight, adjust=False).mean().droplevel(0)
-        self._last = rows.tail(1)
-        return rows["value"].tail(len(values)).to_numpy()
+        self._step = np.frompyfunc(lambda average, value: average + weight * (value - average), 2, 1)
+        self._carried: dict[str, float] = {}
+
+    def __call__(self, symbols: pd.Series, values: pd.Series) -> np.ndarray:
+        averages = values.to_numpy(copy=True)
+        for symbol, rows in values.groupby(symbols, sort=False).indices.items():
+            start = self._carried.get(symbol, averages[rows[0]])
+            averages[rows] = self._step.accumulate(np.append(start, averages[rows]), dtype=object)[1:]
+        self._carried = {symbols.iloc[-1]: averages[-1]}
+        return averages
 
 
 def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.functions.clock import period_number
+from tickloom.functions.clock import DAY_MINUTES
 from tickloom.operators.decode import TICK_SCHEMA, decode, reason_unusable
 from tickloom.session import materialize, side_by_side
-from tickloom.sinks.merged import MergedTable
+from tickloom.sinks.merged import MergedTable, by_time
 
 _UPLOAD = ("file_name", "file_id", "landed_at")
 _UPLOAD_SCHEMA = "file_name STRING, file_id BIGINT, landed_at TIMESTAMP_NTZ"
@@ -35,7 +35,7 @@ class UploadStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        day = period_number("landed_at", 24 * 60)
+        day = by_time("landed_at", DAY_MINUTES)
         line = f"{_UPLOAD_SCHEMA}, line_no INT"
         self.ledger = MergedTable(spark, f"{folder}/ledger", _UPLOAD_SCHEMA, day)
         self.ticks = MergedTable(spark, f"{folder}/ticks", f"{line}, {TICK_SCHEMA}", day)

@@ -9,6 +9,7 @@ from tickloom.operators.joins import can_broadcast, look_up
 from tickloom.operators.measures import PROFIT, VOLUME
 from tickloom.operators.ranking import ranked
 from tickloom.operators.windows import BOUNDS
+from tickloom.session import checkpoint
 
 # A popular symbol's lists are dealt into shares of about this size, each joined by its own task.
 _LISTS_PER_SHARE = 100
@@ -36,19 +37,21 @@ def _for_each_list(rows: DataFrame, watchlists: DataFrame, time: str) -> DataFra
 def watchlist_picks(sums: DataFrame, watchlists: DataFrame) -> DataFrame:
     """From window sums: each list's most profitable and most traded member in every window.
 
-    Symbols are ranked once per window, so that lists only compare integers.
+    Symbols are ranked once per window. Each list then only takes the least of some integers, and the
+    symbols behind those ranks are joined to what is left.
     """
-    standings = ranked(ranked(sums, PROFIT, "profit_rank"), VOLUME, "volume_rank").select(
-        *BOUNDS, "symbol", PROFIT.value(), VOLUME.value(), "profit_rank", "volume_rank"
+    standings = ranked(ranked(sums, PROFIT, "profit_rank"), VOLUME, "volume_rank")
+    ranks = ("profit_rank", "volume_rank")
+    standings = checkpoint(standings.select(*BOUNDS, "symbol", PROFIT.value(), VOLUME.value(), *ranks))
+    best_ranks = (
+        _for_each_list(standings.select("window_start", "symbol", *ranks), watchlists, "window_start")
+        .groupBy("watchlist_id", "window_start")
+        .agg(F.count("*").cast("int").alias("quoted"), *(F.min(rank).alias(rank) for rank in ranks))
     )
+    by_profit = standings.selectExpr(*BOUNDS, "profit_rank", "symbol AS profit_symbol", "profit")
+    by_volume = standings.selectExpr("window_start", "volume_rank", "symbol AS volume_symbol", "volume")
     return (
-        _for_each_list(standings, watchlists, "window_start")
-        .groupBy("watchlist_id", *BOUNDS)
-        .agg(
-            F.count("*").cast("int").alias("quoted"),
-            F.min_by("symbol", "profit_rank").alias("profit_symbol"),
-            F.min_by("profit", "profit_rank").alias("profit"),
-            F.min_by("symbol", "volume_rank").alias("volume_symbol"),
-            F.min_by("volume", "volume_rank").alias("volume"),
-        )
+        best_ranks.join(by_profit, ["profit_rank", "window_start"], "left")
+        .join(by_volume, ["volume_rank", "window_start"], "left")
+        .select("watchlist_id", *BOUNDS, "quoted", "profit_symbol", "profit", "volume_symbol", "volume")
     )

@@ -80,11 +80,6 @@ TEN_MINUTES = Windows.tumbling(10)
 FIVE_MINUTES = Windows.tumbling(5)
 
 
-def hour_of_window() -> Column:
-    """The part of a stored window table that a row belongs to. A load of recent ticks touches few."""
-    return period_number("window_start", 60)
-
-
 def tick_totals(fields: Sequence[str]) -> list[Column]:
     """Aggregates: ``n``, the number of ticks, and ``FIELD_micros``, the exact sum of each field."""
     return [F.count("*").alias("n"), *(exact.total(field).alias(f"{field}_micros") for field in fields)]

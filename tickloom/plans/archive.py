@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import archive
 from tickloom.operators.measures import PROFIT, field_sums, sums_for
 from tickloom.operators.ticks import PRICE_FIELDS, once, timed
+from tickloom.operators.window_tables import WindowSumsTable, restatements
 from tickloom.operators.windows import BOUNDS, SLIDING
 from tickloom.session import new_folder
 from tickloom.sources.tables import REVISIONS, TICKS
@@ -18,7 +19,7 @@ def window_sums_merge(spark: SparkSession, data_dir: str, output: str | None = N
     New arrivals are merged in as `loads` spans of time, each atomically and at most once. Earlier ticks
     are not read again, yet the table equals one computed from all of them.
     """
-    table = archive.WindowSumsTable(spark, output or new_folder(spark, "window-sums"), SLIDING, PRICE_FIELDS)
+    table = WindowSumsTable(spark, output or new_folder(spark, "window-sums"), SLIDING, PRICE_FIELDS)
     table.catch_up(TICKS.read(spark, data_dir), loads)
     return table.read().select(*BOUNDS, "symbol", "n", *field_sums())
 
@@ -38,13 +39,14 @@ def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None
 def revision_window_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct a stored table of window results for revised ticks, and report every row that changes.
 
-    Each timed tick counts once. The report has the old and new count, mean close and profit per sliding
-    window and symbol, for telling readers what was restated. Rows left without ticks are deleted.
+    The first run fills the table from the archive, each timed tick once; later runs apply only what further
+    revisions change. Rows left without ticks are deleted. The report has the count, mean close and profit
+    per sliding window and symbol, without and with the revisions, for telling readers what was restated.
     """
     ticks = TICKS.read(spark, data_dir)
-    table = archive.WindowSumsTable(spark, output or new_folder(spark, "window-results"), SLIDING, PROFIT.fields)
+    table = WindowSumsTable(spark, output or new_folder(spark, "window-results"), SLIDING, PROFIT.fields)
     table.add_sums("archive", sums_for(once(timed(ticks), "symbol", "event_time", *PROFIT.fields), SLIDING, PROFIT))
-    return archive.restate_windows(table, "revisions", ticks, REVISIONS.read(spark, data_dir))
+    return restatements(table, table.revise(ticks, REVISIONS.read(spark, data_dir)))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

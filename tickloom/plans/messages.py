@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions import wire
 from tickloom.operators import decode, log_audits
 from tickloom.operators.decode import POSITION, Decoding
 from tickloom.operators.ticks import PRICE_FIELDS, priced
@@ -110,17 +108,7 @@ def tick_to_json(spark: SparkSession, data_dir: str, output: str | None = None)
     encoded = materialize(decode.encode(TICKS.read(spark, data_dir)), "encoded")
     with next_version(spark, output or new_folder(spark, "wire-lines")) as version:
         encoded.select("json_text").write.text(version)
-    tick = F.from_json("json_text", wire.TICK_TYPE)
-    return encoded.select("*", F.inline(F.array(tick))).select(
-        "tick_id",
-        "json_text",
-        wire.to_pair_text(F.col("symbol"), F.col("json_text")).alias("pair_text"),
-        "symbol",
-        F.col("count").alias("tick_count"),
-        F.col("timestamp").alias("wire_timestamp"),
-        F.col("priceData.close").alias("close_price"),
-        "priceData.volume",
-    )
+    return decode.read_back(encoded)
 
 
 def tick_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

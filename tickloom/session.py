@@ -76,8 +76,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Size of everything that rows are computed from; huge where Spark does not know it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    """Size of the files and cached rows that rows are computed from; huge where Spark does not know it."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 

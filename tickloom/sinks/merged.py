@@ -9,15 +9,25 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.files import Location
+from tickloom.functions.clock import period_number
 from tickloom.session import cached
 from tickloom.sinks.batches import conform, empty
 
 # What a load is known by: its name, its micro-batch's number, or None if repeating it does no harm.
 Load = str | int | None
 
+# Parts by time are numbered in a cycle this long, so that no history and no wrong clock can make more.
+TIME_PARTS = 366 * 24
+
+
+def by_time(time: str, minutes: int = 60) -> Column:
+    """A table's part for the hour, or other span, that holds the time. A load of recent rows touches few."""
+    return F.pmod(period_number(time, minutes), F.lit(TIME_PARTS))
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -56,7 +66,7 @@ class MergedTable:
     and the current folder of every part. Readers follow the newest such file, so a load that stops
     halfway is never seen. There may be one writer at a time.
 
-    `part` maps a row to its part. It must take few values, such as hours or a fixed set of buckets.
+    `part` maps a row to its part. It must take a bounded set of values, as `by_time` or hash buckets do.
 
     A DataFrame read from the table keeps its contents for the next `kept_versions` loads. After that,
     the writer removes what it has itself written and since replaced, so an endless stream does not fill
@@ -65,6 +75,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column, kept_versions: int = 100):
         self.spark = spark
+        self.path = path
         self.schema = StructType.fromDDL(schema)
         self.part = part
         self._root = Location(spark, path)
@@ -99,7 +110,7 @@ class MergedTable:
         """The whole table, or some of its parts."""
         folders = self._current().folders
         wanted = folders.keys() if parts is None else folders.keys() & map(str, parts)
-        paths = [f"{self._root.path}/{folders[part]}" for part in wanted]
+        paths = [f"{self.path}/{folders[part]}" for part in wanted]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty(self.spark, self.schema)
 
     def replace(self, load: Load, parts: Collection[int], rows: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes, time_literal
+from tickloom.operators.joins import look_up
 from tickloom.operators.measures import VOLUME
 from tickloom.operators.windows import Windows
 from tickloom.session import cached
@@ -73,8 +74,9 @@ def online_volume_forecast(source: Source, folder: str, length: int = 10) -> Dat
         with cached(_accumulate(moments)) as fits:
             newest = fits.agg(F.max("window_start")).first()[0]
             is_newest = F.col("window_start") == time_literal(newest) if newest else F.lit(False)
+            fitted = look_up(new, fits, ["window_start"], spread_by="symbol")
             outputs = {
-                forecasts: new.join(fits, "window_start").withColumn("forecast", F.expr(_FORECAST)),
+                forecasts: fitted.withColumn("forecast", F.expr(_FORECAST)),
                 model: fits.where(is_newest),
                 last_volumes: new.unionByName(carried).where(is_newest),
             }

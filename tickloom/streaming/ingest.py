@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.functions.clock import period_number, time_literal
+from tickloom.functions.clock import time_literal
 from tickloom.operators.decode import POSITION, POSITION_SCHEMA, QUARANTINE_SCHEMA, TICK_SCHEMA, decode, reason_unusable
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, timed
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, write_batch
+from tickloom.sinks.merged import by_time
 from tickloom.sources.streams import Source
 from tickloom.streaming.state import each_batch, first_arrivals, with_clock
 
@@ -37,7 +38,7 @@ class Landing:
             *self.ticks.schema.names,
             "reason",
             F.expr("IF(reason IS NULL, NULL, payload) AS payload"),
-            period_number("arrival_time", 60).alias("hour"),
+            by_time("arrival_time").alias("hour"),
         )
         source.run(each_batch(rows, self._land, self.folder))
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import minutes
 from tickloom.operators.decode import QUARANTINE_SCHEMA, Decoding, decode, is_heartbeat, summable_or_rejected
 from tickloom.operators.programs import Program
 from tickloom.operators.windows import BOUNDS, Windows
@@ -38,7 +37,7 @@ def run_job(
     * ``quarantine``: messages with an invalid payload, or a number too large to sum, and the reason;
     * ``checkpoint``: read positions and open windows.
 
-    With `show`, the first rows of every emission are also printed.
+    With `show`, the first rows of every emission's sums and results are also printed.
     """
     spark, fields = source.rows.sparkSession, program.measure.fields
     results = AppendTable(spark, f"{folder}/results", program.schema)
@@ -46,13 +45,14 @@ def run_job(
 
     messages = source.rows if topics is None else source.rows.where(is_heartbeat() | F.col("topic").isin(list(topics)))
     rows = summable_or_rejected(decode(messages, decoding), fields, F.col("fault"))
-    rows = with_clock(rows.where(windows.covers("arrival_time") | F.col("rejected").isNotNull()), "arrival_time", 0)
-    groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"))
+    # A tick counts in every window that spans it; a rejected message waits only for the next to close.
+    belongs = f"age < IF(rejected IS NULL, {windows.length}, {windows.slide})"
+    rows = with_clock(rows, "arrival_time", wait_minutes=0)
+    groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"), where=belongs)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         closed = as_sums(closed, windows)
-        in_first_window = F.col("rejected.arrival_time") >= F.col("window_end") - minutes(windows.slide)
-        rejected = closed.where(in_first_window).select("rejected.*").where(~is_heartbeat())
+        rejected = closed.where("rejected IS NOT NULL").select("rejected.*").where(~is_heartbeat())
         sums = closed.where("rejected IS NULL")
         report = program.report(sums)
         side_by_side(
@@ -62,7 +62,8 @@ def run_job(
             lambda: quarantine.write(rejected.hint("rebalance"), batch_id),
         )
         if show:
-            report.show(PREVIEW_ROWS, truncate=False)
+            for stage in (sums.drop("rejected"), report):
+                stage.show(PREVIEW_ROWS, truncate=False)
 
     emit_closed(source, groups, emit, folder, drain=True)
     return results.read()

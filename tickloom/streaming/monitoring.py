@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_minutes, minutes, period_number
+from tickloom.functions.clock import DAY_MINUTES, floor_minutes, minutes
 from tickloom.operators.decode import POSITION, POSITION_SCHEMA, valid_ticks
 from tickloom.operators.ticks import LATE_AFTER_MINUTES
 from tickloom.session import cached, settings
 from tickloom.sinks.batches import AppendTable, Carry
-from tickloom.sinks.merged import MergedTable
+from tickloom.sinks.merged import MergedTable, by_time
 from tickloom.sources.streams import Source
 from tickloom.streaming.jobs import PREVIEW_ROWS
 from tickloom.streaming.state import each_batch, emit_closed, with_clock
@@ -31,7 +31,7 @@ def batch_previews(source: Source, folder: str, batch_minutes: int = 5, show: bo
         f"{folder}/previews",
         "batch_start TIMESTAMP_NTZ, place INT, symbol STRING, close_price DOUBLE, batch_ticks BIGINT, "
         + POSITION_SCHEMA,
-        period_number("batch_start", 24 * 60),
+        by_time("batch_start", DAY_MINUTES),
     )
     batch_start = floor_minutes("arrival_time", batch_minutes).alias("batch_start")
     ticks = valid_ticks(source.rows).select(batch_start, "symbol", "close_price", "arrival_time", *POSITION)

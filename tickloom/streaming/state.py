@@ -40,14 +40,19 @@ def state_totals(fields: Sequence[str]) -> list[Column]:
 
 
 def window_groups(
-    rows: DataFrame, windows: Windows, aggregates: Sequence[Column], keys: Sequence[str] = ("symbol",)
+    rows: DataFrame,
+    windows: Windows,
+    aggregates: Sequence[Column],
+    keys: Sequence[str] = ("symbol",),
+    where: str = "true",
 ) -> DataFrame:
-    """Aggregate a stream per window of its ``clock`` and key.
+    """Aggregate a stream per window of its ``clock`` and key, counting a row in those windows `where` admits.
 
-    The aggregates may refer to ``age``: the whole minutes from a row to the last second of its window.
+    That condition and the aggregates may refer to ``age``: the whole minutes from the row to the last
+    second of the window.
     """
     age = F.expr("(unix_seconds(window.end) - unix_seconds(clock) - 1) DIV 60")
-    placed = rows.withColumn("window", windows.column("clock")).withColumn("age", age)
+    placed = rows.withColumn("window", windows.column("clock")).withColumn("age", age).where(where)
     return placed.groupBy("window", *keys).agg(*aggregates)
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
-from tickloom.operators.archive import WindowSumsTable
 from tickloom.operators.decode import valid_ticks
 from tickloom.operators.measures import AVG_CLOSE, VOLUME
 from tickloom.operators.ranking import top
 from tickloom.operators.ticks import priced, timed
+from tickloom.operators.window_tables import WindowSumsTable
 from tickloom.operators.windows import (
     BOUNDS,
     BOUNDS_SCHEMA,
@@ -25,11 +25,10 @@ from tickloom.operators.windows import (
     add_up,
     aggregate_windows,
     from_panes,
-    hour_of_window,
     tick_totals,
     window_sums,
 )
-from tickloom.sinks.merged import Load, MergedTable
+from tickloom.sinks.merged import TIME_PARTS, Load, MergedTable, by_time
 from tickloom.sources.streams import Source
 from tickloom.streaming.state import each_batch
 
@@ -39,7 +38,7 @@ _CLOSE_SUMS = f"{BOUNDS_SCHEMA}, symbol STRING, close_price_micros DECIMAL(38, 0
 def current_averages(source: Source, windows: Windows, folder: str) -> DataFrame:
     """Event-time moving averages that late ticks revise, each with the arrival of its latest tick."""
     schema = f"{_CLOSE_SUMS}, n BIGINT, last_arrival TIMESTAMP_NTZ"
-    table = MergedTable(source.rows.sparkSession, f"{folder}/averages", schema, hour_of_window())
+    table = MergedTable(source.rows.sparkSession, f"{folder}/averages", schema, by_time("window_start"))
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n", AVG_CLOSE.amount))
@@ -59,7 +58,7 @@ def volume_leaderboard(source: Source, windows: Windows, folder: str, places: in
     spark = source.rows.sparkSession
     sums = WindowSumsTable(spark, f"{folder}/sums", windows, VOLUME.fields)
     schema = f"{BOUNDS_SCHEMA}, rank INT, symbol STRING, volume DOUBLE"
-    board = MergedTable(spark, f"{folder}/leaderboard", schema, hour_of_window())
+    board = MergedTable(spark, f"{folder}/leaderboard", schema, by_time("window_start"))
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
         sums.add_sums(batch_id, window_sums(ticks, windows, VOLUME.fields))
@@ -100,9 +99,9 @@ def warm_started_averages(source: Source, archive: DataFrame, windows: Windows,
     Each batch adds its own panes and restates the hours of windows that reach them.
     """
     spark, counts = source.rows.sparkSession, "n_live BIGINT, n_archive BIGINT"
-    panes = MergedTable(spark, f"{folder}/panes", f"{_CLOSE_SUMS}, {counts}", hour_of_window())
+    panes = MergedTable(spark, f"{folder}/panes", f"{_CLOSE_SUMS}, {counts}", by_time("window_start"))
     schema = f"{BOUNDS_SCHEMA}, symbol STRING, {counts}, avg_close DOUBLE"
-    averages = MergedTable(spark, f"{folder}/averages", schema, hour_of_window())
+    averages = MergedTable(spark, f"{folder}/averages", schema, by_time("window_start"))
     reach = range(math.ceil(windows.length / 60) + 1)
 
     def add_panes(load: Load, ticks: DataFrame, count: str, other_count: str) -> None:
@@ -111,9 +110,9 @@ def warm_started_averages(source: Source, archive: DataFrame, windows: Windows,
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
         add_panes(batch_id, ticks, "n_live", "n_archive")
-        stale = {hour - back for hour in panes.last_changed() for back in reach}
-        sums = from_panes(panes.read({hour + ahead for hour in stale for ahead in reach}), windows)
-        live = sums.where(hour_of_window().isin(*stale) & (F.col("n_live") > 0))
+        stale = {(hour - back) % TIME_PARTS for hour in panes.last_changed() for back in reach}
+        sums = from_panes(panes.read({(hour + ahead) % TIME_PARTS for hour in stale for ahead in reach}), windows)
+        live = sums.where(averages.part.isin(*stale) & (F.col("n_live") > 0))
         mean_of_both = exact.mean(AVG_CLOSE.amount, "n_live + n_archive")
         averages.replace(batch_id, stale, live.withColumn("avg_close", mean_of_both))
 
