@@ -244,3 +244,17 @@ def test_planted_regimes_are_recovered(spark, tables, output):
     saved = regimes.load_model(spark, output)
     assert saved.transitions.diagonal().min() > 0.85
     assert_same(regimes.label_windows(labelled.drop("turbulent_chance", "regime"), saved), labelled)
+
+
+@pytest.mark.parametrize("spell", [6, 0])
+def test_the_daily_rhythm_of_volume_is_not_taken_for_a_regime(spark, tables, spell):
+    chance, turbulent = random.Random(13), [number % 50 < spell for number in range(288)]
+
+    def bar(symbol: str, minute: int, wild: bool) -> dict:
+        time_of_day = np.sin(2 * np.pi * minute / 1440)
+        close = 100 + chance.gauss(0, 0.3 if wild else 0.1)
+        return tick(symbol, minute, close, 100.0, chance.lognormvariate(5 + time_of_day + wild / 4, 0.3))
+
+    rows = [bar(symbol, minute, turbulent[minute // 10]) for minute in range(0, 2880, 2) for symbol in "ABCDE"]
+    found = models.market_regimes(spark, tables(ticks=rows)).toPandas().sort_values("window_start")
+    assert np.mean((found["regime"] == "turbulent") == turbulent) >= 0.97

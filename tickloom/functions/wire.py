@@ -124,9 +124,10 @@ def event_time(timestamp: Column) -> Column:
     return F.when(timestamp.rlike(_TIME), timestamp.try_cast("timestamp_ntz"))
 
 
-def with_default(column: str, value: Column) -> Column:
-    """A price field as every measure reads it: 0 if null, and the volume without its sign."""
-    return F.coalesce(F.abs(value) if column == "volume" else value, F.lit(0.0)).alias(column)
+def with_default(column: str, value: str) -> str:
+    """SQL for a price field as every measure reads it: 0 if null, and the volume without its sign."""
+    number = f"abs({value})" if column == "volume" else value
+    return f"coalesce({number}, 0D) AS {column}"
 
 
 def to_json_text() -> Column:

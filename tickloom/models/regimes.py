@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.files import Location
@@ -23,25 +23,49 @@ from tickloom.sinks.tables import current_version, next_version
 
 ship_with_tasks(__name__)
 
-FEATURES = ("agitation", "log_volume")
-_LEAST_VARIANCE = 1e-6
+FEATURES = ("agitation", "volume_surge")
 _MODEL_FILE = "model.json"
 
+# Per feature, the least variance within a state. Volume also drifts for reasons of its own, so a change
+# of under a quarter is never strong evidence.
+_LEAST_VARIANCES = (1e-6, 0.25**2)
+
+# Per feature, by how many deviations the turbulent mean must exceed the calm one. Unless turbulence has
+# to stand out from the noise, a history without any would be cut in half.
+_LEAST_CONTRAST = (3.0, 0.0)
+
+# A window's volume is measured against so many of its symbol's windows on either side: three hours.
+_SURROUNDING_WINDOWS = 18
+
 
 def market_windows(ticks: DataFrame) -> DataFrame:
-    """Per ten minutes: the mean log size of its symbols' profits in basis points, and of their volumes."""
-    figures = [
-        F.expr("log1p(1e4 * abs(sum(close_price) / sum(open_price) - 1)) AS agitation"),
-        F.expr("log1p(avg(volume)) AS log_volume"),
+    """Per ten minutes: how far its symbols' profits and volumes exceed their own usual size, as mean logarithms.
+
+    Measuring each symbol against itself keeps the mix of symbols from mattering. Usual volume is that
+    of the surrounding hours, or the model would learn the busy and the quiet time of day instead.
+    """
+    sizes = [
+        F.expr("avg(log1p(1e4 * abs(close_price / open_price - 1))) AS profit_size"),
+        F.expr("log1p(avg(volume)) AS volume_size"),
     ]
-    per_symbol = aggregate_windows(tradable(ticks), TEN_MINUTES, figures)
-    means = (F.avg(name).alias(name) for name in FEATURES)
-    return per_symbol.groupBy(*BOUNDS).agg(F.count("*").alias("symbols"), *means)
+    history = Window.partitionBy("symbol").orderBy("window_start")
+    always = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surrounding = history.rowsBetween(-_SURROUNDING_WINDOWS, _SURROUNDING_WINDOWS)
+    excesses = {
+        "agitation": F.col("profit_size") - F.avg("profit_size").over(always),
+        "volume_surge": F.col("volume_size") - F.avg("volume_size").over(surrounding),
+    }
+    return (
+        aggregate_windows(tradable(ticks), TEN_MINUTES, sizes)
+        .withColumns(excesses)
+        .groupBy(*BOUNDS)
+        .agg(F.count("*").alias("symbols"), *(F.avg(name).alias(name) for name in FEATURES))
+    )
 
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """Arrays by state, calm first. A window with under `full_market` symbols is weaker evidence."""
+    """Arrays by state, calm first, and by feature. A window with under `full_market` symbols is weaker evidence."""
 
     shares: np.ndarray
     transitions: np.ndarray
@@ -76,16 +100,19 @@ class RegimeModel:
         return np.append(np.hstack([moves, moments]), likelihood)
 
     def refitted(self, counts: np.ndarray) -> RegimeModel:
-        """The likeliest model for summed counts. One extra transition of each kind keeps all possible."""
+        """The model that summed counts suggest. One extra count of each kind keeps everything possible.
+
+        The states share their variances, so that a wilder window is never the likelier to be calm.
+        """
         moves, weights, sums, squares = np.split(counts.reshape(2, -1), [2, 3, 3 + len(FEATURES)], axis=1)
-        moves, weights = moves + 1, weights + 1e-9
-        means = sums / weights
-        order = np.argsort(means[:, 0], kind="stable")
+        calm, turbulent = sums / (weights + 1e-9)
+        means = np.array([calm, np.maximum(turbulent, calm + _LEAST_CONTRAST * np.sqrt(self.variances))])
+        scatter = (squares - 2 * means * sums + weights * means**2).sum(axis=0)
         return RegimeModel(
-            shares=(weights[:, 0] / weights.sum())[order],
-            transitions=(moves / moves.sum(axis=1, keepdims=True))[np.ix_(order, order)],
-            means=means[order],
-            variances=np.maximum(squares / weights - means**2, _LEAST_VARIANCE)[order],
+            shares=(weights[:, 0] + 1) / (weights + 1).sum(),
+            transitions=(moves + 1) / (moves + 1).sum(axis=1, keepdims=True),
+            means=means,
+            variances=np.maximum(scatter / weights.sum(), _LEAST_VARIANCES),
             full_market=self.full_market,
         )
 
@@ -121,7 +148,7 @@ def fit_regimes(windows: DataFrame, tolerance: float = 1e-3, most_steps: int = 5
     spreads = (F.percentile_approx(name, [0.25, 0.75]) for name in FEATURES)
     count, full_market, *quartiles = windows.agg(F.count("*"), F.percentile_approx("symbols", 0.5), *spreads).first()
     means = np.array(quartiles).T if count else np.zeros((2, len(FEATURES)))
-    variances = np.tile(np.maximum((means[1] - means[0]) ** 2 / 4, _LEAST_VARIANCE), (2, 1))
+    variances = np.maximum((means[1] - means[0]) ** 2 / 4, _LEAST_VARIANCES)
     model = RegimeModel(np.full(2, 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]), means, variances, full_market or 1)
     likelihood = -np.inf
     for _ in range(most_steps if count else 0):
@@ -134,6 +161,6 @@ def fit_regimes(windows: DataFrame, tolerance: float = 1e-3, most_steps: int = 5
 
 def label_windows(windows: DataFrame, model: RegimeModel) -> DataFrame:
     """Add each window's chance of being turbulent, given its whole day, and its likelier ``regime``."""
-    schema = f"{BOUNDS_SCHEMA}, symbols BIGINT, agitation DOUBLE, log_volume DOUBLE, turbulent_chance DOUBLE"
+    schema = f"{BOUNDS_SCHEMA}, symbols BIGINT, agitation DOUBLE, volume_surge DOUBLE, turbulent_chance DOUBLE"
     chances = _each_day(windows, lambda day: day.assign(turbulent_chance=model.smooth(day)[0][:, 1].clip(0, 1)), schema)
     return chances.withColumn("regime", F.expr("IF(turbulent_chance > 0.5, 'turbulent', 'calm')"))

@@ -58,19 +58,19 @@ def decode(messages: DataFrame, decoding: Decoding = Decoding.STANDARD) -> DataF
     decoding = Decoding(decoding)
     payload, text, parsed = F.col("payload"), F.col("wire_text"), F.col("wire_parsed")
     unwrapped = wire.object_text(payload)
-    tick = wire.parsed_tick(parsed)
-    prices = tick["priceData"]
+    prices = (wire.with_default(column, f"wire_tick.priceData.{key}") for key, column in wire.PRICE_COLUMNS.items())
     decoded = (
         messages.withColumn("wire_text", wire.unquote_numbers(unwrapped) if decoding is Decoding.LENIENT else unwrapped)
         .withColumn("wire_parsed", _computed_once(wire.parse(text)))
+        .withColumn("wire_tick", wire.parsed_tick(parsed))
         .select(
             *messages.columns,
             _computed_once(wire.fault(text, parsed)).alias("fault"),
             wire.pair_label(payload).alias("pair_label"),
-            tick["symbol"].alias("symbol"),
-            F.coalesce(tick["count"], F.lit(1)).alias("tick_count"),
-            wire.event_time(tick["timestamp"]).alias("event_time"),
-            *(wire.with_default(column, prices[key]) for key, column in wire.PRICE_COLUMNS.items()),
+            "wire_tick.symbol",
+            F.expr("coalesce(wire_tick.count, 1) AS tick_count"),
+            wire.event_time(F.col("wire_tick.timestamp")).alias("event_time"),
+            *map(F.expr, prices),
         )
     )
     if decoding is not Decoding.STRICT:

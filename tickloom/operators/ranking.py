@@ -135,14 +135,18 @@ def rank_movers(sums: DataFrame, windows: Windows, count: int = 3) -> DataFrame:
     )
 
 
-def leader_followup(sums: DataFrame) -> DataFrame:
-    """How the mean close of each back-to-back window's two leaders grew into the next, and the field's."""
+def with_growth(sums: DataFrame) -> DataFrame:
+    """Add ``growth``: the symbol's mean close in the next back-to-back window over that in this one, if any."""
     history = Window.partitionBy("symbol").orderBy("window_start")
     adjacent = F.lead("window_start").over(history) == F.col("window_end")
     growth = F.when(adjacent, F.try_divide(F.lead("avg_close").over(history), F.col("avg_close")))
+    return sums.select("*", AVG_CLOSE.value()).withColumn("growth", growth)
+
+
+def leader_followup(sums: DataFrame) -> DataFrame:
+    """How the mean close of each back-to-back window's two leaders grew into the next, and the field's."""
     picks = (
-        sums.select("*", AVG_CLOSE.value())
-        .withColumn("growth", growth)
+        with_growth(sums)
         .groupBy(*BOUNDS)
         .agg(
             best(PROFIT, "growth").alias("profit"),

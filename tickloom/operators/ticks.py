@@ -19,14 +19,14 @@ IS_QUOTE = "symbol IS NOT NULL AND price_data.close_price > 0"
 
 def priced(ticks: DataFrame) -> DataFrame:
     """Ticks that have price data, flattened into the columns and defaults of a decoded message."""
-    return ticks.where("price_data IS NOT NULL").select(
+    return ticks.where("price_data IS NOT NULL").selectExpr(
         "tick_id",
         "arrival_time",
         "feed_id",
         "symbol",
-        F.expr("coalesce(tick_count, 1) AS tick_count"),
+        "coalesce(tick_count, 1) AS tick_count",
         "event_time",
-        *(with_default(field, F.col(f"price_data.{field}")) for field in PRICE_FIELDS),
+        *(with_default(field, f"price_data.{field}") for field in PRICE_FIELDS),
     )
 
 

@@ -15,17 +15,17 @@ from tickloom.session import checkpoint
 _LISTS_PER_SHARE = 100
 
 
-def _for_each_list(rows: DataFrame, watchlists: DataFrame, time: str) -> DataFrame:
+def for_each_list(rows: DataFrame, watchlists: DataFrame, *divided_by: str) -> DataFrame:
     """Each row once per list that holds its symbol, with that list's ``watchlist_id``.
 
-    If the lists can be broadcast, rows are divided by `time`, so grouping the many joined rows by list
-    and time needs no shuffle. Otherwise each symbol is salted in proportion to its popularity. Either
-    way the number of tasks is fixed, since the join's inputs are far smaller than its output.
+    If the lists can be broadcast, rows go to tasks by the columns `divided_by`, so that grouping the many
+    joined rows by those needs no shuffle. Otherwise each symbol is salted in proportion to its popularity.
+    Either way the number of tasks is fixed, since the join's inputs are far smaller than its output.
     """
     members = watchlists.select("watchlist_id", F.explode(F.array_distinct(F.array_compact("symbols"))).alias("symbol"))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if can_broadcast(members):
-        return rows.repartition(tasks, time).join(F.broadcast(members), "symbol")
+        return rows.repartition(tasks, *divided_by).join(F.broadcast(members), "symbol")
     shares = members.groupBy("symbol").agg(F.ceil(F.count("*") / _LISTS_PER_SHARE).alias("shares"))
     dealt = look_up(members, shares, ["symbol"], spread_by="watchlist_id")
     dealt = dealt.withColumn("share", F.pmod(F.xxhash64("watchlist_id"), "shares"))
@@ -44,7 +44,7 @@ def watchlist_picks(sums: DataFrame, watchlists: DataFrame) -> DataFrame:
     ranks = ("profit_rank", "volume_rank")
     standings = checkpoint(standings.select(*BOUNDS, "symbol", PROFIT.value(), VOLUME.value(), *ranks))
     best_ranks = (
-        _for_each_list(standings.select("window_start", "symbol", *ranks), watchlists, "window_start")
+        for_each_list(standings.select("window_start", "symbol", *ranks), watchlists, "window_start")
         .groupBy("watchlist_id", "window_start")
         .agg(F.count("*").cast("int").alias("quoted"), *(F.min(rank).alias(rank) for rank in ranks))
     )

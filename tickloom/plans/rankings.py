@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import ranking, rollups, watchlists
+from tickloom.operators import backtest, ranking, rollups, watchlists
 from tickloom.operators.measures import PROFIT, VOLUME, sums_for
 from tickloom.operators.ticks import timed, tradable
 from tickloom.operators.windows import SLIDING, TEN_MINUTES
@@ -91,6 +91,16 @@ def leader_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.leader_followup(sums_for(tradable(TICKS.read(spark, data_dir)), TEN_MINUTES, PROFIT, VOLUME))
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str, picks: int = 3, cost_points: int = 5) -> DataFrame:
+    """What always holding the top of the profit or the volume ranking would have earned, after costs.
+
+    Two rows per ten minutes with tradable ticks, one for each rule: how its money grew into the next
+    window, and since the start. Each purchase costs `cost_points` hundredths of a percent.
+    """
+    sums = sums_for(tradable(TICKS.read(spark, data_dir)), TEN_MINUTES, PROFIT, VOLUME)
+    return backtest.follow_rankings(sums, PROFIT, VOLUME, picks, cost_points / 10_000)
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a move is broad or narrow: the gaining, losing and flat symbols of every ten minutes.
 

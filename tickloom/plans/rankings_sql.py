@@ -73,19 +73,37 @@ WHERE p.rank > r.rank
 QUALIFY place <= 3
 """
 
-LEADER_FOLLOWUP = f"""
-WITH {QUOTED}, tradable AS (SELECT * FROM quoted WHERE open_price > 0), sums AS {sums("tradable", 10, 10)},
+_GROWN = f"""{QUOTED},
+    tradable AS (SELECT * FROM quoted WHERE open_price > 0),
+    sums AS {sums("tradable", 10, 10)},
     grown AS (
         SELECT s.*, later.avg_close / nullif(s.avg_close, 0) AS growth
         FROM sums s LEFT JOIN sums later ON later.symbol = s.symbol AND later.window_start = s.window_end),
     ranked AS (
         SELECT *, {PROFIT_RANK} AS profit_rank, {VOLUME_RANK} AS volume_rank,
                avg(growth) OVER (PARTITION BY window_start) AS field_growth
-        FROM grown)
+        FROM grown)"""
+
+LEADER_FOLLOWUP = f"""
+WITH {_GROWN}
 SELECT window_start, window_end, 'profit' AS pick_rule, symbol, growth, field_growth FROM ranked WHERE profit_rank = 1
 UNION ALL SELECT window_start, window_end, 'volume', symbol, growth, field_growth FROM ranked WHERE volume_rank = 1
 """
 
+RANKING_BACKTEST = f"""
+WITH {_GROWN},
+    picked AS (
+        SELECT 'profit' AS pick_rule, * FROM ranked WHERE profit_rank <= 3
+        UNION ALL SELECT 'volume', * FROM ranked WHERE volume_rank <= 3),
+    outcomes AS (
+        SELECT p.pick_rule, p.window_start, p.window_end, count(*) AS picks, count(*) - count(held.symbol) AS bought,
+               avg(coalesce(p.growth, 1) * if(held.symbol IS NULL, 0.9995, 1)) AS growth
+        FROM picked p LEFT JOIN picked held
+             ON held.pick_rule = p.pick_rule AND held.symbol = p.symbol AND held.window_end = p.window_start
+        GROUP BY 1, 2, 3)
+SELECT *, product(growth) OVER (PARTITION BY pick_rule ORDER BY window_start) AS equity FROM outcomes
+"""
+
 MARKET_BREADTH = f"""
 WITH {_TUMBLING},
     windows AS (

@@ -9,7 +9,7 @@ from tickloom.operators.programs import PROGRAMS
 from tickloom.operators.windows import SLIDING, TEN_MINUTES, Windows
 from tickloom.session import new_folder
 from tickloom.sources.streams import Backlog, Replay
-from tickloom.sources.tables import MESSAGES, TICKS
+from tickloom.sources.tables import MESSAGES, TICKS, WATCHLISTS
 from tickloom.streaming import closing, forecast, ingest, monitoring, signals, upserts
 
 
@@ -133,7 +133,19 @@ def stream_volume_spikes(spark: SparkSession, data_dir: str, output: str | None
     Only on-time ticks count. All six earlier windows must have some, which keeps thin symbols quiet.
     """
     folder = output or new_folder(spark, "spikes")
-    return signals.volume_spikes(Replay(spark, TICKS, data_dir, folder), folder, factor=factor)
+    return signals.volume_spikes(Replay(spark, TICKS, data_dir, folder), signals.SpikeRule(factor=factor), folder)
+
+
+def stream_watchlist_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, factor: int = 3
+) -> DataFrame:
+    """The alerts of `stream_volume_spikes`, addressed to every watchlist that holds the symbol.
+
+    One row per list and spike. A change to the lists takes effect with the next window, without a restart.
+    """
+    folder = output or new_folder(spark, "list-alerts")
+    source, rule = Replay(spark, TICKS, data_dir, folder), signals.SpikeRule(factor=factor)
+    return signals.watchlist_alerts(source, rule, lambda: WATCHLISTS.read(spark, data_dir), folder)
 
 
 def stream_topic_spread(

@@ -112,6 +112,12 @@ WINDOW past AS (PARTITION BY symbol ORDER BY window_start
 QUALIFY count(*) OVER past = 6 AND baseline > 0 AND 2 * volume_sum > sum(volume_sum) OVER past
 """
 
+STREAM_WATCHLIST_ALERTS = f"""
+SELECT watchlist_id, spikes.*
+FROM ({STREAM_VOLUME_SPIKES}) spikes
+JOIN (SELECT DISTINCT watchlist_id, unnest(symbols) AS symbol FROM watchlists) USING (symbol)
+"""
+
 STREAM_TOPIC_SPREAD = f"""
 WITH {DECODED},
     used AS (SELECT * FROM valid WHERE symbol IS NOT NULL AND close_price > 0 AND {IS_ON_TIME}),

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -125,13 +126,13 @@ class Replay:
 
     def _cut(self, rows: DataFrame, slices: int) -> None:
         """Write the rows as spans of arrival time that hold about equally many each."""
-        moment = F.unix_micros(to_instant("arrival_time", fractions=True))
+        timed = rows.withColumn("moment", F.unix_micros(to_instant("arrival_time", fractions=True)))
         shares = [index / slices for index in range(1, slices)]
-        cuts = rows.select(F.percentile_approx(moment, shares)).first()[0] or [0]
-        position = F.size(F.filter(F.lit(sorted(set(cuts))), lambda cut: cut < F.col("moment")))
-        name = F.lpad(position.cast("string"), 6, "0")
-        sliced = rows.withColumn("moment", moment).select(*rows.columns, name.alias("slice"))
-        sliced.write.mode("overwrite").partitionBy("slice").parquet(self._waiting.path)
+        cuts = timed.select(F.percentile_approx("moment", shares, 100 * slices)).first()[0] or [0]
+        splits = [-math.inf, *sorted({cut + 1.0 for cut in cuts}), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="moment", outputCol="number").transform(timed)
+        sliced = numbered.selectExpr(*rows.columns, "lpad(CAST(CAST(number AS INT) AS STRING), 6, '0') AS slice")
+        sliced.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(self._waiting.path)
         self._delivered.make_folder()
 
     def run(self, *writers: DataStreamWriter) -> bool:

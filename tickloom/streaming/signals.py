@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.operators.decode import of_topics, valid_ticks
 from tickloom.operators.ticks import IS_QUOTE, LATE_AFTER_MINUTES, is_on_time
+from tickloom.operators.watchlists import for_each_list
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, Carry, write_batch
 from tickloom.sources.streams import Source
 from tickloom.streaming.closing import Admission
-from tickloom.streaming.state import as_sums, emit_closed, window_groups, with_clock
+from tickloom.streaming.state import Emit, as_sums, emit_closed, window_groups, with_clock
+
+_SPIKE_SCHEMA = f"{BOUNDS_SCHEMA}, symbol STRING, volume DOUBLE, baseline DOUBLE"
 
 
 def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, every: int = 5) -> DataFrame:
@@ -54,33 +60,58 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
     return signals.read()
 
 
-def volume_spikes(source: Source, folder: str, length: int = 10, lookback: int = 6, factor: int = 3) -> DataFrame:
-    """Alert when a symbol's volume in a window is over `factor` times its mean in the `lookback` before.
+@dataclass(frozen=True)
+class SpikeRule:
+    """A spike is a window of `length` minutes with over `factor` times the mean volume of the `lookback` before."""
+
+    length: int = 10
+    lookback: int = 6
+    factor: int = 3
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.lookback <= 63:
+            raise ValueError(f"the baseline must be of 1 to 63 windows, not {self.lookback}")
+
+
+def _emit_spikes(source: Source, rule: SpikeRule, emit: Emit, folder: str) -> None:
+    """Hand each symbol's spikes to `emit` as their windows close.
 
     One long window holds the current one and its baseline. A bit per short window records which had
     ticks; the baseline needs them all.
     """
-    if not 1 <= lookback <= 63:
-        raise ValueError(f"the baseline must be of 1 to 63 windows, not {lookback}")
-    schema = f"{BOUNDS_SCHEMA}, symbol STRING, volume DOUBLE, baseline DOUBLE"
-    alerts = AppendTable(source.rows.sparkSession, f"{folder}/alerts", schema)
     totals = [
-        F.expr(f"bit_or(shiftleft(1L, CAST(age DIV {length} AS INT))) AS occupied"),
-        *exact.part_totals("volume", "current", where=f"age < {length}"),
-        *exact.part_totals("volume", "past", where=f"age >= {length}"),
+        F.expr(f"bit_or(shiftleft(1L, CAST(age DIV {rule.length} AS INT))) AS occupied"),
+        *exact.part_totals("volume", "current", where=f"age < {rule.length}"),
+        *exact.part_totals("volume", "past", where=f"age >= {rule.length}"),
     ]
+    has_baseline = F.expr(f"bit_count(occupied) > {rule.lookback} AND past_micros > 0")
+    exceeds_it = F.expr(f"current_micros * {rule.lookback} > past_micros * {rule.factor}")
+    figures = {"volume": exact.to_double("current_micros"), "baseline": exact.mean("past_micros", str(rule.lookback))}
 
-    def emit(closed: DataFrame, batch_id: int) -> None:
-        spikes = as_sums(closed, Windows.tumbling(length)).where(
-            f"bit_count(occupied) > {lookback} AND past_micros > 0 "
-            f"AND current_micros * {lookback} > past_micros * {factor}"
-        )
-        figures = {"volume": exact.to_double("current_micros"), "baseline": exact.mean("past_micros", str(lookback))}
-        alerts.write(spikes.withColumns(figures).select(*BOUNDS, "symbol", *figures), batch_id)
+    def emit_spikes(closed: DataFrame, batch_id: int) -> None:
+        spikes = as_sums(closed, Windows.tumbling(rule.length)).where(has_baseline & exceeds_it)
+        emit(spikes.withColumns(figures).select(*BOUNDS, "symbol", *figures), batch_id)
+
+    long_windows = Windows((rule.lookback + 1) * rule.length, rule.length)
+    groups = window_groups(Admission(["volume"]).admit(source.rows), long_windows, totals)
+    emit_closed(source, groups, emit_spikes, folder, drain=True)
+
+
+def volume_spikes(source: Source, rule: SpikeRule, folder: str) -> DataFrame:
+    """Append an alert for every spike."""
+    alerts = AppendTable(source.rows.sparkSession, f"{folder}/alerts", _SPIKE_SCHEMA)
+    _emit_spikes(source, rule, alerts.write, folder)
+    return alerts.read()
+
+
+def watchlist_alerts(source: Source, rule: SpikeRule, watchlists: Callable[[], DataFrame], folder: str) -> DataFrame:
+    """Append an alert for every spike and list that holds its symbol. The lists are read anew each time."""
+    alerts = AppendTable(source.rows.sparkSession, f"{folder}/alerts", f"watchlist_id BIGINT, {_SPIKE_SCHEMA}")
+
+    def deliver(spikes: DataFrame, batch_id: int) -> None:
+        alerts.write(for_each_list(spikes, watchlists(), "window_start", "symbol"), batch_id)
 
-    ticks = Admission(["volume"]).admit(source.rows)
-    groups = window_groups(ticks, Windows((lookback + 1) * length, length), totals)
-    emit_closed(source, groups, emit, folder, drain=True)
+    _emit_spikes(source, rule, deliver, folder)
     return alerts.read()
 
 

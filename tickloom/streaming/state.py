@@ -77,16 +77,18 @@ def emit_closed(
     def emit_if_any(batch: DataFrame, batch_id: int) -> None:
         # Spark fails to cache a micro-batch that is known to be sorted. This coalesce only forgets the order.
         with cached(batch.coalesce(2**31 - 1)) as closed:
-            if closed.count() > 0 or batch_id == resumed_at > 0:
+            may_replace_a_drain = batch_id == resumed_at and resumed_at > 0
+            if closed.count() > 0 or may_replace_a_drain:
                 emit(closed, batch_id)
 
     ended = source.run(each_batch(groups, emit_if_any, folder), *beside)
     batch_id = _next_batch_id(spark, folder)
     if drain and ended and batch_id > 0:
-        emit(_open_groups(groups, folder), batch_id)
+        emit_if_any(_open_groups(groups, folder), batch_id)
 
 
 def _open_groups(groups: DataFrame, folder: str) -> DataFrame:
+    """The groups that a stopped query still holds, through Spark's state data source."""
     state = groups.sparkSession.read.format("statestore").load(f"{folder}/checkpoint")
     # The value's fields are named after their functions, and so repeat; they are the last columns of groups.
     stored = state.schema["value"].dataType
