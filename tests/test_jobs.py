@@ -99,6 +99,18 @@ def test_a_finished_job_takes_up_messages_that_come_later(spark, tables, log_dir
     assert texts(f"{output}/text")["23.40"] == "(D,7.0)\n(null,1.0)\n"
 
 
+@pytest.mark.parametrize("first_slices, later_slices", [(1, 2), (2, 1)])
+def test_a_replay_resumes_although_the_table_has_changed_in_size(
+    spark, tables, log_dir, output, first_slices, later_slices
+):
+    def run(least_slices: int):
+        return run_job(Replay(spark, MESSAGES, log_dir, output, least_slices), PROGRAMS["profit"], SLIDING, output)
+
+    run(first_slices)
+    tables(tick_messages=[message_of(tick(None, 41, 3.0, 1.0)), message_of(tick("D", 90))])
+    assert_same(run(later_slices), run_sql(jobs_sql.PROFIT_JOB, log_dir))
+
+
 def test_dispatch_keeps_each_launch_in_its_own_folder_and_reports_refusals(spark, tables, log_dir, output, caplog):
     lines = ["profit b quotes_main 5 10 5 ../up", "profit b other 5 10 5 ../up", "profit b quotes_main 5 12 5 x"]
     tables(job_launches=[{"launch_id": number, "launch_args": line.split()} for number, line in enumerate(lines)])

@@ -17,7 +17,7 @@ from tickloom.session import settings
 from tickloom.sources.streams import BATCH_SETTING, Backlog, Replay
 from tickloom.sources.tables import TICKS
 from tickloom.streaming.closing import closed_reports
-from tickloom.streaming.monitoring import heavy_symbols
+from tickloom.streaming.heavy_hitters import heavy_symbols
 
 
 def forget_last_commit(folder: str) -> None:

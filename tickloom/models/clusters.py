@@ -15,6 +15,7 @@ _SCALED = tuple(f"scaled_{name}" for name in FEATURES)
 
 
 def symbol_features(ticks: DataFrame) -> DataFrame:
+    """Each symbol's `FEATURES`: its log tick count, its log mean volume, and its mean move within a bar."""
     return tradable(ticks).groupBy("symbol").agg(
         F.expr("ln(count(*)) AS activity"),
         F.expr("log1p(avg(volume)) AS liquidity"),
@@ -37,6 +38,7 @@ def _best_cut(points: DataFrame, count: int, clusters: int) -> dict[int, np.ndar
     size, larger = divmod(count, clusters)
     along = points.withColumn("feature", F.explode(F.lit(list(range(len(FEATURES))))))
     order = [F.get(F.array(*FEATURES), "feature"), F.col("symbol")]
+    # The first groups take one point more than the others, until the remainder is used up.
     number = f"greatest((position - 1) DIV {size + 1}, (position - 1 - {larger}) DIV {max(size, 1)})"
     groups = (
         running(along, ["feature"], order, position=Fold(F.sum, F.lit(1)))
@@ -81,6 +83,7 @@ def cluster_symbols(
         if sum(row.moved for row in groups) <= unsettled * count:
             return points.select(*features.columns, _nearest(previous)["number"].alias("cluster_id"))
         previous, centres = centres, {row.number: np.array(row.centre) for row in groups}
+        # A cluster that has lost all its points starts anew at the point that is served worst.
         farthest = max(row.farthest for row in groups)
         if len(centres) < clusters and farthest.distance > 1e-20:
             centres[min(set(range(clusters)) - set(centres))] = np.array(farthest.point)

@@ -78,45 +78,56 @@ def _by_tile_pair(days: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _day_matrices(rows: list, slots: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Returns and presence by symbol and minute. Symbols keep their slot from day to day."""
-    for row in rows:
-        slots.setdefault(row.symbol, len(slots))
-    returns, present = np.zeros((2, len(slots), DAY_MINUTES))
-    for row in rows:
-        returns[slots[row.symbol], row.minutes] = row.returns
-        present[slots[row.symbol], row.minutes] = 1
-    return returns, present
+class _Tile:
+    """The symbols of one side of a tile pair. Each keeps its place in the matrices from day to day."""
 
+    def __init__(self) -> None:
+        self.places: dict[str, int] = {}
 
-def _tile_pair_links(rows: Iterable, rule: LinkRule) -> pd.DataFrame:
-    """The links between two tiles, from six sums over common minutes that grow by a matrix product per day."""
-    left: dict[str, int] = {}
-    right: dict[str, int] = {}
+    def symbols(self) -> np.ndarray:
+        return np.array(list(self.places), dtype=object)
+
+    def matrices(self, day: list) -> tuple[np.ndarray, np.ndarray]:
+        """One day's returns by symbol and minute, and a 1 wherever there is one."""
+        places = [self.places.setdefault(row.symbol, len(self.places)) for row in day]
+        returns, present = np.zeros((2, len(self.places), DAY_MINUTES))
+        for place, row in zip(places, day):
+            returns[place, row.minutes] = row.returns
+            present[place, row.minutes] = 1
+        return returns, present
+
+
+def _common_sums(rows: Iterable, left: _Tile, right: _Tile) -> np.ndarray:
+    """The sums of 1, x, y, xx, yy and xy over common minutes, by left and right symbol, one day at a time."""
     sums = np.zeros((6, 0, 0))
-    for _, day in groupby(rows, key=lambda row: row.day):
-        day = list(day)
-        x, has_x = _day_matrices([row for row in day if row.on_left], left)
-        y, has_y = _day_matrices([row for row in day if row.on_right], right)
+    for _, of_day in groupby(rows, key=lambda row: row.day):
+        day = list(of_day)
+        x, has_x = left.matrices([row for row in day if row.on_left])
+        y, has_y = right.matrices([row for row in day if row.on_right])
         factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-        grown = np.stack([a @ b.T for a, b in factors])
-        grown[:, : sums.shape[1], : sums.shape[2]] += sums
-        sums = grown
+        earlier, sums = sums, np.stack([a @ b.T for a, b in factors])
+        sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
+    return sums
+
+
+def _correlations(sums: np.ndarray) -> np.ndarray:
+    """Pearson's coefficient from `_common_sums`; NaN where either side is constant."""
     n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
     spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = np.minimum((n * sum_xy - sum_x * sum_y) / np.sqrt(spread_x * spread_y), 1.0)
+    both_vary = (spread_x > _CONSTANT_BELOW * n * sum_xx) & (spread_y > _CONSTANT_BELOW * n * sum_yy)
+    spreads = np.where(both_vary, spread_x * spread_y, np.nan)
+    return np.minimum((n * sum_xy - sum_x * sum_y) / np.sqrt(spreads), 1.0)
+
+
+def _tile_pair_links(rows: Iterable, rule: LinkRule) -> pd.DataFrame:
+    left, right = _Tile(), _Tile()
+    sums = _common_sums(rows, left, right)
+    n, correlation = sums[0].astype("int64"), _correlations(sums)
     linked = (n >= rule.least_minutes) & (correlation >= rule.least_correlation)
-    linked &= (spread_x > _CONSTANT_BELOW * n * sum_xx) & (spread_y > _CONSTANT_BELOW * n * sum_yy)
-    i, j = np.nonzero(np.triu(linked, 1) if left == right else linked)
-    return pd.DataFrame(
-        {
-            "a": np.array(list(left), dtype=object)[i],
-            "b": np.array(list(right), dtype=object)[j],
-            "n": n[i, j].astype("int64"),
-            "correlation": correlation[i, j],
-        }
-    )
+    # A tile that is paired with itself holds every pair twice, and each symbol with itself.
+    i, j = np.nonzero(np.triu(linked, 1) if left.places == right.places else linked)
+    ends = {"a": left.symbols()[i], "b": right.symbols()[j]}
+    return pd.DataFrame(ends | {"n": n[i, j], "correlation": correlation[i, j]})
 
 
 def _links(batches: Iterator[pd.DataFrame], rule: LinkRule) -> Iterator[pd.DataFrame]:

@@ -48,39 +48,38 @@ def sanity_audit(ticks: DataFrame) -> DataFrame:
 
 
 def _delay_percentiles(delays: DataFrame) -> DataFrame:
-    """Exact median and 99th percentile per feed, without sorting any feed's ticks.
+    """Exact median and 99th percentile per feed, without sorting any feed's delays.
 
     A histogram by whole seconds finds the second that holds each wanted position; only the distinct
     delays within that second are then ordered.
     """
+    ticks = F.sum("ticks")
     of_feed = Window.partitionBy("feed_id")
+    in_second = Window.partitionBy("feed_id", "percent").orderBy("delay")
+    holds_position = "position BETWEEN through - ticks + 1 AND through"
     delays = delays.withColumn("second", F.col("delay").cast("bigint"))
-    wanted = (
+    wanted_seconds = (
         delays.groupBy("feed_id", "second")
-        .count()
-        .withColumns({"n": F.sum("count").over(of_feed), "through": F.sum("count").over(of_feed.orderBy("second"))})
+        .agg(ticks.alias("ticks"))
+        .withColumns({"n": ticks.over(of_feed), "through": ticks.over(of_feed.orderBy("second"))})
         .selectExpr("*", "stack(2, 50, (n + 1) DIV 2, 99, (99 * n + 99) DIV 100) AS (percent, position)")
-        .where("position BETWEEN through - count + 1 AND through")
-        .selectExpr("feed_id", "second", "percent", "position - (through - count) AS position")
+        .where(holds_position)
+        .selectExpr("feed_id", "second", "percent", "position - (through - ticks) AS position")
     )
-    in_second = Window.partitionBy("feed_id", "percent").orderBy("delay")
     return (
-        look_up(delays, checkpoint(wanted), ["feed_id", "second"], spread_by="tick_id", how="inner")
+        look_up(delays, checkpoint(wanted_seconds), ["feed_id", "second"], spread_by="arrival_time", how="inner")
         .groupBy("feed_id", "percent", "position", "delay")
-        .count()
-        .withColumn("through", F.sum("count").over(in_second))
-        .where("position BETWEEN through - count + 1 AND through")
+        .agg(ticks.alias("ticks"))
+        .withColumn("through", ticks.over(in_second))
+        .where(holds_position)
         .selectExpr(
             "feed_id", "IF(percent = 50, delay, NULL) AS median_delay", "IF(percent = 99, delay, NULL) AS p99_delay"
         )
     )
 
 
-def feed_lateness(ticks: DataFrame) -> DataFrame:
-    """Per feed: how many seconds its ticks take to arrive, and how many are late or out of order."""
-    used = once(ticks.where("event_time <= arrival_time"), "feed_id", "event_time", "arrival_time")
-    delay = seconds_between("event_time", "arrival_time").cast("double")
-    delays = materialize(used.withColumn("delay", delay), "delays")
+def _delay_counts(delays: DataFrame) -> DataFrame:
+    """Per feed: its ticks, its greatest delay, and the ticks that were late or came after a newer one."""
     # Ticks that arrive together are ordered by event time, so they never count against each other.
     in_arrival_order = running_by_block(
         delays,
@@ -89,15 +88,28 @@ def feed_lateness(ticks: DataFrame) -> DataFrame:
         ["arrival_time", "event_time"],
         newest=Fold(F.max, F.col("event_time")),
     )
-    counts = in_arrival_order.groupBy("feed_id").agg(
-        F.count("*").alias("n"),
+    return in_arrival_order.groupBy("feed_id").agg(
+        F.sum("ticks").alias("n"),
         F.max("delay").alias("max_delay"),
-        F.count_if(F.col("delay") > 60 * LATE_AFTER_MINUTES).alias("late"),
-        F.expr("count_if(event_time < newest) AS out_of_order"),
+        F.expr(f"sum(IF(delay > {60 * LATE_AFTER_MINUTES}, ticks, 0)) AS late"),
+        F.expr("sum(IF(event_time < newest, ticks, 0)) AS out_of_order"),
     )
+
+
+def feed_lateness(ticks: DataFrame) -> DataFrame:
+    """Per feed: how many seconds its ticks take to arrive, and how many are late or out of order.
+
+    Ticks with the same two times become one row first, so a bulk delivery weighs on no single task.
+    """
+    times = ("feed_id", "event_time", "arrival_time")
+    arrived = once(ticks.where("event_time <= arrival_time"), *times)
+    deliveries = arrived.groupBy(*times).agg(F.count("*").alias("ticks"))
+    delay = seconds_between("event_time", "arrival_time").cast("double")
+    delays = materialize(deliveries.withColumn("delay", delay), "delays")
     figures = ("n", "median_delay", "p99_delay", "max_delay", "late", "out_of_order")
     return (
-        counts.unionByName(_delay_percentiles(delays), allowMissingColumns=True)
+        _delay_counts(delays)
+        .unionByName(_delay_percentiles(delays), allowMissingColumns=True)
         .groupBy("feed_id")
         .agg(*(F.max(name).alias(name) for name in figures))
     )

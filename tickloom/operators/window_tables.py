@@ -69,7 +69,8 @@ class WindowSumsTable(MergedTable):
         Only revised ticks are summed: the effect is their new content minus their old. It is stored, so
         that a later call, with the same or more revisions, adds only what has changed since.
         """
-        originals = ticks.join(revisions, "tick_id", "left_semi").distinct()
+        revised_ids = revisions.select("tick_id").distinct()
+        originals = ticks.dropDuplicates(["tick_id"]).join(revised_ids, "tick_id", "left_semi")
         effect = self._difference(self._sums_of(revisions_in_force(revisions)), self._sums_of(originals))
         folder, name, applied = f"{self.path}/{_EFFECTS}", uuid.uuid4().hex, self._loads_named(_EFFECTS)
         effect.write.parquet(folder + name)

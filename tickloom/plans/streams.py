@@ -10,7 +10,7 @@ from tickloom.operators.windows import SLIDING, TEN_MINUTES, Windows
 from tickloom.session import new_folder
 from tickloom.sources.streams import Backlog, Replay
 from tickloom.sources.tables import MESSAGES, TICKS, WATCHLISTS
-from tickloom.streaming import closing, forecast, ingest, monitoring, signals, upserts
+from tickloom.streaming import closing, forecast, heavy_hitters, ingest, monitoring, signals, upserts
 
 
 def stream_sma_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str, output: str | None = N
     The on-time tick that arrives first wins, even if the feed later sends other prices for the bar.
     """
     folder = output or new_folder(spark, "dedup")
-    return ingest.distinct_bars(Replay(spark, TICKS, data_dir, folder), folder, wait)
+    return ingest.distinct_bars(Replay(spark, TICKS, data_dir, folder, batch_share=0.25), folder, wait)
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -176,7 +176,7 @@ def stream_heavy_symbols(spark: SparkSession, data_dir: str, output: str | None
     None of them is missed. An estimate exceeds the truth by at most 0.1% of the market's volume, so a
     symbol just short of the share may be reported too.
     """
-    return monitoring.heavy_symbols(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "heavy"))
+    return heavy_hitters.heavy_symbols(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "heavy"))
 
 
 def stream_online_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickloom.files import Location
 from tickloom.session import side_by_side
 
+_BATCH_MARK = "_batch"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
@@ -72,14 +74,16 @@ class Carry:
         self._folders = [Location(spark, f"{path}/{name}") for name in ("a", "b")]
 
     def _newest_before(self, batch_id: float) -> Location | None:
-        marked = {int((f / "_batch").read_text()): f for f in self._folders if (f / "_batch").exists()}
-        return marked.get(max((number for number in marked if number < batch_id), default=None))
+        complete = (folder for folder in self._folders if (folder / _BATCH_MARK).exists())
+        by_batch = {int((folder / _BATCH_MARK).read_text()): folder for folder in complete}
+        earlier = [number for number in by_batch if number < batch_id]
+        return by_batch[max(earlier)] if earlier else None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         in_use = self._newest_before(batch_id)
         folder = next(folder for folder in self._folders if folder is not in_use)
         conform(rows, self.schema).write.mode("overwrite").parquet(folder.path)
-        folder.publish("_batch", str(batch_id))
+        folder.publish(_BATCH_MARK, str(batch_id))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows last written before the given batch; none if there are none."""

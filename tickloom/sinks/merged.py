@@ -154,6 +154,9 @@ class MergedTable:
             self.replace(load, [], combine(changes))
             return
         with cached(changes):
-            touched = changes.unionByName(self.read().join(changes, find_by, "left_semi")) if find_by else changes
+            touched = changes
+            if find_by:
+                keys = changes.select(find_by).distinct()
+                touched = changes.unionByName(self.read().join(keys, find_by, "left_semi"))
             parts = self.parts_of(touched)
             self.replace(load, parts, combine(self.read(parts).unionByName(changes)))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.files import Location
 from tickloom.functions.clock import to_instant
 from tickloom.session import settings
+from tickloom.sinks.tables import current_version, next_version
 from tickloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -95,13 +96,56 @@ class Backlog:
         return True
 
 
+class _Slices:
+    """A table's rows in consecutive spans of arrival time, each a folder named by its last microsecond.
+
+    A slice waits under ``cuts`` until it is moved to ``delivered``, the folder that a stream reads.
+    """
+
+    def __init__(self, root: Location):
+        self.delivered = root / "delivered"
+        self._cuts = root / "cuts"
+
+    def waiting(self) -> list[Location]:
+        """The slices not yet delivered, earliest first."""
+        try:
+            cut = Location(self._cuts.spark, current_version(self._cuts.spark, self._cuts.path))
+        except FileNotFoundError:
+            return []
+        return [cut / name for name in sorted(cut.names(), key=lambda name: int(name.removeprefix("slice=")))]
+
+    def deliver(self, waiting: Location) -> None:
+        waiting.move_to(self.delivered / waiting.path.rpartition("=")[2])
+
+    def cut(self, rows: DataFrame, count: int) -> None:
+        """Slice the rows that arrived after all delivered ones, into about 1/`count` of the table each."""
+        reached = max(map(int, self.delivered.names()), default=None)
+        is_new = F.lit(True) if reached is None else F.col("moment") > reached
+        timed = rows.withColumn("moment", F.unix_micros(to_instant("arrival_time", fractions=True)))
+        shares = [number / count for number in range(1, count + 1)]
+        quantiles = F.percentile_approx(F.when(is_new, F.col("moment")), shares, 100 * count)
+        ends, last, new_share = timed.select(quantiles, F.max("moment"), F.avg(is_new.cast("int"))).first()
+        if not new_share:
+            return
+        step = int(1 / new_share)
+        ends = sorted({*ends[step - 1 : -1 : step], last})
+        splits = [-math.inf, *(end + 1.0 for end in ends), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="moment", outputCol="number").transform(timed.where(is_new))
+        sliced = numbered.select(*rows.columns, F.get(F.lit(ends), F.col("number").cast("int")).alias("slice"))
+        with next_version(rows.sparkSession, self._cuts.path) as folder:
+            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+
+
 class Replay:
     """A table streamed in order of ``arrival_time``, for jobs whose watermark relies on that order.
 
     A table that one wave of tasks can read is a single micro-batch, read in place. A larger one is cut
-    once into consecutive spans of arrival time under `folder`, which are handed to the stream one by
-    one, so that state stays as small as it would live. `least_slices` asks for more of them, and
-    `stop_after` ends the run after so many; a new replay with the same folder goes on from there.
+    into slices under `folder`, which are handed to the stream one by one, so that state stays small.
+    `least_slices` asks for more of them, and `stop_after` ends the run after so many. A job that keeps
+    much state per row can take only a `batch_share` of the usual batch.
+
+    A new replay with the same folder goes on in the way the first one chose. It takes the slices that
+    are still waiting or, if there are none, what has arrived since.
     """
 
     def __init__(
@@ -112,39 +156,32 @@ class Replay:
         folder: str,
         least_slices: int = 1,
         stop_after: int | None = None,
+        batch_share: float = 1.0,
     ):
-        self._spark = spark
-        self._waiting = Location(spark, f"{folder}/replay/waiting")
-        self._delivered = Location(spark, f"{folder}/replay/delivered")
+        root = Location(spark, f"{folder}/replay")
+        self._slices = _Slices(root)
+        batches = table.size(spark, data_dir) / (batch_share * _batch_bytes(spark))
+        self._slice_count = max(least_slices, math.ceil(batches))
+        self._stored = table.read(spark, data_dir)
         self._stop_after = stop_after
-        slices = max(least_slices, math.ceil(table.size(spark, data_dir) / _batch_bytes(spark)))
-        if slices > 1 and not self._delivered.exists():
-            self._cut(table.read(spark, data_dir), slices)
-        self._in_place = not self._delivered.exists()
-        pattern = _glob(table.path(data_dir)) if self._in_place else f"{self._delivered.path}/*"
+        if not root.exists():
+            (self._slices.delivered if self._slice_count > 1 else root).make_folder()
+        self._in_place = not self._slices.delivered.exists()
+        pattern = _glob(table.path(data_dir)) if self._in_place else f"{self._slices.delivered.path}/*"
         self.rows = table.spread(spark.readStream.schema(table.schema).parquet(pattern), data_dir)
 
-    def _cut(self, rows: DataFrame, slices: int) -> None:
-        """Write the rows as spans of arrival time that hold about equally many each."""
-        timed = rows.withColumn("moment", F.unix_micros(to_instant("arrival_time", fractions=True)))
-        shares = [index / slices for index in range(1, slices)]
-        cuts = timed.select(F.percentile_approx("moment", shares, 100 * slices)).first()[0] or [0]
-        splits = [-math.inf, *sorted({cut + 1.0 for cut in cuts}), math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="moment", outputCol="number").transform(timed)
-        sliced = numbered.selectExpr(*rows.columns, "lpad(CAST(CAST(number AS INT) AS STRING), 6, '0') AS slice")
-        sliced.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(self._waiting.path)
-        self._delivered.make_folder()
-
     def run(self, *writers: DataStreamWriter) -> bool:
         if self._in_place:
-            cores = str(self._spark.sparkContext.defaultParallelism)
-            with settings(self._spark, {"spark.sql.shuffle.partitions": cores}):
-                _run_together(writers, availableNow=True)
-            return True
-        waiting = self._waiting.names()
+            spark = self.rows.sparkSession
+            with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+                return Backlog(self.rows).run(*writers)
+        if not self._slices.waiting():
+            self._slices.cut(self._stored, self._slice_count)
+        waiting = self._slices.waiting()
         if not waiting:
+            # The slice delivered last may not have been read to its end.
             _run_together(writers, availableNow=True)
-        for name in waiting[: self._stop_after]:
-            (self._waiting / name).move_to(self._delivered / name.removeprefix("slice="))
+        for next_slice in waiting[: self._stop_after]:
+            self._slices.deliver(next_slice)
             _run_together(writers, availableNow=True)
-        return not self._waiting.names()
+        return not self._slices.waiting()

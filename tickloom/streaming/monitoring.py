@@ -1,4 +1,4 @@
-"""Watching a stream: what each batch holds, when feeds fall silent, and which symbols dominate."""
+"""Watching a stream: what each batch holds, and when feeds fall silent."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tickloom.functions.clock import DAY_MINUTES, floor_minutes, minutes
 from tickloom.operators.decode import POSITION, POSITION_SCHEMA, valid_ticks
 from tickloom.operators.ticks import LATE_AFTER_MINUTES
 from tickloom.session import cached, settings
-from tickloom.sinks.batches import AppendTable, Carry
+from tickloom.sinks.batches import AppendTable
 from tickloom.sinks.merged import MergedTable, by_time
 from tickloom.sources.streams import Source
 from tickloom.streaming.jobs import PREVIEW_ROWS
@@ -70,44 +70,3 @@ def feed_sessions(source: Source, folder: str, silence_minutes: int = 3) -> Data
     with settings(sessions.spark, merge_before_shuffle):
         emit_closed(source, groups, sessions.write, folder, drain=True)
     return sessions.read()
-
-
-def heavy_symbols(source: Source, folder: str, share: float = 0.01, counters: int = 1000) -> DataFrame:
-    """The symbols with at least `share` of all traded volume, from a weighted Misra-Gries summary.
-
-    Each batch's volumes are added to the counters. The greatest `counters` of them stay, all reduced by
-    the first one that does not. A symbol's volume lies between its counter and that plus ``slack``, the
-    sum of all reductions, which never exceeds 1/`counters` of the market.
-    """
-    schema = "market_volume DOUBLE, slack DOUBLE, counters ARRAY<STRUCT<weight DOUBLE, symbol STRING>>"
-    summary = Carry(source.rows.sparkSession, f"{folder}/summary", schema)
-    volumes = source.rows.selectExpr("abs(price_data.volume) AS weight", "symbol").dropna()
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        weight, before = F.sum("weight").alias("weight"), summary.read(before=batch_id)
-        with cached(batch.groupBy("symbol").agg(weight)) as traded:
-            merged = traded.unionByName(before.select(F.inline("counters"))).groupBy("symbol").agg(weight)
-            greatest = merged.orderBy(F.desc("weight"), "symbol").limit(counters + 1)
-            pieces = (
-                greatest.select(F.struct("weight", "symbol").alias("counter"))
-                .unionByName(traded.select(F.col("weight").alias("market_volume")), allowMissingColumns=True)
-                .unionByName(before.drop("counters"), allowMissingColumns=True)
-            )
-            gathered = pieces.selectExpr(
-                "sum(market_volume) AS market_volume",
-                "coalesce(sum(slack), 0) AS slack",
-                "sort_array(collect_list(counter), false) AS counters",
-            )
-            reduced = gathered.withColumn("cut", F.zeroifnull(F.get("counters", counters)["weight"])).selectExpr(
-                "market_volume",
-                "slack + cut AS slack",
-                "transform(filter(counters, c -> c.weight > cut), c -> struct(c.weight - cut, c.symbol)) AS counters",
-            )
-            summary.write(reduced, batch_id)
-
-    source.run(each_batch(volumes, emit, folder))
-    estimates = summary.read().select("*", F.inline("counters")).selectExpr(
-        "symbol", "weight + slack AS volume_estimate", "market_volume"
-    )
-    # The margin keeps a symbol with exactly its share from being lost to rounding.
-    return estimates.where(F.col("volume_estimate") >= share * (1 - 1e-9) * F.col("market_volume"))
