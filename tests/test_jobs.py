@@ -62,6 +62,22 @@ def test_a_job_agrees_with_a_dispatched_launch_for_any_intervals(spark, tables,
     assert spark.read.parquet(f"{output}/quarantine").count() == 1
 
 
+def test_on_event_time_every_message_either_counts_or_is_quarantined(spark, tables, output):
+    rows = [
+        tick("counts", 0, delay=3),
+        tick("late", 0, delay=3.5),
+        tick("future", 500, delay=-496),
+        tick("bad_time", 5, event_time=None),
+        tick("counts", 4, delay=3),
+    ]
+    data_dir = tables(tick_messages=[message_of(row, topic=row["symbol"]) for row in rows])
+    source = Replay(spark, MESSAGES, data_dir, output, least_slices=2)
+    run_job(source, PROGRAMS["volume"], Windows.tumbling(5), output, wait_minutes=3)
+    assert texts(f"{output}/text") == {"23.00": "(counts,2.0)\n"}
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("topic", "reason").collect()
+    assert sorted(quarantined) == [(reason, reason) for reason in ("bad_time", "future", "late")]
+
+
 def test_a_number_too_large_to_sum_does_not_stop_a_job(spark, tables, output):
     data_dir = tables(tick_messages=[message_of(tick("A", 0, 1.7e308)), message_of(tick("A", 0, 3.0))])
     assert {row.avg_close for row in jobs.sma_job(spark, data_dir, output).collect()} == {3.0}

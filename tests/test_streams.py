@@ -10,8 +10,8 @@ import pytest
 from tests.builders import at, message, message_of, tick
 from tests.compare import assert_same, run_sql, sql_of
 from tickloom.operators.programs import PROGRAMS
-from tickloom.operators.windows import SLIDING
-from tickloom.plans import messages, streams
+from tickloom.operators.windows import SLIDING, Windows
+from tickloom.plans import messages, streams, windows
 from tickloom.plans.catalog import QUERIES
 from tickloom.session import settings
 from tickloom.sources.streams import BATCH_SETTING, Backlog, Replay
@@ -73,6 +73,14 @@ def test_state_holds_only_the_open_windows(spark, tables, output):
     assert 0 < emitted[0] < emitted[1] < emitted[2]
 
 
+@pytest.mark.parametrize("length, slide", [(1440, 1), (100, 3)])
+def test_windows_that_overlap_many_times_close_like_any_other(spark, tables, output, length, slide):
+    data_dir = tables(ticks=[tick("A", minute, 1.0 + minute) for minute in range(0, 2001, 20)])
+    source = Replay(spark, TICKS, data_dir, output, least_slices=2)
+    closed = closed_reports(source, PROGRAMS["sma"], Windows(length, slide), output)
+    assert_same(closed, windows.sma(spark, data_dir, length, slide).where(f"window_end <= TIMESTAMP_NTZ '{at(1990)}'"))
+
+
 def test_a_bar_is_passed_on_at_once_and_never_again(spark, tables, output):
     first = tick("A", 0, 1.0, delay=0)
     data_dir = tables(ticks=[first, tick("B", 10, delay=0)])

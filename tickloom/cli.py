@@ -33,6 +33,9 @@ _OPTION_KINDS = {
 def _add_launch(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--replay", metavar="DATA_DIR", help="read the message log stored there, not the brokers")
     parser.add_argument("--show", action="store_true", help="print the first rows of every emission")
+    parser.add_argument(
+        "--event-time", type=int, metavar="WAIT", help="go by the ticks' own times, waiting so many minutes for each"
+    )
     parser.add_argument(
         "--decoding",
         choices=list(Decoding),
@@ -87,8 +90,8 @@ def _launch(options: argparse.Namespace) -> int:
             source = broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option)))
     except ValueError as refusal:
         return _refuse(refusal)
-    program = PROGRAMS[launch.program]
-    run_job(source, program, launch.windows, launch.folder, launch.topics, options.show, options.decoding)
+    choices = {"wait_minutes": options.event_time, "decoding": options.decoding, "show": options.show}
+    run_job(source, PROGRAMS[launch.program], launch.windows, launch.folder, launch.topics, **choices)
     return 0
 
 

@@ -12,7 +12,7 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("node").agg(F.least("node", F.min("root")).alias("least")), "node")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours, and then its lesser ones, on its least neighbour."""
     both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
     large = _with_least_neighbour(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
@@ -34,5 +34,5 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = checkpoint(edges.distinct())
     while not _is_stars(edges):
-        edges = checkpoint(_contract(edges))
+        edges = checkpoint(_star_steps(edges))
     return edges

@@ -55,3 +55,8 @@ def is_on_time(wait_minutes: int = LATE_AFTER_MINUTES) -> Column:
     """Whether a tick arrived neither before its own time nor more than `wait_minutes` after it."""
     event_time = F.col("event_time")
     return F.col("arrival_time").between(event_time, event_time + minutes(wait_minutes))
+
+
+def reason_not_on_time(wait_minutes: int) -> Column:
+    """Why a tick with an event time is not on time: 'future' or 'late'. Null if it is."""
+    return F.when(F.expr("event_time > arrival_time"), "future").when(~is_on_time(wait_minutes), "late")

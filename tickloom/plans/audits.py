@@ -11,7 +11,7 @@ from tickloom.sources.tables import TICKS
 def tick_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many ticks have faults that no job refuses but that bend its results.
 
-    Values are judged as stored. Copies are counted apart, and a tick may have several faults; see
+    Values are taken as stored. Copies are counted apart, and a tick may have several faults; see
     `tickloom.operators.feed_audits.FAULTS`.
     """
     return feed_audits.sanity_audit(TICKS.read(spark, data_dir))

@@ -58,7 +58,7 @@ CROSSOVER_SWEEP = f"""
 WITH {CLOSES},
     tried AS (
         SELECT *, unnest([30, 60]) AS slow_length FROM (SELECT *, unnest([5, 10, 20]) AS fast_length FROM closes)),
-    judged AS (
+    checked AS (
         SELECT *, lead(close_price) OVER series / close_price AS ratio,
                row_number() OVER series >= slow_length
                AND sum({exact("close_price")}) OVER (series ROWS fast_length - 1 PRECEDING) * slow_length
@@ -68,7 +68,7 @@ WITH {CLOSES},
     steps AS (
         SELECT *, lag(is_in, 1, false) OVER (PARTITION BY symbol, fast_length, slow_length ORDER BY minute_start)
                   AS was_in
-        FROM judged)
+        FROM checked)
 SELECT symbol, fast_length, slow_length, count(*) FILTER (is_in AND NOT was_in) AS entries,
        count(ratio) FILTER (is_in) AS held, coalesce(product(ratio) FILTER (is_in), 1) AS growth
 FROM steps

@@ -70,6 +70,27 @@ def volume_job(
     return _replay_job(spark, data_dir, "volume", Windows.tumbling(batch), topics, output)
 
 
+def event_time_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    program: str = "profit",
+    topics: Sequence[str] | None = None,
+    batch: int = 5,
+    window: int = 10,
+    slide: int = 5,
+    wait: int = 10,
+) -> DataFrame:
+    """Stream the log through sma, profit or volume on the ticks' own times, so that delays move no tick.
+
+    The output is that of `sma_job`. Messages without a time, dated in the future or over `wait` minutes
+    late go to the quarantine as well.
+    """
+    folder = output or new_folder(spark, "event-time")
+    source, windows = Replay(spark, MESSAGES, data_dir, folder), PROGRAMS[program].windows(batch, window, slide)
+    return run_job(source, PROGRAMS[program], windows, folder, topics, wait_minutes=wait)
+
+
 def job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop the profit job midway, start it again, and audit the folders it leaves.
 

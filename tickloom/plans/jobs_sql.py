@@ -1,6 +1,16 @@
 """The results of `tickloom.plans.jobs` as DuckDB SQL."""
 
-from tickloom.plans.shared_sql import DECODED, PROFIT_RANK, TIMED, VOLUME_RANK, exact, floor_to, rank_by, sums
+from tickloom.plans.shared_sql import (
+    DECODED,
+    IS_ON_TIME,
+    PROFIT_RANK,
+    TIMED,
+    VOLUME_RANK,
+    exact,
+    floor_to,
+    rank_by,
+    sums,
+)
 
 SMA_JOB = f"""
 WITH {DECODED}
@@ -17,6 +27,11 @@ WITH {DECODED}
 SELECT window_start, window_end, symbol, n, volume, {VOLUME_RANK} AS rank FROM {sums("valid", 5, 5, "arrival_time")}
 """
 
+EVENT_TIME_JOB = f"""
+WITH {DECODED}, punctual AS (SELECT * FROM valid WHERE {IS_ON_TIME})
+SELECT window_start, window_end, symbol, n, profit, {PROFIT_RANK} AS rank FROM {sums("punctual", 10, 5)}
+"""
+
 JOB_RESTART = f"""
 SELECT window_start, window_end, 1 AS folder_count, count(*) AS line_count,
        arg_min(profit, rank) AS top_profit, arg_max(profit, rank) AS bottom_profit, sum(n)::BIGINT AS n
@@ -29,7 +44,7 @@ _LAUNCHES = """
         SELECT launch_id, launch_args AS args, args[1] AS program,
                [CASE WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS INTEGER) END FOR a IN args[4:6]] AS m
         FROM job_launches),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN coalesce(list_count(args[1:7]), 0) < 7 THEN 'missing_args'
                        WHEN list_count(m) < 3 THEN 'bad_number'
                        WHEN program NOT IN ('sma', 'profit', 'volume') THEN 'unknown_program'
@@ -43,14 +58,14 @@ _LAUNCHES = """
                if(program = 'volume', m[1], m[2]) AS window_minutes,
                if(program = 'volume', m[1], m[3]) AS slide_minutes,
                list_distinct([t FOR t IN string_split(args[3], ',') IF t <> '']) AS topics
-        FROM judged WHERE status = 'ok')"""
+        FROM checked WHERE status = 'ok')"""
 
 LAUNCH_CHECK = f"""
 WITH {_LAUNCHES}
 SELECT launch_id, status, a.program, window_minutes, slide_minutes, len(topics)::INTEGER AS topic_count,
        CASE WHEN status = 'ok' THEN (SELECT count(*) FROM tick_messages WHERE list_contains(topics, topic)) END
            AS message_count
-FROM judged LEFT JOIN accepted a USING (launch_id)
+FROM checked LEFT JOIN accepted a USING (launch_id)
 """
 
 LAUNCH_DISPATCH = f"""

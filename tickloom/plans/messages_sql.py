@@ -99,10 +99,10 @@ WITH newest AS (
         SELECT file_id, regexp_replace(line, '\r$', '') AS payload
         FROM (SELECT file_id, unnest(string_split(file_text, chr(10))) AS line FROM newest)
         WHERE regexp_matches(payload, '[^ \t]')),
-    judged AS (SELECT *, fault IS NULL AND event_time IS NOT NULL AS ok FROM {decoded("lines")})
+    checked AS (SELECT *, fault IS NULL AND event_time IS NOT NULL AS ok FROM {decoded("lines")})
 SELECT file_name, file_id, count(*) FILTER (ok) AS loaded, count(*) FILTER (NOT ok) AS rejected,
        min(event_time) FILTER (ok) AS first_time, max(event_time) FILTER (ok) AS last_time,
        sum({exact("if(ok, volume, NULL)")})::DOUBLE AS volume
-FROM newest LEFT JOIN judged USING (file_id)
+FROM newest LEFT JOIN checked USING (file_id)
 GROUP BY file_name, file_id
 """

@@ -19,7 +19,7 @@ from tickloom.operators.measures import VOLUME, Measure
 from tickloom.operators.programs import Program
 from tickloom.operators.ranking import leaders
 from tickloom.operators.rollups import CANDLE_PRICES, candle_figures
-from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, priced
+from tickloom.operators.ticks import LATE_AFTER_MINUTES, priced, reason_not_on_time
 from tickloom.operators.windows import BOUNDS_SCHEMA, Windows
 from tickloom.sinks.batches import AppendTable
 from tickloom.sources.streams import Source
@@ -39,11 +39,10 @@ class Admission:
     condition: str = "true"
 
     def _reason_refused(self) -> Column:
-        return (
-            F.when(F.expr(f"event_time IS NULL OR price_data IS NULL OR ({self.condition}) IS NOT TRUE"), "unusable")
-            .when(F.expr("event_time > arrival_time"), "future")
-            .when(~is_on_time(self.wait_minutes), "late")
-            .when(exact.out_of_range([f"price_data.{field}" for field in self.fields]), "out_of_range")
+        unusable = F.expr(f"event_time IS NULL OR price_data IS NULL OR ({self.condition}) IS NOT TRUE")
+        too_large = exact.out_of_range([f"price_data.{field}" for field in self.fields])
+        return F.coalesce(
+            F.when(unusable, "unusable"), reason_not_on_time(self.wait_minutes), F.when(too_large, "out_of_range")
         )
 
     def admit(self, ticks: DataFrame) -> DataFrame:

@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.decode import QUARANTINE_SCHEMA, Decoding, decode, is_heartbeat, summable_or_rejected
+from tickloom.operators.decode import (
+    QUARANTINE_SCHEMA,
+    Decoding,
+    decode,
+    is_heartbeat,
+    reason_unusable,
+    summable_or_rejected,
+)
 from tickloom.operators.programs import Program
+from tickloom.operators.ticks import reason_not_on_time
 from tickloom.operators.windows import BOUNDS, Windows
 from tickloom.session import side_by_side
 from tickloom.sinks.batches import AppendTable
@@ -19,22 +27,35 @@ from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_
 PREVIEW_ROWS = 10
 
 
+def _on_arrival_time(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_clock(summable_or_rejected(decoded, fields, F.col("fault")), "arrival_time", wait_minutes=0)
+
+
+def _on_event_time(decoded: DataFrame, fields: Sequence[str], wait_minutes: int) -> DataFrame:
+    """Rejected rows go by their arrival, which is at most the wait ahead of any tick that can still count."""
+    rows = summable_or_rejected(decoded, fields, F.coalesce(reason_unusable(), reason_not_on_time(wait_minutes)))
+    return with_clock(rows, "coalesce(rejected.arrival_time, event_time)", wait_minutes)
+
+
 def run_job(
     source: Source,
     program: Program,
     windows: Windows,
     folder: str,
     topics: Sequence[str] | None = None,
-    show: bool = False,
+    *,
+    wait_minutes: int | None = None,
     decoding: Decoding = Decoding.STANDARD,
+    show: bool = False,
 ) -> DataFrame:
-    """Run a program over windows of arrival time, and return all the results it has emitted.
+    """Run a program over a stream of messages, and return all the results it has emitted.
 
-    The job keeps everything in `folder`, and resumes from there after a stop:
+    Windows are of arrival time or, given `wait_minutes`, of the own times of the ticks that arrive within
+    that wait. The job keeps everything in `folder`, and resumes from there after a stop:
 
     * ``text``: a folder per window with one file of ``(symbol,value)`` lines, in rank order;
     * ``results``: the same rows as a typed table;
-    * ``quarantine``: messages with an invalid payload, or a number too large to sum, and the reason;
+    * ``quarantine``: every message that cannot count, and the reason;
     * ``checkpoint``: read positions and open windows.
 
     With `show`, the first rows of every emission's sums and results are also printed.
@@ -44,10 +65,10 @@ def run_job(
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     messages = source.rows if topics is None else source.rows.where(is_heartbeat() | F.col("topic").isin(list(topics)))
-    rows = summable_or_rejected(decode(messages, decoding), fields, F.col("fault"))
+    decoded = decode(messages, decoding)
+    rows = _on_arrival_time(decoded, fields) if wait_minutes is None else _on_event_time(decoded, fields, wait_minutes)
     # A tick counts in every window that spans it; a rejected message waits only for the next to close.
     belongs = f"age < IF(rejected IS NULL, {windows.length}, {windows.slide})"
-    rows = with_clock(rows, "arrival_time", wait_minutes=0)
     groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"), where=belongs)
 
     def emit(closed: DataFrame, batch_id: int) -> None:

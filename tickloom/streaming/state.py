@@ -18,6 +18,9 @@ from tickloom.sources.streams import Source
 
 Emit = Callable[[DataFrame, int], None]
 
+# Spark's ``window`` spells out each of a row's windows in the plan. Beyond so many they are generated.
+_MOST_SPELLED_OUT = 16
+
 
 def each_batch(rows: DataFrame, emit: Emit, folder: str, mode: str = "append") -> DataStreamWriter:
     """A query that hands every micro-batch to `emit` and keeps its progress in ``FOLDER/checkpoint``."""
@@ -39,6 +42,19 @@ def state_totals(fields: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("n"), *(part for field in fields for part in exact.part_totals(field, field))]
 
 
+def _in_windows(rows: DataFrame, windows: Windows) -> DataFrame:
+    """Each row once per ``window`` of its clock. That column carries the clock's watermark."""
+    if windows.length <= _MOST_SPELLED_OUT * windows.slide:
+        return rows.withColumn("window", windows.column("clock"))
+    # In seconds, since adding an interval to a ``timestamp`` would depend on the session's zone.
+    length, slide = 60 * windows.length, 60 * windows.slide
+    ends = F.sequence(F.unix_seconds("next_end"), F.unix_seconds("clock") + length, F.lit(slide))
+    start, end = F.timestamp_seconds(F.col("end") - length), F.timestamp_seconds("end")
+    window = F.struct(start.alias("start"), end.alias("end")).alias("window", metadata=rows.schema["clock"].metadata)
+    placed = rows.withColumn("next_end", windows.next_end("clock")).withColumn("end", F.explode(ends))
+    return placed.select(*rows.columns, window)
+
+
 def window_groups(
     rows: DataFrame,
     windows: Windows,
@@ -52,7 +68,7 @@ def window_groups(
     second of the window.
     """
     age = F.expr("(unix_seconds(window.end) - unix_seconds(clock) - 1) DIV 60")
-    placed = rows.withColumn("window", windows.column("clock")).withColumn("age", age).where(where)
+    placed = _in_windows(rows, windows).withColumn("age", age).where(where)
     return placed.groupBy("window", *keys).agg(*aggregates)
 
 
