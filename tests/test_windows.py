@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, tick
 from tests.compare import assert_same, run_sql
-from tickloom.operators.running import Fold, running, running_by_block
+from tickloom.operators.running import Fold, Reach, running, running_by_block
 from tickloom.operators.windows import Windows, from_panes, window_sums
 from tickloom.plans import rankings, windows, windows_sql
 
@@ -85,10 +85,16 @@ def test_running_aggregates_do_not_depend_on_how_groups_are_cut(spark):
     for key in ("hot", "cold", None):
         group = [row for row in rows if row[0] == key]
         values = [value for _, _, value in group]
-        folded = zip(group, itertools.accumulate(values), itertools.accumulate(values, max))
-        expected |= {(*row, total, peak, sum(values)) for row, total, peak in folded}
+        lows = [None, *itertools.accumulate(values, min)]
+        folded = zip(group, itertools.accumulate(values), itertools.accumulate(values, max), lows)
+        expected |= {(*row, *figures, sum(values)) for row, *figures in folded}
     table = spark.createDataFrame(rows, "key STRING, place INT, value INT")
     value = F.col("value")
-    folds = {"total": Fold(F.sum, value), "peak": Fold(F.max, value), "overall": Fold(F.sum, value, whole_group=True)}
+    folds = {
+        "total": Fold(F.sum, value),
+        "peak": Fold(F.max, value),
+        "earlier_low": Fold(F.min, value, Reach.PREVIOUS_ROW),
+        "overall": Fold(F.sum, value, Reach.WHOLE_GROUP),
+    }
     assert set(running_by_block(table, ["key"], F.expr("place DIV 7"), ["place"], **folds).collect()) == expected
     assert set(running(table, ["key"], ["place"], **folds).collect()) == expected

@@ -45,7 +45,7 @@ def out_of_range(values: Sequence[str]) -> Column:
 
 def micros(value: str) -> Column:
     """One number in micros."""
-    return _join(_whole(value), _fraction(value))
+    return F.expr(f"CAST(CAST({value} AS DECIMAL(25, 6)) * 1000000 AS DECIMAL(25, 0))")
 
 
 def _part_sums(value: str, where: str | None) -> tuple[str, str]:

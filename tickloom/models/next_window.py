@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import time_literal
 from tickloom.operators.measures import PROFIT
-from tickloom.operators.running import Fold, running_by_block
+from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import once, quoted, tradable
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows, window_sums
 from tickloom.session import checkpoint
@@ -48,7 +48,7 @@ def _examples(windows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         F.to_date("window_start"),
         ["window_start"],
         through=Fold(F.sum, count),
-        total=Fold(F.sum, count, whole_group=True),
+        total=Fold(F.sum, count, Reach.WHOLE_GROUP),
     )
     cut = counted.where("5 * through >= 4 * total").agg(F.min("window_start")).first()[0]
     is_train = F.col("window_start") < time_literal(cut) if cut else F.lit(False)

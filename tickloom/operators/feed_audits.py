@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_minutes, minutes, minutes_between, period_number, seconds_between
 from tickloom.operators.joins import look_up
-from tickloom.operators.running import Fold, running_by_block
+from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, once, timed
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows
 from tickloom.session import checkpoint, materialize
@@ -60,16 +60,16 @@ def _delay_percentiles(delays: DataFrame) -> DataFrame:
     delays = delays.withColumn("second", F.col("delay").cast("bigint"))
     wanted_seconds = (
         delays.groupBy("feed_id", "second")
-        .agg(ticks.alias("ticks"))
+        .agg(F.count("*").alias("ticks"))
         .withColumns({"n": ticks.over(of_feed), "through": ticks.over(of_feed.orderBy("second"))})
         .selectExpr("*", "stack(2, 50, (n + 1) DIV 2, 99, (99 * n + 99) DIV 100) AS (percent, position)")
         .where(holds_position)
         .selectExpr("feed_id", "second", "percent", "position - (through - ticks) AS position")
     )
     return (
-        look_up(delays, checkpoint(wanted_seconds), ["feed_id", "second"], spread_by="arrival_time", how="inner")
+        look_up(delays, checkpoint(wanted_seconds), ["feed_id", "second"], spread_by="tick_id", how="inner")
         .groupBy("feed_id", "percent", "position", "delay")
-        .agg(ticks.alias("ticks"))
+        .agg(F.count("*").alias("ticks"))
         .withColumn("through", ticks.over(in_second))
         .where(holds_position)
         .selectExpr(
@@ -78,38 +78,38 @@ def _delay_percentiles(delays: DataFrame) -> DataFrame:
     )
 
 
+def _overtaking_times(delays: DataFrame) -> DataFrame:
+    """Per feed and event time, when the first tick with a later event time arrived."""
+    first_arrivals = checkpoint(delays.groupBy("feed_id", "event_time").agg(F.min("arrival_time").alias("first")))
+    earliest_newer = Fold(F.min, F.col("first"), Reach.PREVIOUS_ROW)
+    newest_hour_first = -period_number("event_time", 60)
+    return running_by_block(
+        first_arrivals, ["feed_id"], newest_hour_first, [F.desc("event_time")], overtaken_at=earliest_newer
+    ).drop("first")
+
+
 def _delay_counts(delays: DataFrame) -> DataFrame:
     """Per feed: its ticks, its greatest delay, and the ticks that were late or came after a newer one."""
-    # Ticks that arrive together are ordered by event time, so they never count against each other.
-    in_arrival_order = running_by_block(
-        delays,
-        ["feed_id"],
-        period_number("arrival_time", 1),
-        ["arrival_time", "event_time"],
-        newest=Fold(F.max, F.col("event_time")),
-    )
-    return in_arrival_order.groupBy("feed_id").agg(
-        F.sum("ticks").alias("n"),
+    compared = look_up(delays, checkpoint(_overtaking_times(delays)), ["feed_id", "event_time"], spread_by="tick_id")
+    return compared.groupBy("feed_id").agg(
+        F.count("*").alias("n"),
         F.max("delay").alias("max_delay"),
-        F.expr(f"sum(IF(delay > {60 * LATE_AFTER_MINUTES}, ticks, 0)) AS late"),
-        F.expr("sum(IF(event_time < newest, ticks, 0)) AS out_of_order"),
+        F.count_if(F.col("delay") > 60 * LATE_AFTER_MINUTES).alias("late"),
+        F.expr("count_if(arrival_time > overtaken_at) AS out_of_order"),
     )
 
 
 def feed_lateness(ticks: DataFrame) -> DataFrame:
-    """Per feed: how many seconds its ticks take to arrive, and how many are late or out of order.
-
-    Ticks with the same two times become one row first, so a bulk delivery weighs on no single task.
-    """
-    times = ("feed_id", "event_time", "arrival_time")
-    arrived = once(ticks.where("event_time <= arrival_time"), *times)
-    deliveries = arrived.groupBy(*times).agg(F.count("*").alias("ticks"))
+    """Per feed: how many seconds its ticks take to arrive, and how many are late or out of order."""
+    arrived = once(ticks.where("event_time <= arrival_time"), "feed_id", "event_time", "arrival_time")
     delay = seconds_between("event_time", "arrival_time").cast("double")
-    delays = materialize(deliveries.withColumn("delay", delay), "delays")
+    delays = materialize(arrived.withColumn("delay", delay), "delays")
     figures = ("n", "median_delay", "p99_delay", "max_delay", "late", "out_of_order")
+    counts, percentiles = side_by_side(
+        ticks.sparkSession, lambda: _delay_counts(delays), lambda: _delay_percentiles(delays)
+    )
     return (
-        _delay_counts(delays)
-        .unionByName(_delay_percentiles(delays), allowMissingColumns=True)
+        counts.unionByName(percentiles, allowMissingColumns=True)
         .groupBy("feed_id")
         .agg(*(F.max(name).alias(name) for name in figures))
     )

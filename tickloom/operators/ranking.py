@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import exact
 from tickloom.functions.clock import minutes, period_number
 from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure
-from tickloom.operators.running import Fold, running
+from tickloom.operators.running import Fold, Reach, running
 from tickloom.operators.windows import BOUNDS, Windows
 
 # A window's symbols are dealt into this many shards where they need not be ranked as a whole.
@@ -79,7 +79,7 @@ def leaders_and_runners_up(sums: DataFrame, measure: Measure) -> DataFrame:
 def volume_shares(sums: DataFrame) -> DataFrame:
     """The volume ranking with each symbol's share of its window, alone and with all ranks above it."""
     volume, market = F.col(VOLUME.amount), F.col("market").cast("double")
-    return ranked(sums, VOLUME, so_far=Fold(F.sum, volume), market=Fold(F.sum, volume, whole_group=True)).select(
+    return ranked(sums, VOLUME, so_far=Fold(F.sum, volume), market=Fold(F.sum, volume, Reach.WHOLE_GROUP)).select(
         *BOUNDS,
         "symbol",
         VOLUME.value(),
@@ -91,7 +91,7 @@ def volume_shares(sums: DataFrame) -> DataFrame:
 
 def buy_candidates(sums: DataFrame, one_in: int = 5) -> DataFrame:
     """Symbols that gain and are in the best 1/`one_in` of their window by both profit and volume."""
-    by_profit = ranked(sums, PROFIT, "profit_rank", symbols=Fold(F.sum, F.lit(1), whole_group=True))
+    by_profit = ranked(sums, PROFIT, "profit_rank", symbols=Fold(F.sum, F.lit(1), Reach.WHOLE_GROUP))
     return (
         ranked(by_profit, VOLUME, "volume_rank")
         .where(f"{PROFIT.amount} > 0 AND greatest(profit_rank, volume_rank) <= ceil(symbols / {one_in})")

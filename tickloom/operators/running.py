@@ -6,8 +6,9 @@ row per block is scanned to find what each block starts from, and the blocks the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,20 +20,39 @@ SPLIT_SETTING = "spark.tickloom.splitGroupsAboveBytes"
 _SPLIT_ABOVE_BYTES = 2 * 1024**3
 
 
+class Reach(IntEnum):
+    """The last row of its group that a fold takes in, relative to the row it is computed for."""
+
+    PREVIOUS_ROW = -1
+    THIS_ROW = Window.currentRow
+    WHOLE_GROUP = Window.unboundedFollowing
+
+    def frame(self, ordered: WindowSpec) -> WindowSpec:
+        return ordered.rowsBetween(Window.unboundedPreceding, self.value)
+
+
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` over a group's rows up to the current one, or over the `whole_group`.
+    """An aggregate of `value` from a group's first row on.
 
     The aggregate must be one that can be applied to its own results, such as ``F.sum`` or ``F.max``.
     """
 
     aggregate: Callable[[Column | str], Column]
     value: Column
-    whole_group: bool = False
+    reach: Reach = Reach.THIS_ROW
+
 
-    def frame(self, ordered: WindowSpec, last_row: int = Window.currentRow) -> WindowSpec:
-        end = Window.unboundedFollowing if self.whole_group else last_row
-        return ordered.rowsBetween(Window.unboundedPreceding, end)
+def _openings(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """A row per block with each fold over the earlier blocks or, if it reaches that far, over all of them."""
+    by_block = Window.partitionBy(*keys).orderBy("block")
+
+    def outside(name: str, fold: Fold) -> Column:
+        reach = Reach.WHOLE_GROUP if fold.reach is Reach.WHOLE_GROUP else Reach.PREVIOUS_ROW
+        return fold.aggregate(name).over(reach.frame(by_block))
+
+    blocks = rows.groupBy(*keys, "block").agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+    return blocks.withColumns({name: outside(name, fold) for name, fold in folds.items()} | {"opening": F.lit(True)})
 
 
 def running_by_block(
@@ -43,21 +63,13 @@ def running_by_block(
     `block` must never decrease along `order`. Rows are read twice, so store costly ones first.
     """
     rows = rows.withColumns({"block": block} | {name: fold.value for name, fold in folds.items()})
-    by_block = Window.partitionBy(*keys).orderBy("block")
-    openings = (
-        rows.groupBy(*keys, "block")
-        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.aggregate(name).over(fold.frame(by_block, -1)) for name, fold in folds.items()})
-        .withColumn("opening", F.lit(True))
-    )
     in_block = Window.partitionBy("block", *keys).orderBy(F.asc_nulls_last("opening"), *order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # An opening already holds all there is to a whole-group fold, so the block's rows add nothing to it.
-    complete = [name for name, fold in folds.items() if fold.whole_group]
+    complete = [name for name, fold in folds.items() if fold.reach is Reach.WHOLE_GROUP]
     return (
         rows.drop(*complete)
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: fold.aggregate(name).over(so_far) for name, fold in folds.items()})
+        .unionByName(_openings(rows, keys, folds), allowMissingColumns=True)
+        .withColumns({name: fold.aggregate(name).over(fold.reach.frame(in_block)) for name, fold in folds.items()})
         .where("opening IS NULL")
         .drop("block", "opening")
     )
@@ -72,7 +84,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     if input_bytes(rows) <= limit:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
-            {name: fold.aggregate(fold.value).over(fold.frame(group)) for name, fold in folds.items()}
+            {name: fold.aggregate(fold.value).over(fold.reach.frame(group)) for name, fold in folds.items()}
         )
     # Range boundaries come from a sample; the checkpoint makes both readings see the same ones.
     ranges = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.files import Location
 from tickloom.session import side_by_side
+from tickloom.sinks.tables import gather_divisions
 
 _BATCH_MARK = "_batch"
 
@@ -41,7 +42,7 @@ class AppendTable:
         if self.divided_by is None:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         else:
-            rows = rows.hint("rebalance", self.divided_by).withColumn("batch_id", F.lit(batch_id))
+            rows = gather_divisions(rows, self.divided_by).withColumn("batch_id", F.lit(batch_id))
             writer = rows.write.partitionBy(self.divided_by, "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.files import Location
 
 _COMPLETE = "_complete"
+_SHARES_PER_DIVISION = 16
 
 
 def _versions(folder: Location) -> list[str]:
@@ -43,9 +44,17 @@ def current_version(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"nothing has been written to {path}")
 
 
+def gather_divisions(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each division's rows together, so that it is not scattered over a file per task.
+
+    A division is salted into a few shares, which Spark merges where they are small and splits where large.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARES_PER_DIVISION)))
+    return salted.hint("rebalance", column, "salt").drop("salt")
+
+
 def _divided(rows: DataFrame, column: str) -> DataFrameWriter:
-    """Rebalancing lets many tasks write a large division, and keeps a small one in a single file."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    return gather_divisions(rows, column).write.partitionBy(column)
 
 
 def _read_like(rows: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.files import Location
 from tickloom.functions.clock import to_instant
 from tickloom.session import settings
-from tickloom.sinks.tables import current_version, next_version
+from tickloom.sinks.tables import current_version, gather_divisions, next_version
 from tickloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -133,7 +133,7 @@ class _Slices:
         numbered = Bucketizer(splits=splits, inputCol="moment", outputCol="number").transform(timed.where(is_new))
         sliced = numbered.select(*rows.columns, F.get(F.lit(ends), F.col("number").cast("int")).alias("slice"))
         with next_version(rows.sparkSession, self._cuts.path) as folder:
-            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+            gather_divisions(sliced, "slice").write.partitionBy("slice").parquet(folder)
 
 
 class Replay:

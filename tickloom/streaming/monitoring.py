@@ -16,12 +16,16 @@ from tickloom.streaming.jobs import PREVIEW_ROWS
 from tickloom.streaming.state import each_batch, emit_closed, with_clock
 
 
-def _first_of_batch(ticks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The first ticks of each batch interval, beside the interval's sum of ``batch_ticks`` in counts."""
+def _first_places(ticks: DataFrame) -> DataFrame:
+    """The first ticks of each batch interval. Tasks discard their other rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy("batch_start").orderBy("arrival_time", *POSITION))
-    sizes = counts.groupBy("batch_start").agg(F.sum("batch_ticks").alias("batch_ticks"))
-    first = ticks.drop("batch_ticks").withColumn("place", place).where(F.col("place") <= PREVIEW_ROWS)
-    return first.join(sizes, "batch_start")
+    return ticks.withColumn("place", place).where(F.col("place") <= PREVIEW_ROWS)
+
+
+def _merge_previews(previews: DataFrame) -> DataFrame:
+    """One preview per batch interval, from a stored and a new one."""
+    size = F.sum(F.expr("IF(place = 1, batch_ticks, 0)")).over(Window.partitionBy("batch_start"))
+    return _first_places(previews.withColumn("batch_ticks", size))
 
 
 def batch_previews(source: Source, folder: str, batch_minutes: int = 5, show: bool = False) -> DataFrame:
@@ -38,8 +42,9 @@ def batch_previews(source: Source, folder: str, batch_minutes: int = 5, show: bo
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            first = _first_of_batch(batch, batch.withColumn("batch_ticks", F.lit(1)))
-            previews.merge(batch_id, first, lambda rows: _first_of_batch(rows, rows.where("place = 1")))
+            sizes = batch.groupBy("batch_start").agg(F.count("*").alias("batch_ticks"))
+            first = _first_places(batch).join(sizes, "batch_start")
+            previews.merge(batch_id, first, _merge_previews)
             if show:
                 first.orderBy(F.desc("batch_start"), "place").show(PREVIEW_ROWS, truncate=False)
 
