@@ -12,7 +12,7 @@ from tickloom.operators.joins import look_up
 from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, once, timed
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows
-from tickloom.session import checkpoint, materialize
+from tickloom.session import checkpoint, materialize, side_by_side
 
 _PRICES = "open_price, high_price, low_price, close_price"
 _HAS_PRICES = " AND ".join(f"{price} IS NOT NULL" for price in _PRICES.split(", "))
