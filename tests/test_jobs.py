@@ -127,6 +127,14 @@ def test_a_replay_resumes_although_the_table_has_changed_in_size(
     assert_same(run(later_slices), run_sql(jobs_sql.PROFIT_JOB, log_dir))
 
 
+def test_a_job_does_not_resume_the_windows_of_another(spark, log_dir, output):
+    jobs.volume_job(spark, log_dir, output)
+    with pytest.raises(ValueError, match="belongs to the job 'volume"):
+        jobs.sma_job(spark, log_dir, output, window=5)
+    with pytest.raises(ValueError, match="belongs to the job 'volume"):
+        jobs.volume_job(spark, log_dir, output, batch=10)
+
+
 def test_dispatch_keeps_each_launch_in_its_own_folder_and_reports_refusals(spark, tables, log_dir, output, caplog):
     lines = ["profit b quotes_main 5 10 5 ../up", "profit b other 5 10 5 ../up", "profit b quotes_main 5 12 5 x"]
     tables(job_launches=[{"launch_id": number, "launch_args": line.split()} for number, line in enumerate(lines)])

@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.decode import Decoding
 from tickloom.operators.launches import ARGUMENTS, Launch
@@ -16,7 +16,7 @@ from tickloom.operators.programs import PROGRAMS
 from tickloom.plans.catalog import QUERIES
 from tickloom.session import session_builder
 from tickloom.sources import broker
-from tickloom.sources.streams import Replay
+from tickloom.sources.streams import Replay, Source
 from tickloom.sources.tables import MESSAGES
 from tickloom.streaming.jobs import run_job
 
@@ -80,18 +80,21 @@ def _refuse(reason: object) -> int:
     return 2
 
 
+def _source(spark: SparkSession, launch: Launch, options: argparse.Namespace) -> Source:
+    if options.replay:
+        return Replay(spark, MESSAGES, options.replay, launch.folder)
+    return broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option)))
+
+
 def _launch(options: argparse.Namespace) -> int:
     spark = session_builder().getOrCreate()
+    choices = {"wait_minutes": options.event_time, "decoding": options.decoding, "show": options.show}
     try:
         launch = Launch.parse(spark, options.arguments)
-        if options.replay:
-            source = Replay(spark, MESSAGES, options.replay, launch.folder)
-        else:
-            source = broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option)))
+        source = _source(spark, launch, options)
+        run_job(source, PROGRAMS[launch.program], launch.windows, launch.folder, launch.topics, **choices)
     except ValueError as refusal:
         return _refuse(refusal)
-    choices = {"wait_minutes": options.event_time, "decoding": options.decoding, "show": options.show}
-    run_job(source, PROGRAMS[launch.program], launch.windows, launch.folder, launch.topics, **choices)
     return 0
 
 

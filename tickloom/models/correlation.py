@@ -22,7 +22,7 @@ from tickloom.functions.clock import DAY_MINUTES, period_number
 from tickloom.kernels import ship_with_tasks
 from tickloom.operators.components import component_roots
 from tickloom.operators.series import with_returns
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, task_slots
 
 ship_with_tasks(__name__)
 
@@ -62,7 +62,7 @@ def _by_tile_pair(days: DataFrame, rule: LinkRule) -> DataFrame:
     Even a small market is cut into enough tiles for every core to get a pair.
     """
     days = days.where("can_link").drop("can_link")
-    cores = days.sparkSession.sparkContext.defaultParallelism
+    cores = task_slots(days.sparkSession)
     tiles = max(math.ceil(days.select("symbol").distinct().count() / rule.tile_size), math.isqrt(2 * cores))
     return (
         days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))

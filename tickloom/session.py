@@ -21,6 +21,19 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("tickloom").config("spark.python.sql.dataFrameDebugging.enabled", "false")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to expect to run at once.
+
+    A cluster may not have all its executors yet, so there the number of shuffle partitions is a floor.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -29,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tickloom-")
     if context.getCheckpointDir() is None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.files import Location
 from tickloom.functions.wire import to_pair_text
+from tickloom.session import task_slots
 
 _LINE_SCHEMA = "window_start TIMESTAMP_NTZ, line_no INT, symbol STRING, value DOUBLE, file_path STRING"
 
@@ -26,7 +27,7 @@ def write_windows(
     folders = [*within, "window"]
     (
         rows.withColumn("window", F.translate(F.col("window_start").cast("string"), " :", "_."))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        .repartition(task_slots(rows.sparkSession), *folders)
         .sortWithinPartitions(*folders, *order)
         .select(to_pair_text(symbol, value).alias("line"), *folders)
         .write.mode("overwrite")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_instant
+from tickloom.session import task_slots
 from tickloom.sources.streams import Live
 
 
@@ -41,7 +42,7 @@ def subscribe(
 
     Offset ranges are split among all cores, so a busy log partition is not left to one task.
     """
-    reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.format("kafka").option("minPartitions", task_slots(spark))
     return as_messages(reader.options(**{**subscription_options(brokers, topics), **(options or {})}).load())
 
 

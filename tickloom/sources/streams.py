@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.files import Location
 from tickloom.functions.clock import to_instant
-from tickloom.session import settings
+from tickloom.session import settings, task_slots
 from tickloom.sinks.tables import current_version, gather_divisions, next_version
 from tickloom.sources.tables import Table
 
@@ -41,7 +41,7 @@ def _warn_of_dropped_rows(query: StreamingQuery) -> None:
         log.warning("query %s got input out of arrival order, which its closed windows do not count", query.id)
 
 
-def _run_together(writers: Iterable[DataStreamWriter], **trigger) -> None:
+def _run_together(writers: Sequence[DataStreamWriter], **trigger) -> None:
     """Run queries side by side. If one fails, stop the others and raise its error."""
     queries = []
     try:
@@ -58,7 +58,7 @@ def _run_together(writers: Iterable[DataStreamWriter], **trigger) -> None:
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(BATCH_SETTING, str(_BATCH_BYTES_PER_CORE * task_slots(spark))))
 
 
 def _glob(path: str) -> str:
@@ -92,7 +92,10 @@ class Backlog:
         return cls(table.spread(reader.parquet(_glob(table.path(data_dir))), data_dir))
 
     def run(self, *writers: DataStreamWriter) -> bool:
-        _run_together(writers, availableNow=True)
+        """A batch is one wave of tasks, so more partitions than task slots would only add state files."""
+        spark = self.rows.sparkSession
+        with settings(spark, {"spark.sql.shuffle.partitions": str(task_slots(spark))}):
+            _run_together(writers, availableNow=True)
         return True
 
 
@@ -171,17 +174,16 @@ class Replay:
         self.rows = table.spread(spark.readStream.schema(table.schema).parquet(pattern), data_dir)
 
     def run(self, *writers: DataStreamWriter) -> bool:
+        delivered = Backlog(self.rows)
         if self._in_place:
-            spark = self.rows.sparkSession
-            with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-                return Backlog(self.rows).run(*writers)
+            return delivered.run(*writers)
         if not self._slices.waiting():
             self._slices.cut(self._stored, self._slice_count)
         waiting = self._slices.waiting()
         if not waiting:
             # The slice delivered last may not have been read to its end.
-            _run_together(writers, availableNow=True)
+            return delivered.run(*writers)
         for next_slice in waiting[: self._stop_after]:
             self._slices.deliver(next_slice)
-            _run_together(writers, availableNow=True)
+            delivered.run(*writers)
         return not self._slices.waiting()

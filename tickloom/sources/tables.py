@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.files import Location
+from tickloom.session import task_slots
 
 # Parsing this much of a stored log takes a core about a quarter of a second.
 _PAYLOAD_BYTES_PER_TASK = 384 * 1024
@@ -38,7 +39,7 @@ class PayloadTable(Table):
 
     def spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         """Deal out a table too small for Spark to split, lest one core parse it all. Others stay in place."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = task_slots(rows.sparkSession)
         tasks = self.size(rows.sparkSession, data_dir) // _PAYLOAD_BYTES_PER_TASK
         return rows.repartition(min(tasks, cores)) if 1 < tasks <= 5 * cores else rows
 

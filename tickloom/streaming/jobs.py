@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.files import Location
 from tickloom.operators.decode import (
     QUARANTINE_SCHEMA,
     Decoding,
@@ -27,6 +28,15 @@ from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_
 PREVIEW_ROWS = 10
 
 
+def _claim(folder: Location, job: str) -> None:
+    """Note which job a folder belongs to. Spark would resume another job's open windows without complaint."""
+    note = folder / "job.txt"
+    if not note.exists():
+        folder.publish("job.txt", job)
+    elif note.read_text() != job:
+        raise ValueError(f"{folder.path} belongs to the job '{note.read_text()}', not to '{job}'")
+
+
 def _on_arrival_time(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_clock(summable_or_rejected(decoded, fields, F.col("fault")), "arrival_time", wait_minutes=0)
 
@@ -56,11 +66,14 @@ def run_job(
     * ``text``: a folder per window with one file of ``(symbol,value)`` lines, in rank order;
     * ``results``: the same rows as a typed table;
     * ``quarantine``: every message that cannot count, and the reason;
-    * ``checkpoint``: read positions and open windows.
+    * ``checkpoint``: read positions and open windows;
+    * ``job.txt``: the measure, windows and clock, which a resumed run must not change.
 
     With `show`, the first rows of every emission's sums and results are also printed.
     """
     spark, fields = source.rows.sparkSession, program.measure.fields
+    clock = "arrival time" if wait_minutes is None else f"event time, waiting {wait_minutes} minutes"
+    _claim(Location(spark, folder), f"{program.measure.name} over {windows} of {clock}")
     results = AppendTable(spark, f"{folder}/results", program.schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
