@@ -35,6 +35,10 @@ class Windows:
         if self.length < 1 or self.slide < 1:
             raise ValueError(f"window and slide must be at least a minute, not {self.length} and {self.slide}")
 
+    def __str__(self) -> str:
+        """The same text for the same windows, whichever way their alignment was given."""
+        return f"{self.length} minutes ending every {self.slide} from minute {self._end_offset}"
+
     @classmethod
     def tumbling(cls, length: int) -> Windows:
         return cls(length, length)

@@ -65,31 +65,40 @@ class AppendTable:
 class Carry:
     """Rows that a micro-batch hands on to later ones, such as a model or a summary.
 
-    Two folders are written in turn, each marked with its batch once it is complete. A repeated batch
-    therefore still finds its predecessor's rows, and nothing piles up as the stream goes on.
+    Every write goes to a new numbered folder, which is marked with its batch once it is complete. The
+    predecessor's folder stays, for a repeated batch to find. Older ones that this writer made are removed,
+    so nothing piles up as the stream goes on.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._folders = [Location(spark, f"{path}/{name}") for name in ("a", "b")]
+        self._root = Location(spark, path)
+        self._own_names: set[str] = set()
 
-    def _newest_before(self, batch_id: float) -> Location | None:
-        complete = (folder for folder in self._folders if (folder / _BATCH_MARK).exists())
-        by_batch = {int((folder / _BATCH_MARK).read_text()): folder for folder in complete}
-        earlier = [number for number in by_batch if number < batch_id]
-        return by_batch[max(earlier)] if earlier else None
+    def _newest_before(self, batch_id: float) -> str | None:
+        for name in reversed(self._root.names()):
+            mark = self._root / name / _BATCH_MARK
+            if mark.exists() and int(mark.read_text()) < batch_id:
+                return name
+        return None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        in_use = self._newest_before(batch_id)
-        folder = next(folder for folder in self._folders if folder is not in_use)
-        conform(rows, self.schema).write.mode("overwrite").parquet(folder.path)
+        name = f"{max(map(int, self._root.names()), default=0) + 1:012d}"
+        outdated = self._own_names - {self._newest_before(batch_id)}
+        for old_name in outdated:
+            (self._root / old_name).remove()
+        self._own_names = (self._own_names - outdated) | {name}
+        folder = self._root / name
+        conform(rows, self.schema).write.parquet(folder.path)
         folder.publish(_BATCH_MARK, str(batch_id))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows last written before the given batch; none if there are none."""
-        folder = self._newest_before(before)
-        return self.spark.read.schema(self.schema).parquet(folder.path) if folder else empty(self.spark, self.schema)
+        name = self._newest_before(before)
+        if name is None:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet((self._root / name).path)
 
 
 def write_batch(batch_id: int, outputs: dict[AppendTable | Carry, DataFrame]) -> None:
