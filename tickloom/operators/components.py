@@ -1,29 +1,33 @@
-"""Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014)."""
+"""Connected components, by the large-star and small-star steps of Kiveris et al. (SoCC 2014).
+
+An edge leads from a ``node`` to a lesser ``root``. Both sides of every join are stored tables, which is the form
+in which adaptive execution can split the edges of a hub over many tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import checkpoint
+from tickloom.session import materialize
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.least("node", F.min("root")).alias("least")), "node")
+def _least_roots(edges: DataFrame) -> DataFrame:
+    """(node, least, forks): each node's least root, and whether it has another."""
+    ends = [F.min("root").alias("least"), F.expr("min(root) <> max(root) AS forks")]
+    return materialize(edges.groupBy("node").agg(*ends), "least-roots")
 
 
-def _star_steps(edges: DataFrame) -> DataFrame:
-    """Hang each node's greater neighbours, and then its lesser ones, on its least neighbour."""
-    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-    large = _with_least_neighbour(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
-    small = _with_least_neighbour(large).selectExpr("explode(array(node, root)) AS node", "least AS root")
-    return small.where("node <> root").distinct()
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move every edge on to the least root of its root, and note whether there was one."""
+    onward = edges.join(_least_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    return materialize(onward.selectExpr("node", "nvl(least, root) AS root", "least IS NOT NULL AS moved"), "edges")
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether no node hangs on one node while having any other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, hangs)")
-    return ends.groupBy("node").agg(F.expr("any(hangs) AND count(*) > 1 AS inner")).where("inner").isEmpty()
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Hang every node and all its roots on the least of them."""
+    rehung = edges.join(least, "node").selectExpr("explode(array(node, root)) AS node", "least AS root")
+    return materialize(rehung.where("node <> root").distinct(), "edges")
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -32,7 +36,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     The number of steps grows with the logarithm of a component's size, not with the length of its chains.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = checkpoint(edges.distinct())
-    while not _is_stars(edges):
-        edges = checkpoint(_star_steps(edges))
-    return edges
+    edges = materialize(edges, "edges")
+    while True:
+        edges = _large_star(edges)
+        least = _least_roots(edges)
+        if edges.where("moved").select("node").union(least.where("forks").select("node")).isEmpty():
+            return least.selectExpr("node", "least AS root")
+        edges = _small_star(edges, least)
