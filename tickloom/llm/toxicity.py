@@ -120,14 +120,15 @@ def _train_dictionaries(sample: DataFrame, dictionary_words: int) -> Dictionarie
     counts = sample.select("label", uses).distinct().groupBy("word")
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     words = materialize(counts.withColumn("stem", F.substring("word", 1, _STEM_BYTES)), "word-uses")
-    toxic, ordinary = words.selectExpr("nvl(sum(toxic), 0) + 1", "nvl(sum(ordinary), 0) + 1").first()
+    totals = words.select(F.sum("toxic"), F.sum("ordinary"), F.count("*")).first()
+    toxic, ordinary, vocabulary = ((total or 0) + 1 for total in totals)
     usual = min(toxic / (toxic + ordinary), 0.5)
 
     def is_marker(in_toxic: Column, in_ordinary: Column) -> Column:
-        """A likelihood-ratio test with the Bayesian information criterion as its bar."""
+        """A likelihood-ratio test, so strict that less than one word of the vocabulary passes it by chance."""
         for_it, against_it = math.log(_MARKER_PURITY / usual), math.log((1 - usual) / (1 - _MARKER_PURITY))
         in_ordinary = in_ordinary * max(1, toxic / ordinary)
-        return in_toxic * for_it - in_ordinary * against_it > math.log(toxic + ordinary) / 2
+        return in_toxic * for_it - in_ordinary * against_it > math.log(vocabulary)
 
     def commonest(rows: DataFrame, count: str) -> list:
         return rows.where(F.col(count) > 0).orderBy(F.desc(count), "word").limit(dictionary_words).collect()
@@ -137,7 +138,7 @@ def _train_dictionaries(sample: DataFrame, dictionary_words: int) -> Dictionarie
         is_marker(F.sum("toxic"), F.sum("ordinary")).alias("stem_marks"),
         F.expr("(max(struct(ordinary, word)) FILTER (WHERE ordinary > 0 AND NOT marks)).word AS lookalike"),
     )
-    markers = commonest(words.where("toxic > 0").join(stems, "stem").where("marks OR stem_marks AND ordinary = 0"), "toxic")
+    markers = commonest(words.join(stems, "stem").where("marks OR (stem_marks AND ordinary = 0)"), "toxic")
     # A harmless word with the stem of a marker keeps that stem alone from counting.
     harmless = {row.lookalike for row in markers if row.lookalike is not None}
     harmless |= {row.word for row in commonest(words.where("NOT marks"), "ordinary")}
