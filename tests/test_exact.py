@@ -6,9 +6,12 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.sql import functions as F
 
+from tests.builders import message_of, tick
 from tickloom.functions import exact
+from tickloom.functions.exact import Amount
+from tickloom.plans import jobs, rankings, streams
 
 
 def micros_of(value: float) -> int:
@@ -25,30 +28,61 @@ def values() -> list[float]:
 
 
 def test_each_value_is_rounded_half_up_to_six_decimals(spark, values):
-    rows = spark.createDataFrame([(value,) for value in values], "value DOUBLE").select(exact.micros("value"))
+    rows = spark.createDataFrame([(value,) for value in values], "value DOUBLE").selectExpr(Amount.of("value").micros)
     assert [row[0] for row in rows.collect()] == [micros_of(value) for value in values]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_total_is_exact_under_any_partitioning(spark, values, partitions):
     rows = spark.createDataFrame([(value,) for value in values], "value DOUBLE").repartition(partitions)
-    assert rows.agg(exact.total("value")).first()[0] == sum(map(micros_of, values))
-
-
-def test_a_total_beyond_the_range_fails_instead_of_being_wrong(spark):
-    with pytest.raises(ArithmeticException):
-        spark.range(1).selectExpr("1e300 AS value").agg(exact.total("value")).collect()
+    assert rows.agg(*exact.totals("value", "sum")).first() == (sum(map(micros_of, values)), 0)
+
+
+def test_totals_beyond_64_bits_stay_exact_and_the_greatest_doubles_average_to_themselves(spark):
+    rows = spark.range(21).selectExpr("IF(id = 0, 1e-6, 9.9e17) AS large", "IF(id < 2, 1.7e308, NULL) AS vast")
+    sums = rows.agg(*exact.totals("large", "sum"), exact.total("vast").mean("2"))
+    assert sums.first() == (20 * 99 * 10**22 + 1, 0, 1.7e308)
+
+
+def test_vast_volumes_win_in_batches_and_streams_alike(spark, tables, tmp_path):
+    contests = [([2e18], [5.0]), ([1e19], [9.9e17] * 10), ([1e300], [1e19]), ([9.9e17] * 10, [-2e18])]
+    rows = [
+        tick(symbol, 10 * window, volume=volume)
+        for window, contest in enumerate(contests)
+        for symbol, volumes in zip(("WINS", "LOSES"), contest)
+        for volume in volumes
+    ]
+    data_dir = tables(ticks=[*rows, tick("CLOSES", 60)], tick_messages=list(map(message_of, rows)))
+    expected = {("WINS", volume) for volume in (2e18, 1e19, 1e300, 9.9e18)}
+    for winners in (
+        rankings.best_volume(spark, data_dir).where("symbol <> 'CLOSES'"),
+        streams.stream_best_volume(spark, data_dir, str(tmp_path / "stream")),
+        jobs.volume_job(spark, data_dir, str(tmp_path / "job")).where("rank = 1"),
+    ):
+        assert set(winners.select("symbol", "volume").collect()) == expected
+    everything = jobs.job_all(spark, data_dir).where("symbol = 'WINS'")
+    assert set(everything.where("job = 'volume'").select("symbol", "value").collect()) == expected
+    assert everything.count() == 4 * 5
+    assert spark.read.parquet(str(tmp_path / "stream" / "set_aside")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "job" / "quarantine")).isEmpty()
 
 
 def test_a_constant_price_averages_to_itself(spark):
     prices = spark.range(3000).selectExpr("(id % 1000 * 7919 + 1) / 1e4 AS price")
-    sums = prices.groupBy("price").agg(exact.total("price").alias("amount"))
-    assert sums.where(exact.mean("amount", "3") != sums["price"]).isEmpty()
+    sums = prices.groupBy("price").agg(exact.total("price").mean("3").alias("mean"))
+    assert sums.where("mean <> price").isEmpty()
 
 
 def test_means_are_ordered_as_fractions(spark):
     cases = product((0, 10**17, 10**23), (1, 2, 3, 7), range(8), (1, -1))
     near_ties = [(sign * (base * n + extra), n) for base, n, extra, sign in cases]
     rows = spark.createDataFrame([(Decimal(amount), n) for amount, n in near_ties], "amount DECIMAL(38, 0), n BIGINT")
-    ordered = [(int(row.amount), row.n) for row in rows.orderBy(*exact.mean_order("amount"), "n").collect()]
+    ordered = [(int(row.amount), row.n) for row in rows.orderBy(*Amount("amount", "0D").order("n"), "n").collect()]
     assert ordered == sorted(near_ties, key=lambda pair: (Fraction(*pair), pair[1]))
+
+
+def test_means_of_vast_and_ordinary_numbers_are_ordered_together(spark):
+    groups = [[-1e300], [-2e18, 1.0], [1e19, -1e19, 3.0], [2.0], [1e18, 0.0, 0.0], [4e17], [1e18, 1.0], [1e18, 2.0], [1e31]]
+    rows = spark.createDataFrame([(g, value) for g, group in enumerate(groups) for value in group], "g INT, x DOUBLE")
+    ordered = rows.groupBy("g").agg(F.struct(*exact.total("x").order("count(*)")).alias("key")).orderBy("key", F.desc("g"))
+    assert [row.g for row in ordered.collect()] == list(range(len(groups)))

@@ -78,10 +78,10 @@ def test_on_event_time_every_message_either_counts_or_is_quarantined(spark, tabl
     assert sorted(quarantined) == [(reason, reason) for reason in ("bad_time", "future", "late")]
 
 
-def test_a_number_too_large_to_sum_does_not_stop_a_job(spark, tables, output):
+def test_the_greatest_number_counts_like_any_other(spark, tables, output):
     data_dir = tables(tick_messages=[message_of(tick("A", 0, 1.7e308)), message_of(tick("A", 0, 3.0))])
-    assert {row.avg_close for row in jobs.sma_job(spark, data_dir, output).collect()} == {3.0}
-    assert spark.read.parquet(f"{output}/quarantine").select("reason").collect() == [("out_of_range",)]
+    assert {row.avg_close for row in jobs.sma_job(spark, data_dir, output).collect()} == {0.85e308}
+    assert spark.read.parquet(f"{output}/quarantine").isEmpty()
 
 
 def test_a_crash_after_an_emission_doubles_nothing(spark, log_dir, output, monkeypatch):

@@ -2,87 +2,148 @@
 
 A sum of doubles depends on the order of its terms, so ranks and ties would change with the partitioning,
 and a stream would disagree with a backfill. Inputs are therefore rounded to six decimals and totalled
-as whole millionths ("micros") in decimal columns named ``*_micros``.
+as whole millionths, in a decimal column ``NAME_micros``. Inputs of 1e18 or more, which no integer column could
+add up, are totalled as doubles beside it, in ``NAME_excess``. So every finite number counts, and none overflows.
 
 Adding decimals row by row is several times slower than adding integers. Each number is instead split
-into its whole part and its millionths, both are summed as 64-bit integers, and the two sums are joined
-once per group. A total is exact up to 9.2e18; beyond that Spark raises an overflow error.
+into billions, units and millionths, which are summed as 64-bit integers and joined once per group.
 
 Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LARGEST_INPUT = 1e18
+_EXACT_BELOW = 1e18
 
+# The excess is counted in this power of two, so that even a sum of the greatest doubles stays finite.
+_EXCESS_UNIT = 2.0**64
 
-def _whole(value: str) -> str:
-    return f"CAST({value} AS BIGINT)"
+_PARTS = ("billions", "units", "millionths", "excess")
 
 
-def _fraction(value: str) -> str:
-    """Millionths after the point, as a cast to decimal gives them. Only doubtful cases pay for the cast."""
-    scaled = f"(({value}) - {_whole(value)}) * 1e6"
-    return f"""
-        CASE WHEN abs({value}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.25
-             THEN CAST(rint({scaled}) AS BIGINT)
-             ELSE CAST((CAST({value} AS DECIMAL(25, 6)) - {_whole(value)}) * 1000000 AS BIGINT) END"""
+@dataclass(frozen=True)
+class Amount:
+    """A sum, as the SQL for its micros and for its excess. Arithmetic applies to both."""
 
+    micros: str
+    excess: str
 
-def _join(whole: str, fraction: str) -> Column:
-    return F.expr(f"CAST({whole} AS DECIMAL(19, 0)) * 1000000 + {fraction}")
+    @classmethod
+    def named(cls, name: str) -> Amount:
+        return cls(*columns(name))
 
+    @classmethod
+    def of(cls, value: str) -> Amount:
+        """One number, rounded to six decimals."""
+        return cls(f"CAST(CAST({_exact(value)} AS DECIMAL(25, 6)) * 1000000 AS DECIMAL(25, 0))", _excess(value))
 
-def out_of_range(values: Sequence[str]) -> Column:
-    """Whether a value is too large to sum, as when a feed sends the greatest double for "unset"."""
-    return F.expr(" OR ".join(f"abs({value}) >= {_LARGEST_INPUT}" for value in values))
+    def each(self, change: Callable[[str], str]) -> Amount:
+        return Amount(change(self.micros), change(self.excess))
 
+    def __add__(self, other: Amount) -> Amount:
+        return Amount(f"({self.micros} + {other.micros})", f"({self.excess} + {other.excess})")
 
-def micros(value: str) -> Column:
-    """One number in micros."""
-    return F.expr(f"CAST(CAST({value} AS DECIMAL(25, 6)) * 1000000 AS DECIMAL(25, 0))")
+    def __sub__(self, other: Amount) -> Amount:
+        return Amount(f"({self.micros} - {other.micros})", f"({self.excess} - {other.excess})")
 
+    def __neg__(self) -> Amount:
+        return self.each(lambda part: f"(-{part})")
 
-def _part_sums(value: str, where: str | None) -> tuple[str, str]:
-    only = f" FILTER (WHERE {where})" if where else ""
-    return f"sum({_whole(value)}){only}", f"sum({_fraction(value)}){only}"
+    def __mul__(self, count: str | int) -> Amount:
+        return self.each(lambda part: f"({part} * ({count}))")
 
+    def summed(self, where: str = "true") -> Amount:
+        """Aggregate: the sum over the rows that meet the condition."""
+        return self.each(lambda part: f"sum(IF({where}, {part}, 0))")
 
-def total(value: str, where: str | None = None) -> Column:
-    """Aggregate: the exact sum in micros over the rows that meet `where`, null if there are none."""
-    return _join(*_part_sums(value, where))
+    def as_columns(self, name: str) -> dict[str, Column]:
+        """For ``withColumns``, after which `named` finds the amount."""
+        return dict(zip(columns(name), (F.expr(self.micros), F.expr(self.excess))))
 
+    @property
+    def sign(self) -> str:
+        return f"signum(CAST({self.micros} AS DOUBLE) + {self.excess} * {_EXCESS_UNIT * 1e6})"
 
-def part_totals(value: str, name: str, where: str | None = None) -> list[Column]:
-    """Aggregates: the two integer sums behind `total`, the form in which a stream keeps them as state."""
-    whole, fraction = _part_sums(value, where)
-    return [F.expr(f"{whole} AS {name}_whole"), F.expr(f"{fraction} AS {name}_fraction")]
+    def to_double(self) -> Column:
+        return F.expr(f"CAST({self.micros} AS DOUBLE) / 1e6 + {self.excess} * {_EXCESS_UNIT}")
 
+    def mean(self, count: str = "n") -> Column:
+        """Null for a count of 0. It is one division, so a constant price averages to itself."""
+        exact_mean = f"try_divide(CAST({self.micros} AS DOUBLE), ({count}) * 1e6)"
+        return F.expr(f"{exact_mean} + try_divide({self.excess}, {count}) * {_EXCESS_UNIT}")
 
-def join_parts(rows: DataFrame) -> DataFrame:
-    """Replace each pair of `part_totals` columns with one ``*_micros`` column."""
-    names = [column.removesuffix("_whole") for column in rows.columns if column.endswith("_whole")]
-    others = [column for column in rows.columns if not column.endswith(("_whole", "_fraction"))]
-    totals = [_join(f"{name}_whole", f"{name}_fraction").alias(f"{name}_micros") for name in names]
-    return rows.select(*others, *totals)
+    def order(self, count: str | None = None) -> list[Column]:
+        """Sort keys for the amount or, as a fraction, for its mean, even where two become the same double."""
+        rough = self.mean(count) if count else self.to_double()
+        vast = F.when(F.abs(rough) >= _EXACT_BELOW, rough).otherwise(0.0)
+        in_micros = f"nvl(try_cast({self.excess} * {_EXCESS_UNIT} AS DECIMAL(30, 0)), 0) * 1000000"
+        whole = f"IF({self.excess} = 0, {self.micros}, {self.micros} + {in_micros})"
+        if not count:
+            return [vast, F.expr(whole)]
+        remainder = f"{whole} % {count}"
+        return [vast, F.expr(f"({whole} - {remainder}) / {count}"), F.expr(f"CAST({remainder} AS DOUBLE) / {count}")]
+
+
+def columns(*names: str) -> list[str]:
+    """The columns that hold the amounts of these names."""
+    return [f"{name}_{part}" for name in names for part in ("micros", "excess")]
+
+
+def schema(*names: str) -> str:
+    return ", ".join(f"{name}_micros DECIMAL(38, 0), {name}_excess DOUBLE" for name in names)
+
+
+def _exact(value: str) -> str:
+    return f"IF(abs({value}) >= {_EXACT_BELOW}, 0D, {value})"
+
+
+def _excess(value: str) -> str:
+    return f"IF(abs({value}) < {_EXACT_BELOW}, 0D, ({value}) / {_EXCESS_UNIT})"
 
 
-def to_double(amount: str) -> Column:
-    """An amount in micros as an ordinary number."""
-    return F.expr(f"CAST({amount} AS DOUBLE) / 1e6")
+def _part_sums(value: str, where: str | None) -> list[str]:
+    """The millionths are those that a cast to decimal gives, but only doubtful cases pay for the cast."""
+    whole, scaled = f"CAST({_exact(value)} AS BIGINT)", f"(({value}) - CAST({value} AS BIGINT)) * 1e6"
+    millionths = f"""
+        CASE WHEN abs({value}) >= {_EXACT_BELOW} THEN 0
+             WHEN abs({value}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.25 THEN CAST(rint({scaled}) AS BIGINT)
+             ELSE CAST((CAST({value} AS DECIMAL(25, 6)) - {whole}) * 1000000 AS BIGINT) END"""
+    parts = (f"{whole} DIV 1000000000", f"{whole} % 1000000000", millionths, _excess(value))
+    return [f"sum({part})" + (f" FILTER (WHERE {where})" if where else "") for part in parts]
 
 
-def mean(amount: str, count: str = "n") -> Column:
-    """Micros over a count, null for 0. It is one division, so a constant price averages to itself."""
-    return F.expr(f"try_divide(CAST({amount} AS DOUBLE), ({count}) * 1e6)")
+def _joined(billions: str, units: str, millionths: str, excess: str) -> Amount:
+    return Amount(f"((CAST({billions} AS DECIMAL(19, 0)) * 1000000000 + {units}) * 1000000 + {millionths})", excess)
 
 
-def mean_order(amount: str, count: str = "n") -> list[Column]:
-    """Sort keys that order means as fractions, also those that `mean` turns into the same double."""
-    remainder = f"({amount}) % {count}"
-    return [F.expr(f"(({amount}) - {remainder}) / {count}"), F.expr(f"CAST({remainder} AS DOUBLE) / {count}")]
+def total(value: str, where: str | None = None) -> Amount:
+    """Aggregate: the sum over the rows that meet `where`, null if there are none."""
+    return _joined(*_part_sums(value, where))
+
+
+def totals(value: str, name: str, where: str | None = None) -> list[Column]:
+    """Aggregates: the columns of a `total`."""
+    return [part.alias(column) for column, part in total(value, where).as_columns(name).items()]
+
+
+def part_columns(name: str) -> list[str]:
+    return [f"{name}_{part}" for part in _PARTS]
+
+
+def part_totals(value: str, name: str, where: str | None = None) -> list[Column]:
+    """Aggregates: the plain sums behind `total`, the form in which a stream keeps them as state."""
+    return [F.expr(f"{part} AS {column}") for part, column in zip(_part_sums(value, where), part_columns(name))]
+
+
+def join_parts(rows: DataFrame) -> DataFrame:
+    """Replace each set of `part_totals` columns with the columns of an amount."""
+    for name in (column.removesuffix("_billions") for column in rows.columns if column.endswith("_billions")):
+        parts = part_columns(name)
+        rows = rows.withColumns(_joined(*parts).as_columns(name)).drop(*parts[:-1])
+    return rows

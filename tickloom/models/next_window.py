@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import time_literal
-from tickloom.operators.measures import PROFIT
+from tickloom.operators.measures import AVG_OPEN, PROFIT
 from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import once, quoted, tradable
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows, window_sums
@@ -76,8 +76,8 @@ def profit_direction(ticks: DataFrame, model_path: str) -> DataFrame:
     """
     sums = window_sums(tradable(ticks), TEN_MINUTES, PROFIT.fields).withColumns(
         {
-            "gains": F.expr(f"CAST({PROFIT.amount} > 0 AS INT)"),
-            "move": F.expr(f"asinh(coalesce(try_divide(1e4 * ({PROFIT.amount}), open_price_micros), 0))"),
+            "gains": F.expr(f"CAST({PROFIT.amount.sign} > 0 AS INT)"),
+            "move": F.asinh(1e4 * F.zeroifnull(F.try_divide(PROFIT.amount.mean(), AVG_OPEN.amount.mean()))),
         }
     )
     move = F.col("move")

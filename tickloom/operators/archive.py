@@ -86,7 +86,6 @@ def compact(ticks: DataFrame, folder: str) -> DataFrame:
             F.count("*").alias("kept"),
             F.sum("copies").alias("copies"),
             F.sum("superseded").alias("superseded"),
-            exact.total("coalesce(abs(price_data.volume), 0)").alias("volume"),
+            exact.total("coalesce(abs(price_data.volume), 0)").to_double().alias("volume"),
         )
-        .withColumn("volume", exact.to_double("volume"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import DAY_MINUTES, floor_minutes, minutes
+from tickloom.functions.exact import Amount
 from tickloom.operators.joins import look_up
 from tickloom.operators.measures import AVG_CLOSE, AVG_HIGH, AVG_LOW, AVG_OPEN, measured
 from tickloom.operators.ticks import once, quoted, timed
@@ -50,7 +51,7 @@ def trailing_averages(ticks: DataFrame) -> DataFrame:
     step = FIVE_MINUTES.length
     history = Window.partitionBy("symbol").orderBy("window_end")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
-    amounts = ("n", "close_price_micros", "volume_micros")
+    amounts = ("n", *exact.columns("close_price", "volume"))
     silence_end = F.least(F.lead("window_end").over(history), F.col("window_end") + minutes(DAY_MINUTES))
     marks = (
         window_sums(timed(ticks), FIVE_MINUTES, ("close_price", "volume"))
@@ -63,20 +64,23 @@ def trailing_averages(ticks: DataFrame) -> DataFrame:
         # Marks are missing only after a whole silent day, so counting back by rows is right across gaps.
         return F.col(name) - F.lag(name, length // step, 0).over(history)
 
+    def trailing_amount(field: str, length: int, name: str) -> list[Column]:
+        return [trailing(part, length).alias(own) for part, own in zip(exact.columns(field), exact.columns(name))]
+
     spans = {"day": DAY_MINUTES, "hour": 60, "ten": 10}
     sums = marks.select(
         "window_end",
         "symbol",
         *(trailing("n", length).alias(f"n_{span}") for span, length in spans.items()),
-        *(trailing("close_price_micros", length).alias(f"close_{span}") for span, length in spans.items()),
-        trailing("volume_micros", DAY_MINUTES).alias("volume_micros"),
+        *(part for span, length in spans.items() for part in trailing_amount("close_price", length, span)),
+        *trailing_amount("volume", DAY_MINUTES, "volume"),
     )
     return sums.select(
         "window_end",
         "symbol",
         "n_day",
-        *(exact.mean(f"close_{span}", f"n_{span}").alias(f"sma_{span}") for span in spans),
-        exact.to_double("volume_micros").alias("volume_day"),
+        *(Amount.named(span).mean(f"n_{span}").alias(f"sma_{span}") for span in spans),
+        Amount.named("volume").to_double().alias("volume_day"),
     )
 
 
@@ -89,8 +93,8 @@ def clock_drift(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
         F.count_if("by_event").alias("n_event"),
         F.count_if(~F.col("by_event")).alias("n_arrival"),
         F.count_if(F.col("by_event") & arrived_inside).alias("n_both"),
-        exact.total("close_price", where="by_event").alias("event_micros"),
-        exact.total("close_price", where="NOT by_event").alias("arrival_micros"),
+        *exact.totals("close_price", "event", where="by_event"),
+        *exact.totals("close_price", "arrival", where="NOT by_event"),
     ]
     sums = aggregate_windows(on_both_clocks, windows, aggregates, "time")
     return sums.where("n_both < greatest(n_event, n_arrival)").select(
@@ -99,8 +103,8 @@ def clock_drift(ticks: DataFrame, windows: Windows = SLIDING) -> DataFrame:
         "n_event",
         "n_arrival",
         "n_both",
-        exact.mean("event_micros", "n_event").alias("sma_event"),
-        exact.mean("arrival_micros", "n_arrival").alias("sma_arrival"),
+        Amount.named("event").mean("n_event").alias("sma_event"),
+        Amount.named("arrival").mean("n_arrival").alias("sma_arrival"),
     )
 
 
@@ -126,7 +130,7 @@ def with_finished_average(ticks: DataFrame) -> DataFrame:
     averages = (
         used.groupBy("symbol", "pane")
         .agg(*tick_totals(AVG_CLOSE.fields))
-        .select("symbol", "pane", window_end, window_total("n"), window_total(AVG_CLOSE.amount))
+        .select("symbol", "pane", window_end, *map(window_total, ["n", *exact.columns("close_price")]))
         .select("symbol", "pane", "window_end", AVG_CLOSE.value())
     )
     return look_up(used, checkpoint(averages), ["pane", "symbol"], spread_by="tick_id").select(

@@ -8,7 +8,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import exact, wire
+from tickloom.functions import wire
 from tickloom.operators.ticks import PRICE_FIELDS, once, priced
 
 # The columns that name a message in the log.
@@ -112,9 +112,8 @@ def summable_or_rejected(decoded: DataFrame, fields: Sequence[str], reason: Colu
     """Decoded rows with either a symbol and fields to sum, or ``rejected``: their row for the quarantine.
 
     With ``rejected`` as a further grouping key, one aggregation yields both sums and quarantine, so each
-    message is fetched and parsed once. Beside `reason`, a number too large to sum rejects a message.
+    message is fetched and parsed once.
     """
-    reason = F.coalesce(reason, F.when(exact.out_of_range(fields), "out_of_range"))
     rejected = F.when(reason.isNotNull(), F.struct(*POSITION, "arrival_time", reason.alias("reason"), "payload"))
     kept = (F.when(reason.isNull(), F.col(name)).alias(name) for name in ("symbol", *fields))
     return decoded.select("arrival_time", "event_time", rejected.alias("rejected"), *kept)

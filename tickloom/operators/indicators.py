@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
+from tickloom.functions.exact import Amount
 from tickloom.operators.series import CLOSE_COLUMNS, in_time_order
 
 
@@ -37,10 +38,12 @@ def bollinger_bands(closes: DataFrame, length: int = 20, deviations: float = 2.0
 def best_single_trade(closes: DataFrame) -> DataFrame:
     """Per symbol and day, the purchase and later sale that gain most: each sale against the low before it."""
     earlier = in_time_order("event_date").rowsBetween(Window.unboundedPreceding, -1)
-    trade = F.expr("min(struct(buy.price - price AS loss, minute_start, price, buy))")
+    price, bought, sold = (Amount.named(name) for name in ("price", "trade.buy.price", "trade.price"))
+    loss = Amount.named("buy.price") - price
+    trade = F.min(F.struct(*loss.order(), "minute_start", *exact.columns("price"), "buy"))
     return (
-        closes.withColumns({"event_date": F.to_date("minute_start"), "price": exact.micros("close_price")})
-        .withColumn("buy", F.min(F.struct("price", "minute_start")).over(earlier))
+        closes.withColumns({"event_date": F.to_date("minute_start")} | Amount.of("close_price").as_columns("price"))
+        .withColumn("buy", F.min(F.struct(price.excess, price.micros, "minute_start")).over(earlier))
         .where("buy IS NOT NULL")
         .groupBy("symbol", "event_date")
         .agg(trade.alias("trade"))
@@ -49,9 +52,9 @@ def best_single_trade(closes: DataFrame) -> DataFrame:
             "event_date",
             F.col("trade.buy.minute_start").alias("buy_minute"),
             F.col("trade.minute_start").alias("sell_minute"),
-            exact.to_double("trade.buy.price").alias("buy_price"),
-            exact.to_double("trade.price").alias("sell_price"),
-            exact.to_double("-trade.loss").alias("gain"),
+            bought.to_double().alias("buy_price"),
+            sold.to_double().alias("sell_price"),
+            (sold - bought).to_double().alias("gain"),
         )
     )
 
@@ -88,20 +91,27 @@ def crossover_sweep(
     All pairs share one sort of the series: each moving sum is a difference of one exact running sum.
     """
     order, pairs = in_time_order(), list(product(fast_lengths, slow_lengths))
-    total, step = F.col("total"), F.col("step")
-    series = closes.withColumns(
+    step, parts = F.col("step"), exact.columns("total")
+    series = closes.withColumns(Amount.of("close_price").as_columns("total")).withColumns(
         {
             "position": F.row_number().over(order),
-            "total": F.sum(exact.micros("close_price")).over(order.rowsBetween(Window.unboundedPreceding, 0)),
             "step": F.log(F.lead("close_price").over(order) / F.col("close_price")),
+            **{part: F.sum(part).over(order.rowsBetween(Window.unboundedPreceding, 0)) for part in parts},
         }
-    ).withColumns({f"sum_{n}": total - F.lag(total, n, 0).over(order) for n in {*fast_lengths, *slow_lengths}})
-    holding = {
-        f"in_{fast}_{slow}": F.expr(f"position >= {slow} AND sum_{fast} * {slow} > sum_{slow} * {fast}")
-        for fast, slow in pairs
+    )
+    moving = {
+        column: F.col(part) - F.lag(part, length, 0).over(order)
+        for length in {*fast_lengths, *slow_lengths}
+        for column, part in zip(exact.columns(f"sum_{length}"), parts)
     }
+
+    def is_held(fast: int, slow: int) -> Column:
+        lead = Amount.named(f"sum_{fast}") * slow - Amount.named(f"sum_{slow}") * fast
+        return F.expr(f"position >= {slow} AND {lead.sign} > 0")
+
+    holding = {f"in_{fast}_{slow}": is_held(fast, slow) for fast, slow in pairs}
     held_before = {f"was_{name}": F.lag(name, 1, False).over(order) for name in holding}
-    series = series.withColumns(holding).withColumns(held_before)
+    series = series.withColumns(moving).withColumns(holding).withColumns(held_before)
 
     def outcome(fast: int, slow: int) -> Column:
         is_in, was_in = F.col(f"in_{fast}_{slow}"), F.col(f"was_in_{fast}_{slow}")

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions import exact
 from tickloom.functions.clock import from_minute_number, period_number
+from tickloom.functions.exact import Amount
 from tickloom.operators.decode import of_topics, valid_ticks
 from tickloom.operators.joins import look_up
 from tickloom.operators.measures import Measure
@@ -31,8 +33,8 @@ REFUSALS = {
     "bad_interval": "batch must be positive, and window and slide positive multiples of it",
 }
 
-# Whichever program a launch names, its value is a sum in micros over a divisor.
-_VALUE = Measure("value", PROGRAM_FIELDS, "amount", averaged=True)
+# Whichever program a launch names, its value is an amount over a divisor.
+_VALUE = Measure("value", PROGRAM_FIELDS, Amount.named("amount"), averaged=True)
 
 # A launch's id, then its folder in characters and at a length that any file system takes as one name.
 _FOLDER_NAME = "concat(launch_id, '-', left(regexp_replace(folder, '[^A-Za-z0-9.-]', '_'), 100))"
@@ -121,7 +123,11 @@ def _topics_to_read(resolved: DataFrame) -> list[str]:
 def _launch_sums(minute_sums: DataFrame) -> DataFrame:
     """The sums behind `_VALUE` per launch, window and symbol, from minute sums that carry the launch's settings."""
     program, length, slide = F.col("program"), F.col("window_minutes"), F.col("slide_minutes")
-    amounts = (F.when(program == name, F.expr(known.measure.amount)) for name, known in PROGRAMS.items())
+    parts = {name: known.measure.amount.as_columns("amount") for name, known in PROGRAMS.items()}
+    amount = (
+        F.sum(F.coalesce(*(F.when(program == name, parts[name][column]) for name in parts))).alias(column)
+        for column in exact.columns("amount")
+    )
     is_averaged = program.isin([name for name, known in PROGRAMS.items() if known.measure.averaged])
     minute = period_number("window_start", 1)
     first_end, last_end = (F.floor(minute / slide) + 1) * slide, minute + length
@@ -129,7 +135,7 @@ def _launch_sums(minute_sums: DataFrame) -> DataFrame:
         minute_sums.where(first_end <= last_end)
         .withColumn("end", F.explode(F.sequence(first_end, last_end, slide.cast("bigint"))))
         .groupBy("launch_id", "end", "symbol", program, length, "folder")
-        .agg(F.sum(F.coalesce(*amounts)).alias("amount"), F.when(is_averaged, F.sum("n")).otherwise(1).alias("n"))
+        .agg(*amount, F.when(is_averaged, F.sum("n")).otherwise(1).alias("n"))
     )
 
 

@@ -7,38 +7,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import exact
+from tickloom.functions.exact import Amount
 from tickloom.operators.windows import BOUNDS, Windows, window_sums
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A figure derived from window sums: `amount` in micros, divided by the tick count if `averaged`."""
+    """A figure derived from window sums: `amount`, divided by the tick count if `averaged`."""
 
     name: str
     fields: tuple[str, ...]
-    amount: str
+    amount: Amount
     averaged: bool
 
     def value(self) -> Column:
-        return (exact.mean(self.amount) if self.averaged else exact.to_double(self.amount)).alias(self.name)
+        return (self.amount.mean() if self.averaged else self.amount.to_double()).alias(self.name)
 
     def best_first(self) -> list[Column]:
         """Ascending sort keys: greatest exact value first, ties by symbol (code points, null first)."""
-        negated = f"-({self.amount})"
-        return [*(exact.mean_order(negated) if self.averaged else [F.expr(negated)]), F.col("symbol")]
+        return [*(-self.amount).order("n" if self.averaged else None), F.col("symbol")]
 
 
 def _average(name: str, field: str) -> Measure:
-    return Measure(name, (field,), f"{field}_micros", averaged=True)
+    return Measure(name, (field,), Amount.named(field), averaged=True)
 
 
 AVG_CLOSE = _average("avg_close", "close_price")
 AVG_OPEN = _average("avg_open", "open_price")
 AVG_HIGH = _average("avg_high", "high_price")
 AVG_LOW = _average("avg_low", "low_price")
-PROFIT = Measure("profit", ("close_price", "open_price"), "close_price_micros - open_price_micros", averaged=True)
-VOLUME = Measure("volume", ("volume",), "volume_micros", averaged=False)
+PROFIT = Measure("profit", ("close_price", "open_price"), AVG_CLOSE.amount - AVG_OPEN.amount, averaged=True)
+VOLUME = Measure("volume", ("volume",), Amount.named("volume"), averaged=False)
 
 
 def fields_of(*measures: Measure) -> tuple[str, ...]:
@@ -60,7 +59,7 @@ def measured(ticks: DataFrame, windows: Windows, *measures: Measure) -> DataFram
 def field_sums() -> list[Column]:
     """The sums of all six price fields as ordinary numbers."""
     return [
-        exact.to_double("total_micros").alias("sum_total"),
-        *(exact.to_double(f"{name}_price_micros").alias(f"sum_{name}") for name in ("close", "high", "low", "open")),
+        Amount.named("total").to_double().alias("sum_total"),
+        *(Amount.named(f"{name}_price").to_double().alias(f"sum_{name}") for name in ("close", "high", "low", "open")),
         VOLUME.value(),
     ]

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions import exact
 from tickloom.functions.clock import floor_minutes
+from tickloom.functions.exact import Amount
 from tickloom.operators.ticks import quoted
 from tickloom.operators.windows import Windows, aggregate_windows
 
 CELL = ("minute_start", "symbol")
 
+_TWICE_MEDIAN = Amount.named("twice_median")
+
 
 def _in_cells(ticks: DataFrame) -> DataFrame:
     return quoted(ticks).where("feed_id IS NOT NULL").withColumn("minute_start", floor_minutes("event_time"))
@@ -29,7 +31,7 @@ def feed_quotes(ticks: DataFrame) -> DataFrame:
 
 
 def _with_median(quotes: DataFrame) -> DataFrame:
-    """Add each quote's ``position`` by price, its cell's ``feeds``, and ``twice_median`` in micros.
+    """Add each quote's ``position`` by price, its cell's ``feeds``, and the amount ``twice_median``.
 
     Doubling keeps the mean of the two middle prices a whole number.
     """
@@ -42,20 +44,20 @@ def _with_median(quotes: DataFrame) -> DataFrame:
     return (
         quotes.withColumns({"position": F.row_number().over(by_price), "feeds": F.count("*").over(whole_cell)})
         .withColumns({"lower": close_at("(feeds + 1) DIV 2"), "upper": close_at("feeds DIV 2 + 1")})
-        .withColumn("twice_median", exact.micros("lower") + exact.micros("upper"))
+        .withColumns((Amount.of("lower") + Amount.of("upper")).as_columns("twice_median"))
     )
 
 
 def price_outliers(ticks: DataFrame, least_feeds: int = 3, percent: int = 1) -> DataFrame:
     """Quotes that are over `percent` away from the median of a cell with at least `least_feeds` quotes."""
-    twice_median = F.col("twice_median")
-    is_far = 100 * F.abs(2 * exact.micros("close_price") - twice_median) > percent * twice_median
+    distance, limit = (Amount.of("close_price") * 2 - _TWICE_MEDIAN) * 100, _TWICE_MEDIAN * percent
+    is_far = F.expr(f"{(distance - limit).sign} > 0 OR {(distance + limit).sign} < 0")
     # Decimal arithmetic is slow, so quotes that are well inside the limit even unrounded are spared it.
     may_be_far = F.expr(f"abs(2 * close_price - lower - upper) + 1e-5 > (lower + upper) * {percent} / 101")
     return (
         _with_median(feed_quotes(ticks))
         .where((F.col("feeds") >= least_feeds) & may_be_far & is_far)
-        .withColumn("median_close", exact.mean("twice_median", "2"))
+        .withColumn("median_close", _TWICE_MEDIAN.mean("2"))
         .select("tick_id", "feed_id", "symbol", "minute_start", "close_price", "median_close", "feeds")
     )
 
@@ -66,7 +68,7 @@ def consensus_averages(ticks: DataFrame, windows: Windows) -> DataFrame:
     figures = [
         F.count("*").alias("minutes"),
         F.sum("feeds").alias("quotes"),
-        exact.mean("sum(twice_median)", "2 * count(*)").alias("avg_close"),
+        _TWICE_MEDIAN.summed().mean("2 * count(*)").alias("avg_close"),
     ]
     return aggregate_windows(cells, windows, figures, "minute_start")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import minutes, period_number
+from tickloom.functions.exact import Amount
 from tickloom.operators.measures import AVG_CLOSE, PROFIT, VOLUME, Measure
 from tickloom.operators.running import Fold, Reach, running
 from tickloom.operators.windows import BOUNDS, Windows
@@ -46,7 +47,7 @@ def leaders(sums: DataFrame, measure: Measure) -> DataFrame:
 def volume_leaders(sums: DataFrame) -> DataFrame:
     """The most traded symbol of each window, beside the volume of the whole market."""
     chosen = sums.groupBy(*BOUNDS).agg(
-        best(VOLUME, "n").alias("leader"), exact.to_double("sum(volume_micros)").alias("market_volume")
+        best(VOLUME, "n").alias("leader"), VOLUME.amount.summed().to_double().alias("market_volume")
     )
     return chosen.select(*BOUNDS, "leader.*", "market_volume")
 
@@ -78,14 +79,19 @@ def leaders_and_runners_up(sums: DataFrame, measure: Measure) -> DataFrame:
 
 def volume_shares(sums: DataFrame) -> DataFrame:
     """The volume ranking with each symbol's share of its window, alone and with all ranks above it."""
-    volume, market = F.col(VOLUME.amount), F.col("market").cast("double")
-    return ranked(sums, VOLUME, so_far=Fold(F.sum, volume), market=Fold(F.sum, volume, Reach.WHOLE_GROUP)).select(
+    folds = {
+        column: Fold(F.sum, F.col(part), reach)
+        for name, reach in (("so_far", Reach.THIS_ROW), ("market", Reach.WHOLE_GROUP))
+        for column, part in zip(exact.columns(name), exact.columns("volume"))
+    }
+    so_far, market = (Amount.named(name).to_double() for name in ("so_far", "market"))
+    return ranked(sums, VOLUME, **folds).select(
         *BOUNDS,
         "symbol",
         VOLUME.value(),
         "rank",
-        F.try_divide(volume, market).alias("share"),
-        F.try_divide("so_far", market).alias("running_share"),
+        F.try_divide(VOLUME.amount.to_double(), market).alias("share"),
+        F.try_divide(so_far, market).alias("running_share"),
     )
 
 
@@ -94,7 +100,7 @@ def buy_candidates(sums: DataFrame, one_in: int = 5) -> DataFrame:
     by_profit = ranked(sums, PROFIT, "profit_rank", symbols=Fold(F.sum, F.lit(1), Reach.WHOLE_GROUP))
     return (
         ranked(by_profit, VOLUME, "volume_rank")
-        .where(f"{PROFIT.amount} > 0 AND greatest(profit_rank, volume_rank) <= ceil(symbols / {one_in})")
+        .where(f"{PROFIT.amount.sign} > 0 AND greatest(profit_rank, volume_rank) <= ceil(symbols / {one_in})")
         .select(*BOUNDS, "symbol", AVG_CLOSE.value(), PROFIT.value(), VOLUME.value(), "profit_rank", "volume_rank")
     )
 

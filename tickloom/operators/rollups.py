@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import floor_minutes, minutes, period_number
-from tickloom.operators.measures import PROFIT
+from tickloom.operators.measures import PROFIT, VOLUME
 from tickloom.operators.running import Fold, running_by_block
 from tickloom.operators.ticks import once, quoted, timed
 from tickloom.operators.windows import BOUNDS, TEN_MINUTES, aggregate_windows
@@ -58,11 +58,10 @@ def candles(ticks: DataFrame, lengths: Sequence[int] = (5, 60, 1440)) -> DataFra
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
             F.max_by("closing.close_price", "fine_start").alias("close_price"),
-            F.sum("volume_whole").alias("volume_whole"),
-            F.sum("volume_fraction").alias("volume_fraction"),
+            *(F.sum(part).alias(part) for part in exact.part_columns("volume")),
         )
     )
-    return exact.join_parts(bars).withColumn("volume", exact.to_double("volume_micros")).drop("volume_micros")
+    return exact.join_parts(bars).withColumn("volume", VOLUME.value()).drop(*exact.columns("volume"))
 
 
 def volume_rollup(ticks: DataFrame) -> DataFrame:
@@ -114,13 +113,13 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 def market_breadth(sums: DataFrame) -> DataFrame:
     """From window sums: gaining and losing symbols, their volume, and the running advance-decline line."""
-    gain = PROFIT.amount
+    gain = PROFIT.amount.sign
     windows = sums.groupBy(*BOUNDS).agg(
         F.expr(f"count_if({gain} > 0) AS gainers"),
         F.expr(f"count_if({gain} < 0) AS losers"),
         F.expr(f"count_if({gain} = 0) AS flat"),
-        exact.to_double(f"sum(IF({gain} > 0, volume_micros, 0))").alias("up_volume"),
-        exact.to_double(f"sum(IF({gain} < 0, volume_micros, 0))").alias("down_volume"),
+        VOLUME.amount.summed(f"{gain} > 0").to_double().alias("up_volume"),
+        VOLUME.amount.summed(f"{gain} < 0").to_double().alias("down_volume"),
     )
     advance = Fold(F.sum, F.col("gainers") - F.col("losers"))
     return running_by_block(checkpoint(windows), [], F.to_date("window_start"), ["window_start"], advance_line=advance)

@@ -69,7 +69,7 @@ class UploadStore:
             F.count("*").alias("loaded"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
-            exact.total("volume").alias("volume_micros"),
+            exact.total("volume").to_double().alias("volume"),
         )
         rejected = self.quarantine.read().groupBy("file_id").agg(F.count("*").alias("rejected"))
         return (
@@ -77,6 +77,5 @@ class UploadStore:
             .join(loaded, "file_id", "left")
             .join(rejected, "file_id", "left")
             .fillna(0, ["loaded", "rejected"])
-            .withColumn("volume", exact.to_double("volume_micros"))
             .select("file_name", "file_id", "loaded", "rejected", "first_time", "last_time", "volume")
         )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.clock import time_literal
+from tickloom.functions.exact import Amount
 from tickloom.operators.archive import revisions_in_force
+from tickloom.operators.measures import PROFIT
 from tickloom.operators.ticks import timed
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows, add_up, window_sums
 from tickloom.sinks.merged import Load, MergedTable, by_time
@@ -31,11 +33,11 @@ class WindowSumsTable(MergedTable):
     """The tick count and the exact sums of some fields, per window and symbol."""
 
     def __init__(self, spark: SparkSession, path: str, windows: Windows, fields: Sequence[str]):
-        totals = ", ".join(f"{field}_micros DECIMAL(38, 0)" for field in fields)
-        super().__init__(spark, path, f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {totals}", by_time("window_start"))
+        schema = f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {exact.schema(*fields)}"
+        super().__init__(spark, path, schema, by_time("window_start"))
         self.windows = windows
         self.fields = fields
-        self.amounts = ("n", *(f"{field}_micros" for field in fields))
+        self.amounts = ("n", *exact.columns(*fields))
 
     def _loads_named(self, prefix: str) -> list[str]:
         return [name.removeprefix(prefix) for name in self.loads() if name.startswith(prefix)]
@@ -91,13 +93,12 @@ def restatements(table: WindowSumsTable, effect: DataFrame) -> DataFrame:
         *(f"coalesce(after.{name}, 0) - effect.{name} AS old_{name}" for name in table.amounts),
         *(f"coalesce(after.{name}, 0) AS new_{name}" for name in table.amounts),
     )
+    closes, opens = ({side: Amount.named(f"{side}_{field}") for side in ("old", "new")} for field in PROFIT.fields)
     return sides.select(
         *BOUNDS,
         "symbol",
         "old_n",
         "new_n",
-        exact.mean("old_close_price_micros", "old_n").alias("old_avg_close"),
-        exact.mean("new_close_price_micros", "new_n").alias("new_avg_close"),
-        exact.mean("old_close_price_micros - old_open_price_micros", "old_n").alias("old_profit"),
-        exact.mean("new_close_price_micros - new_open_price_micros", "new_n").alias("new_profit"),
+        *(closes[side].mean(f"{side}_n").alias(f"{side}_avg_close") for side in closes),
+        *((closes[side] - opens[side]).mean(f"{side}_n").alias(f"{side}_profit") for side in closes),
     )

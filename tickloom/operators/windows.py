@@ -85,8 +85,8 @@ FIVE_MINUTES = Windows.tumbling(5)
 
 
 def tick_totals(fields: Sequence[str]) -> list[Column]:
-    """Aggregates: ``n``, the number of ticks, and ``FIELD_micros``, the exact sum of each field."""
-    return [F.count("*").alias("n"), *(exact.total(field).alias(f"{field}_micros") for field in fields)]
+    """Aggregates: ``n``, the number of ticks, and the exact sum of each field as the amount of its name."""
+    return [F.count("*").alias("n"), *(part for field in fields for part in exact.totals(field, field))]
 
 
 def add_up(sums: DataFrame, keys: Sequence[str] = (*BOUNDS, "symbol")) -> DataFrame:

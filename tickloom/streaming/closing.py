@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions import exact
 from tickloom.operators.measures import VOLUME, Measure
 from tickloom.operators.programs import Program
 from tickloom.operators.ranking import leaders
@@ -30,8 +29,8 @@ from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_
 class Admission:
     """Which ticks of a stream count.
 
-    They must have a time and price data, meet the SQL `condition`, arrive at most `wait_minutes` after
-    their own time but not before it, and have `fields` small enough to sum.
+    They must have a time and price data, meet the SQL `condition`, and arrive at most `wait_minutes` after
+    their own time but not before it.
     """
 
     fields: Sequence[str]
@@ -40,10 +39,7 @@ class Admission:
 
     def _reason_refused(self) -> Column:
         unusable = F.expr(f"event_time IS NULL OR price_data IS NULL OR ({self.condition}) IS NOT TRUE")
-        too_large = exact.out_of_range([f"price_data.{field}" for field in self.fields])
-        return F.coalesce(
-            F.when(unusable, "unusable"), reason_not_on_time(self.wait_minutes), F.when(too_large, "out_of_range")
-        )
+        return F.coalesce(F.when(unusable, "unusable"), reason_not_on_time(self.wait_minutes))
 
     def admit(self, ticks: DataFrame) -> DataFrame:
         """The ticks that count, flattened, with their event time as the watermarked ``clock``."""

@@ -60,11 +60,11 @@ class Landing:
         stored = self.ticks.read().groupBy("topic", F.lit("stored").alias("outcome"), "event_date").agg(
             F.count("*").alias("message_count"),
             F.count_distinct("symbol").alias("symbol_count"),
-            exact.total("volume").alias("volume"),
+            exact.total("volume").to_double().alias("volume"),
         )
         outcome = F.expr("IF(reason = 'bad_time', 'no_time', 'invalid') AS outcome")
         refused = self.quarantine.read().groupBy("topic", outcome).agg(F.count("*").alias("message_count"))
-        return stored.withColumn("volume", exact.to_double("volume")).unionByName(refused, allowMissingColumns=True)
+        return stored.unionByName(refused, allowMissingColumns=True)
 
 
 def distinct_bars(source: Source, folder: str, wait_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:

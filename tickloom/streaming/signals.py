@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import exact
+from tickloom.functions.exact import Amount
 from tickloom.operators.decode import of_topics, valid_ticks
 from tickloom.operators.ticks import IS_QUOTE, LATE_AFTER_MINUTES, is_on_time
 from tickloom.operators.watchlists import for_each_list
@@ -41,13 +42,14 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
     ]
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        lead = F.expr("fast_micros * n_slow - slow_micros * n_fast")
+        fast_sum, slow_sum = Amount.named("fast"), Amount.named("slow")
+        lead = F.expr((fast_sum * "n_slow" - slow_sum * "n_fast").sign)
         marks = as_sums(closed, windows).where(lead != 0).select(
             "symbol",
             F.col("window_end").alias("mark_time"),
             F.when(lead > 0, "buy").otherwise("sell").alias("side"),
-            exact.mean("fast_micros", "n_fast").alias("fast_sma"),
-            exact.mean("slow_micros", "n_slow").alias("slow_sma"),
+            fast_sum.mean("n_fast").alias("fast_sma"),
+            slow_sum.mean("n_slow").alias("slow_sma"),
         )
         history = Window.partitionBy("symbol").orderBy("mark_time")
         neighbours = {"previous_side": F.lag("side").over(history), "next_side": F.lead("side").over(history)}
@@ -84,9 +86,10 @@ def _emit_spikes(source: Source, rule: SpikeRule, emit: Emit, folder: str) -> No
         *exact.part_totals("volume", "current", where=f"age < {rule.length}"),
         *exact.part_totals("volume", "past", where=f"age >= {rule.length}"),
     ]
-    has_baseline = F.expr(f"bit_count(occupied) > {rule.lookback} AND past_micros > 0")
-    exceeds_it = F.expr(f"current_micros * {rule.lookback} > past_micros * {rule.factor}")
-    figures = {"volume": exact.to_double("current_micros"), "baseline": exact.mean("past_micros", str(rule.lookback))}
+    current, past = Amount.named("current"), Amount.named("past")
+    has_baseline = F.expr(f"bit_count(occupied) > {rule.lookback} AND {past.sign} > 0")
+    exceeds_it = F.expr((current * rule.lookback - past * rule.factor).sign) > 0
+    figures = {"volume": current.to_double(), "baseline": past.mean(str(rule.lookback))}
 
     def emit_spikes(closed: DataFrame, batch_id: int) -> None:
         spikes = as_sums(closed, Windows.tumbling(rule.length)).where(has_baseline & exceeds_it)
@@ -128,7 +131,7 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
         "symbol STRING, minute_start TIMESTAMP_NTZ, n_main BIGINT, n_alt BIGINT, "
         "close_main DOUBLE, close_alt DOUBLE, spread DOUBLE",
     )
-    usable = F.expr("symbol IS NOT NULL AND close_price > 0") & is_on_time() & ~exact.out_of_range(["close_price"])
+    usable = F.expr("symbol IS NOT NULL AND close_price > 0") & is_on_time()
 
     def closes(side: str) -> DataFrame:
         quotes = valid_ticks(of_topics(source.rows, [topics[side]])).where(usable)
@@ -139,8 +142,9 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
     totals = [total for side in topics for total in (F.count(side).alias(f"n_{side}"), *exact.part_totals(side, side))]
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        figures = {f"close_{side}": exact.mean(f"{side}_micros", f"n_{side}") for side in topics}
-        figures["spread"] = exact.mean("main_micros * n_alt - alt_micros * n_main", "n_main * n_alt")
+        amounts = {side: Amount.named(side) for side in topics}
+        figures = {f"close_{side}": amounts[side].mean(f"n_{side}") for side in topics}
+        figures["spread"] = (amounts["main"] * "n_alt" - amounts["alt"] * "n_main").mean("n_main * n_alt")
         sums = as_sums(closed, minute).withColumnRenamed("window_start", "minute_start")
         spreads.write(sums.withColumns(figures), batch_id)
 

@@ -38,7 +38,7 @@ def with_clock(rows: DataFrame, time: str, wait_minutes: int, fractions: bool =
 
 
 def state_totals(fields: Sequence[str]) -> list[Column]:
-    """Aggregates: the tick count and exact sums as plain integers, for `as_sums` to finish."""
+    """Aggregates: the tick count and the parts of exact sums, for `as_sums` to finish."""
     return [F.count("*").alias("n"), *(part for field in fields for part in exact.part_totals(field, field))]
 
 

@@ -32,7 +32,7 @@ from tickloom.sinks.merged import TIME_PARTS, Load, MergedTable, by_time
 from tickloom.sources.streams import Source
 from tickloom.streaming.state import each_batch
 
-_CLOSE_SUMS = f"{BOUNDS_SCHEMA}, symbol STRING, close_price_micros DECIMAL(38, 0)"
+_CLOSE_SUMS = f"{BOUNDS_SCHEMA}, symbol STRING, {exact.schema('close_price')}"
 
 
 def current_averages(source: Source, windows: Windows, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def current_averages(source: Source, windows: Windows, folder: str) -> DataFrame
     table = MergedTable(source.rows.sparkSession, f"{folder}/averages", schema, by_time("window_start"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("n", AVG_CLOSE.amount))
+        sums = (F.sum(name).alias(name) for name in ("n", *exact.columns("close_price")))
         return rows.groupBy(*BOUNDS, "symbol").agg(*sums, F.max("last_arrival").alias("last_arrival"))
 
     def emit(ticks: DataFrame, batch_id: int) -> None:
@@ -113,7 +113,7 @@ def warm_started_averages(source: Source, archive: DataFrame, windows: Windows,
         stale = {(hour - back) % TIME_PARTS for hour in panes.last_changed() for back in reach}
         sums = from_panes(panes.read({(hour + ahead) % TIME_PARTS for hour in stale for ahead in reach}), windows)
         live = sums.where(averages.part.isin(*stale) & (F.col("n_live") > 0))
-        mean_of_both = exact.mean(AVG_CLOSE.amount, "n_live + n_archive")
+        mean_of_both = AVG_CLOSE.amount.mean("n_live + n_archive")
         averages.replace(batch_id, stale, live.withColumn("avg_close", mean_of_both))
 
     add_panes("archive", timed(archive), "n_archive", "n_live")
