@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as ``inputFiles`` gives it, in the form in which a reader finds that file and no other."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Location:
     """A file or folder, resolved through the session's Hadoop configuration."""
 
@@ -44,6 +53,14 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files of this folder rising modification times, or raise where the file system ignores that."""
+        for moment, name in enumerate(names, time.time_ns() // 10**6):
+            path = (self / name)._path
+            self._system.setTimes(path, moment, -1)
+            if len(names) > 1 and self._system.getFileStatus(path).getModificationTime() != moment:
+                raise OSError(f"the file system of {self.path} does not let modification times be set")
+
     def remove(self) -> None:
         """Only for what the caller has itself written in this run."""
         self._system.delete(self._path, True)

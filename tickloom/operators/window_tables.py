@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Location, literal_path
 from tickloom.functions import exact
 from tickloom.functions.clock import time_literal
 from tickloom.functions.exact import Amount
@@ -17,18 +18,16 @@ from tickloom.operators.measures import PROFIT
 from tickloom.operators.ticks import timed
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows, add_up, window_sums
 from tickloom.sinks.merged import Load, MergedTable, by_time
+from tickloom.sinks.tables import complete_versions, next_version
 
-# A catch-up load is named by this and the last arrival time it covers.
-_THROUGH = "through-"
+# Each catch-up leaves its partial sums in a version of this table, with a note of their files and loads.
+_DELIVERIES = "deliveries"
+_NOTE = "_note.json"
 
 # A load of revisions is named by the folder, below this one, that holds their effect on the sums.
 _EFFECTS = "revision-effects/"
 
 
-def _arrived_after(time: datetime | None) -> Column:
-    return F.col("arrival_time") > time_literal(time) if time else F.lit(True)
-
-
 class WindowSumsTable(MergedTable):
     """The tick count and the exact sums of some fields, per window and symbol."""
 
@@ -54,16 +53,34 @@ class WindowSumsTable(MergedTable):
         self.merge(load, sums, lambda rows: add_up(rows).where("n > 0"))
 
     def catch_up(self, ticks: DataFrame, loads: int = 1) -> None:
-        """Add the ticks that arrived since the last catch-up, in `loads` equal spans of arrival time."""
-        reached = max(map(datetime.fromisoformat, self._loads_named(_THROUGH)), default=None)
-        first, last = ticks.where(_arrived_after(reached)).agg(F.min("arrival_time"), F.max("arrival_time")).first()
-        if first is None:
-            return
-        for index in range(1, loads + 1):
-            bound = first + (last - first) * index / loads
-            arrivals = ticks.where(_arrived_after(reached) & ~_arrived_after(bound))
-            self.add_sums(_THROUGH + bound.isoformat(), self._sums_of(arrivals))
-            reached = bound
+        """Add the files of a stored table of ticks that have not been added yet, whatever times they hold.
+
+        They are summed in one pass and merged in `loads` equal spans of arrival time. No earlier file is opened,
+        so files must not change once they are in the table.
+        """
+        if loads < 1:
+            raise ValueError("a catch-up takes at least one load")
+        known = {path for note in self._deliveries().values() for path in note["files"]}
+        if files := sorted(set(ticks.inputFiles()) - known):
+            self._sum_files(self.spark.read.schema(ticks.schema).parquet(*map(literal_path, files)), files, loads)
+        applied = set(self.loads())
+        for folder, note in self._deliveries().items():
+            for number in range(note["loads"]):
+                if (name := f"{_DELIVERIES}/{folder.rpartition('/')[2]}/{number}") not in applied:
+                    self.add_sums(name, self.spark.read.parquet(folder).where(F.col("load") == number))
+
+    def _deliveries(self) -> dict[str, dict]:
+        folders = complete_versions(self.spark, f"{self.path}/{_DELIVERIES}")
+        return {folder: json.loads((Location(self.spark, folder) / _NOTE).read_text()) for folder in folders}
+
+    def _sum_files(self, ticks: DataFrame, files: Sequence[str], loads: int) -> None:
+        first, last = ticks.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+        cuts = [time_literal(first + (last - first) * number / loads) for number in range(1, loads) if first]
+        load = sum(((F.col("arrival_time") > cut).cast("int") for cut in cuts), F.lit(0))
+        sums = window_sums(timed(ticks).withColumn("load", load), self.windows, self.fields, keys=("symbol", "load"))
+        with next_version(self.spark, f"{self.path}/{_DELIVERIES}") as folder:
+            sums.sortWithinPartitions("load").write.parquet(folder)
+            Location(self.spark, folder).publish(_NOTE, json.dumps({"files": files, "loads": loads}))
 
     def revise(self, ticks: DataFrame, revisions: DataFrame) -> DataFrame:
         """Bring a table of the distinct ticks' sums in line with all their revisions so far; return their effect.

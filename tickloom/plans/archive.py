@@ -14,10 +14,10 @@ from tickloom.sources.tables import REVISIONS, TICKS
 
 
 def window_sums_merge(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3) -> DataFrame:
-    """Grow a stored table of window sums by the timed ticks that have arrived since its last load.
+    """Grow a stored table of window sums by the timed ticks of the archive files that it has not seen.
 
-    New arrivals are merged in as `loads` spans of time, each atomically and at most once. Earlier ticks
-    are not read again, yet the table equals one computed from all of them.
+    They are merged in as `loads` spans of arrival time, each atomically and at most once. Earlier files
+    are not read again, yet in whatever order files come, the table equals one computed from all of them.
     """
     table = WindowSumsTable(spark, output or new_folder(spark, "window-sums"), SLIDING, PRICE_FIELDS)
     table.catch_up(TICKS.read(spark, data_dir), loads)

@@ -35,12 +35,16 @@ def next_version(spark: SparkSession, path: str) -> Iterator[str]:
     version.publish(_COMPLETE, "")
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The newest folder under the path that was written to the end."""
+def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders under the path that were written to the end, newest first."""
     folder = Location(spark, path)
-    for name in reversed(_versions(folder)):
-        if (folder / name / _COMPLETE).exists():
-            return (folder / name).path
+    return ((folder / name).path for name in reversed(_versions(folder)) if (folder / name / _COMPLETE).exists())
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest of the `complete_versions`."""
+    for version in complete_versions(spark, path):
+        return version
     raise FileNotFoundError(f"nothing has been written to {path}")
 
 
