@@ -26,15 +26,16 @@ class _Smoother:
     """An exponential average per symbol that starts at the symbol's first value, fed batch by batch."""
 
     def __init__(self, weight: float):
-        self._step = np.frompyfunc(lambda average, value: average + weight * (value - average), 2, 1)
-        self._carried: dict[str, float] = {}
+        self._weight = weight
+        self._last_symbol: str | None = None
+        self._last_average = np.nan
 
     def __call__(self, symbols: pd.Series, values: pd.Series) -> np.ndarray:
-        averages = values.to_numpy(copy=True)
-        for symbol, rows in values.groupby(symbols, sort=False).indices.items():
-            start = self._carried.get(symbol, averages[rows[0]])
-            averages[rows] = self._step.accumulate(np.append(start, averages[rows]), dtype=object)[1:]
-        self._carried = {symbols.iloc[-1]: averages[-1]}
+        """The carried average goes in front as a value of its symbol, which that symbol's average then starts at."""
+        runs = np.cumsum(symbols.to_numpy() != symbols.shift(fill_value=self._last_symbol).to_numpy())
+        by_symbol = pd.Series(np.append(self._last_average, values)).groupby(np.append(0, runs))
+        averages = by_symbol.ewm(alpha=self._weight, adjust=False).mean().to_numpy()[1:]
+        self._last_symbol, self._last_average = symbols.iloc[-1], averages[-1]
         return averages
 
 
