@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import operator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -19,11 +20,15 @@ _QUERIES_AT_ONCE = 5
 
 @contextmanager
 def sweep(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, chosen: Mapping[str, str] | None = None
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    data_dir: str,
+    chosen: Mapping[str, str] | None = None,
+    call: Callable = operator.call,
 ) -> Iterator[dict[str, Future[pa.Table]]]:
     """For a fixture: the result of each query that a selected test of it has as its ``name`` parameter.
 
-    Each query runs in a session of its own with the `chosen` settings. An error is raised by its test.
+    Each query is run by `call` in a session of its own with the `chosen` settings. An error is raised by its test.
     """
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
     names = [item.callspec.params["name"] for item in users]
@@ -33,7 +38,7 @@ def sweep(
     def run(name: str) -> pa.Table:
         session = spark.newSession()
         with settings(session, chosen or {}):
-            return QUERIES[name](session, data_dir).toArrow()
+            return call(QUERIES[name], session, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
     try:

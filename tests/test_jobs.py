@@ -1,7 +1,9 @@
 """The three jobs end to end: their folders, their recovery, their live source and their command line."""
 
 import logging
+import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, message, message_of, tick
 from tests.compare import assert_same, run_sql
+from tests.test_streams import forget_last_commit
 from tickloom.cli import main
 from tickloom.operators.programs import PROGRAMS, Program
 from tickloom.operators.windows import SLIDING, Windows
 from tickloom.plans import jobs, jobs_sql
+from tickloom.session import settings
 from tickloom.sources import broker
-from tickloom.sources.streams import Replay
+from tickloom.sources.streams import BATCH_SETTING, Backlog, Replay
 from tickloom.sources.tables import MESSAGES
 from tickloom.streaming.jobs import run_job
 
@@ -133,6 +137,65 @@ def test_a_job_does_not_resume_the_windows_of_another(spark, log_dir, output):
         jobs.sma_job(spark, log_dir, output, window=5)
     with pytest.raises(ValueError, match="belongs to the job 'volume"):
         jobs.volume_job(spark, log_dir, output, batch=10)
+    with pytest.raises(ValueError, match="topics=None"):
+        jobs.volume_job(spark, log_dir, output, topics=["other"])
+
+
+@pytest.mark.parametrize("batch_bytes", [150, 10**12])
+def test_older_messages_added_later_count_or_are_quarantined(spark, tables, log_dir, output, batch_bytes):
+    with settings(spark, {BATCH_SETTING: str(batch_bytes)}):
+        jobs.sma_job(spark, log_dir, output)
+        known = set(Path(MESSAGES.path(log_dir)).iterdir())
+        added = {"tied": 40, "earlier": 39.5, "half_closed": 38.9, "closed": 5}
+        tables(tick_messages=[message_of(tick(name, minute), topic=name) for name, minute in added.items()])
+        for path in set(Path(MESSAGES.path(log_dir)).iterdir()) - known:
+            os.utime(path, (1e9, 1e9))
+        results = jobs.sma_job(spark, log_dir, output)
+    windows_of = dict(results.groupBy("symbol").count().collect())
+    assert [windows_of.get(name) for name in added] == [2, 2, 1, None]
+    quarantined = spark.read.parquet(f"{output}/quarantine").select("topic", "reason").collect()
+    assert sorted(quarantined) == [("closed", "closed"), ("half_closed", "closed"), ("quotes_main", "malformed")]
+    assert (len(list(Path(output).glob("replay/sorted/0/part-*"))) > 1) == (batch_bytes == 150)
+
+
+def test_a_replay_rewrites_no_unused_topic_field_or_valid_payload(spark, log_dir, output):
+    jobs.volume_job(spark, log_dir, output, topics=["quotes_main"])
+    rewritten = spark.read.parquet(f"{output}/replay/sorted/*")
+    assert not {"close_price", "event_time", "msg_key"} & set(rewritten.columns)
+    assert set(rewritten.select("topic", "payload").collect()) == {("quotes_main", None), ("quotes_main", "{cut off")}
+
+
+def test_invalid_messages_take_no_state_and_are_quarantined_once_across_a_crash(spark, tables, output):
+    # Made-up payloads of a feed that has changed its format.
+    data_dir = tables(tick_messages=[message_of(tick("A", 0)), *(message(f"tick;{number}") for number in range(3000))])
+    jobs.volume_job(spark, data_dir, output)
+    assert spark.read.format("statestore").load(f"{output}/checkpoint").count() == 1
+    for query in ("replay", "quarantine_progress"):
+        forget_last_commit(f"{output}/{query}")
+    assert jobs.volume_job(spark, data_dir, output).select("n").collect() == [(1,)]
+    assert spark.read.parquet(f"{output}/quarantine").count() == 3000
+
+
+def test_a_live_job_on_event_time_counts_an_old_but_punctual_backlog(spark, log_dir, output):
+    messages = spark.readStream.schema(MESSAGES.schema).parquet(MESSAGES.path(log_dir))
+    source, deadline = broker.live_messages(messages, poll_seconds=1, wall_clock=False), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_job, source, PROGRAMS["volume"], Windows.tumbling(5), output, wait_minutes=3)
+        while not (Path(output, "checkpoint/commits/1").exists() or job.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert job.result().count() == 4
+    assert texts(f"{output}/text") == {"23.00": "(A,5.0)\n(B,2.0)\n(C,1.0)\n", "23.05": "(A,1.0)\n"}
+
+
+def test_a_heartbeat_closes_windows_and_leaves_no_other_trace(spark, tables, output):
+    data_dir = tables(tick_messages=[message_of(tick("A", 0)), {"arrival_time": at(5)}])
+    run_job(Replay(spark, MESSAGES, data_dir, output, stop_after=1), PROGRAMS["volume"], Windows.tumbling(5), output)
+    assert texts(f"{output}/text") == {"23.00": "(A,1.0)\n"}
+    assert spark.read.format("statestore").load(f"{output}/checkpoint").isEmpty()
+    assert spark.read.parquet(f"{output}/quarantine").isEmpty()
 
 
 def test_dispatch_keeps_each_launch_in_its_own_folder_and_reports_refusals(spark, tables, log_dir, output, caplog):
@@ -146,9 +209,10 @@ def test_dispatch_keeps_each_launch_in_its_own_folder_and_reports_refusals(spark
     assert "launch 2 refused, bad_interval" in caplog.text
 
 
-def test_the_wall_clock_job_counts_messages_when_they_are_read(spark, log_dir):
+def test_the_wall_clock_job_counts_messages_when_they_are_read(spark, log_dir, output):
     started = datetime.now(UTC).replace(tzinfo=None)
-    rows = jobs.broker_wall_clock_job(spark, log_dir, program="volume").orderBy("rank").collect()
+    source = Backlog.of_table(spark, MESSAGES, log_dir).prepared(broker.on_wall_clock)
+    rows = run_job(source, PROGRAMS["volume"], Windows.tumbling(5), output).orderBy("rank").collect()
     assert [(row.symbol, row.volume) for row in rows] == [("A", 6.0), ("B", 2.0), (None, 1.0), ("C", 1.0)]
     assert all(started < row.window_end < started + timedelta(minutes=10) for row in rows)
 
@@ -189,7 +253,8 @@ def test_launching_from_the_command_line(spark, log_dir, output, capsys):
     arguments = [*"profit unused quotes_main 5 10 5".split(), output, "-x"]
     assert main(["launch", "--replay", log_dir, "--show", *arguments]) == 0
     assert texts(f"{output}/text") == PROFIT_TEXTS
-    assert "rank" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "rank" in printed and "|close_price|open_price|" in printed
 
 
 @pytest.mark.parametrize(

@@ -9,11 +9,12 @@ import pytest
 
 from tests.builders import at, message, message_of, tick
 from tests.compare import assert_same, run_sql, sql_of
+from tests.sweep import sweep
 from tickloom.operators.programs import PROGRAMS
 from tickloom.operators.windows import SLIDING, Windows
-from tickloom.plans import messages, streams, windows
+from tickloom.plans import indicators, messages, streams, windows
 from tickloom.plans.catalog import QUERIES
-from tickloom.session import settings
+from tickloom.session import new_folder, settings
 from tickloom.sources.streams import BATCH_SETTING, Backlog, Replay
 from tickloom.sources.tables import TICKS
 from tickloom.streaming.closing import closed_reports
@@ -28,24 +29,47 @@ def forget_last_commit(folder: str) -> None:
         path.unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def after_a_repeat(request, spark, small_dir):
+    def repeating(query, session, data_dir: str):
+        output = new_folder(session, "repeat")
+        query(session, data_dir, output)
+        forget_last_commit(output)
+        return query(session, data_dir, output)
+
+    with sweep(request, spark, small_dir, call=repeating) as results:
+        yield results
+
+
 @pytest.mark.parametrize(
     "name",
     [
-        "batch_preview",
-        "tick_ingest",
-        "stream_tick_dedup",
-        "stream_sma_upsert",
-        "stream_profit_ranked",
-        "stream_volume_leaderboard",
-        "stream_sma_crossover",
-        "stream_warm_start",
-        "stream_online_forecast",
+        *("sma_job", "profit_job", "volume_job", "event_time_job", "batch_preview", "tick_ingest"),
+        *(name for name in QUERIES if name.startswith("stream_") and sql_of(name)),
     ],
 )
-def test_repeating_the_last_batch_changes_nothing(spark, small_dir, output, name):
-    QUERIES[name](spark, small_dir, output)
-    forget_last_commit(output)
-    assert_same(QUERIES[name](spark, small_dir, output), run_sql(sql_of(name), small_dir))
+def test_repeating_the_last_batch_changes_nothing(after_a_repeat, small_dir, name):
+    assert_same(after_a_repeat[name].result(), run_sql(sql_of(name), small_dir))
+
+
+@pytest.mark.parametrize(
+    "name, changed",
+    [("stream_candles", {"length": 10}), ("stream_volume_spikes", {"factor": 2}), ("stream_tick_dedup", {"wait": 1})],
+)
+def test_a_stream_does_not_resume_with_other_parameters(spark, tables, output, name, changed):
+    QUERIES[name](spark, tables(), output)
+    with pytest.raises(ValueError, match="belongs to the job"):
+        QUERIES[name](spark, tables(), output, **changed)
+
+
+def test_live_candles_count_a_redelivered_tick_once_as_their_backfill_does(spark, tables, output):
+    rows = [tick("A", 0, 2.0, volume=7.0, delay=10), tick("A", 4, 3.0), tick("B", 10, delay=0)]
+    data_dir = tables(ticks=[*rows, rows[1]])
+    streams.stream_candles(spark, data_dir, output)
+    tables(ticks=[rows[0], tick("B", 15)])
+    live = streams.stream_candles(spark, data_dir, output).drop("window_start", "window_end")
+    backfill = indicators.ohlc_candles(spark, data_dir).where("bar_minutes = 5 AND symbol = 'A'")
+    assert live.collect() == backfill.select(live.columns).collect() == [("A", 2, 2.0, 3.0, 2.0, 3.0, 8.0)]
 
 
 def test_ticks_that_cannot_count_are_set_aside_with_the_reason(spark, tables, output):
@@ -66,8 +90,8 @@ def test_ticks_that_cannot_count_are_set_aside_with_the_reason(spark, tables, ou
 def test_state_holds_only_the_open_windows(spark, tables, output):
     data_dir = tables(ticks=[tick(symbol, minute) for minute in range(600) for symbol in "AB"])
     emitted = []
-    for _ in range(3):
-        source = Replay(spark, TICKS, data_dir, output, least_slices=3, stop_after=1)
+    for slices in (1, 2, 3):
+        source = Replay(spark, TICKS, data_dir, output, least_slices=3, stop_after=slices)
         emitted.append(closed_reports(source, PROGRAMS["sma"], SLIDING, output).count())
         assert spark.read.format("statestore").load(f"{output}/checkpoint").count() == 2 * 4
     assert 0 < emitted[0] < emitted[1] < emitted[2]
@@ -118,6 +142,16 @@ def test_input_behind_the_watermark_does_not_go_unnoticed(spark, tables, output,
         tables(ticks=[tick("A", 0)])
         streams.stream_sma_append(spark, data_dir, output)
     assert "out of arrival order" in caplog.text
+    assert spark.read.parquet(f"{output}/set_aside").select("event_time", "reason").collect() == [(at(0), "closed")]
+
+
+@pytest.mark.parametrize("name, last_lost", [("stream_tick_dedup", 89), ("stream_feed_sessions", 96)])
+def test_a_tick_is_set_aside_exactly_when_it_no_longer_counts(spark, tables, output, name, last_lost):
+    data_dir = tables(ticks=[tick("A", 100)])
+    QUERIES[name](spark, data_dir, output)
+    tables(ticks=[tick("A", last_lost + 1 / 60, feed=2), tick("A", last_lost, feed=3)])
+    assert sorted(QUERIES[name](spark, data_dir, output).select("feed_id").collect()) == [(1,), (2,)]
+    assert spark.read.parquet(f"{output}/set_aside").select("feed_id", "reason").collect() == [(3, "closed")]
 
 
 def test_a_longer_wait_admits_later_ticks_and_closes_windows_later(spark, tables):
@@ -163,3 +197,9 @@ def test_heavy_symbols_are_found_among_far_more_symbols_than_counters(spark, tab
 
 def test_no_symbol_is_heavy_in_a_market_without_volume(spark, tables):
     assert streams.stream_heavy_symbols(spark, tables(ticks=[tick("A", 0, volume=0.0)])).isEmpty()
+
+
+def test_a_forecast_from_nearly_equal_volumes_is_still_the_least_squares_line(spark, tables):
+    rows = [tick("A", 10 * window, volume=1e7 + extra) for window, extra in enumerate((0, 1, 3, 2, 5))]
+    forecasts = streams.stream_online_forecast(spark, tables(ticks=[*rows, tick("B", 40, volume=100.0)]))
+    assert forecasts.where("symbol = 'B'").first().forecast == pytest.approx(10.3666, abs=1e-3)

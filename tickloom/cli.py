@@ -83,7 +83,8 @@ def _refuse(reason: object) -> int:
 def _source(spark: SparkSession, launch: Launch, options: argparse.Namespace) -> Source:
     if options.replay:
         return Replay(spark, MESSAGES, options.replay, launch.folder)
-    return broker.live_messages(broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option)))
+    messages = broker.subscribe(spark, launch.brokers, launch.topics, dict(options.option))
+    return broker.live_messages(messages, wall_clock=options.event_time is None)
 
 
 def _launch(options: argparse.Namespace) -> int:

@@ -17,8 +17,8 @@ LATE_AFTER_MINUTES = 10
 IS_QUOTE = "symbol IS NOT NULL AND price_data.close_price > 0"
 
 
-def priced(ticks: DataFrame) -> DataFrame:
-    """Ticks that have price data, flattened into the columns and defaults of a decoded message."""
+def priced(ticks: DataFrame, *others: str) -> DataFrame:
+    """Ticks that have price data, flattened into the columns and defaults of a decoded message, and `others`."""
     return ticks.where("price_data IS NOT NULL").selectExpr(
         "tick_id",
         "arrival_time",
@@ -27,6 +27,7 @@ def priced(ticks: DataFrame) -> DataFrame:
         "coalesce(tick_count, 1) AS tick_count",
         "event_time",
         *(with_default(field, f"price_data.{field}") for field in PRICE_FIELDS),
+        *others,
     )
 
 

@@ -17,6 +17,7 @@ from tickloom.sinks.text_folders import read_windows
 from tickloom.sources import broker
 from tickloom.sources.streams import Backlog, Replay
 from tickloom.sources.tables import LAUNCHES, MESSAGES, TICKS
+from tickloom.streaming.admission import claim
 from tickloom.streaming.jobs import audit_text, run_job
 from tickloom.streaming.monitoring import batch_previews
 
@@ -117,14 +118,13 @@ def broker_wall_clock_job(
 ) -> DataFrame:
     """Run sma, profit or volume on the wall clock, counting each message at the moment it is read.
 
-    With `brokers`, the job subscribes to `topics` there and runs until it is stopped. Without, the stored
-    log stands in for the subscription, which rehearses the same job on the windows of the run itself.
+    With `brokers`, the job subscribes to `topics` there and runs until it is stopped. Without, it makes up
+    for a time when it was not running from the stored log, which records the wall clock of every delivery.
     """
-    if brokers:
-        source = broker.live_messages(broker.subscribe(spark, brokers, topics or ()))
-    else:
-        source = Backlog(broker.on_wall_clock(Backlog.of_table(spark, MESSAGES, data_dir).rows))
     windows = PROGRAMS[program].windows(batch, window, slide)
+    if not brokers:
+        return _replay_job(spark, data_dir, program, windows, topics, output)
+    source = broker.live_messages(broker.subscribe(spark, brokers, topics or ()))
     return run_job(source, PROGRAMS[program], windows, output or new_folder(spark, "wall-clock"), topics)
 
 
@@ -163,8 +163,9 @@ def batch_preview(
 
     Ticks are in order of arrival, then of log position. They are printed only with `show`.
     """
-    source = Backlog.of_table(spark, MESSAGES, data_dir)
-    return batch_previews(source, output or new_folder(spark, "preview"), batch, show)
+    folder = output or new_folder(spark, "preview")
+    claim(spark, folder, "preview", batch=batch)
+    return batch_previews(Backlog.of_table(spark, MESSAGES, data_dir), folder, batch, show)
 
 
 def text_sink_readback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,14 @@ from tickloom.session import new_folder
 from tickloom.sources.streams import Backlog, Replay
 from tickloom.sources.tables import MESSAGES, TICKS, WATCHLISTS
 from tickloom.streaming import closing, forecast, heavy_hitters, ingest, monitoring, signals, upserts
+from tickloom.streaming.admission import claim
+
+
+def _folder(spark: SparkSession, output: str | None, job: str, **parameters: object) -> str:
+    """The job's folder, which it will not share with another job or with other parameters."""
+    folder = output or new_folder(spark, job)
+    claim(spark, folder, job, **parameters)
+    return folder
 
 
 def stream_sma_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,7 +26,7 @@ def stream_sma_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
     One row per sliding window and symbol with timed ticks; ``last_arrival`` tells how fresh it is.
     """
-    folder = output or new_folder(spark, "sma-upsert")
+    folder = _folder(spark, output, "sma-upsert")
     return upserts.current_averages(Backlog.of_table(spark, TICKS, data_dir), SLIDING, folder)
 
 
@@ -28,7 +36,7 @@ def stream_sma_append(spark: SparkSession, data_dir: str, output: str | None = N
     A window closes when an on-time tick is dated `wait` minutes past its end; open windows give no rows.
     All other ticks go to ``OUTPUT/set_aside`` with the reason.
     """
-    folder = output or new_folder(spark, "sma-append")
+    folder = _folder(spark, output, "sma-append", wait=wait)
     return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["sma"], SLIDING, folder, wait)
 
 
@@ -37,7 +45,7 @@ def stream_profit_ranked(spark: SparkSession, data_dir: str, output: str | None
 
     Windows close, and ticks are set aside, as in `stream_sma_append`.
     """
-    folder = output or new_folder(spark, "profit-ranked")
+    folder = _folder(spark, output, "profit-ranked", wait=wait)
     source = Replay(spark, TICKS, data_dir, folder)
     return closing.closed_reports(source, PROGRAMS["profit"], SLIDING, folder, wait).drop("n")
 
@@ -47,7 +55,7 @@ def stream_volume_ranked(spark: SparkSession, data_dir: str, output: str | None
 
     Windows close, and ticks are set aside, as in `stream_sma_append`.
     """
-    folder = output or new_folder(spark, "volume-ranked")
+    folder = _folder(spark, output, "volume-ranked", wait=wait)
     return closing.closed_reports(Replay(spark, TICKS, data_dir, folder), PROGRAMS["volume"], TEN_MINUTES, folder, wait)
 
 
@@ -56,13 +64,13 @@ def stream_best_profit(spark: SparkSession, data_dir: str, output: str | None =
 
     One row per closed window, even if its winner made a loss, with the number of symbols in it.
     """
-    folder = output or new_folder(spark, "best-profit")
+    folder = _folder(spark, output, "best-profit", wait=wait)
     return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), PROFIT, SLIDING, folder, wait)
 
 
 def stream_best_volume(spark: SparkSession, data_dir: str, output: str | None = None, wait: int = 10) -> DataFrame:
     """The most traded symbol of every ten minutes, appended when they close."""
-    folder = output or new_folder(spark, "best-volume")
+    folder = _folder(spark, output, "best-volume", wait=wait)
     return closing.closed_leaders(Replay(spark, TICKS, data_dir, folder), VOLUME, TEN_MINUTES, folder, wait)
 
 
@@ -71,9 +79,9 @@ def stream_candles(
 ) -> DataFrame:
     """Live candles for charts: each symbol's open, high, low, close and volume, appended as bars close.
 
-    It takes on-time ticks with a symbol and four positive prices, and sets aside all others.
+    It takes each on-time tick with a symbol and four positive prices once, and sets aside all others.
     """
-    folder = output or new_folder(spark, "candles")
+    folder = _folder(spark, output, "candles", wait=wait, length=length)
     return closing.closed_candles(Replay(spark, TICKS, data_dir, folder), length, folder, wait)
 
 
@@ -85,7 +93,7 @@ def stream_volume_leaderboard(
     All timed ticks count. A symbol that climbs onto the board brings its earlier volume and pushes off
     the last.
     """
-    folder = output or new_folder(spark, "leaderboard")
+    folder = _folder(spark, output, "leaderboard", places=places)
     return upserts.volume_leaderboard(Backlog.of_table(spark, TICKS, data_dir), TEN_MINUTES, folder, places)
 
 
@@ -94,7 +102,7 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str, output: str | None = N
 
     The on-time tick that arrives first wins, even if the feed later sends other prices for the bar.
     """
-    folder = output or new_folder(spark, "dedup")
+    folder = _folder(spark, output, "dedup", wait=wait)
     return ingest.distinct_bars(Replay(spark, TICKS, data_dir, folder, batch_share=0.25), folder, wait)
 
 
@@ -104,7 +112,7 @@ def stream_latest_quote(spark: SparkSession, data_dir: str, output: str | None =
     Newest goes by the tick's own time, so a straggler never sets the board back. Ticks dated in the
     future are ignored, as they would freeze it.
     """
-    return upserts.latest_quotes(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "quotes"))
+    return upserts.latest_quotes(Backlog.of_table(spark, TICKS, data_dir), _folder(spark, output, "quotes"))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None, silence: int = 3) -> DataFrame:
@@ -113,7 +121,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None
     Every row of a known feed counts. Outages lie between sessions; a stall shows as a session with
     many late ticks. Sessions still open at the end of the input are included.
     """
-    folder = output or new_folder(spark, "sessions")
+    folder = _folder(spark, output, "sessions", silence=silence)
     return monitoring.feed_sessions(Replay(spark, TICKS, data_dir, folder), folder, silence)
 
 
@@ -123,7 +131,7 @@ def stream_sma_crossover(spark: SparkSession, data_dir: str, output: str | None
     The means of on-time ticks with a symbol and a positive close are compared every five minutes. Equal
     means change nothing, so a symbol's signals alternate.
     """
-    folder = output or new_folder(spark, "crossover")
+    folder = _folder(spark, output, "crossover")
     return signals.crossovers(Replay(spark, TICKS, data_dir, folder), folder)
 
 
@@ -132,7 +140,7 @@ def stream_volume_spikes(spark: SparkSession, data_dir: str, output: str | None
 
     Only on-time ticks count. All six earlier windows must have some, which keeps thin symbols quiet.
     """
-    folder = output or new_folder(spark, "spikes")
+    folder = _folder(spark, output, "spikes", factor=factor)
     return signals.volume_spikes(Replay(spark, TICKS, data_dir, folder), signals.SpikeRule(factor=factor), folder)
 
 
@@ -143,7 +151,7 @@ def stream_watchlist_alerts(
 
     One row per list and spike. A change to the lists takes effect with the next window, without a restart.
     """
-    folder = output or new_folder(spark, "list-alerts")
+    folder = _folder(spark, output, "list-alerts", factor=factor)
     source, rule = Replay(spark, TICKS, data_dir, folder), signals.SpikeRule(factor=factor)
     return signals.watchlist_alerts(source, rule, lambda: WATCHLISTS.read(spark, data_dir), folder)
 
@@ -156,7 +164,7 @@ def stream_topic_spread(
     It takes on-time ticks with a symbol and a positive close. A minute that one topic lacks has a row
     without a spread.
     """
-    folder = output or new_folder(spark, "spread")
+    folder = _folder(spark, output, "spread", main=main, alt=alt)
     return signals.topic_spread(Replay(spark, MESSAGES, data_dir, folder), main, alt, folder)
 
 
@@ -167,7 +175,7 @@ def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = N
     with a live tick.
     """
     source, archive = Backlog.of_table(spark, MESSAGES, data_dir), TICKS.read(spark, data_dir)
-    return upserts.warm_started_averages(source, archive, Windows(60, 5), output or new_folder(spark, "warm-start"))
+    return upserts.warm_started_averages(source, archive, Windows(60, 5), _folder(spark, output, "warm-start"))
 
 
 def stream_heavy_symbols(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -176,7 +184,7 @@ def stream_heavy_symbols(spark: SparkSession, data_dir: str, output: str | None
     None of them is missed. An estimate exceeds the truth by at most 0.1% of the market's volume, so a
     symbol just short of the share may be reported too.
     """
-    return heavy_hitters.heavy_symbols(Backlog.of_table(spark, TICKS, data_dir), output or new_folder(spark, "heavy"))
+    return heavy_hitters.heavy_symbols(Backlog.of_table(spark, TICKS, data_dir), _folder(spark, output, "heavy"))
 
 
 def stream_online_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -185,5 +193,5 @@ def stream_online_forecast(spark: SparkSession, data_dir: str, output: str | Non
     One row per symbol and window with on-time ticks. It uses no later window, and is null until the
     model has seen two different volumes.
     """
-    folder = output or new_folder(spark, "online-forecast")
+    folder = _folder(spark, output, "online-forecast")
     return forecast.online_volume_forecast(Replay(spark, TICKS, data_dir, folder), folder)

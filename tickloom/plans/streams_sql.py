@@ -51,7 +51,8 @@ SELECT window_start, window_end, symbol, volume, symbol_count FROM closed QUALIF
 STREAM_CANDLES = f"""
 WITH {PUNCTUAL},
     used AS (
-        SELECT * FROM punctual WHERE symbol IS NOT NULL AND least(open_price, high_price, low_price, close_price) > 0)
+        SELECT DISTINCT * FROM punctual
+        WHERE symbol IS NOT NULL AND least(open_price, high_price, low_price, close_price) > 0)
 SELECT window_start, window_end, symbol, count(*) AS n, first(open_price ORDER BY event_time, tick_id) AS open_price,
        max(high_price) AS high_price, min(low_price) AS low_price,
        last(close_price ORDER BY event_time, tick_id) AS close_price, sum({exact("volume")})::DOUBLE AS volume

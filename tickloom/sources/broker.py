@@ -11,6 +11,9 @@ from tickloom.functions.clock import from_instant
 from tickloom.session import task_slots
 from tickloom.sources.streams import Live
 
+# A micro-batch takes at most so many messages per task slot, a few seconds of decoding.
+_MESSAGES_PER_TASK = 250_000
+
 
 def subscription_options(brokers: str, topics: Sequence[str]) -> dict[str, str]:
     """Options of the Kafka source. A new job starts at the end of the log; a resumed one where it was."""
@@ -40,9 +43,12 @@ def subscribe(
 ) -> DataFrame:
     """The stream of messages on the given topics; `options` are further ones for the Kafka source.
 
-    Offset ranges are split among all cores, so a busy log partition is not left to one task.
+    Offset ranges are split among all cores, so a busy log partition is not left to one task. The backlog of
+    an outage comes back in batches of bounded size.
     """
-    reader = spark.readStream.format("kafka").option("minPartitions", task_slots(spark))
+    slots = task_slots(spark)
+    sizes = {"minPartitions": slots, "maxOffsetsPerTrigger": slots * _MESSAGES_PER_TASK}
+    reader = spark.readStream.format("kafka").options(**sizes)
     return as_messages(reader.options(**{**subscription_options(brokers, topics), **(options or {})}).load())
 
 
@@ -55,12 +61,17 @@ def on_wall_clock(messages: DataFrame, poll_seconds: int = 0) -> DataFrame:
     return messages.withColumn("arrival_time", received)
 
 
-def live_messages(messages: DataFrame, poll_seconds: int = 10) -> Live:
+def live_messages(messages: DataFrame, poll_seconds: int = 10, wall_clock: bool = True) -> Live:
     """A live source on the wall clock.
 
     Heartbeats, rows with nothing but an arrival time, keep the clock moving while the topics are
     silent, so that windows still close on time.
+
+    A job on event time turns `wall_clock` off. Messages then keep the time at which the broker got them and
+    alone move the clock, so a tick is not late just because the job was down.
     """
+    if not wall_clock:
+        return Live(messages, poll_seconds)
     heartbeats = messages.sparkSession.readStream.format("rate").option("numPartitions", 1).load().select()
     rows = messages.unionByName(heartbeats, allowMissingColumns=True)
     return Live(on_wall_clock(rows, poll_seconds), poll_seconds)

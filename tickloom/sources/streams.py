@@ -4,71 +4,78 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.files import Location
-from tickloom.functions.clock import to_instant
-from tickloom.session import settings, task_slots
-from tickloom.sinks.tables import current_version, gather_divisions, next_version
+from tickloom.session import cached, input_bytes, settings, task_slots
 from tickloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 # How much of a stored table makes one micro-batch; by default, what one wave of tasks reads.
 BATCH_SETTING = "spark.tickloom.batchBytes"
-_BATCH_BYTES_PER_CORE = 128 * 1024**2
+_BYTES_PER_TASK = 128 * 1024**2
 
 
-class Source(Protocol):
+class Source:
     """A streaming DataFrame together with the way to run queries on it."""
 
     rows: DataFrame
 
+    def prepared(self, prepare: Callable[[DataFrame], DataFrame]) -> Source:
+        """This source after a step that filters and computes row by row, and keeps ``arrival_time``."""
+        changed = copy(self)
+        changed.rows = prepare(self.rows)
+        return changed
+
     def run(self, *writers: DataStreamWriter) -> bool:
         """Run queries built on `rows` until they stop; true if that is because the input has ended."""
+        raise NotImplementedError
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
+def _warn_of_dropped_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Look at the batches since the given one, and return the number of the last."""
+    fresh = [progress for progress in query.recentProgress if progress.numInputRows and progress.batchId > after_batch]
+    if any(operator.numRowsDroppedByWatermark for progress in fresh for operator in progress.stateOperators):
         log.warning("query %s got input out of arrival order, which its closed windows do not count", query.id)
+    return fresh[-1].batchId if fresh else after_batch
 
 
 def _run_together(writers: Sequence[DataStreamWriter], **trigger) -> None:
     """Run queries side by side. If one fails, stop the others and raise its error."""
-    queries = []
+    checked_through: dict[StreamingQuery, int] = {}
     try:
         for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
-        running = queries
+            checked_through[writer.trigger(**trigger).start()] = -1
+        running = list(checked_through)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-        for query in queries:
-            _warn_of_dropped_rows(query)
+            running = [query for query in running if not query.awaitTermination(5)]
+            checked_through = {query: _warn_of_dropped_rows(query, last) for query, last in checked_through.items()}
     finally:
-        for query in queries:
+        for query in checked_through:
             query.stop()
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_SETTING, str(_BATCH_BYTES_PER_CORE * task_slots(spark))))
+    return int(spark.conf.get(BATCH_SETTING, str(_BYTES_PER_TASK * task_slots(spark))))
 
 
-def _glob(path: str) -> str:
-    """The file source takes a folder or a pattern, but no single file; a pattern serves for both."""
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/{{{name}}}"
+def _new_files(spark: SparkSession, table: Table, data_dir: str, **options) -> DataFrame:
+    """The stream of a table's files. Its checkpoint knows which have been read, however old they are."""
+    # The file source takes a folder or a pattern, but no single file; a pattern serves for both.
+    folder, _, name = table.path(data_dir).rpartition("/")
+    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", **options)
+    return table.spread(reader.parquet(f"{folder}/{{{name}}}"), data_dir)
 
 
-@dataclass(frozen=True)
-class Live:
+@dataclass
+class Live(Source):
     """An endless stream, polled at a fixed interval until its queries are stopped."""
 
     rows: DataFrame
@@ -79,8 +86,8 @@ class Live:
         return False
 
 
-@dataclass(frozen=True)
-class Backlog:
+@dataclass
+class Backlog(Source):
     """A stream that is run until all it holds now has been read."""
 
     rows: DataFrame
@@ -88,8 +95,7 @@ class Backlog:
     @classmethod
     def of_table(cls, spark: SparkSession, table: Table, data_dir: str) -> Backlog:
         """A table's files streamed where they lie, in batches of bounded size and in no particular order."""
-        reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", _batch_bytes(spark))
-        return cls(table.spread(reader.parquet(_glob(table.path(data_dir))), data_dir))
+        return cls(_new_files(spark, table, data_dir, maxBytesPerTrigger=_batch_bytes(spark)))
 
     def run(self, *writers: DataStreamWriter) -> bool:
         """A batch is one wave of tasks, so more partitions than task slots would only add state files."""
@@ -99,56 +105,15 @@ class Backlog:
         return True
 
 
-class _Slices:
-    """A table's rows in consecutive spans of arrival time, each a folder named by its last microsecond.
-
-    A slice waits under ``cuts`` until it is moved to ``delivered``, the folder that a stream reads.
-    """
-
-    def __init__(self, root: Location):
-        self.delivered = root / "delivered"
-        self._cuts = root / "cuts"
-
-    def waiting(self) -> list[Location]:
-        """The slices not yet delivered, earliest first."""
-        try:
-            cut = Location(self._cuts.spark, current_version(self._cuts.spark, self._cuts.path))
-        except FileNotFoundError:
-            return []
-        return [cut / name for name in sorted(cut.names(), key=lambda name: int(name.removeprefix("slice=")))]
-
-    def deliver(self, waiting: Location) -> None:
-        waiting.move_to(self.delivered / waiting.path.rpartition("=")[2])
-
-    def cut(self, rows: DataFrame, count: int) -> None:
-        """Slice the rows that arrived after all delivered ones, into about 1/`count` of the table each."""
-        reached = max(map(int, self.delivered.names()), default=None)
-        is_new = F.lit(True) if reached is None else F.col("moment") > reached
-        timed = rows.withColumn("moment", F.unix_micros(to_instant("arrival_time", fractions=True)))
-        shares = [number / count for number in range(1, count + 1)]
-        quantiles = F.percentile_approx(F.when(is_new, F.col("moment")), shares, 100 * count)
-        ends, last, new_share = timed.select(quantiles, F.max("moment"), F.avg(is_new.cast("int"))).first()
-        if not new_share:
-            return
-        step = int(1 / new_share)
-        ends = sorted({*ends[step - 1 : -1 : step], last})
-        splits = [-math.inf, *(end + 1.0 for end in ends), math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="moment", outputCol="number").transform(timed.where(is_new))
-        sliced = numbered.select(*rows.columns, F.get(F.lit(ends), F.col("number").cast("int")).alias("slice"))
-        with next_version(rows.sparkSession, self._cuts.path) as folder:
-            gather_divisions(sliced, "slice").write.partitionBy("slice").parquet(folder)
-
-
-class Replay:
+class Replay(Source):
     """A table streamed in order of ``arrival_time``, for jobs whose watermark relies on that order.
 
-    A table that one wave of tasks can read is a single micro-batch, read in place. A larger one is cut
-    into slices under `folder`, which are handed to the stream one by one, so that state stays small.
-    `least_slices` asks for more of them, and `stop_after` ends the run after so many. A job that keeps
-    much state per row can take only a `batch_share` of the usual batch.
+    A stored table promises no order. So a first, stateless stream takes all files that it has not seen, reduces
+    them to what the job has `prepared`, and sorts that into consecutive files under `folder`. The job then
+    streams those in one run, in batches of bounded size. Progress is kept by input file, never by time.
 
-    A new replay with the same folder goes on in the way the first one chose. It takes the slices that
-    are still waiting or, if there are none, what has arrived since.
+    `least_slices` asks for at least so many batches, and `stop_after` ends the run after the first so many. A
+    job that keeps much state per row can take only a `batch_share` of the usual batch.
     """
 
     def __init__(
@@ -161,29 +126,51 @@ class Replay:
         stop_after: int | None = None,
         batch_share: float = 1.0,
     ):
-        root = Location(spark, f"{folder}/replay")
-        self._slices = _Slices(root)
-        batches = table.size(spark, data_dir) / (batch_share * _batch_bytes(spark))
-        self._slice_count = max(least_slices, math.ceil(batches))
-        self._stored = table.read(spark, data_dir)
-        self._stop_after = stop_after
-        if not root.exists():
-            (self._slices.delivered if self._slice_count > 1 else root).make_folder()
-        self._in_place = not self._slices.delivered.exists()
-        pattern = _glob(table.path(data_dir)) if self._in_place else f"{self._slices.delivered.path}/*"
-        self.rows = table.spread(spark.readStream.schema(table.schema).parquet(pattern), data_dir)
+        self._root = Location(spark, f"{folder}/replay")
+        self._sorted = self._root / "sorted"
+        self._unsorted = _new_files(spark, table, data_dir)
+        self._least_slices, self._stop_after = least_slices, stop_after
+        self._batch_bytes = batch_share * _batch_bytes(spark)
+        largest_batch = min(self._batch_bytes, table.size(spark, data_dir) / least_slices)
+        self._files_per_batch = max(1, math.ceil(largest_batch / _BYTES_PER_TASK))
+        self.rows = self._read_sorted()
+
+    def prepared(self, prepare: Callable[[DataFrame], DataFrame]) -> Replay:
+        changed = copy(self)
+        changed._unsorted = prepare(self._unsorted)
+        changed.rows = changed._read_sorted()
+        return changed
 
     def run(self, *writers: DataStreamWriter) -> bool:
-        delivered = Backlog(self.rows)
-        if self._in_place:
-            return delivered.run(*writers)
-        if not self._slices.waiting():
-            self._slices.cut(self._stored, self._slice_count)
-        waiting = self._slices.waiting()
-        if not waiting:
-            # The slice delivered last may not have been read to its end.
-            return delivered.run(*writers)
-        for next_slice in waiting[: self._stop_after]:
-            self._slices.deliver(next_slice)
-            delivered.run(*writers)
-        return not self._slices.waiting()
+        """What an earlier run has sorted is finished first, so that newer files are judged by a settled clock."""
+        job, earlier = Backlog(self.rows), self._sorted.names()
+        if earlier:
+            job.run(*writers)
+        if not (earlier and self._stop_after):
+            sorter = self._unsorted.writeStream.foreachBatch(self._sort)
+            Backlog(self._unsorted).run(sorter.option("checkpointLocation", f"{self._root.path}/checkpoint"))
+        if self._sorted.names() != earlier:
+            job.run(*writers)
+        return not self._stop_after
+
+    def _read_sorted(self) -> DataFrame:
+        reader = self._root.spark.readStream.schema(self._unsorted.schema)
+        if self._stop_after:
+            numbers = ",".join(f"{number:05d}" for number in range(self._stop_after * self._files_per_batch))
+            reader = reader.option("pathGlobFilter", f"part-{{{numbers}}}-*")
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(f"{self._sorted.path}/*")
+
+    def _sort(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a folder of files that are dated in order of arrival, which is how the file source takes them."""
+        target, draft = self._sorted / str(batch_id), self._root / f"draft-{uuid.uuid4().hex}"
+        if target.exists():
+            return
+        with cached(rows):
+            rows.count()
+            slices = max(self._least_slices, math.ceil(input_bytes(rows) / self._batch_bytes))
+            # The other columns break ties, so that a bulk delivery at one instant spreads over many tasks.
+            in_order = rows.repartitionByRange(slices * self._files_per_batch, "arrival_time", *rows.columns)
+            in_order.write.option("maxRecordsPerFile", 0).parquet(draft.path)
+        draft.date_in_order(sorted(draft.names(), key=lambda name: int(name.split("-")[1])))
+        self._sorted.make_folder()
+        draft.move_to(target)

@@ -11,48 +11,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.operators.measures import VOLUME, Measure
 from tickloom.operators.programs import Program
 from tickloom.operators.ranking import leaders
 from tickloom.operators.rollups import CANDLE_PRICES, candle_figures
-from tickloom.operators.ticks import LATE_AFTER_MINUTES, priced, reason_not_on_time
+from tickloom.operators.ticks import LATE_AFTER_MINUTES
 from tickloom.operators.windows import BOUNDS_SCHEMA, Windows
 from tickloom.sinks.batches import AppendTable
 from tickloom.sources.streams import Source
-from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups, with_clock
-
-
-@dataclass(frozen=True)
-class Admission:
-    """Which ticks of a stream count.
-
-    They must have a time and price data, meet the SQL `condition`, and arrive at most `wait_minutes` after
-    their own time but not before it.
-    """
-
-    fields: Sequence[str]
-    wait_minutes: int = LATE_AFTER_MINUTES
-    condition: str = "true"
-
-    def _reason_refused(self) -> Column:
-        unusable = F.expr(f"event_time IS NULL OR price_data IS NULL OR ({self.condition}) IS NOT TRUE")
-        return F.coalesce(F.when(unusable, "unusable"), reason_not_on_time(self.wait_minutes))
-
-    def admit(self, ticks: DataFrame) -> DataFrame:
-        """The ticks that count, flattened, with their event time as the watermarked ``clock``."""
-        return with_clock(priced(ticks.where(self._reason_refused().isNull())), "event_time", self.wait_minutes)
-
-    def set_aside(self, ticks: DataFrame, folder: str) -> DataStreamWriter:
-        """A query that appends all other ticks to ``FOLDER/set_aside``, each with its ``reason``."""
-        return (
-            ticks.withColumn("reason", self._reason_refused())
-            .where("reason IS NOT NULL")
-            .writeStream.format("parquet")
-            .options(path=f"{folder}/set_aside", checkpointLocation=f"{folder}/set_aside_checkpoint")
-        )
+from tickloom.streaming.admission import Admission
+from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups
 
 
 @dataclass(frozen=True)
@@ -62,17 +31,18 @@ class _Report:
     aggregates: Sequence[Column]
     finish: Callable[[DataFrame], DataFrame]
     schema: str
+    once_by: str | None = None
 
 
 def _append_closed(source: Source, admission: Admission, windows: Windows, report: _Report, folder: str) -> DataFrame:
     results = AppendTable(source.rows.sparkSession, f"{folder}/results", report.schema)
-    ticks = admission.admit(source.rows.where(windows.covers("event_time")))
+    ticks = admission.into_windows(source, windows, folder)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
         results.write(report.finish(as_sums(closed, windows)), batch_id)
 
-    groups = window_groups(ticks, windows, report.aggregates)
-    emit_closed(source, groups, emit, folder, admission.set_aside(source.rows, folder), drain=False)
+    groups = window_groups(ticks.rows, windows, report.aggregates, f"age < {windows.length}", report.once_by)
+    emit_closed(ticks, groups, emit, folder, drain=False)
     return results.read()
 
 
@@ -95,13 +65,14 @@ def closed_leaders(
 
 
 def closed_candles(source: Source, length: int, folder: str, wait_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
-    """Each symbol's candle for every closed span of `length` minutes, from ticks with four positive prices."""
+    """Each symbol's candle for every closed span of `length` minutes, from distinct ticks with four positive prices."""
     condition = " AND ".join(["symbol IS NOT NULL", *(f"price_data.{price} > 0" for price in CANDLE_PRICES)])
     figures = ", ".join(f"{name} DOUBLE" for name in (*CANDLE_PRICES, "volume"))
     report = _Report(
         candle_figures(),
         lambda bars: bars.select("*", "opening.open_price", "closing.close_price", VOLUME.value()),
         f"{BOUNDS_SCHEMA}, symbol STRING, n BIGINT, {figures}",
+        once_by="tick_id",
     )
-    admission = Admission(VOLUME.fields, wait_minutes, condition)
+    admission = Admission([*CANDLE_PRICES, "volume"], wait_minutes, condition)
     return _append_closed(source, admission, Windows.tumbling(length), report, folder)

@@ -16,21 +16,20 @@ from tickloom.operators.windows import Windows
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, Carry, write_batch
 from tickloom.sources.streams import Source
-from tickloom.streaming.closing import Admission
+from tickloom.streaming.admission import Admission
 from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups
 
-# All that the line needs to know of its pairs: how each figure merges, and what one pair adds to it.
+# All that the line needs to know of its pairs. Sums are taken around the means, as raw ones would cancel.
 _MOMENTS = {
-    "pair_count": (F.sum, "IF(x IS NULL, 0D, 1D)"),
-    "sum_x": (F.sum, "x"),
-    "sum_y": (F.sum, "y"),
-    "sum_xx": (F.sum, "x * x"),
-    "sum_xy": (F.sum, "x * y"),
-    "least_x": (F.min, "x"),
-    "greatest_x": (F.max, "x"),
+    "pair_count": "double(count(x))",
+    "mean_x": "avg(x)",
+    "mean_y": "avg(y)",
+    "spread_xx": "regr_sxx(y, x)",
+    "spread_xy": "regr_sxy(y, x)",
+    "least_x": "min(x)",
+    "greatest_x": "max(x)",
 }
-_SLOPE = "try_divide(pair_count * sum_xy - sum_x * sum_y, pair_count * sum_xx - sum_x * sum_x)"
-_FORECAST = f"IF(least_x < greatest_x, sum_y / pair_count + {_SLOPE} * (log_volume - sum_x / pair_count), NULL)"
+_FORECAST = "IF(least_x < greatest_x, mean_y + try_divide(spread_xy, spread_xx) * (log_volume - mean_x), NULL)"
 
 _VOLUME_SCHEMA = "symbol STRING, window_start TIMESTAMP_NTZ, log_volume DOUBLE"
 _MODEL_SCHEMA = ", ".join(["window_start TIMESTAMP_NTZ", *(f"{name} DOUBLE" for name in _MOMENTS)])
@@ -47,14 +46,31 @@ def _moments_per_window(new: DataFrame, carried: DataFrame, length: int) -> Data
         .withColumns(pair)
         .where("is_new")
         .groupBy("window_start")
-        .agg(*(merge(F.expr(term)).alias(name) for name, (merge, term) in _MOMENTS.items()))
+        .agg(*(F.expr(aggregate).alias(name) for name, aggregate in _MOMENTS.items()))
     )
 
 
 def _accumulate(moments: DataFrame) -> DataFrame:
     """The model as of each window. There is one row per window of the batch, whatever the number of symbols."""
     so_far = Window.orderBy("window_start")
-    return moments.withColumns({name: merge(name).over(so_far) for name, (merge, _) in _MOMENTS.items()})
+    origins = {f"origin_{axis}": F.first(f"mean_{axis}", ignorenulls=True).over(so_far) for axis in "xy"}
+    dx, dy = "(mean_x - origin_x)", "(mean_y - origin_y)"
+    terms = {
+        "pairs": "pair_count",
+        "sum_x": f"pair_count * {dx}",
+        "sum_y": f"pair_count * {dy}",
+        "sum_xx": f"spread_xx + pair_count * {dx} * {dx}",
+        "sum_xy": f"spread_xy + pair_count * {dx} * {dy}",
+    }
+    sums = {name: F.sum(F.expr(term)).over(so_far) for name, term in terms.items()}
+    extremes = {"least_x": F.min("least_x").over(so_far), "greatest_x": F.max("greatest_x").over(so_far)}
+    return moments.withColumns(origins).withColumns(sums | extremes).selectExpr(
+        "window_start",
+        "pairs AS pair_count",
+        *(f"origin_{axis} + try_divide(sum_{axis}, pairs) AS mean_{axis}" for axis in "xy"),
+        *(f"sum_x{axis} - try_divide(sum_x * sum_{axis}, pairs) AS spread_x{axis}" for axis in "xy"),
+        *extremes,
+    )
 
 
 def online_volume_forecast(source: Source, folder: str, length: int = 10) -> DataFrame:
@@ -82,6 +98,6 @@ def online_volume_forecast(source: Source, folder: str, length: int = 10) -> Dat
             }
             write_batch(batch_id, outputs)
 
-    ticks = Admission(VOLUME.fields, condition="symbol IS NOT NULL").admit(source.rows)
-    emit_closed(source, window_groups(ticks, windows, state_totals(VOLUME.fields)), emit, folder, drain=True)
+    ticks = Admission(VOLUME.fields, condition="symbol IS NOT NULL").into_windows(source, windows, folder)
+    emit_closed(ticks, window_groups(ticks.rows, windows, state_totals(VOLUME.fields)), emit, folder, drain=True)
     return forecasts.read()

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.functions import exact
 from tickloom.functions.clock import time_literal
 from tickloom.operators.decode import POSITION, POSITION_SCHEMA, QUARANTINE_SCHEMA, TICK_SCHEMA, decode, reason_unusable
-from tickloom.operators.ticks import LATE_AFTER_MINUTES, is_on_time, timed
+from tickloom.operators.ticks import LATE_AFTER_MINUTES
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, write_batch
 from tickloom.sinks.merged import by_time
 from tickloom.sources.streams import Source
-from tickloom.streaming.state import each_batch, first_arrivals, with_clock
+from tickloom.streaming.admission import Admission, Clock
+from tickloom.streaming.state import each_batch, first_arrivals
 
 
 class Landing:
@@ -70,7 +71,7 @@ class Landing:
 def distinct_bars(source: Source, folder: str, wait_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
     """Append each feed's bar once, as soon as it first arrives; later copies and versions are dropped.
 
-    Late ticks are not passed on, so a bar is forgotten once any further version of it would be late.
+    Late ticks go to ``FOLDER/set_aside``, so a bar is forgotten once any further version of it would be late.
     """
     bars = AppendTable(
         source.rows.sparkSession,
@@ -79,9 +80,9 @@ def distinct_bars(source: Source, folder: str, wait_minutes: int = LATE_AFTER_MI
         "close_price DOUBLE, volume DOUBLE",
     )
     bar = ("event_time", "feed_id", "symbol")
-    ticks = timed(source.rows).where(is_on_time(wait_minutes))
-    ticks = ticks.select(*bar, "arrival_time", "tick_id", "close_price", "volume")
     # Spark drops a time that equals the watermark, while a tick that took exactly the wait still counts.
-    first = first_arrivals(with_clock(ticks, "event_time", wait_minutes + 1), bar)
-    source.run(each_batch(first, bars.write, folder, "update"))
+    clock = Clock("event_time", wait_minutes + 1, deadline=F.col("clock"))
+    ticks = Admission(["feed_id", "close_price", "volume"], wait_minutes).admit(source, clock, folder)
+    first = first_arrivals(ticks.rows.select("clock", *bar, "arrival_time", "tick_id", "close_price", "volume"), bar)
+    ticks.run(each_batch(first, bars.write, folder, "update"))
     return bars.read()

@@ -7,15 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.files import Location
-from tickloom.operators.decode import (
-    QUARANTINE_SCHEMA,
-    Decoding,
-    decode,
-    is_heartbeat,
-    reason_unusable,
-    summable_or_rejected,
-)
+from tickloom.operators.decode import POSITION, QUARANTINE_SCHEMA, Decoding, decode, is_heartbeat, reason_unusable
 from tickloom.operators.programs import Program
 from tickloom.operators.ticks import reason_not_on_time
 from tickloom.operators.windows import BOUNDS, Windows
@@ -23,28 +15,16 @@ from tickloom.session import side_by_side
 from tickloom.sinks.batches import AppendTable
 from tickloom.sinks.text_folders import read_windows
 from tickloom.sources.streams import Source
-from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups, with_clock
+from tickloom.streaming.admission import Clock, Gate, claim
+from tickloom.streaming.state import as_sums, emit_closed, state_totals, window_groups
 
 PREVIEW_ROWS = 10
 
 
-def _claim(folder: Location, job: str) -> None:
-    """Note which job a folder belongs to. Spark would resume another job's open windows without complaint."""
-    note = folder / "job.txt"
-    if not note.exists():
-        folder.publish("job.txt", job)
-    elif note.read_text() != job:
-        raise ValueError(f"{folder.path} belongs to the job '{note.read_text()}', not to '{job}'")
-
-
-def _on_arrival_time(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return with_clock(summable_or_rejected(decoded, fields, F.col("fault")), "arrival_time", wait_minutes=0)
-
-
-def _on_event_time(decoded: DataFrame, fields: Sequence[str], wait_minutes: int) -> DataFrame:
-    """Rejected rows go by their arrival, which is at most the wait ahead of any tick that can still count."""
-    rows = summable_or_rejected(decoded, fields, F.coalesce(reason_unusable(), reason_not_on_time(wait_minutes)))
-    return with_clock(rows, "coalesce(rejected.arrival_time, event_time)", wait_minutes)
+def _show_ticks(batch: DataFrame) -> None:
+    ticks = batch.where(F.col("reason").isNull() & ~is_heartbeat()).drop("reason", "payload")
+    if not ticks.isEmpty():
+        ticks.show(PREVIEW_ROWS, truncate=False)
 
 
 def run_job(
@@ -67,39 +47,39 @@ def run_job(
     * ``results``: the same rows as a typed table;
     * ``quarantine``: every message that cannot count, and the reason;
     * ``checkpoint``: read positions and open windows;
-    * ``job.txt``: the measure, windows and clock, which a resumed run must not change.
+    * ``job.txt``: the measure, windows, clock, topics and decoding, which a resumed run must not change.
 
-    With `show`, the first rows of every emission's sums and results are also printed.
+    With `show`, the first decoded ticks of every batch are printed, and the first sums and results of every emission.
     """
     spark, fields = source.rows.sparkSession, program.measure.fields
-    clock = "arrival time" if wait_minutes is None else f"event time, waiting {wait_minutes} minutes"
-    _claim(Location(spark, folder), f"{program.measure.name} over {windows} of {clock}")
+    topics = None if topics is None else sorted(set(topics))
+    claim(spark, folder, program.measure.name, windows=windows, wait=wait_minutes, topics=topics, decoding=decoding)
     results = AppendTable(spark, f"{folder}/results", program.schema)
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-
-    messages = source.rows if topics is None else source.rows.where(is_heartbeat() | F.col("topic").isin(list(topics)))
-    decoded = decode(messages, decoding)
-    rows = _on_arrival_time(decoded, fields) if wait_minutes is None else _on_event_time(decoded, fields, wait_minutes)
-    # A tick counts in every window that spans it; a rejected message waits only for the next to close.
-    belongs = f"age < IF(rejected IS NULL, {windows.length}, {windows.slide})"
-    groups = window_groups(rows, windows, state_totals(fields), ("symbol", "rejected"), where=belongs)
+    if wait_minutes is None:
+        clock, reason = Clock.of_windows("arrival_time", 0, windows), F.col("fault")
+    else:
+        clock = Clock.of_windows("event_time", wait_minutes, windows)
+        reason = F.coalesce(reason_unusable(), reason_not_on_time(wait_minutes))
+
+    def decoded(messages: DataFrame) -> DataFrame:
+        subscribed = messages if topics is None else messages.where(is_heartbeat() | F.col("topic").isin(topics))
+        judged = decode(subscribed, decoding).withColumn("reason", F.when(~is_heartbeat(), reason))
+        payload = F.expr("IF(reason IS NULL, NULL, payload) AS payload")
+        return judged.select(*POSITION, *sorted({"arrival_time", clock.time}), "symbol", *fields, "reason", payload)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        closed = as_sums(closed, windows)
-        rejected = closed.where("rejected IS NOT NULL").select("rejected.*").where(~is_heartbeat())
-        sums = closed.where("rejected IS NULL")
+        sums = as_sums(closed, windows)
         report = program.report(sums)
-        side_by_side(
-            spark,
-            lambda: program.write_text(sums, f"{folder}/text"),
-            lambda: results.write(report, batch_id),
-            lambda: quarantine.write(rejected.hint("rebalance"), batch_id),
-        )
+        side_by_side(spark, lambda: program.write_text(sums, f"{folder}/text"), lambda: results.write(report, batch_id))
         if show:
-            for stage in (sums.drop("rejected"), report):
+            for stage in (sums, report):
                 stage.show(PREVIEW_ROWS, truncate=False)
 
-    emit_closed(source, groups, emit, folder, drain=True)
+    ticks = Gate(source.prepared(decoded), clock, quarantine, _show_ticks if show else None)
+    # One condition, so that heartbeats, which have no topic, are dropped only after they have moved the clock.
+    groups = window_groups(ticks.rows, windows, state_totals(fields), f"age < IF(topic IS NULL, 0, {windows.length})")
+    emit_closed(ticks, groups, emit, folder, drain=True)
     return results.read()
 
 

@@ -12,8 +12,9 @@ from tickloom.session import cached, settings
 from tickloom.sinks.batches import AppendTable
 from tickloom.sinks.merged import MergedTable, by_time
 from tickloom.sources.streams import Source
+from tickloom.streaming.admission import Clock, gate_ticks
 from tickloom.streaming.jobs import PREVIEW_ROWS
-from tickloom.streaming.state import each_batch, emit_closed, with_clock
+from tickloom.streaming.state import each_batch, emit_closed
 
 
 def _first_places(ticks: DataFrame) -> DataFrame:
@@ -60,18 +61,16 @@ def feed_sessions(source: Source, folder: str, silence_minutes: int = 3) -> Data
         "feed_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n BIGINT, late BIGINT",
     )
     is_late = F.col("arrival_time") > F.col("event_time") + minutes(LATE_AFTER_MINUTES)
-    groups = (
-        with_clock(source.rows.where("feed_id IS NOT NULL"), "arrival_time", 1, fractions=True)
-        .groupBy(F.session_window("clock", f"{silence_minutes} minutes"), "feed_id")
-        .agg(
-            F.min("arrival_time").alias("session_start"),
-            F.max("arrival_time").alias("session_end"),
-            F.count("*").alias("n"),
-            F.count_if(is_late).alias("late"),
-        )
+    clock = Clock("arrival_time", 1, deadline=F.col("clock") + minutes(silence_minutes), fractions=True)
+    ticks = gate_ticks(source, F.when(F.col("feed_id").isNull(), "unusable"), ["feed_id"], clock, folder)
+    groups = ticks.rows.groupBy(F.session_window("clock", f"{silence_minutes} minutes"), "feed_id").agg(
+        F.min("arrival_time").alias("session_start"),
+        F.max("arrival_time").alias("session_end"),
+        F.count("*").alias("n"),
+        F.count_if(is_late).alias("late"),
     )
     # Without this setting, every tick of a busy feed would be shuffled to the one task that keeps its sessions.
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     with settings(sessions.spark, merge_before_shuffle):
-        emit_closed(source, groups, sessions.write, folder, drain=True)
+        emit_closed(ticks, groups, sessions.write, folder, drain=True)
     return sessions.read()

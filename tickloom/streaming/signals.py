@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import exact
 from tickloom.functions.exact import Amount
-from tickloom.operators.decode import of_topics, valid_ticks
-from tickloom.operators.ticks import IS_QUOTE, LATE_AFTER_MINUTES, is_on_time
+from tickloom.operators.decode import POSITION, POSITION_SCHEMA, decode, of_topics, reason_unusable
+from tickloom.operators.ticks import IS_QUOTE, LATE_AFTER_MINUTES, reason_not_on_time
 from tickloom.operators.watchlists import for_each_list
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, Windows
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, Carry, write_batch
 from tickloom.sources.streams import Source
-from tickloom.streaming.closing import Admission
-from tickloom.streaming.state import Emit, as_sums, emit_closed, window_groups, with_clock
+from tickloom.streaming.admission import Admission, Clock, Gate
+from tickloom.streaming.state import Emit, as_sums, emit_closed, window_groups
 
 _SPIKE_SCHEMA = f"{BOUNDS_SCHEMA}, symbol STRING, volume DOUBLE, baseline DOUBLE"
 
@@ -33,7 +33,7 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
     mark_schema = "symbol STRING, mark_time TIMESTAMP_NTZ, side STRING"
     signals = AppendTable(spark, f"{folder}/signals", f"{mark_schema}, fast_sma DOUBLE, slow_sma DOUBLE")
     last_sides = Carry(spark, f"{folder}/last_sides", mark_schema)
-    ticks = Admission(["close_price"], condition=IS_QUOTE).admit(source.rows)
+    ticks = Admission(["close_price"], condition=IS_QUOTE).into_windows(source, windows, folder)
     totals = [
         F.expr(f"count_if(age < {fast}) AS n_fast"),
         F.count("*").alias("n_slow"),
@@ -58,7 +58,7 @@ def crossovers(source: Source, folder: str, fast: int = 10, slow: int = 30, ever
             changes, newest = marks.where("side <> previous_side"), marks.where("next_side IS NULL")
             write_batch(batch_id, {signals: changes, last_sides: newest})
 
-    emit_closed(source, window_groups(ticks, windows, totals), emit, folder, drain=True)
+    emit_closed(ticks, window_groups(ticks.rows, windows, totals), emit, folder, drain=True)
     return signals.read()
 
 
@@ -96,8 +96,8 @@ def _emit_spikes(source: Source, rule: SpikeRule, emit: Emit, folder: str) -> No
         emit(spikes.withColumns(figures).select(*BOUNDS, "symbol", *figures), batch_id)
 
     long_windows = Windows((rule.lookback + 1) * rule.length, rule.length)
-    groups = window_groups(Admission(["volume"]).admit(source.rows), long_windows, totals)
-    emit_closed(source, groups, emit_spikes, folder, drain=True)
+    ticks = Admission(["volume"]).into_windows(source, long_windows, folder)
+    emit_closed(ticks, window_groups(ticks.rows, long_windows, totals), emit_spikes, folder, drain=True)
 
 
 def volume_spikes(source: Source, rule: SpikeRule, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
     """Compare two topics' mean close per symbol and minute, also where only one of them quotes it.
 
     The two streams meet in one aggregation rather than an outer join, so state holds a row per symbol
-    and open minute instead of every tick.
+    and open minute instead of every tick. Messages that cannot count are listed in ``FOLDER/set_aside``.
     """
     minute, topics = Windows.tumbling(1), {"main": main_topic, "alt": alt_topic}
     spreads = AppendTable(
@@ -131,14 +131,17 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
         "symbol STRING, minute_start TIMESTAMP_NTZ, n_main BIGINT, n_alt BIGINT, "
         "close_main DOUBLE, close_alt DOUBLE, spread DOUBLE",
     )
-    usable = F.expr("symbol IS NOT NULL AND close_price > 0") & is_on_time()
+    unusable = F.when(F.expr("symbol IS NULL OR close_price <= 0"), "unusable")
+    reason = F.coalesce(reason_unusable(), unusable, reason_not_on_time(LATE_AFTER_MINUTES)).alias("reason")
 
-    def closes(side: str) -> DataFrame:
-        quotes = valid_ticks(of_topics(source.rows, [topics[side]])).where(usable)
-        return quotes.select("symbol", "event_time", F.col("close_price").alias(side))
+    def closes(messages: DataFrame) -> DataFrame:
+        decoded = decode(of_topics(messages, topics.values()))
+        return decoded.select(*POSITION, "arrival_time", "symbol", "event_time", "close_price", reason)
 
-    both = closes("main").unionByName(closes("alt"), allowMissingColumns=True)
-    ticks = with_clock(both, "event_time", LATE_AFTER_MINUTES)
+    set_aside = AppendTable(spreads.spark, f"{folder}/set_aside", f"{POSITION_SCHEMA}, reason STRING")
+    gate = Gate(source.prepared(closes), Clock.of_windows("event_time", LATE_AFTER_MINUTES, minute), set_aside)
+    sides = {side: F.when(F.col("topic") == topic, F.col("close_price")) for side, topic in topics.items()}
+    ticks = gate.prepared(lambda rows: rows.withColumns(sides))
     totals = [total for side in topics for total in (F.count(side).alias(f"n_{side}"), *exact.part_totals(side, side))]
 
     def emit(closed: DataFrame, batch_id: int) -> None:
@@ -148,5 +151,5 @@ def topic_spread(source: Source, main_topic: str, alt_topic: str, folder: str) -
         sums = as_sums(closed, minute).withColumnRenamed("window_start", "minute_start")
         spreads.write(sums.withColumns(figures), batch_id)
 
-    emit_closed(source, window_groups(ticks, minute, totals), emit, folder, drain=True)
+    emit_closed(ticks, window_groups(ticks.rows, minute, totals), emit, folder, drain=True)
     return spreads.read()

@@ -59,17 +59,19 @@ def window_groups(
     rows: DataFrame,
     windows: Windows,
     aggregates: Sequence[Column],
-    keys: Sequence[str] = ("symbol",),
     where: str = "true",
+    once_by: str | None = None,
 ) -> DataFrame:
-    """Aggregate a stream per window of its ``clock`` and key, counting a row in those windows `where` admits.
+    """Aggregate a stream per window of its ``clock`` and symbol, counting a row in those windows `where` admits.
 
     That condition and the aggregates may refer to ``age``: the whole minutes from the row to the last
-    second of the window.
+    second of the window. With `once_by`, rows of a window that agree in that column count once.
     """
     age = F.expr("(unix_seconds(window.end) - unix_seconds(clock) - 1) DIV 60")
     placed = _in_windows(rows, windows).withColumn("age", age).where(where)
-    return placed.groupBy("window", *keys).agg(*aggregates)
+    if once_by:
+        placed = placed.drop("clock").dropDuplicates(["window", once_by])
+    return placed.groupBy("window", "symbol").agg(*aggregates)
 
 
 def as_sums(groups: DataFrame, windows: Windows) -> DataFrame:
@@ -77,9 +79,7 @@ def as_sums(groups: DataFrame, windows: Windows) -> DataFrame:
     return exact.join_parts(groups.select(*windows.bounds(from_instant("window.end")), *groups.columns[1:]))
 
 
-def emit_closed(
-    source: Source, groups: DataFrame, emit: Emit, folder: str, *beside: DataStreamWriter, drain: bool
-) -> None:
+def emit_closed(source: Source, groups: DataFrame, emit: Emit, folder: str, *, drain: bool) -> None:
     """Run an aggregation, handing each group to `emit` once, when the watermark closes it.
 
     No watermark closes the last groups of a finite input. With `drain`, they are read from the
@@ -97,7 +97,7 @@ def emit_closed(
             if closed.count() > 0 or may_replace_a_drain:
                 emit(closed, batch_id)
 
-    ended = source.run(each_batch(groups, emit_if_any, folder), *beside)
+    ended = source.run(each_batch(groups, emit_if_any, folder))
     batch_id = _next_batch_id(spark, folder)
     if drain and ended and batch_id > 0:
         emit_if_any(_open_groups(groups, folder), batch_id)
