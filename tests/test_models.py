@@ -12,8 +12,11 @@ from tests.compare import assert_same, run_sql
 from tests.series import frame, return_matrix
 from tickloom.models import clusters, correlation, feed_bias, regimes, shapes
 from tickloom.operators.components import component_roots
+from tickloom.operators.joins import BROADCAST_SETTING
 from tickloom.operators.series import minute_closes
+from tickloom.operators.windows import BOUNDS_SCHEMA
 from tickloom.plans import models, models_sql
+from tickloom.session import settings
 from tickloom.sinks.tables import current_version
 from tickloom.sources.tables import TICKS
 
@@ -52,8 +55,8 @@ def test_market_factor_is_the_leading_eigenvector(spark, awkward_dir, tables, da
     assert np.linalg.norm(unit.T @ unit @ loading - eigenvalue * loading) <= eigenvalue / 1000
 
 
-@pytest.mark.parametrize("direct_limit", [512, 0])
-def test_feed_biases_are_the_least_squares_solution(spark, tables, direct_limit):
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_feed_biases_are_the_least_squares_solution(spark, tables, broadcast_bytes):
     chance, quotes = random.Random(6), {}
     for symbol, feeds in {"A": (1, 2), "B": (2, 3, 4), "": (5, 6), "ALONE": (7,)}.items():
         for minute in range(12):
@@ -69,7 +72,8 @@ def test_feed_biases_are_the_least_squares_solution(spark, tables, direct_limit)
     centred = design - design.groupby(level=[0, 1]).transform("mean")
     biases = np.linalg.lstsq(centred, np.log(shared), rcond=1e-10)[0]
 
-    result = feed_bias.price_factors(ticks, direct_limit).toPandas().set_index("feed_id").sort_index()
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        result = feed_bias.price_factors(ticks).toPandas().set_index("feed_id").sort_index()
     assert result["n"].to_dict() == design.sum().to_dict()
     np.testing.assert_allclose(result["price_factor"], np.exp(biases), rtol=1e-9)
 
@@ -258,3 +262,29 @@ def test_the_daily_rhythm_of_volume_is_not_taken_for_a_regime(spark, tables, spe
     rows = [bar(symbol, minute, turbulent[minute // 10]) for minute in range(0, 2880, 2) for symbol in "ABCDE"]
     found = models.market_regimes(spark, tables(ticks=rows)).toPandas().sort_values("window_start")
     assert np.mean((found["regime"] == "turbulent") == turbulent) >= 0.97
+
+
+def test_regimes_form_one_chain_across_midnight_and_gaps(spark):
+    numbers, agitation = [4, 5, 6, 9, 300], np.array([0.9, 1.2, 0.5, 0.4, 0.6])
+    rows = [(at(10 * n), at(10 * n + 10), 1, float(value), 0.0) for n, value in zip(numbers, agitation)]
+    windows = spark.createDataFrame(rows, f"{BOUNDS_SCHEMA}, symbols BIGINT, agitation DOUBLE, volume_surge DOUBLE")
+    shares, transitions = np.array([0.7, 0.3]), np.array([[0.9, 0.1], [0.2, 0.8]])
+    model = regimes.RegimeModel(shares, transitions, np.array([[0.0, 0], [1, 0]]), np.array([0.3, 1]), 1)
+    paths = np.array(list(np.ndindex(*[2] * 5)))
+    weights = shares[paths[:, 0]] * np.exp(-((agitation - paths) ** 2).sum(axis=1) / 0.6)
+    for step, gap in enumerate(np.diff(numbers)):
+        weights *= np.linalg.matrix_power(transitions, gap)[paths[:, step], paths[:, step + 1]]
+    found = regimes.label_windows(windows, model).orderBy("window_start").toPandas()["turbulent_chance"]
+    np.testing.assert_allclose(found, weights @ paths / weights.sum())
+    with pytest.raises(RuntimeError, match="did not converge"):
+        regimes.fit_regimes(windows, most_steps=1)
+
+
+def test_symbols_of_different_days_meet_only_where_they_overlap(spark, tables):
+    walk = 100 + np.random.default_rng(3).normal(size=45).cumsum()
+    days = {"EARLY": [0], "EARLY2": [0], "BOTH": [0, 2], "LATE": [2], "LATE2": [2], "LAST": [5]}
+    starts = [(name, 100 + 1440 * day) for name in days for day in days[name]]
+    data_dir = tables(ticks=[tick(name, *quote) for name, start in starts for quote in enumerate(walk, start)])
+    pairs = correlation.correlated_pairs(minute_closes(TICKS.read(spark, data_dir)), correlation.LinkRule(tile_size=2))
+    assert pairs.count() == 6
+    assert_same(pairs, run_sql(models_sql.RETURN_CORRELATION, data_dir))

@@ -2,8 +2,9 @@
 
 Each pair is correlated over just the minutes that both have. Half an hour in common can make any pair
 qualify, so no sketch or index could rule pairs out, and every pair has to be tested. That is done
-without ever forming pairs as rows: symbols are hashed into tiles of bounded size, a task multiplies the
-return matrices of two tiles one day at a time, and only what passes the threshold leaves it.
+without ever forming pairs as rows: symbols that trade in the same period are put into tiles of bounded size,
+a task multiplies the return matrices of two tiles one day at a time, over the minutes that both tiles have,
+and only what passes the threshold leaves it. A day is sent only to the tiles that have it too.
 """
 
 from __future__ import annotations
@@ -21,14 +22,19 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY_MINUTES, period_number
 from tickloom.kernels import ship_with_tasks
 from tickloom.operators.components import component_roots
+from tickloom.operators.joins import look_up
+from tickloom.operators.running import Fold, running
 from tickloom.operators.series import with_returns
-from tickloom.session import checkpoint, task_slots
+from tickloom.session import checkpoint, materialize, task_slots
 
 ship_with_tasks(__name__)
 
 # A variance this small beside the sum of squares is rounding noise around a constant.
 _CONSTANT_BELOW = 1e-12
 
+# Sums become coefficients in so many strips, which keeps the intermediate matrices small.
+_STRIPS = 32
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -36,7 +42,7 @@ class LinkRule:
 
     least_minutes: int = 30
     least_correlation: float = 0.7
-    tile_size: int = 1024
+    tile_size: int = 2048
 
 
 def _daily_returns(closes: DataFrame, rule: LinkRule) -> DataFrame:
@@ -57,16 +63,21 @@ def _daily_returns(closes: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _by_tile_pair(days: DataFrame, rule: LinkRule) -> DataFrame:
-    """The daily rows, sent to every pair of tiles that their own is part of, and sorted by pair and day.
+    """The daily rows, sent to every pair of their own tile and one with that day, and sorted by pair and day.
 
     Even a small market is cut into enough tiles for every core to get a pair.
     """
-    days = days.where("can_link").drop("can_link")
+    days = days.where("can_link AND size(returns) > 0").drop("can_link")
     cores = task_slots(days.sparkSession)
-    tiles = max(math.ceil(days.select("symbol").distinct().count() / rule.tile_size), math.isqrt(2 * cores))
+    periods = materialize(days.groupBy("symbol").agg(F.expr("min(day) + max(day) AS period")), "periods")
+    symbols = periods.count()
+    tiles = max(math.ceil(symbols / rule.tile_size), math.isqrt(2 * cores))
+    placed = running(periods, [], ["period", "symbol"], place=Fold(F.sum, F.lit(1)))
+    placed = materialize(placed.selectExpr("symbol", f"(place - 1) * {tiles} DIV {max(symbols, 1)} AS tile"), "tiles")
+    tiled = look_up(days, placed, ["symbol"], spread_by="day")
+    partners = materialize(tiled.selectExpr("day", "tile AS partner").distinct(), "tile-days")
     return (
-        days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        look_up(tiled, partners, ["day"], spread_by="symbol")
         .selectExpr(
             *days.columns,
             f"least(tile, partner) * {tiles} + greatest(tile, partner) AS pair",
@@ -87,14 +98,20 @@ class _Tile:
     def symbols(self) -> np.ndarray:
         return np.array(list(self.places), dtype=object)
 
-    def matrices(self, day: list) -> tuple[np.ndarray, np.ndarray]:
-        """One day's returns by symbol and minute, and a 1 wherever there is one."""
+    def matrices(self, day: list, minutes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One day's returns by symbol and the given minutes, and a 1 wherever there is one."""
         places = [self.places.setdefault(row.symbol, len(self.places)) for row in day]
-        returns, present = np.zeros((2, len(self.places), DAY_MINUTES))
-        for place, row in zip(places, day):
-            returns[place, row.minutes] = row.returns
-            present[place, row.minutes] = 1
-        return returns, present
+        # All other minutes go to a spare last column.
+        columns = np.full(DAY_MINUTES, len(minutes))
+        columns[minutes] = np.arange(len(minutes))
+        entries = np.repeat(places, [len(row.minutes) for row in day]), columns[_minutes_of(day)]
+        returns, present = np.zeros((2, len(self.places), len(minutes) + 1))
+        returns[entries], present[entries] = np.concatenate([row.returns for row in day]), 1
+        return returns[:, :-1], present[:, :-1]
+
+
+def _minutes_of(day: list) -> np.ndarray:
+    return np.concatenate([np.empty(0, int), *(row.minutes for row in day)])
 
 
 def _common_sums(rows: Iterable, left: _Tile, right: _Tile) -> np.ndarray:
@@ -102,11 +119,17 @@ def _common_sums(rows: Iterable, left: _Tile, right: _Tile) -> np.ndarray:
     sums = np.zeros((6, 0, 0))
     for _, of_day in groupby(rows, key=lambda row: row.day):
         day = list(of_day)
-        x, has_x = left.matrices([row for row in day if row.on_left])
-        y, has_y = right.matrices([row for row in day if row.on_right])
+        on_left, on_right = [row for row in day if row.on_left], [row for row in day if row.on_right]
+        counts = (np.bincount(_minutes_of(side), minlength=DAY_MINUTES) for side in (on_left, on_right))
+        common = np.flatnonzero(np.minimum(*counts))
+        if not len(common):
+            continue
+        (x, has_x), (y, has_y) = left.matrices(on_left, common), right.matrices(on_right, common)
+        if sums.shape[1:] != (len(x), len(y)):
+            sums = np.pad(sums, [(0, 0), (0, len(x) - sums.shape[1]), (0, len(y) - sums.shape[2])])
         factors = ((has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-        earlier, sums = sums, np.stack([a @ b.T for a, b in factors])
-        sums[:, : earlier.shape[1], : earlier.shape[2]] += earlier
+        for total, (a, b) in zip(sums, factors):
+            total += a @ b.T
     return sums
 
 
@@ -122,7 +145,8 @@ def _correlations(sums: np.ndarray) -> np.ndarray:
 def _tile_pair_links(rows: Iterable, rule: LinkRule) -> pd.DataFrame:
     left, right = _Tile(), _Tile()
     sums = _common_sums(rows, left, right)
-    n, correlation = sums[0].astype("int64"), _correlations(sums)
+    correlation = np.concatenate([_correlations(part) for part in np.array_split(sums, _STRIPS, axis=1)])
+    n = sums[0].astype("int64")
     linked = (n >= rule.least_minutes) & (correlation >= rule.least_correlation)
     # A tile that is paired with itself holds every pair twice, and each symbol with itself.
     i, j = np.nonzero(np.triu(linked, 1) if left.places == right.places else linked)

@@ -4,16 +4,14 @@ The model is ln(quote) = level of the symbol and minute + bias of the feed, fitt
 Eliminating the levels leaves one equation per feed, ``L bias = excess``, where a feed's excess is the sum
 of its quotes' distances from their cell's mean and L is the Laplacian of the feeds' overlap. Biases add
 up to 0 within each connected set of feeds.
+
+L depends only on which feeds quote together and how often. The quotes are therefore reduced once, to those
+panels of feeds, and conjugate gradients run on the panels with every vector in a DataFrame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.components import component_roots
@@ -22,41 +20,24 @@ from tickloom.operators.quotes import CELL, feed_quotes
 from tickloom.session import materialize
 
 
-def _above_cell_mean(name: str) -> Column:
-    return F.col(name) - F.avg(name).over(Window.partitionBy(*CELL))
-
-
-def _solve_directly(quotes: DataFrame, feeds: pd.DataFrame) -> DataFrame:
-    """For few feeds: sum the Laplacian in one pass, and take the solution of least norm."""
-    ids = feeds["feed_id"].to_numpy()
+def _shared_cells(ticks: DataFrame) -> DataFrame:
+    """Per symbol and minute with several feeds: their ``quotes`` by feed, and the ``level`` that is their mean."""
+    quotes = feed_quotes(ticks).withColumn("log_quote", F.log("close_price"))
+    by_feed = F.sort_array(F.collect_list(F.struct("feed_id", "log_quote"))).alias("quotes")
+    return quotes.groupBy(*CELL).agg(by_feed, F.avg("log_quote").alias("level")).where("size(quotes) > 1").drop(*CELL)
 
-    def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        overlap = np.zeros((len(ids), len(ids)))
-        for cells in batches:
-            sizes = cells["size"].to_numpy()
-            quoting = np.zeros((len(cells), len(ids)))
-            quoting[np.repeat(np.arange(len(cells)), sizes), np.searchsorted(ids, np.concatenate(cells["feeds"]))] = 1
-            overlap += (quoting.T / sizes) @ quoting
-        entries = np.flatnonzero(overlap)
-        yield pd.DataFrame({"entry": entries, "overlap": overlap.flat[entries]})
 
-    overlap = (
-        quotes.groupBy(*CELL)
-        .agg(F.collect_list("feed_id").alias("feeds"), F.count("*").alias("size"))
-        .drop(*CELL)
-        .mapInPandas(overlaps, "entry BIGINT, overlap DOUBLE")
-        .groupBy("entry")
-        .agg(F.sum("overlap").alias("overlap"))
-        .toPandas()
-    )
-    laplacian = np.diag(feeds["n"].to_numpy(float))
-    laplacian.flat[overlap["entry"].to_numpy()] -= overlap["overlap"].to_numpy()
-    bias = np.linalg.pinv(laplacian, rcond=1e-11, hermitian=True) @ feeds["excess"].to_numpy()
-    return quotes.sparkSession.createDataFrame(pa.table({"feed_id": ids, "n": feeds["n"], "bias": bias}))
+def _with_image(state: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``image``, which is L applied to ``direction``."""
+    directed = look_up(members, state.select("feed_id", "direction"), ["feed_id"], spread_by="panel")
+    pull = F.expr("avg(cells * direction) AS pull")
+    panels = directed.groupBy("panel").agg(F.collect_list("feed_id").alias("feeds"), pull)
+    pulls = panels.selectExpr("explode(feeds) AS feed_id", "pull").groupBy("feed_id").agg(F.sum("pull").alias("pull"))
+    return state.join(pulls, "feed_id").selectExpr(*state.columns, "n * direction - pull AS image")
 
 
-def _solve_by_steps(quotes: DataFrame, feeds: DataFrame, tolerance: float = 1e-11, most_steps: int = 2000) -> DataFrame:
-    """For any number of feeds: preconditioned conjugate gradients, with every vector in a DataFrame."""
+def _solve(feeds: DataFrame, members: DataFrame, tolerance: float, most_steps: int) -> DataFrame:
+    """Some solution, by conjugate gradients that are preconditioned with each feed's number of quotes."""
 
     def progress(state: DataFrame) -> tuple[float, float]:
         return state.selectExpr("sum(residual * residual / n)", "coalesce(max(abs(residual) / n), 0)").first()
@@ -65,39 +46,28 @@ def _solve_by_steps(quotes: DataFrame, feeds: DataFrame, tolerance: float = 1e-1
     energy, error = progress(state)
     for _ in range(most_steps):
         if error <= tolerance:
-            break
-        directed = look_up(quotes, state.select("feed_id", "direction"), ["feed_id"], spread_by="minute_start")
-        per_quote = directed.withColumn("image", _above_cell_mean("direction"))
-        image = per_quote.groupBy("feed_id").agg(F.sum("image").alias("image"))
-        state = materialize(state.join(image, "feed_id"), "biases")
+            return state.select("feed_id", "n", "bias")
+        state = materialize(_with_image(state, members), "biases")
         step = energy / state.selectExpr("sum(direction * image)").first()[0]
         state = state.withColumns(
             {"bias": F.col("bias") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
         ).drop("image")
         previous_energy, (energy, error) = energy, progress(state)
         state = state.withColumn("direction", F.expr("residual / n") + energy / previous_energy * F.col("direction"))
-    else:
-        raise RuntimeError(f"feed biases did not converge in {most_steps} steps")
-
-    links = quotes.select("feed_id", F.min("feed_id").over(Window.partitionBy(*CELL)))
-    grouped = state.join(component_roots(links).toDF("feed_id", "root"), "feed_id", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "feed_id"))
+    raise RuntimeError(f"feed biases did not converge in {most_steps} steps")
+
+
+def price_factors(ticks: DataFrame, tolerance: float = 1e-11, most_steps: int = 2000) -> DataFrame:
+    """Per feed: its quotes that another feed shares, and the factor by which it quotes above the rest."""
+    cells = materialize(_shared_cells(ticks), "cells")
+    excess = F.expr("sum(log_quote - level) AS excess")
+    feeds = cells.select("level", F.inline("quotes")).groupBy("feed_id").agg(F.count("*").alias("n"), excess)
+    panels = cells.groupBy(F.col("quotes.feed_id").alias("feeds")).agg(F.count("*").alias("cells"))
+    numbered = panels.withColumn("panel", F.monotonically_increasing_id())
+    members = numbered.selectExpr("panel", "cells", "feeds[0] AS first_feed", "explode(feeds) AS feed_id")
+    members = materialize(members, "panels")
+    biases = _solve(materialize(feeds, "biases"), members, tolerance, most_steps)
+    roots = component_roots(members.select("feed_id", "first_feed").distinct()).toDF("feed_id", "root")
+    grouped = biases.join(roots, "feed_id", "left").withColumn("root", F.coalesce("root", "feed_id"))
     centres = grouped.groupBy("root").agg(F.avg("bias").alias("centre"))
-    return grouped.join(centres, "root").selectExpr("feed_id", "n", "bias - centre AS bias")
-
-
-def price_factors(ticks: DataFrame, direct_limit: int = 512) -> DataFrame:
-    """Per feed: its quotes that another feed shares, and the factor by which it quotes above the rest.
-
-    Up to `direct_limit` feeds, the equations are small enough to collect and solve at once.
-    """
-    shared = {"excess": _above_cell_mean("log_quote"), "feeds": F.count("*").over(Window.partitionBy(*CELL))}
-    quotes = feed_quotes(ticks).withColumn("log_quote", F.log("close_price")).withColumns(shared)
-    quotes = materialize(quotes.where("feeds > 1").select(*CELL, "feed_id", "excess"), "quotes")
-    feeds = quotes.groupBy("feed_id").agg(F.count("*").alias("n"), F.sum("excess").alias("excess"))
-    few = feeds.orderBy("feed_id").limit(direct_limit + 1).toPandas()
-    if 0 < len(few) <= direct_limit:
-        biases = _solve_directly(quotes, few)
-    else:
-        biases = _solve_by_steps(quotes, materialize(feeds, "biases"))
-    return biases.selectExpr("feed_id", "n", "exp(bias) AS price_factor")
+    return grouped.join(centres, "root").selectExpr("feed_id", "n", "exp(bias - centre) AS price_factor")

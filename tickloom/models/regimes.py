@@ -1,7 +1,8 @@
 """Calm and turbulent market states, as a two-state hidden Markov model with Gaussian observations.
 
-Each day is a sequence of its own, so the days run in parallel. A step of Baum-Welch sums their expected
-counts in Spark, and collects only those few sums.
+The whole history is one chain, which also takes its steps through windows without ticks. Still the days run in
+parallel: each is evaluated for both states that it may be entered and left in. Only those few numbers per day
+are collected and chained.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.files import Location
+from tickloom.functions.clock import period_number
 from tickloom.kernels import ship_with_tasks
+from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import tradable
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, TEN_MINUTES, aggregate_windows
+from tickloom.session import checkpoint
 from tickloom.sinks.tables import current_version, next_version
 
 ship_with_tasks(__name__)
@@ -34,6 +40,12 @@ _LEAST_VARIANCES = (1e-6, 0.25**2)
 # to stand out from the noise, a history without any would be cut in half.
 _LEAST_CONTRAST = (3.0, 0.0)
 
+# However clear a window's evidence is, the other state keeps a chance that a double can hold.
+_LEAST_LOG_DENSITY = -300.0
+
+# The states in which a day may be entered and left.
+_PASSAGES = tuple(product(range(2), repeat=2))
+
 # A window's volume is measured against so many of its symbol's windows on either side: three hours.
 _SURROUNDING_WINDOWS = 18
 
@@ -76,25 +88,36 @@ class RegimeModel:
     def _evidence(self, day: pd.DataFrame) -> np.ndarray:
         return np.minimum(day[["symbols"]].to_numpy() / self.full_market, 1)
 
-    def smooth(self, day: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-        """Forward-backward over a day in time order: state chances, expected transitions, log likelihood."""
+    def smooth(self, day: pd.DataFrame, entered: int, left: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """Forward-backward over a day in time order: state chances, expected single steps, log likelihood.
+
+        All are given the state of the last window before the day, and together with that of its own last one.
+        """
         offsets = day[list(FEATURES)].to_numpy()[:, None, :] - self.means
         log_density = -0.5 * (offsets**2 / self.variances + np.log(self.variances)).sum(axis=2) * self._evidence(day)
         peaks = log_density.max(axis=1, keepdims=True)
-        density = np.exp(log_density - peaks)
-        forward, backward, scales = np.empty_like(density), np.ones_like(density), np.empty(len(day))
+        density = np.exp(np.maximum(log_density - peaks, _LEAST_LOG_DENSITY))
+        density[-1, 1 - left] = 0
+        steps = [self._across(gap) for gap in day["gap"]]
+        forward, backward, scales = np.empty((len(day) + 1, 2)), np.ones_like(density), np.empty(len(day))
+        forward[0] = np.eye(2)[entered]
         for t in range(len(day)):
-            joint = density[t] * (forward[t - 1] @ self.transitions if t else self.shares)
+            joint = density[t] * (forward[t] @ steps[t])
             scales[t] = joint.sum()
-            forward[t] = joint / scales[t]
+            forward[t + 1] = joint / scales[t]
         for t in range(len(day) - 1, 0, -1):
-            backward[t - 1] = self.transitions @ (density[t] * backward[t]) / scales[t]
-        moves = self.transitions * (forward[:-1].T @ (density * backward / scales[:, None])[1:])
-        return forward * backward, moves, np.log(scales).sum() + peaks.sum()
+            backward[t - 1] = steps[t] @ (density[t] * backward[t]) / scales[t]
+        adjacent = day["gap"].to_numpy() == 1
+        moves = self.transitions * (forward[:-1][adjacent].T @ (density * backward / scales[:, None])[adjacent])
+        return forward[1:] * backward, moves, np.log(scales).sum() + peaks.sum()
+
+    def _across(self, gap: int) -> np.ndarray:
+        """The transitions over so many windows. A gap of 0 marks the first window of all."""
+        return np.linalg.matrix_power(self.transitions, gap) if gap else np.tile(self.shares, (2, 1))
 
-    def expected_counts(self, day: pd.DataFrame) -> np.ndarray:
+    def expected_counts(self, day: pd.DataFrame, entered: int, left: int) -> np.ndarray:
         """Per state: its transitions, weight, and weighted sums and squares. The log likelihood comes last."""
-        chances, moves, likelihood = self.smooth(day)
+        chances, moves, likelihood = self.smooth(day, entered, left)
         values = day[list(FEATURES)].to_numpy()
         moments = (chances * self._evidence(day)).T @ np.column_stack([np.ones(len(day)), values, values**2])
         return np.append(np.hstack([moves, moments]), likelihood)
@@ -135,32 +158,63 @@ def _each_day(windows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFram
     return by_day.applyInPandas(lambda day: function(day.sort_values("window_start")), schema)
 
 
-def _summed_counts(windows: DataFrame, model: RegimeModel) -> np.ndarray:
-    def counts_of(day: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"amount": model.expected_counts(day)}).reset_index(names="entry")
+def _with_gaps(windows: DataFrame) -> DataFrame:
+    """Add ``gap``: how many windows back the previous one with ticks lies, or 0 if there is none."""
+    number = period_number("window_start", TEN_MINUTES.length)
+    previous = Fold(F.max, number, Reach.PREVIOUS_ROW)
+    placed = running_by_block(windows, [], F.to_date("window_start"), ["window_start"], gap=previous)
+    return placed.withColumn("gap", F.zeroifnull(number - F.col("gap")))
 
-    sums = _each_day(windows, counts_of, "entry BIGINT, amount DOUBLE").groupBy("entry").sum("amount").collect()
-    return np.array([amount for _, amount in sorted(sums)])
 
+def _chain_days(windows: DataFrame, model: RegimeModel) -> tuple[dict[date, np.ndarray], np.ndarray, float]:
+    """Given the whole history: each day's chances of the `_PASSAGES`, all expected counts, the log likelihood."""
 
-def fit_regimes(windows: DataFrame, tolerance: float = 1e-3, most_steps: int = 50) -> RegimeModel:
+    def outcomes_of(day: pd.DataFrame) -> pd.DataFrame:
+        outcomes = np.concatenate([model.expected_counts(day, *passage) for passage in _PASSAGES])
+        return pd.DataFrame({"day": [day["window_start"].iloc[0].date()], "outcomes": [outcomes]})
+
+    days = dict(sorted(_each_day(windows, outcomes_of, "day DATE, outcomes ARRAY<DOUBLE>").collect()))
+    outcomes = [np.reshape(numbers, (len(_PASSAGES), -1)) for numbers in days.values()]
+    through = [outcome[:, -1].reshape(2, 2) for outcome in outcomes]
+    forward, backward = [np.log(model.shares)], [np.zeros(2)]
+    for earlier, later in zip(through, reversed(through)):
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + earlier, axis=0))
+        backward.insert(0, np.logaddexp.reduce(later + backward[0], axis=1))
+    likelihood = np.logaddexp.reduce(forward[-1])
+    chances = [np.exp(f[:, None] + day + b - likelihood).ravel() for f, day, b in zip(forward, through, backward[1:])]
+    counts = sum(chance @ outcome[:, :-1] for chance, outcome in zip(chances, outcomes))
+    return dict(zip(days, chances)), counts, likelihood
+
+
+def fit_regimes(windows: DataFrame, tolerance: float = 1e-3, most_steps: int = 200) -> RegimeModel:
     """Fit to stored `market_windows`, until the log likelihood per window gains less than `tolerance`."""
     spreads = (F.percentile_approx(name, [0.25, 0.75]) for name in FEATURES)
     count, full_market, *quartiles = windows.agg(F.count("*"), F.percentile_approx("symbols", 0.5), *spreads).first()
     means = np.array(quartiles).T if count else np.zeros((2, len(FEATURES)))
     variances = np.maximum((means[1] - means[0]) ** 2 / 4, _LEAST_VARIANCES)
     model = RegimeModel(np.full(2, 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]), means, variances, full_market or 1)
-    likelihood = -np.inf
-    for _ in range(most_steps if count else 0):
-        counts = _summed_counts(windows, model)
-        model, gain, likelihood = model.refitted(counts[:-1]), counts[-1] - likelihood, counts[-1]
-        if gain < tolerance * count:
-            break
-    return model
+    if not count:
+        return model
+    windows, previous = checkpoint(_with_gaps(windows)), -np.inf
+    for _ in range(most_steps):
+        _, counts, likelihood = _chain_days(windows, model)
+        model = model.refitted(counts)
+        if likelihood - previous < tolerance * count:
+            return model
+        previous = likelihood
+    raise RuntimeError(f"market regimes did not converge in {most_steps} steps")
 
 
 def label_windows(windows: DataFrame, model: RegimeModel) -> DataFrame:
-    """Add each window's chance of being turbulent, given its whole day, and its likelier ``regime``."""
+    """Add each stored window's chance of being turbulent, given the whole history, and its likelier ``regime``."""
+    windows = _with_gaps(windows)
+    passages, _, _ = _chain_days(windows, model)
+
+    def label(day: pd.DataFrame) -> pd.DataFrame:
+        turbulent = np.array([model.smooth(day, *passage)[0][:, 1] for passage in _PASSAGES])
+        chance = passages[day["window_start"].iloc[0].date()] @ turbulent
+        return day.drop(columns="gap").assign(turbulent_chance=chance.clip(0, 1))
+
     schema = f"{BOUNDS_SCHEMA}, symbols BIGINT, agitation DOUBLE, volume_surge DOUBLE, turbulent_chance DOUBLE"
-    chances = _each_day(windows, lambda day: day.assign(turbulent_chance=model.smooth(day)[0][:, 1].clip(0, 1)), schema)
-    return chances.withColumn("regime", F.expr("IF(turbulent_chance > 0.5, 'turbulent', 'calm')"))
+    regime = F.expr("IF(turbulent_chance > 0.5, 'turbulent', 'calm')")
+    return _each_day(windows, label, schema).withColumn("regime", regime)
