@@ -82,7 +82,9 @@ def test_means_are_ordered_as_fractions(spark):
 
 
 def test_means_of_vast_and_ordinary_numbers_are_ordered_together(spark):
-    groups = [[-1e300], [-2e18, 1.0], [1e19, -1e19, 3.0], [2.0], [1e18, 0.0, 0.0], [4e17], [1e18, 1.0], [1e18, 2.0], [1e31]]
+    groups = [[-1e300], [-2e18, 1.0], [1e19, -1e19, 3.0], [2.0], [1e18, 0.0, 0.0], [4e17]]
+    groups += [[1e18, 1.0], [1e18, 2.0], [1e31]]
     rows = spark.createDataFrame([(g, value) for g, group in enumerate(groups) for value in group], "g INT, x DOUBLE")
-    ordered = rows.groupBy("g").agg(F.struct(*exact.total("x").order("count(*)")).alias("key")).orderBy("key", F.desc("g"))
+    key = F.struct(*exact.total("x").order("count(*)")).alias("key")
+    ordered = rows.groupBy("g").agg(key).orderBy("key", F.desc("g"))
     assert [row.g for row in ordered.collect()] == list(range(len(groups)))
