@@ -16,7 +16,8 @@ from tickloom.llm.bpe import ID_TYPE, BytePairCodec, CachingEncoder
 from tickloom.llm.merge_tree import GONE, Merges
 from tickloom.llm.queries import read_table, token_digests
 
-AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\u00a0", "\x1c", "'S", "ΟΔΟΣ", "İ", "e\u0301"]
+AWKWARD = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD += [" ", "\n", "\u00a0", "\x1c", "'S", "ΟΔΟΣ", "İ", "e\u0301"]
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

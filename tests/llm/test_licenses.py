@@ -69,7 +69,8 @@ def test_odd_rows(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, medium_dir):
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    labels = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    phrases = {tuple(phrase.split()): label for phrase, label in labels.items()}
     expected = []
     for row in read_table(spark, medium_dir, "documents").collect():
         words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.text.encode().lower().decode()))

@@ -33,7 +33,8 @@ def model(spark) -> ToxicityModel:
     texts = corpus(0, 200) + ["harmless gentle flowers grubnik zorfle"] * 100 + [None, "unlabelled"]
     labels = [(number, int(number % 4 == 0 or number >= 200)) for number in range(300)]
     labels += [(0, 0), (1, 0), (300, 0), (301, None), (None, 1), (999, 1)]
-    return ToxicityModel.train(with_clashes(documents(spark, texts), "toxic"), with_clashes(table(spark, labels, LABELS)))
+    docs = with_clashes(documents(spark, texts), "toxic")
+    return ToxicityModel.train(docs, with_clashes(table(spark, labels, LABELS)))
 
 
 def test_held_out_accuracy(spark, model):

@@ -13,12 +13,12 @@ apart. Words are written as codes of one width, since a short word would save le
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 # A word's code is a hash of its stem and then of all of it, so that an unseen inflection still matches in part.
 _STEM_BYTES = 4
-_CODE = np.dtype([("stem", "<u8"), ("word", "<u4")])
+_CODE = np.dtype([("stem", "<u8"), ("word", "<u8")])
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _WINDOW_BYTES = 16 * _CODE.itemsize
@@ -51,6 +51,9 @@ _DRIFT = 0.25
 # A word or stem marks toxic text if it is far likelier that this share of its uses is toxic than the usual one.
 _MARKER_PURITY = 0.9
 
+# Rarer words and stems are not put to that test.
+_TESTABLE_USES = 4
+
 
 def _word_lists(text: bytes) -> Iterator[list[bytes]]:
     for piece in pieces(text):
@@ -61,7 +64,7 @@ def _codes(words: Sequence[bytes]) -> bytes:
     codes = np.empty(len(words), _CODE)
     stems = np.array(words, f"S{_STEM_BYTES}").view("<u4") * _GOLDEN_RATIO
     codes["stem"] = stems ^ (stems >> np.uint64(32))
-    codes["word"] = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    codes["word"] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     return codes.tobytes()
 
 
@@ -108,7 +111,7 @@ def _uses(texts: list[bytes]) -> pa.Array:
 
     def of(text: bytes) -> Iterator[tuple[bytes, int]]:
         for words in _word_lists(text):
-            yield from zip(words, map(zlib.crc32, map(b" ".join, zip([b"", *words], [*words[1:], b""]))))
+            yield from zip(words, map(xxhash.xxh32_intdigest, map(b" ".join, zip([b"", *words], [*words[1:], b""]))))
 
     use = pa.struct([("word", pa.binary()), ("context", pa.int64())])
     return pa.array([list(of(text)) for text in texts], pa.list_(use))
@@ -120,15 +123,16 @@ def _train_dictionaries(sample: DataFrame, dictionary_words: int) -> Dictionarie
     counts = sample.select("label", uses).distinct().groupBy("word")
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     words = materialize(counts.withColumn("stem", F.substring("word", 1, _STEM_BYTES)), "word-uses")
-    totals = words.select(F.sum("toxic"), F.sum("ordinary"), F.count("*")).first()
+    testable = F.count_if(F.col("toxic") + F.col("ordinary") >= _TESTABLE_USES)
+    totals = words.select(F.sum("toxic"), F.sum("ordinary"), testable).first()
     toxic, ordinary, vocabulary = ((total or 0) + 1 for total in totals)
     usual = min(toxic / (toxic + ordinary), 0.5)
 
     def is_marker(in_toxic: Column, in_ordinary: Column) -> Column:
         """A likelihood-ratio test, so strict that less than one word of the vocabulary passes it by chance."""
         for_it, against_it = math.log(_MARKER_PURITY / usual), math.log((1 - usual) / (1 - _MARKER_PURITY))
-        in_ordinary = in_ordinary * max(1, toxic / ordinary)
-        return in_toxic * for_it - in_ordinary * against_it > math.log(vocabulary)
+        log_ratio = in_toxic * for_it - in_ordinary * max(1, toxic / ordinary) * against_it
+        return (in_toxic >= _TESTABLE_USES) & (log_ratio > math.log(vocabulary))
 
     def commonest(rows: DataFrame, count: str) -> list:
         return rows.where(F.col(count) > 0).orderBy(F.desc(count), "word").limit(dictionary_words).collect()
