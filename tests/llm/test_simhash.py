@@ -53,6 +53,14 @@ def test_no_link_is_lost_or_invented_among_crowded_fingerprints(spark, most_bits
     assert dict(component_roots(links).collect()) == expected
 
 
+def test_fingerprints_that_share_a_whole_segment_are_indexed_again(spark):
+    generator = random.Random(7)
+    prints = {generator.choice([4, 5, 7]) << 32 | generator.getrandbits(24) for _ in range(1500)}
+    simhash, stored = SimHash(page_size=1), table(spark, zip(prints), "x BIGINT")
+    names = plain_components(dict(zip(prints, prints)), 3)
+    assert dict(component_roots(simhash.links(stored)).collect()) == {x: names[x] for x in prints if x != names[x]}
+
+
 def test_the_query_agrees_with_brute_force(spark, small_dir):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_dir, "documents").collect()}
     names = plain_components(prints, 3)

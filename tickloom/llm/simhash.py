@@ -4,14 +4,16 @@ Fingerprints are cut into segments, each with a table of its own. Two that are c
 in some segment, so a small Hamming ball around each segment's value finds every candidate, whose complete
 distance is then verified.
 
-Copies cost nothing, as only distinct fingerprints are indexed. A crowded table entry is split into pages
-that are verified in separate tasks, and a task hands on a spanning forest rather than the links it finds.
+Copies cost nothing, as only distinct fingerprints are indexed. A bucket is cut into pages that are verified in
+separate tasks, and a task hands on a spanning forest rather than the links it finds. The members of very large
+buckets are never compared in pairs: they are indexed again, on more of their bits, until the buckets are small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -31,8 +33,11 @@ ship_with_tasks(__name__)
 
 _HASH_SEED = 42
 
-# A bucket is a segment's value followed by so many bits for the segment's number.
-_NUMBER_BITS = 6
+# A table is named by its segment and the mask of all bits that it is keyed on, and a bucket by their value.
+_BUCKET = ("segment", "mask", "value")
+
+# A bucket of more pages than this is indexed again.
+_MOST_PAGES = 8
 
 # About so many distances are computed at a time.
 _PAIRS_AT_ONCE = 2**19
@@ -58,6 +63,15 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(votes > 0).view("<i8")[0])
 
 
+def _mask(bits: Iterable[int]) -> int:
+    """The signed 64-bit number that has just these bits set."""
+    return (sum(1 << bit for bit in bits) + 2**63) % 2**64 - 2**63
+
+
+def _numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"CAST(array({', '.join(map(str, values))}) AS ARRAY<BIGINT>)")
+
+
 def _spanning_forest(links: np.ndarray) -> np.ndarray:
     """Two rows of linked nodes, reduced to one link from each node to the least that it can reach."""
     nodes, ends = np.unique(links, return_inverse=True)
@@ -136,20 +150,21 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """For a stored column of distinct fingerprints, pairs that connect just what the close pairs connect."""
-        pages = self._pages(fingerprints)
-        balls = F.array(*(F.lit(self._ball(number)).cast("ARRAY<BIGINT>") for number in range(self.segments)))
-        flips = F.explode(balls[(F.col("bucket") % 2**_NUMBER_BITS).cast("int")]).alias("flip")
+        pages = self._index(fingerprints)
+        flips = F.explode(F.array(*map(self._ball, range(self.segments)))[F.col("segment")]).alias("flip")
         # Of two buckets, only the greater looks for the other.
-        probes = pages.select("bucket", "page", "size", flips).withColumn("target", F.expr("bucket ^ flip"))
-        targets = pages.selectExpr("bucket AS target", "page AS target_page", "members AS fetched")
+        probes = pages.select("*", flips).drop("members").withColumn("target", F.expr("value ^ flip"))
+        names = {"value": "target", "page": "target_page", "refined": "target_refined", "members": "fetched"}
+        targets = pages.drop("size").withColumnsRenamed(names)
+        target = ["segment", "mask", "target"]
         matches = (
-            probes.where("target <= bucket AND (flip <> 0 OR page > 0 OR size > 1)")
-            .join(targets.drop("fetched"), "target")
-            .where("flip <> 0 OR target_page <= page")
+            probes.where("target <= value AND (flip <> 0 OR page > 0 OR size > 1)")
+            .join(targets.drop("fetched"), target)
+            .where("(target < value OR target_page <= page) AND NOT (refined AND target_refined)")
         )
         # Members are fetched by page, so the matches of a crowded bucket do not meet in one task.
-        probing = pages.selectExpr("bucket", "page", "members AS probing")
-        pairs = matches.join(targets, ["target", "target_page"]).join(probing, ["bucket", "page"])
+        probing = pages.select(*_BUCKET, "page", F.col("members").alias("probing"))
+        pairs = matches.join(targets, [*target, "target_page"]).join(probing, [*_BUCKET, "page"])
         most_bits = self.most_bits
         return pairs.select("probing", "fetched").mapInArrow(
             lambda batches: (_verified_links(batch, most_bits) for batch in batches), "a BIGINT, b BIGINT"
@@ -171,29 +186,38 @@ class SimHash:
     def _bits(self, number: int) -> range:
         return range(64 * number // self.segments, 64 * (number + 1) // self.segments)
 
-    def _ball(self, number: int) -> list[int]:
+    def _ball(self, number: int) -> Column:
         """The bit flips that lead from a bucket of this segment to those it must be compared with.
 
         Fingerprints that lie outside the radius in every segment differ in more than `most_bits` bits.
         """
         radius = (self.most_bits - number) // self.segments
-        bits = [1 << (_NUMBER_BITS + bit) for bit in range(len(self._bits(number)))]
-        return [sum(flipped) for count in range(radius + 1) for flipped in combinations(bits, count)]
-
-    def _bucket(self, number: int) -> Column:
-        bits = self._bits(number)
-        value = F.shiftrightunsigned("fingerprint", bits.start).bitwiseAND(2 ** len(bits) - 1)
-        return F.shiftleft(value, _NUMBER_BITS) + number
-
-    def _pages(self, fingerprints: DataFrame) -> DataFrame:
-        """The tables of all segments: (bucket, page, size, members), with about `page_size` members at most."""
-        buckets = F.explode(F.array(*map(self._bucket, range(self.segments)))).alias("bucket")
-        entries = fingerprints.toDF("fingerprint").select("fingerprint", buckets)
-        crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / self.page_size).alias("pages")).where("pages > 1")
-        paged = look_up(entries, materialize(crowded, "crowded"), ["bucket"], "fingerprint")
-        page = F.expr("pmod(xxhash64(fingerprint), coalesce(pages, 1)) AS page")
+        return _numbers(_mask(bits) for count in range(radius + 1) for bits in combinations(self._bits(number), count))
+
+    def _finer_masks(self, mask: int) -> Column:
+        """The mask with each of several shares of the other bits. Close fingerprints agree in one whole share."""
+        free, shares = [bit for bit in range(64) if not mask >> bit & 1], self.most_bits + 1
+        return _numbers(mask | _mask(free[share::shares]) for share in range(shares))
+
+    def _index(self, fingerprints: DataFrame) -> DataFrame:
+        """The pages of the segments' tables, and of the finer tables for the members of ``refined`` buckets."""
+        tables = F.posexplode(_numbers(_mask(self._bits(number)) for number in range(self.segments)))
+        levels = [self._pages(fingerprints.toDF("fingerprint").select("*", tables.alias("segment", "mask")))]
+        while masks := [row.mask for row in levels[-1].where("refined").select("mask").distinct().collect()]:
+            finer = F.map_from_arrays(_numbers(masks), F.array(*map(self._finer_masks, masks)))[F.col("mask")]
+            members = levels[-1].where("refined").selectExpr("explode(members) AS fingerprint", "segment", "mask")
+            levels.append(self._pages(members.withColumn("mask", F.explode(finer))))
+        return reduce(DataFrame.union, levels)
+
+    def _pages(self, entries: DataFrame) -> DataFrame:
+        """(segment, mask, value, page, refined, size, members), with about `page_size` members at most."""
+        entries = entries.withColumn("value", F.expr("fingerprint & mask"))
+        crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / self.page_size).alias("pages")).where("pages > 1")
+        paged = look_up(entries, materialize(crowded, "crowded"), _BUCKET, "fingerprint").fillna(1, ["pages"])
+        page = F.pmod(F.xxhash64("fingerprint"), "pages").alias("page")
+        refined = F.expr(f"pages > {_MOST_PAGES} AND bit_count(~mask) > {self.most_bits} AS refined")
         members = F.collect_list("fingerprint").alias("members")
-        return materialize(paged.groupBy("bucket", page).agg(F.count("*").alias("size"), members), "pages")
+        return materialize(paged.groupBy(*_BUCKET, page, refined).agg(F.count("*").alias("size"), members), "pages")
 
     def _leaders(self, prints: DataFrame) -> DataFrame:
         """(fingerprint, leader_id, leader_digest) for the components of more than one row."""
