@@ -109,12 +109,13 @@ class Dictionaries:
 def _uses(texts: list[bytes]) -> pa.Array:
     """Per text, every word with a hash of its two neighbours."""
 
-    def of(text: bytes) -> Iterator[tuple[bytes, int]]:
-        for words in _word_lists(text):
-            yield from zip(words, map(xxhash.xxh32_intdigest, map(b" ".join, zip([b"", *words], [*words[1:], b""]))))
+    def of(words: list[bytes]) -> pa.Array:
+        contexts = map(xxhash.xxh32_intdigest, map(b" ".join, zip([b"", *words], [*words[1:], b""])))
+        columns = [pa.array(words, pa.binary()), np.fromiter(contexts, np.int64, len(words))]
+        return pa.StructArray.from_arrays(columns, ["word", "context"])
 
-    use = pa.struct([("word", pa.binary()), ("context", pa.int64())])
-    return pa.array([list(of(text)) for text in texts], pa.list_(use))
+    uses = [pa.concat_arrays([of(words) for words in _word_lists(text)]) for text in texts]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, uses)]), pa.concat_arrays(uses))
 
 
 def _train_dictionaries(sample: DataFrame, dictionary_words: int) -> Dictionaries:
