@@ -20,13 +20,15 @@ _ROWS_PER_SHARE = 1_000_000
 # So many of the busiest keys are salted. Any other holds under 1/100,000 of the rows and joins as it is.
 _MOST_HOT_KEYS = 100_000
 
+# What a row takes in a broadcast hash table, beside its texts.
+_BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
 
 
 def can_broadcast(table: DataFrame) -> bool:
     """Measure whether a stored table of flat columns is small enough to send to every executor."""
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string")
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    row_bytes = " + ".join([f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L", *texts])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
