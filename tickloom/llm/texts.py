@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.kernels import ship_with_tasks
@@ -16,6 +16,10 @@ ship_with_tasks(__name__)
 # As Python objects, words take ten times the room of their text, so only this much is split at a time.
 PIECE_BYTES = 1024**2
 
+# Spark's own default of 64 MB is held several times over on its way to Python, outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PIECE_BYTES
+
 _WHITE_SPACE = re.compile(rb"\s")
 
 Kernel = Callable[[list[bytes]], pa.Array]
@@ -45,8 +49,12 @@ def _handfuls(batch: pa.Array) -> Iterator[list[bytes]]:
 def map_texts(texts: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """Apply a kernel, made once per task, to lists of texts as UTF-8. A null text is an empty one.
 
-    Only this column goes to Python; the others stay in the JVM and can still be pruned.
+    Only this column goes to Python; the others stay in the JVM and can still be pruned. Unless the session has
+    chosen a size for Arrow batches, it gets a small one.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
