@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import plan_of, table, tuples, with_clashes
-from tickloom.llm.chat import ChatTemplate, as_reply_trees, format_reply_trees
+from tickloom.llm.chat import ChatTemplate, format_conversations, format_reply_trees
 from tickloom.llm.queries import chat_digests
 
 MESSAGES = "tree_id INT, message_id INT, parent_id INT, score DOUBLE, role STRING, text STRING"
@@ -36,8 +36,10 @@ def test_the_best_branches_are_those_of_brute_force(spark):
 
 
 def test_broken_trees(spark):
-    orphans = [(1, 1, 99, None, "user", "orphan"), (1, 2, 1, float("nan"), None, None), (1, 3, None, 1.0, "user", "root")]
-    cycles = [(2, 1, 2, 0.0, "user", "a"), (2, 2, 1, 0.0, "user", "b"), (2, 3, 2, 0.0, "user", "c"), (2, 4, 4, 0.0, "", "")]
+    orphans = [(1, 1, 99, None, "user", "orphan"), (1, 2, 1, float("nan"), None, None)]
+    orphans += [(1, 3, None, 1.0, "user", "root")]
+    cycles = [(2, 1, 2, 0.0, "user", "a"), (2, 2, 1, 0.0, "user", "b"), (2, 3, 2, 0.0, "user", "c")]
+    cycles += [(2, 4, 4, 0.0, "user", "itself")]
     repeats = [(None, 1, None, 0.0, "user", "q")] * 2 + [(None, 2, 1, 0.0, "user", text) for text in "yx"]
     messages = table(spark, [*orphans, *cycles, *repeats, (3, None, None, 0.0, "user", "no id")], MESSAGES)
     found = branches_of(with_clashes(messages, "position", "ancestor"), 2)
@@ -51,9 +53,10 @@ def test_hostile_texts_are_read_back_exactly(spark, template):
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 6))) for _ in range(199)] + ["é\\" * 200_000]
     roles = generator.choices(["user", "assistant", *markers], k=200)
     turns = [(index // 4, index, roles[index], texts[index]) for index in range(200)]
-    formatted = format_reply_trees(as_reply_trees(table(spark, turns, TURNS)), template=template)
+    formatted = format_conversations(table(spark, turns, TURNS), template)
     text, spans = F.col("text"), F.col("loss_spans")
-    rows = formatted.withColumns({"turns": template.read_turns(text), "loss": template.read_loss(text, spans)}).collect()
+    read_back = {"turns": template.read_turns(text), "loss": template.read_loss(text, spans)}
+    rows = formatted.withColumns(read_back).collect()
     assert len(rows) == 50
     for row in rows:
         own = [(role, text) for conversation, _, role, text in turns if conversation == row.tree_id]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.reply_trees import best_paths, node_key
+from tickloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -63,19 +64,6 @@ class ChatTemplate:
         return F.transform(parts, lambda part: self.unescape(part.cast("string")))
 
 
-def as_reply_trees(turns: DataFrame, id_column: str = "conv_id", order_column: str = "turn") -> DataFrame:
-    """Plain conversations as trees in which each row answers the one before it.
-
-    Every row is a turn, even a repeated one, and numbers may have gaps. Rows without a number come last, and
-    ties go by role and then by text.
-    """
-    rows = turns.select(F.col(id_column).alias("tree_id"), F.col(order_column).alias("turn"), "role", "text")
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
-    parent = "nullif(message_id - 1, 0) AS parent_id"
-    return numbered.selectExpr("tree_id", "message_id", parent, "0D AS score", "role", "text")
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
 ) -> DataFrame:
@@ -86,8 +74,32 @@ def format_reply_trees(
     and no marker. Each span has ``start`` and ``length`` in code points and ``byte_start`` and ``byte_length``
     in UTF-8, counted from 0. Trees may be of any size, but a single path becomes one string and must fit one.
     """
+    return _format(best_paths(messages, branches), messages, template, trained_role)
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+) -> DataFrame:
+    """`format_reply_trees` for rows (conv_id, turn, role, text), of which each answers the one before it.
+
+    Every row is a turn, even a repeated one, and numbers may have gaps. Rows without a number come last. Ties
+    go by role, then by the start of the text, then by a digest, which stands for the text until it is formatted.
+    """
+    digest = "unhex(left(sha2(concat_ws(':', length(role), role, text), 256), 32)) AS message_id"
+    rows = turns.selectExpr("conv_id AS tree_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
+    contents = rows.selectExpr("*", digest)
+    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 32), "message_id"]
+    numbered = contents.withColumn("number", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
+    links = ["number AS message_id", "nullif(number - 1, 0) AS parent_id", "0D AS score"]
+    replies = materialize(numbered.selectExpr("tree_id", "message_id AS content_id", *links), "replies")
+    content_of = replies.select(node_key().alias("node"), node_key("content_id").alias("content"))
+    paths = best_paths(replies).join(content_of, "node").withColumn("node", F.col("content"))
+    return _format(paths, contents, template, trained_role)
+
+
+def _format(paths: DataFrame, messages: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
     said = messages.select(node_key().alias("node"), F.expr("struct(nvl(role, '') role, nvl(text, '') text) AS said"))
-    turns = best_paths(messages, branches).join(said.groupBy("node").agg(F.min("said").alias("said")), "node")
+    turns = paths.join(said.groupBy("node").agg(F.min("said").alias("said")), "node")
     path = ["tree_id", "branch", "leaf_id", "score"]
     turns = turns.withColumn("tree_id", F.col("node.tree")).select(
         *path,

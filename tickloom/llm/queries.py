@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import BytePairCodec
-from tickloom.llm.chat import ChatTemplate, as_reply_trees, format_reply_trees
+from tickloom.llm.chat import ChatTemplate, format_conversations
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.mixing import Mixture, cyclic_weights, word_count
 from tickloom.llm.permutation_index import PermutationIndex
@@ -68,7 +68,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation, and report the turns and the trained text that can be read back from it."""
     template = ChatTemplate()
-    read_back = format_reply_trees(as_reply_trees(conversations), template=template).select(
+    read_back = format_conversations(conversations, template).select(
         F.col("tree_id").alias("conv_id"),
         template.read_turns(F.col("text")).alias("turns"),
         F.array_join(template.read_loss(F.col("text"), F.col("loss_spans")), "").alias("loss"),
