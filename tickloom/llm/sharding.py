@@ -67,32 +67,32 @@ class CommunicationMatrix:
 
 
 def _destination(place: Column, matrix: CommunicationMatrix, part_sizes: np.ndarray) -> Column:
-    """The shard of a row, and the first slot of its part there."""
+    """The number of a row's part, counted through all shards, and that part's first slot in its shard."""
     first_slots = np.cumsum(part_sizes, axis=1) - part_sizes
 
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         current, run_ends = None, None
         for batch in batches:
             senders, positions = np.divmod(batch.to_numpy(), 2**_POSITION_BITS)
-            parts = np.empty_like(senders)
+            parts = np.empty(len(senders), np.int32)
             for sender in np.unique(senders):
                 if sender != current:
                     current, run_ends = sender, np.cumsum(matrix.row(sender))
                 own = senders == sender
                 parts[own] = np.searchsorted(run_ends, positions[own], side="right")
-            shards = (parts // part_sizes.shape[1]).astype(np.int32)
-            yield pa.StructArray.from_arrays([shards, first_slots.ravel()[parts]], ["shard", "first_slot"])
+            yield pa.StructArray.from_arrays([parts, first_slots.ravel()[parts]], ["part", "first_slot"])
 
-    return F.arrow_udf(route, "STRUCT<shard INT, first_slot BIGINT>")(place)
+    return F.arrow_udf(route, "STRUCT<part INT, first_slot BIGINT>")(place)
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_part: int = 50_000) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_part: int = 10**6) -> DataFrame:
     """Add ``shard`` and ``slot``, a position within it that is gapless from 0, to whole rows.
 
     Shards differ by at most one row, the larger ones first; with fewer rows than shards the last stay empty,
     and an empty table gives an empty one. Content is never looked at, so nulls, long texts and repeated rows
     are rows like any other, and no value can make a task large. The same seed on input that is partitioned and
-    ordered the same way gives the same result.
+    ordered the same way gives the same result. A task receives one part, which has at most `rows_per_part` rows
+    and is no larger than the average input partition.
     """
     if shards < 1 or seed < 0:
         raise ValueError("need at least one shard, and a seed that is not negative")
@@ -107,13 +107,15 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_pa
     counts = dict(placed.groupBy(F.shiftright("place", _POSITION_BITS)).count().collect())
     sent = np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
     shard_sizes = _even_split(np.array(sent.sum()), shards)
-    part_sizes = _even_split(shard_sizes, max(1, math.ceil(shard_sizes[0] / rows_per_part)))
+    parts_per_shard = max(1, math.ceil(shard_sizes[0] / rows_per_part), math.ceil(len(counts) / shards))
+    part_sizes = _even_split(shard_sizes, parts_per_shard)
     destination = _destination(F.col("place"), CommunicationMatrix(sent, part_sizes.ravel(), seed), part_sizes)
-    routed = placed.withColumns({name: destination[name] for name in ("shard", "first_slot")})
-    in_part = Window.partitionBy("shard", "first_slot").orderBy(chance("receive"), "place")
+    routed = placed.withColumns({name: destination[name] for name in ("part", "first_slot")})
+    routed = routed.repartitionById(part_sizes.size, "part")
+    in_part = Window.partitionBy("part").orderBy(chance("receive"), "place")
     slot = F.col("first_slot") + F.row_number().over(in_part) - 1
     kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot"))
-    return routed.select(*kept, "shard", slot.alias("slot"))
+    return routed.select(*kept, F.expr(f"int(part DIV {parts_per_shard}) AS shard"), slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
