@@ -30,6 +30,11 @@ ship_with_tasks(__name__)
 # A flight leaves at most so many units open, and a landing tries all ways to round them.
 _LANDING_UNITS = 8
 
+# A flight begins with so many steps on its heaviest open unit.
+_HEAVY_STEPS = 64
+
+_UNIT_KEYS = ("source", "unit", "id")
+
 
 def word_count(text_column: str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -61,13 +66,41 @@ def _open_units(chances: np.ndarray) -> np.ndarray:
     return np.flatnonzero((chances > 0) & (chances < 1))
 
 
+def _move(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Take each row forward or back until one of its chances is 0 or 1, at odds that keep every expectation."""
+    with np.errstate(divide="ignore"):
+        to_one, to_zero = (1 - chances) / np.abs(directions), chances / np.abs(directions)
+    forward = np.where(directions > 0, to_one, to_zero).min(axis=1)
+    backward = np.where(directions > 0, to_zero, to_one).min(axis=1)
+    step = np.where(random.random(len(chances)) * (forward + backward) < backward, forward, -backward)
+    moved = chances + step[:, None] * directions
+    return np.where(np.abs(moved - np.rint(moved)) < 1e-12, np.rint(moved), moved)
+
+
+def _against_all_others(chances: np.ndarray, balance: np.ndarray) -> np.ndarray | None:
+    """A direction for the heaviest unit that all others offset together, each as far as it has room; or none."""
+    heaviest = balance[1].argmax()
+    scaled, room = balance / balance.max(axis=1, keepdims=True, initial=1), chances * (1 - chances)
+    room[heaviest] = 0
+    direction = -room * (np.linalg.lstsq(scaled * room @ scaled.T, scaled[:, heaviest])[0] @ scaled)
+    direction[heaviest] = 1
+    return direction if np.abs(scaled @ direction).max() < 1e-9 else None
+
+
 def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Decide all but a few chances, keeping each one's expectation and ``balance @ chances`` as they are.
 
-    `balance` has two rows, the units' documents and words. Any three units then have a direction that changes
-    neither total, and disjoint triples all move along theirs at once, until one of each is decided.
+    `balance` has two rows, the units' documents and words. Very long documents are decided first, while there
+    are still enough others to make up for them. After that, any three units have a direction that changes
+    neither total, and disjoint triples all move along theirs at once.
     """
     chances = chances.copy()
+    for _ in range(_HEAVY_STEPS):
+        if len(undecided := _open_units(chances)) <= _LANDING_UNITS:
+            break
+        if (direction := _against_all_others(chances[undecided], balance[:, undecided])) is None:
+            break
+        chances[undecided] = _move(chances[None, undecided], direction[None], random)[0]
     while len(undecided := _open_units(chances)) > _LANDING_UNITS:
         count = min(len(undecided) // 3, len(undecided) - _LANDING_UNITS)
         triples = random.permutation(undecided)[: 3 * count].reshape(count, 3)
@@ -76,14 +109,7 @@ def fly(chances: np.ndarray, balance: np.ndarray, random: np.random.Generator) -
         # Where the two totals are proportional, every direction that keeps one keeps the other.
         alike = ~direction.any(axis=1)
         direction[alike] = np.cross(documents[alike], [0, 0, 1])
-        now = chances[triples]
-        with np.errstate(divide="ignore"):
-            to_one, to_zero = (1 - now) / np.abs(direction), now / np.abs(direction)
-        forward = np.where(direction > 0, to_one, to_zero).min(axis=1)
-        backward = np.where(direction > 0, to_zero, to_one).min(axis=1)
-        step = np.where(random.random(count) * (forward + backward) < backward, forward, -backward)
-        moved = now + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - np.rint(moved)) < 1e-12, np.rint(moved), moved)
+        chances[triples] = _move(chances[triples], direction, random)
     return chances
 
 
