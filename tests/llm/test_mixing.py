@@ -30,8 +30,8 @@ def test_the_landing_comes_closest_in_words_with_the_right_count():
 def test_a_hot_source_in_many_cells_is_balanced_whatever_the_partitioning(spark):
     generator = random.Random(1)
     rows = [(number, "hot" if number % 3 else "cold", generator.randint(1, 1000)) for number in range(3000)]
-    docs = table(spark, rows, "doc_id BIGINT, source STRING, words INT")
-    mixture = Mixture(cyclic_weights(docs, [3, 2]), identity=["doc_id"], cell_size=100)
+    docs = table(spark, rows, "doc_id BIGINT, source STRING, words INT").withColumn("text", F.lit("the same"))
+    mixture = Mixture(cyclic_weights(docs, [3, 2]), cell_size=100)
     plan = mixture.plan(docs, F.col("words"))
     assert tuples(plan) == tuples(mixture.plan(docs.repartition(5), F.col("words")))
     misses = plan.groupBy("source").agg(

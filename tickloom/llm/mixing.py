@@ -155,7 +155,7 @@ class Mixture:
     a source like any other. One without a positive weight, or of size 0, gives nothing, and of several weights
     the greatest counts. A null or negative size is 0. An empty table gives an empty one.
 
-    Rows of a source that agree in the columns of `identity`, nulls included, are one unit and are taken equally
+    Rows of a source that agree in id and text, nulls included, are one unit and are taken equally
     often. A source misses its target by less than its largest unit. The result depends on the seed and on
     the rows, not on their order or partitioning.
     """
@@ -165,7 +165,8 @@ class Mixture:
     most_repeats: int = 3
     seed: int = 0
     source_column: str = "source"
-    identity: Sequence[str] = ("doc_id", "text")
+    id_column: str = "doc_id"
+    text_column: str = "text"
     cell_size: int = 2000
 
     def __post_init__(self):
@@ -173,30 +174,29 @@ class Mixture:
             raise ValueError(f"a cell must hold at least {2 * _LANDING_UNITS} units")
 
     def plan(self, docs: DataFrame, size: Column) -> DataFrame:
-        """Add ``size``, ``source_size``, its source's ``target`` and the ``copies`` taken to every row.
+        """Per unit: (source, unit, id, size, n, source_size, target, copies), with `size` such as `word_count`.
 
-        `size`, such as `word_count`, must follow from the columns of `identity`.
+        Each of the unit's ``n`` rows is taken ``copies`` times. The texts are read once and never shuffled.
         """
-        added = ("size", "source_size", "target", "copies")
-        kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
-        return self._planned(docs, size).select(*kept, *added)
-
-    def sample(self, docs: DataFrame, size: Column) -> DataFrame:
-        """The mixed corpus: every whole row as often as `plan` takes it."""
-        return self._planned(docs, size).selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
-
-    def _planned(self, docs: DataFrame, size: Column) -> DataFrame:
-        keys = [F.col(self.source_column).alias("source"), F.xxhash64(F.lit(self.seed), *self.identity).alias("unit")]
-        sized = docs.select(*keys, F.greatest(size.cast("bigint"), F.lit(0)).alias("size"))
-        units = sized.groupBy("source", "unit").agg(F.max("size").alias("size"), F.count("*").alias("n"))
-        units = materialize(units, "units")
+        size = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
+        sized = docs.select(*self._keys(), size).groupBy(*_UNIT_KEYS)
+        units = materialize(sized.agg(F.max("size").alias("size"), F.count("*").alias("n")), "units")
         sources = self._sources(units)
         rate = F.expr("nvl(try_divide(target, source_size), 0)")
         rated = look_up(units, sources, ["source"], "unit").withColumns({"whole": F.floor(rate), "chance": rate % 1})
         decided = _decide(rated, sources.select(F.max("cells")).first()[0] or 1, self.cell_size)
-        copies = decided.selectExpr("source", "unit", "size", "source_size", "target", "int(whole + chance) AS copies")
-        rows = docs.select(F.struct("*").alias("row"), *keys)
-        return look_up(rows, copies, ["source", "unit"], "spark_partition_id()")
+        return decided.selectExpr(*units.columns, "source_size", "target", "int(whole + chance) AS copies")
+
+    def sample(self, docs: DataFrame, size: Column) -> DataFrame:
+        """The mixed corpus: every whole row as often as `plan` takes it."""
+        taken = self.plan(docs, size).where("copies > 0").select(*_UNIT_KEYS, "copies")
+        rows = docs.select(F.struct("*").alias("row"), *self._keys())
+        chosen = look_up(rows, taken, _UNIT_KEYS, "spark_partition_id()", "inner")
+        return chosen.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+
+    def _keys(self) -> list[Column]:
+        unit = F.xxhash64(F.lit(self.seed), self.id_column, self.text_column)
+        return [F.col(self.source_column).alias("source"), unit.alias("unit"), F.col(self.id_column).alias("id")]
 
     def _sources(self, units: DataFrame) -> DataFrame:
         """(source, source_size, cells, target)"""

@@ -23,7 +23,6 @@ from tickloom.llm.simhash import SimHash
 from tickloom.llm.top_k import exact_top_k
 from tickloom.llm.toxicity import ToxicityModel
 from tickloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
-from tickloom.session import materialize
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -132,9 +131,9 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 40) -> Da
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources are mixed by `SOURCE_WEIGHTS` to their total size."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    plan = Mixture(cyclic_weights(sizes, SOURCE_WEIGHTS), identity=("doc_id", "size")).plan(sizes, F.col("size"))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    plan = Mixture(cyclic_weights(docs, SOURCE_WEIGHTS)).plan(docs, word_count())
+    per_row = plan.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n")))
+    return per_row.selectExpr("id AS doc_id", "size", "source_size", "target", "size * copies AS taken", "source")
 
 
 def with_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
