@@ -32,7 +32,7 @@ _OPTION_KINDS = {
 
 def _add_launch(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--replay", metavar="DATA_DIR", help="read the message log stored there, not the brokers")
-    parser.add_argument("--show", action="store_true", help="print the first rows of every emission")
+    parser.add_argument("--show", action="store_true", help="print the first ticks and results of every batch")
     parser.add_argument(
         "--event-time", type=int, metavar="WAIT", help="go by the ticks' own times, waiting so many minutes for each"
     )
