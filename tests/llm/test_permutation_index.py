@@ -36,7 +36,7 @@ def test_recall_against_brute_force(spark, shape):
     if shape == "a third are copies":
         vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found = PermutationIndex.build(rows, block_size=5000).search(rows.where("vec_id % 100 = 0"), 20, block_size=50)
+    found = PermutationIndex.build(rows, block_size=5000).search(rows.where("vec_id % 100 = 0"), 20)
     assert recall(found.collect(), vectors, 100, 20) >= 0.95
 
 

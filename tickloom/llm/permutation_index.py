@@ -189,7 +189,6 @@ class PermutationIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         tolerance: float = 0.05,
-        block_size: int = 2048,
     ) -> DataFrame:
         """(query_id, rank, vec_id, score): the k greatest inner products found, or all if there are fewer.
 
@@ -199,5 +198,5 @@ class PermutationIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        asked = Blocks.of(_nonzero_vectors(queries, id_column, vector_column), block_size)
+        asked = _nonzero_vectors(queries, id_column, vector_column)
         return search_blocks(self.blocks, asked, partial(_search_block, self.pivots, k, tolerance), "DOUBLE", k)

@@ -108,9 +108,9 @@ def exact_top_k(
     if k < 1:
         raise ValueError("k must be positive")
 
-    def blocks(rows: DataFrame) -> Blocks:
+    def in_integers(rows: DataFrame) -> DataFrame:
         whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale))
-        vectors = finite_vectors(rows, id_column, vector_column).withColumn("vector", whole)
-        return Blocks.of(materialize(vectors, "vectors"), block_size)
+        return materialize(finite_vectors(rows, id_column, vector_column).withColumn("vector", whole), "vectors")
 
-    return search_blocks(blocks(candidates), blocks(queries), partial(_search_block, k), "BIGINT", k)
+    blocks = Blocks.of(in_integers(candidates), block_size)
+    return search_blocks(blocks, in_integers(queries), partial(_search_block, k), "BIGINT", k)

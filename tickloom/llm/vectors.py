@@ -21,6 +21,9 @@ from tickloom.session import task_slots
 
 ship_with_tasks(__name__)
 
+# The least and the most queries in a block.
+_QUERY_BLOCK_SIZES = (2048, 32768)
+
 
 def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(id, vector) of the rows with an id and only finite components. An id keeps the least of its vectors."""
@@ -68,10 +71,13 @@ def matrices(candidates: pa.Table, queries: pa.Table) -> tuple[np.ndarray, np.nd
 
 
 def search_blocks(
-    candidates: Blocks, queries: Blocks, search: Callable[[pa.Table, pa.Table], pa.Table], score_type: str, k: int
+    candidates: Blocks, asking: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], score_type: str, k: int
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's best k of all that `search` finds in the single blocks."""
-    tasks = min(2 * candidates.count * queries.count, 64 * task_slots(candidates.rows.sparkSession))
+    slots = task_slots(asking.sparkSession)
+    # Each block of queries needs a copy of all candidates, so blocks are as large as leaves no core idle.
+    queries = Blocks.of(asking, int(np.clip(asking.count() * candidates.count / slots, *_QUERY_BLOCK_SIZES)))
+    tasks = min(2 * candidates.count * queries.count, 64 * slots)
 
     def dealt(blocks: Blocks, others: Blocks, tile: str) -> DataFrame:
         copies = blocks.rows.selectExpr("*", f"explode(sequence(0L, {others.count - 1}L)) AS other")
