@@ -4,7 +4,8 @@ A vector is represented by its nearest pivots in order, and posted with its posi
 of each of them. A query reads the files of its own nearest pivots, which gives it every vector's Spearman
 footrule distance, and reranks exactly from the closest on.
 
-Each block of vectors has inverted files of its own, so a popular pivot makes no large group.
+Each block of vectors has inverted files of its own, so a popular pivot makes no large group. They are
+inverted from the stored pivot orders by the task that searches them, as those take a third of the room.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ _SAME_PIVOT = 0.98
 # So many vectors are compared with all pivots at a time.
 _ROWS_AT_ONCE = 256
 
-_FILES_TYPE = "STRUCT<lengths BINARY, rows BINARY, positions BINARY>"
-_FILE_TYPES = {"lengths": np.int64, "rows": np.int32, "positions": np.int16}
-
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
@@ -101,11 +99,6 @@ class Pivots:
     def prefixes(self, vectors: pa.ListArray) -> np.ndarray:
         return nearest_pivots(as_matrix(vectors, self.directions.shape[1]), self.directions, self.prefix_length)
 
-    def post(self, blocks: pa.Array) -> pa.Array:
-        """The inverted files of each block of vectors, as bytes."""
-        posted = (InvertedFiles.of(self.prefixes(block.values), len(self.directions)) for block in blocks)
-        return pa.array([{name: getattr(files, name).tobytes() for name in _FILE_TYPES} for files in posted])
-
 
 def _best_first(promise: np.ndarray) -> np.ndarray:
     """Rows by falling promise, which is between -1 and 1, with ties in order. Faster than a stable argsort."""
@@ -128,8 +121,8 @@ def _rerank(vectors: np.ndarray, query: np.ndarray, order: np.ndarray, k: int, t
 
 
 def _search_block(pivots: Pivots, k: int, tolerance: float, found: pa.Table, asked: pa.Table) -> pa.Table:
-    stored = found["files"][0]
-    files = InvertedFiles(**{name: np.frombuffer(stored[name].as_buffer(), kind) for name, kind in _FILE_TYPES.items()})
+    prefixes = np.frombuffer(found["prefixes"][0].as_buffer(), np.uint16).reshape(-1, pivots.prefix_length)
+    files = InvertedFiles.of(prefixes, len(pivots.directions))
     vectors, queries = (matrix.astype(float) for matrix in matrices(found, asked))
     ids, norms = cell(found, "ids"), np.linalg.norm(vectors, axis=1)
     norms /= norms.max()
@@ -176,11 +169,11 @@ class PermutationIndex:
         pivots = Pivots.fit(as_matrix(sample.combine_chunks()) if len(sample) else np.ones((1, 1)), prefix_length)
         blocks = Blocks.of(vectors, block_size)
 
-        def post(packed: pa.Array) -> pa.Array:
-            return pivots.post(packed)
+        def represent(packed: pa.Array) -> pa.Array:
+            return pa.array([pivots.prefixes(block.values).tobytes() for block in packed], pa.binary())
 
-        posted = blocks.rows.withColumn("files", F.arrow_udf(post, _FILES_TYPE)("vectors"))
-        return cls(pivots, Blocks(posted, blocks.count))
+        represented = blocks.rows.withColumn("prefixes", F.arrow_udf(represent, "BINARY")("vectors"))
+        return cls(pivots, Blocks(represented, blocks.count))
 
     def search(
         self,
