@@ -6,6 +6,7 @@ import logging
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from copy import copy
 from dataclasses import dataclass
 
@@ -165,11 +166,11 @@ class Replay(Source):
         target, draft = self._sorted / str(batch_id), self._root / f"draft-{uuid.uuid4().hex}"
         if target.exists():
             return
-        with cached(rows):
-            rows.count()
-            slices = max(self._least_slices, math.ceil(input_bytes(rows) / self._batch_bytes))
+        files = self._files_per_batch * max(self._least_slices, math.ceil(input_bytes(rows) / self._batch_bytes))
+        # Spark samples the rows before it cuts them into ranges, which should not prepare them a second time.
+        with cached(rows) if files > 1 else nullcontext():
             # The other columns break ties, so that a bulk delivery at one instant spreads over many tasks.
-            in_order = rows.repartitionByRange(slices * self._files_per_batch, "arrival_time", *rows.columns)
+            in_order = rows.repartitionByRange(files, "arrival_time", *rows.columns)
             in_order.write.option("maxRecordsPerFile", 0).parquet(draft.path)
         draft.date_in_order(sorted(draft.names(), key=lambda name: int(name.split("-")[1])))
         self._sorted.make_folder()

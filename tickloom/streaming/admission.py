@@ -13,7 +13,8 @@ from tickloom.files import Location
 from tickloom.functions.clock import to_instant
 from tickloom.operators.ticks import LATE_AFTER_MINUTES, PRICE_FIELDS, priced, reason_not_on_time
 from tickloom.operators.windows import Windows
-from tickloom.sinks.batches import AppendTable, Carry, write_batch
+from tickloom.session import side_by_side
+from tickloom.sinks.batches import AppendTable, Carry
 from tickloom.sources.streams import Source
 from tickloom.sources.tables import TICKS
 from tickloom.streaming.state import each_batch, with_clock
@@ -74,7 +75,13 @@ class Gate(Source):
         closed = admitted.where(F.unix_micros(self._clock.deadline) <= 1000 * watermark).select(*timed.columns)
         refused = timed.where("reason IS NOT NULL").union(closed.withColumn("reason", F.lit("closed")))
         newest = earlier.union(admitted.select("clock")).agg(F.max("newest").alias("newest"))
-        write_batch(batch_id, {self._side_table: refused.hint("rebalance"), self._newest: newest})
+
+        def record_refused() -> None:
+            """The first batch creates the table. Later ones add a folder only if there is something to put in it."""
+            if batch_id == 0 or not refused.isEmpty():
+                self._side_table.write(refused.hint("rebalance"), batch_id)
+
+        side_by_side(batch.sparkSession, record_refused, lambda: self._newest.write(newest, batch_id))
 
 
 def gate_ticks(source: Source, reason: Column, used: Sequence[str], clock: Clock, folder: str) -> Gate:
