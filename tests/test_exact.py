@@ -8,7 +8,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import message_of, tick
+from tests.builders import message_of, tick, write_tables
+from tests.sweep import sweep
 from tickloom.functions import exact
 from tickloom.functions.exact import Amount
 from tickloom.plans import jobs, rankings, streams
@@ -67,6 +68,22 @@ def test_vast_volumes_win_in_batches_and_streams_alike(spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "job" / "quarantine")).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def with_vast_numbers(request, spark, tmp_path_factory):
+    rows = [tick(symbol, minute, 2.0 + minute % 3, 2.0) for symbol in "AB" for minute in range(90)]
+    rows += [tick("A", 3, close, 1e30, 1.7e308, feed) for feed, close in enumerate([1e300, 1e19, 5.0])]
+    with sweep(request, spark, write_tables(tmp_path_factory.mktemp("vast"), ticks=rows)) as results:
+        yield results
+
+
+@pytest.mark.parametrize(
+    "name",
+    "profit_ranked feed_price_outliers best_single_trade crossover_sweep symbol_clusters market_regimes".split(),
+)
+def test_no_finite_number_stops_a_query(with_vast_numbers, name):
+    assert with_vast_numbers[name].result().num_rows > 0
+
+
 def test_a_constant_price_averages_to_itself(spark):
     prices = spark.range(3000).selectExpr("(id % 1000 * 7919 + 1) / 1e4 AS price")
     sums = prices.groupBy("price").agg(exact.total("price").mean("3").alias("mean"))
@@ -83,7 +100,7 @@ def test_means_are_ordered_as_fractions(spark):
 
 def test_means_of_vast_and_ordinary_numbers_are_ordered_together(spark):
     groups = [[-1e300], [-2e18, 1.0], [1e19, -1e19, 3.0], [2.0], [1e18, 0.0, 0.0], [4e17]]
-    groups += [[1e18, 1.0], [1e18, 2.0], [1e31]]
+    groups += [[1e18, 1.0], [1e18, 2.0], [1e25], [9e29], [1e31]]
     rows = spark.createDataFrame([(g, value) for g, group in enumerate(groups) for value in group], "g INT, x DOUBLE")
     key = F.struct(*exact.total("x").order("count(*)")).alias("key")
     ordered = rows.groupBy("g").agg(key).orderBy("key", F.desc("g"))

@@ -87,7 +87,8 @@ class Amount:
         if not count:
             return [vast, F.expr(whole)]
         remainder = f"{whole} % {count}"
-        return [vast, F.expr(f"({whole} - {remainder}) / {count}"), F.expr(f"CAST({remainder} AS DOUBLE) / {count}")]
+        quotient = F.expr(f"try_divide({whole} - {remainder}, {count})")
+        return [vast, quotient, F.expr(f"CAST({remainder} AS DOUBLE) / {count}")]
 
 
 def columns(*names: str) -> list[str]:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.measures import log_volume
 from tickloom.operators.running import Fold, running
 from tickloom.operators.ticks import tradable
 from tickloom.session import materialize
@@ -18,7 +19,7 @@ def symbol_features(ticks: DataFrame) -> DataFrame:
     """Each symbol's `FEATURES`: its log tick count, its log mean volume, and its mean move within a bar."""
     return tradable(ticks).groupBy("symbol").agg(
         F.expr("ln(count(*)) AS activity"),
-        F.expr("log1p(avg(volume)) AS liquidity"),
+        log_volume(F.avg("volume")).alias("liquidity"),
         F.expr("avg(abs(ln(close_price / open_price))) AS movement"),
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import time_literal
-from tickloom.operators.measures import AVG_OPEN, PROFIT
+from tickloom.operators.measures import AVG_OPEN, PROFIT, log_volume
 from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import once, quoted, tradable
 from tickloom.operators.windows import TEN_MINUTES, aggregate_windows, window_sums
@@ -95,7 +95,7 @@ def profit_direction(ticks: DataFrame, model_path: str) -> DataFrame:
 def volume_forecast(ticks: DataFrame, model_path: str) -> DataFrame:
     """Each symbol's next log volume, by linear regression on its current, recent and usual level."""
     used = once(quoted(ticks), "symbol", "event_time", "volume")
-    volumes = aggregate_windows(used, TEN_MINUTES, [F.log1p(F.sum("volume")).alias("log_volume")])
+    volumes = aggregate_windows(used, TEN_MINUTES, [log_volume(F.sum("volume")).alias("log_volume")])
     level = F.col("log_volume")
     features = {
         "log_volume": level,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.files import Location
 from tickloom.functions.clock import period_number
 from tickloom.kernels import ship_with_tasks
+from tickloom.operators.measures import log_volume
 from tickloom.operators.running import Fold, Reach, running_by_block
 from tickloom.operators.ticks import tradable
 from tickloom.operators.windows import BOUNDS, BOUNDS_SCHEMA, TEN_MINUTES, aggregate_windows
@@ -58,7 +59,7 @@ def market_windows(ticks: DataFrame) -> DataFrame:
     """
     sizes = [
         F.expr("avg(log1p(1e4 * abs(close_price / open_price - 1))) AS profit_size"),
-        F.expr("log1p(avg(volume)) AS volume_size"),
+        log_volume(F.avg("volume")).alias("volume_size"),
     ]
     history = Window.partitionBy("symbol").orderBy("window_start")
     always = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,11 @@ PROFIT = Measure("profit", ("close_price", "open_price"), AVG_CLOSE.amount - AVG
 VOLUME = Measure("volume", ("volume",), Amount.named("volume"), averaged=False)
 
 
+def log_volume(volume: Column) -> Column:
+    """ln(1 + volume), for models. A sum that has outgrown the doubles counts as the greatest of them."""
+    return F.log1p(F.least(volume, F.lit(sys.float_info.max)))
+
+
 def fields_of(*measures: Measure) -> tuple[str, ...]:
     """The price fields that the measures sum, each once."""
     return tuple(dict.fromkeys(field for measure in measures for field in measure.fields))

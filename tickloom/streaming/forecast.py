@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes, time_literal
 from tickloom.operators.joins import look_up
-from tickloom.operators.measures import VOLUME
+from tickloom.operators.measures import VOLUME, log_volume
 from tickloom.operators.windows import Windows
 from tickloom.session import cached
 from tickloom.sinks.batches import AppendTable, Carry, write_batch
@@ -84,7 +84,7 @@ def online_volume_forecast(source: Source, folder: str, length: int = 10) -> Dat
     model = Carry(spark, f"{folder}/model", _MODEL_SCHEMA)
 
     def emit(closed: DataFrame, batch_id: int) -> None:
-        new = as_sums(closed, windows).select("symbol", "window_start", F.log1p(VOLUME.value()).alias("log_volume"))
+        new = as_sums(closed, windows).select("symbol", "window_start", log_volume(VOLUME.value()).alias("log_volume"))
         carried = last_volumes.read(before=batch_id)
         moments = _moments_per_window(new, carried, length).unionByName(model.read(before=batch_id))
         with cached(_accumulate(moments)) as fits:
