@@ -16,9 +16,14 @@ def session_builder() -> SparkSession.Builder:
     """The session of the command line. The master and all sizes are left to ``spark-submit``.
 
     Recording the Python call site of every column operation is turned off, since streams build their
-    plans anew for each micro-batch.
+    plans anew for each micro-batch. Spark drops its checkpoints once they are unused, lest an endless stream
+    pile them up.
     """
-    return SparkSession.builder.appName("tickloom").config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return (
+        SparkSession.builder.appName("tickloom")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    )
 
 
 def _is_local(spark: SparkSession) -> bool:
