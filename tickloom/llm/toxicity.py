@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickloom.kernels import ship_with_tasks
 from tickloom.llm.texts import Kernel, map_texts, pieces
-from tickloom.operators.joins import look_up
+from tickloom.operators.joins import can_broadcast
 from tickloom.session import materialize
 
 ship_with_tasks(__name__)
@@ -169,11 +169,18 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray)
         weights = better
 
 
-def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> tuple[int, tuple[float, ...]]:
-    """The window threshold and the weights that explain the labels best, from a histogram of all evidence."""
-    evidence = F.posexplode(dictionaries.evidence(F.col("text"), _WINDOW_THRESHOLDS)).alias("choice", "evidence")
+def _calibrate(texts: DataFrame, marks: DataFrame, dictionaries: Dictionaries) -> tuple[int, tuple[float, ...]]:
+    """The window threshold and the weights that explain the labels best, from a histogram of all evidence.
+
+    Texts are measured where they lie. If the labelled ids are few enough to broadcast, the others are spared that.
+    """
+    if can_broadcast(marks.select("id")):
+        texts = texts.join(F.broadcast(marks.select("id")), "id")
+    measured = texts.select("id", dictionaries.evidence(F.col("text"), _WINDOW_THRESHOLDS).alias("evidence"))
+    # For an inner explode Spark would add a filter on the evidence, and compress every text twice.
+    labelled = measured.join(marks, "id").select("label", F.posexplode_outer("evidence").alias("choice", "evidence"))
     rounded = (F.round(F.col("evidence")[index], 1) for index in range(2))
-    cells = np.array(sorted(labelled.select("label", evidence).groupBy("choice", *rounded, "label").count().collect()))
+    cells = np.array(sorted(labelled.groupBy("choice", *rounded, "label").count().collect()))
     by_choice = (cells[cells[:, 0] == choice] for choice in range(len(_WINDOW_THRESHOLDS)))
     losses, weights = zip(*(_fit_logistic(own[:, 1:3], own[:, 3], own[:, 4]) for own in by_choice))
     best = int(np.argmin(losses))
@@ -219,8 +226,7 @@ class ToxicityModel:
 
         sample = some(1, sample_size // 4).union(some(0, sample_size - sample_size // 4))
         dictionaries = _train_dictionaries(texts.join(F.broadcast(sample), "id"), dictionary_words)
-        labelled = look_up(texts, marks, ["id"], "spark_partition_id()", "inner")
-        return cls(dictionaries, *_calibrate(labelled, dictionaries))
+        return cls(dictionaries, *_calibrate(texts, marks, dictionaries))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is toxic, from all of its windows and from nothing else.
