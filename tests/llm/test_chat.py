@@ -49,7 +49,7 @@ def test_broken_trees(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>")])
 def test_hostile_texts_are_read_back_exactly(spark, template):
     generator, markers = random.Random(1), [template.turn_start, template.role_end, template.turn_end]
-    parts = [*markers, *(marker[:2] for marker in markers), *(marker[1:] for marker in markers), "\\", "\n", "😀", "$1"]
+    parts = [part for marker in markers for part in (marker, marker[:2], marker[1:])] + ["\\", "\n", "😀", "$1"]
     texts = ["".join(generator.choices(parts, k=generator.randint(0, 6))) for _ in range(199)] + ["é\\" * 200_000]
     roles = generator.choices(["user", "assistant", *markers], k=200)
     turns = [(index // 4, index, roles[index], texts[index]) for index in range(200)]

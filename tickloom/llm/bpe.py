@@ -97,7 +97,8 @@ class BytePairCodec:
 
         With `decode`, ``decoded`` is what those ids decode to, from the same pass. Texts and words of any length
         are encoded whole, and of equally ranked pairs the leftmost merges first. A null or empty text has no
-        tokens and decodes to an empty one. An empty table gives an empty one.
+        tokens and decodes to an empty one. An empty table gives an empty one. Input columns with one of the
+        added names are replaced, and all others pass through.
         """
 
         def make_kernel() -> Kernel:

@@ -73,6 +73,7 @@ def format_reply_trees(
     id the least (role, text) counts. ``loss_spans`` covers the escaped text of every turn of `trained_role`
     and no marker. Each span has ``start`` and ``length`` in code points and ``byte_start`` and ``byte_length``
     in UTF-8, counted from 0. Trees may be of any size, but a single path becomes one string and must fit one.
+    An empty table gives an empty one, and other columns are ignored, whatever their names.
     """
     return _format(best_paths(messages, branches), messages, template, trained_role)
 

@@ -152,7 +152,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, te
     ``licenses`` lists (start, length, label, kind), in words from 0 and sorted, for each template's longest
     match at every place where it has one; matches may overlap or tie. ``license_share`` is the share of the
     words that lie in a match. Texts of any length are scanned whole. One that is null or empty has no words,
-    no matches and a share of 0. An empty table gives an empty one.
+    no matches and a share of 0. An empty table gives an empty one. Input columns with one of the three names
+    are replaced, and all others pass through.
     """
     scanner, scan_type = Scanner(templates), to_arrow_type(DataType.fromDDL(_SCAN_TYPE))
 

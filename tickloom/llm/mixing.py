@@ -157,7 +157,8 @@ class Mixture:
 
     Rows of a source that agree in id and text, nulls included, are one unit and are taken equally
     often. A source misses its target by less than its largest unit. The result depends on the seed and on
-    the rows, not on their order or partitioning.
+    the rows, not on their order or partitioning, and that also settles ties between equal sizes. Texts of any
+    length count whole. Other columns never matter, whatever their names.
     """
 
     weights: DataFrame

@@ -145,7 +145,8 @@ class PermutationIndex:
 
     Among candidates and queries alike, rows without an id and vectors that are null, empty or zero or hold
     a null or non-finite component take no part. Rows that share an id count once, with the least of their
-    vectors. Short vectors are padded with zeros. An index of no rows finds nothing.
+    vectors. Short vectors are padded with zeros. An index of no rows finds nothing. Other columns are ignored,
+    whatever their names.
     """
 
     pivots: Pivots

@@ -92,7 +92,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_pa
     and an empty table gives an empty one. Content is never looked at, so nulls, long texts and repeated rows
     are rows like any other, and no value can make a task large. The same seed on input that is partitioned and
     ordered the same way gives the same result. A task receives one part, which has at most `rows_per_part` rows
-    and is no larger than the average input partition.
+    and is no larger than the average input partition. Input columns with one of the two names are replaced.
     """
     if shards < 1 or seed < 0:
         raise ValueError("need at least one shard, and a seed that is not negative")

@@ -106,6 +106,7 @@ class SimHash:
     repeats included, is hashed with XXH64; a shorter text is one shingle. A bit of the fingerprint is set if
     it is in over half of the hashes, so a tie clears it. Texts are read whole, however long. One that is null
     or has no word has the fingerprint zero, which links like any other. An empty table gives an empty one.
+    Columns other than id and text never matter, whatever their names.
 
     `segments` and `page_size` change the cost and never the result. Segments should have about as many
     bits as the logarithm of the number of documents, or more.

@@ -103,7 +103,7 @@ def exact_top_k(
     error. Ties go to the smaller id, and a query never finds its own id. Rows without an id, and vectors
     that are null or hold a null or non-finite component, take no part. Rows that share an id count once,
     with the least of their vectors. Short and empty vectors are padded with zeros. Without candidates or
-    without queries there are no rows.
+    without queries there are no rows. Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be positive")

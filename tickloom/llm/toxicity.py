@@ -211,7 +211,8 @@ class ToxicityModel:
         The dictionaries are trained on at most `sample_size` ids, of which up to a quarter are toxic, and hold
         at most `dictionary_words` common and as many toxic words. Thresholds are calibrated on all labelled
         documents. Null labels and null ids are ignored, and an id is toxic if any of its labels says so. If
-        only one kind of label occurs, every text gets it; if none does, no text is toxic.
+        only one kind of label occurs, every text gets it; if none does, as with an empty table, no text is toxic.
+        Repeated documents count once in the dictionaries, and other columns are ignored, whatever their names.
         """
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("label"))
@@ -239,5 +240,8 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(evidence[0] * stretch_weight + evidence[1] * density_weight + intercept)))
 
     def keep_clean(self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
-        """The rows that score below `threshold`, unchanged. It takes one scan and no shuffle."""
+        """The rows that score below `threshold`, repeats and all columns included. A tie with it is toxic.
+
+        It takes one scan and no shuffle. An empty table gives an empty one.
+        """
         return docs.where(self.score(text_column) < threshold)

@@ -117,7 +117,8 @@ class UrlFilter:
 
         The longest rule that fits decides. Where none does, ``rule`` is null and a score of `threshold` or
         more blocks. A URL that is null or has no ``://`` has an empty host and path, and is scored as such.
-        URLs of any length are read whole, and an empty table gives an empty one.
+        URLs of any length are read whole, and an empty table gives an empty one. Input columns with one of
+        the five names are replaced, and all others pass through.
         """
         scored, score = _with_features(rows, url_column, self.buckets), F.lit(self.constant)
         if self.regression is not None:
