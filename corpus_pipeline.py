@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. Its result is written
 as Parquet and read again by the next, so a lost executor never repeats an earlier stage.
+
+In every stage texts of any length are read whole, a null text is an empty one, an empty table gives an empty one,
+and further columns pass through, whatever their names. Only the last stage replaces those that it adds.
 """
 
 from __future__ import annotations
@@ -14,22 +17,37 @@ from tickloom.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model trained on the table ``labels`` does not find toxic."""
+    """The documents that a model trained on the table ``labels`` does not find toxic.
+
+    Each row is judged by its text alone, so repeats share their fate, and null ids or sources do not matter.
+    Empty texts show no sign of toxicity. A score of exactly one half is toxic. Without labels, everything stays.
+    """
     return toxicity_model(docs, read_table(spark, sf_dir, "labels")).keep_clean(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every SimHash group."""
+    """The document with the least id of every SimHash group.
+
+    A null id comes after all others, equal ids go by a hash of their text, and a repeated row stays once. All
+    texts without a word are in one group.
+    """
     return NEAR_COPIES.deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document from zero to three times, so that the sources' words follow their weights."""
+    """Each document from zero to three times, so that the sources' words follow their weights.
+
+    Null is a source, and sorts last. Rows of a source with equal id and text, null or not, are taken equally
+    often. An empty text is drawn like any other, unless its whole source has no words.
+    """
     return Mixture(cyclic_weights(docs, SOURCE_WEIGHTS)).sample(docs, word_count())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with token ids in place of its text, and digests of those ids and of what they decode to."""
+    """Every row with token ids in place of its text, and digests of those ids and of what they decode to.
+
+    Repeated rows stay repeated, and an empty text has no tokens.
+    """
     return with_tokens(docs).drop("text")
 
 
