@@ -29,7 +29,7 @@ from tickloom.sinks.tables import replace_day, replace_days
 def backfill_averages(ticks: DataFrame, path: str, windows: Windows = SLIDING, day: date | None = None) -> DataFrame:
     """Store the mean of all four prices per window and symbol, divided by the day of the window's start.
 
-    With `day`, only the ticks that its windows need are read, and only that day is replaced.
+    With `day`, only the ticks that its windows need are summed, and only that day is replaced.
     """
     if day is not None:
         midnight = F.lit(day).cast("timestamp_ntz")
