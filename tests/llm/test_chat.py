@@ -77,6 +77,12 @@ def test_digests_of_odd_turns_use_no_python(spark):
     assert "Python" not in plan_of(digests) and "Arrow" not in plan_of(digests)
 
 
+def test_tied_turns_go_by_their_whole_text_also_without_a_conversation_id(spark):
+    texts = ["the same opening " * 5 + ending for ending in "abcdef"]
+    formatted = format_conversations(table(spark, [(None, 1, "user", text) for text in reversed(texts)], TURNS))
+    assert tuples(formatted.select("tree_id", ChatTemplate().read_turns(F.col("text"))["text"])) == [(None, texts)]
+
+
 def test_an_empty_table(spark):
     assert chat_digests(table(spark, [], TURNS)).collect() == []
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.reply_trees import best_paths, node_key
-from tickloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -75,7 +74,9 @@ def format_reply_trees(
     in UTF-8, counted from 0. Trees may be of any size, but a single path becomes one string and must fit one.
     An empty table gives an empty one, and other columns are ignored, whatever their names.
     """
-    return _format(best_paths(messages, branches), messages, template, trained_role)
+    said = messages.select(node_key().alias("node"), F.expr("struct(nvl(role, '') role, nvl(text, '') text) AS said"))
+    turns = best_paths(messages, branches).join(said.groupBy("node").agg(F.min("said").alias("said")), "node")
+    return _format(turns.select("*", _tree_key("node.tree")), template, trained_role)
 
 
 def format_conversations(
@@ -83,26 +84,30 @@ def format_conversations(
 ) -> DataFrame:
     """`format_reply_trees` for rows (conv_id, turn, role, text), of which each answers the one before it.
 
-    Every row is a turn, even a repeated one, and numbers may have gaps. Rows without a number come last. Ties
-    go by role, then by the start of the text, then by a digest, which stands for the text until it is formatted.
+    Every row is a turn, even a repeated one, and numbers may have gaps. Rows without a number come last, and ties
+    go by role and then by text. Such a tree is a single path, all of which ends up in one string. Its texts
+    therefore go straight to the task that formats it, and are shuffled only once.
     """
-    digest = "unhex(left(sha2(concat_ws(':', length(role), role, text), 256), 32)) AS message_id"
-    rows = turns.selectExpr("conv_id AS tree_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
-    contents = rows.selectExpr("*", digest)
-    order = [F.asc_nulls_last("turn"), "role", F.substring("text", 1, 32), "message_id"]
-    numbered = contents.withColumn("number", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
-    links = ["number AS message_id", "nullif(number - 1, 0) AS parent_id", "0D AS score"]
-    replies = materialize(numbered.selectExpr("tree_id", "message_id AS content_id", *links), "replies")
-    content_of = replies.select(node_key().alias("node"), node_key("content_id").alias("content"))
-    paths = best_paths(replies).join(content_of, "node").withColumn("node", F.col("content"))
-    return _format(paths, contents, template, trained_role)
-
-
-def _format(paths: DataFrame, messages: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
-    said = messages.select(node_key().alias("node"), F.expr("struct(nvl(role, '') role, nvl(text, '') text) AS said"))
-    turns = paths.join(said.groupBy("node").agg(F.min("said").alias("said")), "node")
-    path = ["tree_id", "branch", "leaf_id", "score"]
-    turns = turns.withColumn("tree_id", F.col("node.tree")).select(
+    said = "struct(turn IS NULL AS unnumbered, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS said"
+    by_tree = turns.select(_tree_key("conv_id"), F.expr(said)).groupBy("tree")
+    numbers = by_tree.count().selectExpr("tree.id AS tree_id", "explode(sequence(1, int(count))) AS message_id")
+    replies = numbers.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    steps = F.collect_list(F.struct("node.id", "branch", "leaf_id", "score", "position")).alias("steps")
+    paths = best_paths(replies).groupBy(_tree_key("node.tree")).agg(steps)
+    texts = by_tree.agg(F.sort_array(F.collect_list("said")).alias("texts"))
+    spoken = F.transform("steps", lambda step: step.withField("said", F.element_at("texts", step["id"])))
+    return _format(paths.join(texts, "tree").select("tree", F.inline(spoken)), template, trained_role)
+
+
+def _tree_key(id_column: str) -> Column:
+    """Within a struct, a null tree equals a null tree."""
+    return F.struct(F.col(id_column).alias("id")).alias("tree")
+
+
+def _format(turns: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    """Join up what is ``said`` along each path. Turns that are partitioned by ``tree`` stay where they are."""
+    path = ["tree", "branch", "leaf_id", "score"]
+    turns = turns.select(
         *path,
         "position",
         template.header(F.col("said.role")).alias("header"),
@@ -110,7 +115,7 @@ def _format(paths: DataFrame, messages: DataFrame, template: ChatTemplate, train
         (F.col("said.role") == trained_role).alias("trained"),
     )
     whole = F.concat("header", "body", F.lit(template.turn_end))
-    earlier = Window.partitionBy("tree_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("tree", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
 
     def extent(measure, unit: str) -> list[Column]:
         start = F.coalesce(F.sum(measure(whole)).over(earlier), F.lit(0)) + measure("header")
@@ -119,4 +124,5 @@ def _format(paths: DataFrame, messages: DataFrame, template: ChatTemplate, train
     span = F.when(F.col("trained"), F.struct(*extent(F.length, ""), *extent(F.octet_length, "byte_")))
     placed = turns.select(*path, F.struct("position", whole.alias("text"), span.alias("span")).alias("turn"))
     gathered = placed.groupBy(*path).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return gathered.selectExpr(*path, "array_join(turns.text, '') AS text", "array_compact(turns.span) AS loss_spans")
+    whole_path = ["array_join(turns.text, '') AS text", "array_compact(turns.span) AS loss_spans"]
+    return gathered.selectExpr("tree.id AS tree_id", "branch", "leaf_id", "score", *whole_path)
