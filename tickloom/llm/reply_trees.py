@@ -62,17 +62,20 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     id are one message, with their least parent and their greatest score. An empty table gives an empty one.
     """
     levels = _climb(messages)
-    leaves = _rooted(levels).join(levels[0].selectExpr("ancestor AS node").distinct(), "node", "left_anti")
+    parents = levels[0].selectExpr("ancestor AS node", "true AS answered").distinct()
+    # Spark would push an anti join into the union, and sort all parents once per level.
+    leaves = _rooted(levels).join(parents, "node", "left").where("answered IS NULL")
     # Spark applies the limit on a rank before the shuffle too, so a wide tree sends only a few leaves per task.
     ranking = Window.partitionBy("node.tree").orderBy(F.desc("score"), F.desc("length"), "node.id")
-    paths = (
-        leaves.withColumn("branch", F.row_number().over(ranking))
-        .where(F.col("branch") <= branches)
-        .selectExpr("node", "branch", "node.id AS leaf_id", "score", "length - 1 AS position")
-    )
+    best = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
+    ends = best.selectExpr("node", "length - 1 AS position", "branch", "node.id AS leaf_id", "score")
+    ends = materialize(ends, "leaves")
     # From the longest jump down, every message found so far adds its ancestor, which fills the path in.
+    # A leaf enters with the longest jump that its path has room for.
+    paths = ends.where(F.lit(False))
     for level, jumps in reversed(list(enumerate(levels[:-1]))):
         both = f"stack(2, node, position, ancestor, position - {2**level}L) AS (node, position)"
-        jumped = paths.join(jumps.select("node", "ancestor").where("ancestor IS NOT NULL"), "node", "left")
+        entered = paths.union(ends.where(F.shiftright("position", level) == 1))
+        jumped = entered.join(jumps.select("node", "ancestor").where("ancestor IS NOT NULL"), "node", "left")
         paths = jumped.selectExpr(both, "branch", "leaf_id", "score").where("position >= 0")
-    return paths.select("node", "branch", "leaf_id", "score", "position")
+    return paths.union(ends.where("position = 0")).select("node", "branch", "leaf_id", "score", "position")
