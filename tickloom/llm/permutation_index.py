@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.kernels import ship_with_tasks
-from tickloom.llm.arrays import ranges, starts_of
+from tickloom.llm.arrays import starts_of
 from tickloom.llm.vectors import Blocks, as_matrix, cell, finite_vectors, matrices, search_blocks
 from tickloom.session import materialize
 
@@ -51,27 +51,30 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
 
 @dataclass(frozen=True)
 class InvertedFiles:
-    """For one pivot after the other, the rows that have it among their nearest, and at which position."""
+    """Per pivot, which of `size` rows have it among their nearest, and at which position."""
 
-    lengths: np.ndarray
-    rows: np.ndarray
-    positions: np.ndarray
+    size: int
+    rows: list[np.ndarray]
+    positions: list[np.ndarray]
 
     @classmethod
     def of(cls, prefixes: np.ndarray, pivot_count: int) -> InvertedFiles:
         rows, positions = np.divmod(np.argsort(prefixes.ravel(), kind="stable").astype(np.int32), prefixes.shape[1])
-        return cls(np.bincount(prefixes.ravel(), minlength=pivot_count), rows, positions.astype(np.int16))
+        cuts = starts_of(np.bincount(prefixes.ravel(), minlength=pivot_count))[1:]
+        return cls(len(prefixes), np.split(rows, cuts), np.split(positions.astype(np.int16), cuts))
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Every row's sum of differences in position from `prefix`. An unlisted pivot stands just past the end.
 
         Rows that share no pivot with it are at the greatest distance, and each posting takes something off.
         """
-        length, lengths = len(prefix), self.lengths[prefix]
-        postings = ranges(starts_of(self.lengths)[prefix], lengths)
-        later = np.maximum(self.positions[postings], np.repeat(np.arange(length, dtype=np.int16), lengths))
-        shared = np.bincount(self.rows[postings], length - later, len(self.rows) // length)
-        return length * (length + 1) - 2 * shared.astype(int)
+        length, pivots = len(prefix), prefix.tolist()
+        rows, positions = ([files[pivot] for pivot in pivots] for files in (self.rows, self.positions))
+        own_positions = np.repeat(np.arange(length, dtype=np.int16), list(map(len, rows)))
+        later = np.maximum(np.concatenate(positions), own_positions)
+        shared = np.zeros(self.size, np.int32)
+        np.add.at(shared, np.concatenate(rows, dtype=np.intp), (length - later).astype(np.int32))
+        return length * (length + 1) - 2 * shared
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,8 @@ def _rerank(vectors: np.ndarray, query: np.ndarray, order: np.ndarray, k: int, t
     while done < len(order):
         stretch = order[done : max(2 * done, 8 * k, 128)]
         held, done = len(rows), done + len(stretch)
-        rows, scores = np.append(rows, stretch), np.append(scores, np.einsum("ij,j->i", vectors[stretch], query))
+        exact = np.einsum("ij,j->i", vectors.take(stretch, axis=0), query)
+        rows, scores = np.append(rows, stretch), np.append(scores, exact)
         best = np.lexsort((rows, -scores))[:k]
         rows, scores = rows[best], scores[best]
         if np.count_nonzero(best >= held) <= tolerance * k:
@@ -129,7 +133,7 @@ def _search_block(pivots: Pivots, k: int, tolerance: float, found: pa.Table, ask
     hits = []
     for query_id, query, prefix in zip(cell(asked, "ids"), queries, pivots.prefixes(asked["vectors"][0].values)):
         # The footrule tells the angle. Among vectors of one length, this is the order of the footrule itself.
-        order = _best_first(pivots.cosines[files.footrule(prefix)] * norms)
+        order = _best_first(pivots.cosines.take(files.footrule(prefix)) * norms)
         rows, scores = _rerank(vectors, query, order[ids[order] != query_id], k, tolerance)
         hits.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.table([np.concatenate(column) for column in zip(*hits)], names=["query_id", "vec_id", "score"])
