@@ -43,7 +43,8 @@ def test_recall_against_brute_force(spark, shape):
 def test_odd_rows_and_ties(spark):
     unusable = [(4, None), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [0.0, 0.0]), (8, []), (None, [9.0, 9.0])]
     usable = [(0, [1.0, -0.5]), (0, [1.0, -0.5]), (2, [2.0]), (1, [2.0, 0.0]), (1, [3.0]), (3, [-1.0, 0.0, 4.0])]
-    rows = with_clashes(embeddings(spark, usable + unusable), "vector", "score")
+    zero_beside_a_usable_one = [(2, [0.0, 0.0])]
+    rows = with_clashes(embeddings(spark, usable + unusable + zero_beside_a_usable_one), "vector", "score")
     found = PermutationIndex.build(rows, block_size=2).search(rows.where("vec_id IN (0, 4, 6, 7)"), 20)
     assert tuples(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 

@@ -10,6 +10,7 @@ inverted from the stored pivot orders by the task that searches them, as those t
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from tickloom.kernels import ship_with_tasks
 from tickloom.llm.arrays import starts_of
 from tickloom.llm.vectors import Blocks, as_matrix, cell, finite_vectors, matrices, search_blocks
-from tickloom.session import materialize
 
 ship_with_tasks(__name__)
 
@@ -140,7 +140,7 @@ def _search_block(pivots: Pivots, k: int, tolerance: float, found: pa.Table, ask
 
 
 def _nonzero_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    return materialize(finite_vectors(rows, id_column, vector_column).where("exists(vector, x -> x <> 0)"), "vectors")
+    return finite_vectors(rows, id_column, vector_column).where("exists(vector, x -> x <> 0)")
 
 
 @dataclass(frozen=True)
@@ -170,9 +170,9 @@ class PermutationIndex:
         if not 0 < prefix_length <= pivot_count < 2**15:
             raise ValueError("need 0 < prefix_length <= pivot_count < 32768")
         vectors = _nonzero_vectors(rows, id_column, vector_column)
-        sample = vectors.orderBy(F.xxhash64(F.lit("pivot"), "id")).limit(pivot_count).toArrow()["vector"]
+        sample = vectors.orderBy(F.xxhash64(F.lit("pivot"), "id"), "vector").limit(pivot_count).toArrow()["vector"]
         pivots = Pivots.fit(as_matrix(sample.combine_chunks()) if len(sample) else np.ones((1, 1)), prefix_length)
-        blocks = Blocks.of(vectors, block_size)
+        blocks = Blocks.of(vectors, math.ceil(rows.count() / block_size))
 
         def represent(packed: pa.Array) -> pa.Array:
             return pa.array([pivots.prefixes(block.values).tobytes() for block in packed], pa.binary())

@@ -8,6 +8,7 @@ reaches the lower bound of its k-th best, and only the winners' scores are then
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tickloom.kernels import ship_with_tasks
 from tickloom.llm.vectors import Blocks, cell, finite_vectors, matrices, search_blocks
-from tickloom.session import materialize
 
 ship_with_tasks(__name__)
 
@@ -110,7 +110,7 @@ def exact_top_k(
 
     def in_integers(rows: DataFrame) -> DataFrame:
         whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale))
-        return materialize(finite_vectors(rows, id_column, vector_column).withColumn("vector", whole), "vectors")
+        return finite_vectors(rows, id_column, vector_column).withColumn("vector", whole)
 
-    blocks = Blocks.of(in_integers(candidates), block_size)
+    blocks = Blocks.of(in_integers(candidates), math.ceil(candidates.count() / block_size))
     return search_blocks(blocks, in_integers(queries), partial(_search_block, k), "BIGINT", k)

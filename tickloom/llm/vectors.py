@@ -2,7 +2,7 @@
 
 Candidates and queries are both cut into blocks, and one task answers one block of queries from one block
 of candidates. Neither side is broadcast, so both may be of any size. Blocks are dealt by id, so that
-copies of one vector spread over all of them.
+copies of one vector spread over all of them, and repeats of one id meet without a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -26,13 +26,9 @@ _QUERY_BLOCK_SIZES = (2048, 32768)
 
 
 def finite_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of the rows with an id and only finite components. An id keeps the least of its vectors."""
-    return (
-        rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
-        .where("id IS NOT NULL AND forall(vector, x -> abs(CAST(x AS DOUBLE)) < double('inf'))")
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    """(id, vector) of the rows with an id and only finite components."""
+    vectors = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
+    return vectors.where("id IS NOT NULL AND forall(vector, x -> abs(CAST(x AS DOUBLE)) < double('inf'))")
 
 
 @dataclass(frozen=True)
@@ -43,12 +39,13 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, vectors: DataFrame, size: int) -> Blocks:
-        """Pack stored (id, vector) rows, about `size` to a block, into the arrays ``ids`` and ``vectors``, by id."""
-        count = max(1, math.ceil(vectors.count() / size))
+    def of(cls, vectors: DataFrame, count: int) -> Blocks:
+        """Pack (id, vector) rows into the arrays ``ids`` and ``vectors``, by id. An id keeps its least vector."""
+        count = max(1, count)
         members = F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members")
         packed = vectors.groupBy(F.pmod(F.xxhash64("id"), count).alias("block")).agg(members)
-        return cls(packed.selectExpr("block", "members.id AS ids", "members.vector AS vectors"), count)
+        once = packed.selectExpr("block", "filter(members, (own, i) -> i = 0 OR own.id <> members[i - 1].id) AS firsts")
+        return cls(once.selectExpr("block", "firsts.id AS ids", "firsts.vector AS vectors"), count)
 
 
 def cell(block: pa.Table, name: str) -> np.ndarray:
@@ -74,9 +71,10 @@ def search_blocks(
     candidates: Blocks, asking: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], score_type: str, k: int
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's best k of all that `search` finds in the single blocks."""
-    slots = task_slots(asking.sparkSession)
+    slots, asked_count = task_slots(asking.sparkSession), asking.count()
     # Each block of queries needs a copy of all candidates, so blocks are as large as leaves no core idle.
-    queries = Blocks.of(asking, int(np.clip(asking.count() * candidates.count / slots, *_QUERY_BLOCK_SIZES)))
+    block_size = np.clip(math.ceil(asked_count * candidates.count / slots), *_QUERY_BLOCK_SIZES)
+    queries = Blocks.of(asking, math.ceil(asked_count / block_size))
     tasks = min(2 * candidates.count * queries.count, 64 * slots)
 
     def dealt(blocks: Blocks, others: Blocks, tile: str) -> DataFrame:
