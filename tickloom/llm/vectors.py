@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.kernels import ship_with_tasks
@@ -75,17 +75,19 @@ def search_blocks(
     # Each block of queries needs a copy of all candidates, so blocks are as large as leaves no core idle.
     block_size = np.clip(math.ceil(asked_count * candidates.count / slots), *_QUERY_BLOCK_SIZES)
     queries = Blocks.of(asking, math.ceil(asked_count / block_size))
-    tasks = min(2 * candidates.count * queries.count, 64 * slots)
+    tasks = min(candidates.count * queries.count, 64 * slots)
 
-    def dealt(blocks: Blocks, others: Blocks, tile: str) -> DataFrame:
+    def dealt(blocks: Blocks, others: Blocks, tile: str) -> GroupedData:
+        """Tiles go to the tasks in turn. A hash would leave some tasks idle and give others several."""
         copies = blocks.rows.selectExpr("*", f"explode(sequence(0L, {others.count - 1}L)) AS other")
-        return copies.withColumn("tile", F.expr(tile)).repartition(tasks, "tile")
+        tiles = copies.selectExpr("*", f"{tile} AS tile", f"int(({tile}) % {tasks}) AS task")
+        return tiles.repartitionById(tasks, "task").groupBy("task", "tile")
 
     def answer(found: pa.Table, asked: pa.Table) -> pa.Table:
         return search(found, asked) if len(found) and len(asked) else pa.table({})
 
-    by_candidates = dealt(candidates, queries, f"block * {queries.count} + other").groupBy("tile")
-    by_queries = dealt(queries, candidates, f"other * {queries.count} + block").groupBy("tile")
+    by_candidates = dealt(candidates, queries, f"block * {queries.count} + other")
+    by_queries = dealt(queries, candidates, f"other * {queries.count} + block")
     hits = by_candidates.cogroup(by_queries).applyInArrow(answer, f"query_id BIGINT, vec_id BIGINT, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
