@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import look_up
-from tickloom.session import checkpoint, materialize
+from tickloom.session import cached, checkpoint, materialize
 
 
 def betas(returns: DataFrame, least_returns: int = 30) -> DataFrame:
@@ -77,16 +78,25 @@ def leading_factor(
         "unit-returns",
     )
 
+    def arranged(key: str) -> AbstractContextManager[DataFrame]:
+        """Kept in the order in which a join takes them, so that every step shuffles only its vectors."""
+        return cached(entries.repartition(key).sortWithinPartitions(key))
+
+    with arranged("symbol") as by_symbol, arranged("minute_start") as by_minute:
+        return _leading_eigenvector(by_symbol, by_minute, tolerance, most_steps)
+
+
+def _leading_eigenvector(by_symbol: DataFrame, by_minute: DataFrame, tolerance: float, most_steps: int) -> DataFrame:
     def with_residual_image(vectors: DataFrame) -> DataFrame:
-        weighted = entries.join(vectors.select("symbol", "residual"), "symbol")
-        by_minute = weighted.groupBy("minute_start").agg(F.expr("sum(entry * residual) AS common"))
-        with_common = entries.join(materialize(by_minute, "factor"), "minute_start")
+        weighted = by_symbol.join(vectors.select("symbol", "residual"), "symbol")
+        factor = weighted.groupBy("minute_start").agg(F.expr("sum(entry * residual) AS common"))
+        with_common = by_minute.join(materialize(factor, "factor"), "minute_start")
         image = with_common.groupBy("symbol").agg(F.expr("sum(entry * common) AS residual_image"))
         return materialize(vectors.drop("residual_image").join(image, "symbol"), "loadings")
 
     # Markets mostly move as one; the jitter is for those that split into equal and opposite halves.
     start = F.expr("1 + hash(symbol) / 8e9")
-    vectors = entries.select("symbol", "n").distinct().withColumns(dict.fromkeys(_BASIS + _IMAGES, F.lit(0.0)))
+    vectors = by_symbol.select("symbol", "n").distinct().withColumns(dict.fromkeys(_BASIS + _IMAGES, F.lit(0.0)))
     vectors = materialize(vectors.withColumn("residual", start), "loadings")
     if vectors.isEmpty():
         return vectors.selectExpr("symbol", "n", "loading", "0D AS eigenvalue")
