@@ -3,6 +3,7 @@
 import logging
 import random
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tests.builders import at, message, message_of, tick
 from tests.compare import assert_same, run_sql, sql_of
 from tests.sweep import sweep
+from tickloom.functions.clock import from_instant
 from tickloom.operators.programs import PROGRAMS
 from tickloom.operators.windows import SLIDING, Windows
 from tickloom.plans import indicators, messages, streams, windows
@@ -93,7 +95,14 @@ def test_state_holds_only_the_open_windows(spark, tables, output):
     for slices in (1, 2, 3):
         source = Replay(spark, TICKS, data_dir, output, least_slices=3, stop_after=slices)
         emitted.append(closed_reports(source, PROGRAMS["sma"], SLIDING, output).count())
-        assert spark.read.format("statestore").load(f"{output}/checkpoint").count() == 2 * 4
+        # Slices are cut by sampling, at times between the two ticks of a minute that opens a window.
+        streamed = spark.read.parquet(f"{output}/replay/sorted/*/part-0000[0-{slices - 1}]-*")
+        latest = dict(streamed.groupBy("symbol").agg({"event_time": "max"}).collect())
+        wait = length = timedelta(minutes=10)
+        open_ends = [end for end in map(at, range(0, 620, 5)) if end > max(latest.values()) - wait]
+        state = spark.read.format("statestore").load(f"{output}/checkpoint")
+        held = sorted(state.select("key.symbol", from_instant("key.window.end")).collect())
+        assert held == [(symbol, end) for symbol in "AB" for end in open_ends if end <= latest[symbol] + length]
     assert 0 < emitted[0] < emitted[1] < emitted[2]
 
 
